@@ -1,24 +1,26 @@
 """What the service really sends: its fields, its unreadable values, and how late days change."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.json_values import json_kind
 from daybook.functions.local_time import floor_minutes
 from daybook.functions.text import row_digest
-from daybook.layouts import REPLY_ORDER, REPORTS, REQUEST_KEY, Report
+from daybook.layouts import REPLY_ORDER, REQUEST_KEY, Report
 from daybook.operators.conversion import off_form_values
 from daybook.operators.ordered import Timeline
 from daybook.operators.payloads import payload_of
-from daybook.operators.replies import every_reply
+from daybook.operators.replies import every_reply, for_each_report
 from daybook.operators.validation import data_member, flatten
 from daybook.sources.parquet import REPLIES
 
 
-def fields_sent(replies: DataFrame, report: Report) -> DataFrame:
-    """Every field in a report's readable replies: how often, since when, with which JSON types."""
+def fields_sent(replies: DataFrame) -> DataFrame:
+    """Every field in each report's readable replies: how often, since when, as which JSON types."""
+    return for_each_report(_fields_sent, replies)
+
+
+def _fields_sent(replies: DataFrame, report: Report) -> DataFrame:
     readable = every_reply(replies, report).where("status IN ('loaded', 'invalid')")
     items = readable.select(
         *REPLY_ORDER, F.explode(payload_of(report).raw_items(data_member())).alias("item")
@@ -39,8 +41,12 @@ def fields_sent(replies: DataFrame, report: Report) -> DataFrame:
     )
 
 
-def rejected_values(replies: DataFrame, report: Report) -> DataFrame:
+def rejected_values(replies: DataFrame) -> DataFrame:
     """Every value that is off its form, in the replies that fail for no other reason."""
+    return for_each_report(_rejected_values, replies)
+
+
+def _rejected_values(replies: DataFrame, report: Report) -> DataFrame:
     rejected = every_reply(replies, report).where("reason = 'off_form'")
     items = payload_of(report).explode(rejected, ["payload_id", "report_id"])
     values = off_form_values(report, lambda field: F.col("item")[field.name])
@@ -52,14 +58,8 @@ def changes_by_age(replies: DataFrame) -> DataFrame:
 
     A reply travels as the list of its rows' digests, which is no longer than the reply itself.
     """
-
-    def digests(report: Report) -> DataFrame:
-        rows = flatten(every_reply(replies, report), report, *REQUEST_KEY, *REPLY_ORDER)
-        digest = row_digest(["pessoa", *report.columns]).alias("digest")
-        return rows.select(*REQUEST_KEY, *REPLY_ORDER, digest)
-
     per_reply = (
-        reduce(DataFrame.union, map(digests, REPORTS))
+        for_each_report(_row_digests, replies)
         .groupBy(*REQUEST_KEY, *REPLY_ORDER)
         .agg(F.sort_array(F.collect_list(F.base64("digest"))).alias("rows"))
         .withColumn("rows", _number_copies(F.col("rows")))
@@ -80,6 +80,12 @@ def changes_by_age(replies: DataFrame) -> DataFrame:
     )
 
 
+def _row_digests(replies: DataFrame, report: Report) -> DataFrame:
+    rows = flatten(every_reply(replies, report), report, *REQUEST_KEY, *REPLY_ORDER)
+    digest = row_digest(["pessoa", *report.columns]).alias("digest")
+    return rows.select(*REQUEST_KEY, *REPLY_ORDER, digest)
+
+
 def _number_copies(in_order: Column) -> Column:
     """Make a sorted list's items distinct by numbering repeats, so that set functions count them."""
 
@@ -92,14 +98,12 @@ def _number_copies(in_order: Column) -> Column:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each report really has, to catch new and renamed ones."""
-    replies = REPLIES.read(spark, data_dir)
-    return reduce(DataFrame.union, (fields_sent(replies, report) for report in REPORTS))
+    return fields_sent(REPLIES.read(spark, data_dir))
 
 
 def conversion_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that made a day fail conversion, so that it can be fixed at the source."""
-    replies = REPLIES.read(spark, data_dir)
-    return reduce(DataFrame.union, (rejected_values(replies, report) for report in REPORTS))
+    return rejected_values(REPLIES.read(spark, data_dir))
 
 
 def late_change_profile(spark: SparkSession, data_dir: str) -> DataFrame:

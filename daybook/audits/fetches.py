@@ -65,16 +65,16 @@ def count_loads(replies: DataFrame, users: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def uncovered_ranges(replies: DataFrame, users: DataFrame, period: DateWindow) -> DataFrame:
+def uncovered_ranges(replies: DataFrame, users: DataFrame, window: DateWindow) -> DataFrame:
     """Each user's and report's ranges of days for which no loaded or empty reply ever landed."""
     report_ids = F.explode(F.lit([report.report_id for report in REPORTS]))
-    wanted = user_days(users, period).withColumn("report_id", report_ids)
+    wanted = user_days(users, window).withColumn("report_id", report_ids)
     covered = reduce(
         DataFrame.union,
-        (newest_good_replies(replies, r, USABLE, period).select(REQUEST_KEY) for r in REPORTS),
+        (newest_good_replies(replies, r, USABLE, window).select(REQUEST_KEY) for r in REPORTS),
     )
     attempts = (
-        replies.where(period.covers("query_date"))
+        replies.where(window.covers("query_date"))
         .groupBy(REQUEST_KEY)
         .agg(F.count("*").alias("n_attempts"), F.max("fetched_at").alias("last_attempt_at"))
     )
@@ -128,8 +128,8 @@ def refetch_plan(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, days_back: int = 33
 ) -> DataFrame:
     """The date ranges that must be requested again because no usable reply has landed for them."""
-    period = DateWindow.trailing(as_of, days_back)
-    return uncovered_ranges(REPLIES.read(spark, data_dir), USERS.read(spark, data_dir), period)
+    window = DateWindow.trailing(as_of, days_back)
+    return uncovered_ranges(REPLIES.read(spark, data_dir), USERS.read(spark, data_dir), window)
 
 
 def fetch_outage_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,11 @@ def judge_repeated_keys(sessions: DataFrame, staged: DataFrame) -> DataFrame:
     return Upsert(SESSION_KEY).repeated_keys(sessions, staged).withColumn("verdict", verdict)
 
 
+def staged_changes(sessions: DataFrame, staged: DataFrame) -> DataFrame:
+    """Each distinct old and new value of every column in which matching sessions differ."""
+    return value_changes(sessions, staged, SESSION_KEY)
+
+
 def merge_conflict_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys of the staging table, each with its verdict."""
     return judge_repeated_keys(SESSIONS.read(spark, data_dir), STAGING.read(spark, data_dir))
@@ -25,4 +30,4 @@ def merge_conflict_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the staged sessions differ from the stored ones, value by value."""
-    return value_changes(SESSIONS.read(spark, data_dir), STAGING.read(spark, data_dir), SESSION_KEY)
+    return staged_changes(SESSIONS.read(spark, data_dir), STAGING.read(spark, data_dir))

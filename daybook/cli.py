@@ -1,0 +1,270 @@
+"""The command line: ``python -m daybook COMMAND --help``. The exit status is 1 if a job failed."""
+
+import inspect
+import logging
+import os
+from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from daybook.catalog import REPORTS
+from daybook.layouts import (
+    EVENT_SCHEMA,
+    INTAKE_SCHEMA,
+    REPLY_SCHEMA,
+    SESSION_KEY,
+    SESSION_SCHEMA,
+    USER_SCHEMA,
+)
+from daybook.operators.merge import Upsert
+from daybook.plans import event_refresh, maintenance, session_loads, warehouse_transfer
+from daybook.plans.fetch import land_replies, plan_requests
+from daybook.plans.scheduled import JOBS, run_loads
+from daybook.plans.session_merges import merge_sessions
+from daybook.plans.warehouse_loads import refresh_warehouse_events, sync_warehouse_sessions
+from daybook.session import build_session
+from daybook.sources.parquet import stream_parquet
+from daybook.sources.service import ReportService
+from daybook.sources.stored import StoredTable, events_table, sessions_table, staging_table
+from daybook.sources.warehouse import WarehouseTable
+from daybook.sources.workspace import Run
+from daybook.streaming import targets
+from daybook.windows import SESSIONS_LOAD, DateWindow
+
+# Secrets come from the environment, so that they don't show in process lists or shell history.
+TOKEN_VARIABLE = "DAYBOOK_TOKEN"
+LOGIN_VARIABLES = {"user": "DAYBOOK_DB_USER", "password": "DAYBOOK_DB_PASSWORD"}
+
+_INPUT_SCHEMAS = {
+    "replies": REPLY_SCHEMA,
+    "users": USER_SCHEMA,
+    "sessions": SESSION_SCHEMA,
+    "staged": SESSION_SCHEMA,
+    "events": EVENT_SCHEMA,
+    "intake": INTAKE_SCHEMA,
+}
+
+_OPTIONS = {
+    "as_of": {"type": date.fromisoformat, "help": "the date that counts as today"},
+    "first": {"type": date.fromisoformat, "help": "the window's first day"},
+    "last": {"type": date.fromisoformat, "help": "the window's last day"},
+    "job": {"choices": JOBS},
+    "jobs": {"nargs": "+", "choices": JOBS},
+    "run_dir": {"help": "a folder for this run's output; name it again to restart the run"},
+    "replies": {"help": "the folder of landed replies"},
+    "users": {"help": "the table of logins under which reports are requested"},
+    "staging": {"help": "the staging table; by default one in the run's folder"},
+    "staged": {"help": "a table of sessions to merge or transfer"},
+    "intake": {"help": "a table of flat events whose values are still text"},
+    "sessions": {"help": "the sessions table"},
+    "events": {"help": "the person-events table"},
+    "sessions_from": {"help": "Parquet data that a new sessions table starts from"},
+    "events_from": {"help": "Parquet data that a new events table starts from"},
+    "keep_failed_days": {"action": "store_true", "help": "keep the old events of failed days"},
+    "ignore_case": {"action": "store_true", "help": "ignore case and trailing spaces"},
+    "null_keys_match": {"action": "store_true", "help": "let a null key match a null key"},
+    "url": {"help": "the address of the service or database"},
+    "table": {"help": "the table's name in the database"},
+    "staging_table": {"help": "a table of the same layout that the job may empty"},
+    "fetched_at": {"type": datetime.fromisoformat, "help": "name it again to restart the fetch"},
+    "timeout": {"type": float, "default": ReportService.timeout_s, "help": "seconds per request"},
+    "max_connections": {"type": int, "default": WarehouseTable.max_connections},
+    "every": {"help": "keep running and look for files this often, such as '5 minutes'"},
+    "name": {"choices": REPORTS, "metavar": "REPORT", "help": ", ".join(REPORTS)},
+}
+
+
+class UsageError(Exception):
+    """An option is missing that only some uses of a command need."""
+
+
+class Commands:
+    """One method per command. A method returns True if its job failed."""
+
+    def __init__(self, spark: SparkSession, args: Namespace):
+        self.spark, self.args = spark, args
+
+    def fetch(self) -> None:
+        """Request the jobs' windows from the service and land the replies."""
+        args = self.args
+        if TOKEN_VARIABLE not in os.environ:
+            raise UsageError(f"set {TOKEN_VARIABLE} to the service's Basic token")
+        token = os.environ[TOKEN_VARIABLE]
+        service = ReportService(args.url, token, args.timeout, args.max_connections)
+        requests = plan_requests(self._read("users"), [args.as_of], [JOBS[j] for j in args.jobs])
+        land_replies(requests, service, args.replies, args.fetched_at)
+
+    def run(self) -> bool:
+        """Run load jobs for one as-of date."""
+        args, run = self.args, self._run()
+        tables = {
+            job: self._sessions() if JOBS[job] is SESSIONS_LOAD else self._events()
+            for job in args.jobs
+        }
+        safely = args.keep_failed_days
+        run_log = run_loads(
+            self._read("replies"),
+            tables,
+            staging_table(self.spark, args.staging or run.path("staging")),
+            args.as_of,
+            run,
+            self._read("users") if args.users else None,
+            event_refresh.refresh_events_safely if safely else event_refresh.refresh_events,
+        )
+        run_log.show(truncate=False)
+        return not run_log.where("outcome = 'failed'").isEmpty()
+
+    def backfill(self) -> None:
+        """Upsert the sessions of any range of days from the best landed replies."""
+        replies = self._read("replies")
+        session_loads.backfill_sessions(replies, self._sessions(), self._window(), self._run())
+
+    def merge(self) -> None:
+        """Upsert staged sessions, setting conflicts aside."""
+        upsert = Upsert(SESSION_KEY, self.args.ignore_case, self.args.null_keys_match)
+        counts = merge_sessions(self._read("staged"), self._sessions(), self._run(), upsert)
+        self._run().report("merge_sessions", **counts)
+
+    def load_intake(self) -> None:
+        """Replace a window of events with flat, unconverted ones."""
+        event_refresh.load_intake(self._read("intake"), self._events(), self._window(), self._run())
+
+    def delete_events(self) -> None:
+        """Delete the events timed in a window."""
+        event_refresh.delete_events(self._events(), self._window(), self._run())
+
+    def repair_events(self) -> None:
+        """Remove the copies that retried loads left in the events table."""
+        maintenance.repair_duplicate_events(self._events(), self._run())
+
+    def run_in_warehouse(self) -> bool:
+        """Run one load job whose target and staging tables lie in the warehouse."""
+        args, load = self.args, JOBS[self.args.job]
+        target = self._warehouse()
+        tables = (self._read("replies"), replace(target, name=args.staging_table), target)
+        when = (args.as_of, self._run(), self._read("users") if args.users else None)
+        if load is SESSIONS_LOAD:
+            outcome = sync_warehouse_sessions(*tables, *when, args.ignore_case)
+        else:
+            outcome = refresh_warehouse_events(*tables, load, *when)
+        return outcome.error is not None
+
+    def reload_warehouse(self) -> None:
+        """Empty a warehouse table and refill it with staged sessions."""
+        warehouse_transfer.reload_warehouse_table(self._read("staged"), self._warehouse())
+
+    def export(self) -> None:
+        """Replace a sessions table with the content of a warehouse table."""
+        warehouse_transfer.export_sessions(self._warehouse(), self._sessions(), self._run())
+
+    def stream_sessions(self) -> None:
+        """Upsert sessions as replies land."""
+        replies, every = self._stream(), self.args.every
+        targets.upsert_sessions(replies, self._sessions(), self._run(), every).awaitTermination()
+
+    def stream_events(self) -> None:
+        """Replace days of events as replies land."""
+        replies, every = self._stream(), self.args.every
+        targets.replace_event_days(replies, self._events(), self._run(), every).awaitTermination()
+
+    def report(self) -> None:
+        """Write an audit, report or model's result to the run's folder."""
+        build, run = REPORTS[self.args.name], self._run()
+        needed = [p.name for p in inspect.signature(build).parameters.values() if p.default is p.empty]
+        run.save(self.args.name, build(*map(self._argument, needed))).show(truncate=False)
+
+    def _argument(self, name: str) -> object:
+        if name in _INPUT_SCHEMAS:
+            return self._read(name)
+        composed = {"run": self._run, "window": self._window}
+        return composed[name]() if name in composed else self._need(name)
+
+    def _need(self, option: str) -> object:
+        if (value := getattr(self.args, option)) is None:
+            raise UsageError(f"this needs {_flag(option)}")
+        return value
+
+    def _read(self, name: str) -> DataFrame:
+        """An input, whether it is a stored table or plain Parquet."""
+        path = self._need(name)
+        return StoredTable(self.spark, path, _INPUT_SCHEMAS[name], initial=path).read()
+
+    def _stream(self) -> DataFrame:
+        return stream_parquet(self.spark, REPLY_SCHEMA, self.args.replies)
+
+    def _sessions(self) -> StoredTable:
+        return sessions_table(self.spark, self._need("sessions"), self.args.sessions_from)
+
+    def _events(self) -> StoredTable:
+        return events_table(self.spark, self._need("events"), self.args.events_from)
+
+    def _warehouse(self) -> WarehouseTable:
+        login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
+        args = self.args
+        return WarehouseTable(self.spark, args.url, args.table, login, args.max_connections)
+
+    def _window(self) -> DateWindow:
+        return DateWindow(self._need("first"), self._need("last"))
+
+    def _run(self) -> Run:
+        return Run(self.spark, self.args.run_dir)
+
+
+# Each command with its required and its other options.
+_COMMANDS = [
+    (Commands.fetch, "jobs as_of fetched_at users url replies", "timeout max_connections"),
+    (
+        Commands.run,
+        "jobs as_of replies run_dir",
+        "users staging sessions events sessions_from events_from keep_failed_days",
+    ),
+    (Commands.backfill, "first last replies sessions run_dir", "sessions_from"),
+    (Commands.merge, "staged sessions run_dir", "sessions_from ignore_case null_keys_match"),
+    (Commands.load_intake, "first last intake events run_dir", "events_from"),
+    (Commands.delete_events, "first last events run_dir", "events_from"),
+    (Commands.repair_events, "events run_dir", "events_from"),
+    (
+        Commands.run_in_warehouse,
+        "job as_of replies url table staging_table run_dir",
+        "users ignore_case max_connections",
+    ),
+    (Commands.reload_warehouse, "staged url table", "max_connections"),
+    (Commands.export, "url table sessions run_dir", "max_connections"),
+    (Commands.stream_sessions, "replies sessions run_dir", "sessions_from every"),
+    (Commands.stream_events, "replies events run_dir", "events_from every"),
+    (Commands.report, "name run_dir", "replies users sessions staged events as_of first last"),
+]
+
+
+def _flag(option: str) -> str:
+    return "--" + option.replace("_", "-")
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="daybook", description="Load and report on contact-centre data.")
+    parser.set_defaults(sessions_from=None)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for method, required, optional in _COMMANDS:
+        name = method.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=method.__doc__, description=method.__doc__)
+        command.set_defaults(method=method)
+        for option in required.split():
+            command.add_argument(_flag(option), required=True, **_OPTIONS[option])
+        for option in optional.split():
+            command.add_argument(_flag(option), **_OPTIONS[option])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("daybook").setLevel(logging.INFO)
+    try:
+        failed = args.method(Commands(spark or build_session(), args))
+    except UsageError as error:
+        parser.error(str(error))
+    return 1 if failed else 0

@@ -35,7 +35,7 @@ def _features() -> dict[str, Column]:
     return numbers | {f"{name}_label": label_or_none(name) for name in _LABELS}
 
 
-def score_low_ratings(sessions: DataFrame, score_from: date) -> DataFrame:
+def score_low_ratings(sessions: DataFrame, as_of: date) -> DataFrame:
     """Learn from finished, rated sessions that started before a date, and score all later ones.
 
     ``p_low`` is a logistic regression's chance of a rating below 3. If the past has only one kind
@@ -52,7 +52,7 @@ def score_low_ratings(sessions: DataFrame, score_from: date) -> DataFrame:
         (valid_rating() < 3).alias("is_low"),
         "features",
     )
-    is_past = F.to_date("started_at") < F.lit(score_from)
+    is_past = F.to_date("started_at") < F.lit(as_of)
     past, recent = rows.where(is_past & F.isnotnull("is_low")), rows.where(~is_past)
 
     n_rated, n_low = past.select(F.count("*"), F.count_if("is_low")).first()
@@ -69,7 +69,7 @@ def score_low_ratings(sessions: DataFrame, score_from: date) -> DataFrame:
 
 
 def low_rating_model(
-    spark: SparkSession, data_dir: str, score_from: date = date(2024, 1, 8)
+    spark: SparkSession, data_dir: str, as_of: date = date(2024, 1, 8)
 ) -> DataFrame:
     """The chance of a low rating for every recent finished session, rated or not."""
-    return score_low_ratings(SESSIONS.read(spark, data_dir), score_from)
+    return score_low_ratings(SESSIONS.read(spark, data_dir), as_of)

@@ -16,7 +16,7 @@ from daybook.sources.workspace import materialize
 _PRIOR_WEIGHT = 10
 
 
-def suggest_outcomes(sessions: DataFrame, suggest_from: date) -> DataFrame:
+def suggest_outcomes(sessions: DataFrame, as_of: date) -> DataFrame:
     """Learn from coded sessions picked up before a date, and suggest a code for all later ones.
 
     The code depends mostly on the queue and the entry point. Its chance there is its share,
@@ -29,7 +29,7 @@ def suggest_outcomes(sessions: DataFrame, suggest_from: date) -> DataFrame:
         "tabulacao",
         label_or_none("entrada").alias("entry_point"),
     )
-    is_past = F.to_date("picked_up_at") < F.lit(suggest_from)
+    is_past = F.to_date("picked_up_at") < F.lit(as_of)
     context = ["fila", "entry_point"]
     coded = handled.where(is_past & F.isnotnull("tabulacao"))
     counts = materialize(coded.groupBy(*context, "tabulacao").count(), "outcome-counts")
@@ -63,7 +63,7 @@ def suggest_outcomes(sessions: DataFrame, suggest_from: date) -> DataFrame:
 
 
 def outcome_code_suggestion(
-    spark: SparkSession, data_dir: str, suggest_from: date = date(2024, 1, 8)
+    spark: SparkSession, data_dir: str, as_of: date = date(2024, 1, 8)
 ) -> DataFrame:
     """A suggested outcome code, with its chance of being right, for every recent pickup."""
-    return suggest_outcomes(SESSIONS.read(spark, data_dir), suggest_from)
+    return suggest_outcomes(SESSIONS.read(spark, data_dir), as_of)

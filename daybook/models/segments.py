@@ -35,7 +35,7 @@ _OUTLIER_LIMIT = 4.0
 _TRAIT_THRESHOLD = 0.6
 
 
-def assign_segments(sessions: DataFrame, n_segments: int = 6, seed: int = 1) -> DataFrame:
+def assign_segments(sessions: DataFrame, n_segments: int, seed: int = 1) -> DataFrame:
     """Each finished session with its measures, its ``segment`` and that segment's ``traits``.
 
     This is k-means on the standardised logarithms of the measures. Open sessions are left out,
@@ -72,8 +72,12 @@ def _describe(centre: list[float]) -> str:
     return ", ".join(named) or "average"
 
 
-def profile_segments(assigned: DataFrame) -> DataFrame:
-    """One row per segment: its size, median measures, share handled by agents, and mean rating."""
+def describe_segments(sessions: DataFrame, run: Run, n_segments: int = 6) -> DataFrame:
+    """Write each session's segment to ``assignments``, and return one row per segment.
+
+    It has the segment's size, median measures, share handled by agents, and mean rating.
+    """
+    assigned = run.save("assignments", assign_segments(sessions, n_segments))
     profiles = assigned.groupBy("segment", "traits").agg(
         F.count("*").alias("n_sessions"),
         F.avg(F.col("handled").cast("int")).alias("handled_share"),
@@ -89,5 +93,4 @@ def profile_segments(assigned: DataFrame) -> DataFrame:
 
 def session_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each finished session's segment, and return what the segments are like."""
-    assigned = assign_segments(SESSIONS.read(spark, data_dir))
-    return profile_segments(Run.fresh(spark, "segments").save("assignments", assigned))
+    return describe_segments(SESSIONS.read(spark, data_dir), Run.fresh(spark, "segments"))

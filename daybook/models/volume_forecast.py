@@ -18,13 +18,13 @@ _HISTORY_DAYS = 12 * 7
 _PRIOR_SESSIONS = 200
 
 
-def forecast_volumes(sessions: DataFrame, learn_until: date, horizon_days: int = 14) -> DataFrame:
-    """Forecast the days after ``learn_until`` for every queue seen by then, beside what came.
+def forecast_volumes(sessions: DataFrame, as_of: date, horizon_days: int = 14) -> DataFrame:
+    """Forecast the days after ``as_of`` for every queue seen by then, beside what came.
 
     Most queues are too small to show a trend. So the whole centre is forecast, and each queue gets
     its share of it, adjusted for its own weekday pattern as far as its volume supports that.
     """
-    history = DateWindow.trailing(learn_until, _HISTORY_DAYS - 1)
+    history = DateWindow.trailing(as_of, _HISTORY_DAYS - 1)
     dated = sessions.dropna(subset=["fila", STARTED_AT])
     volumes = materialize(
         dated.groupBy("fila", F.to_date(STARTED_AT).alias("day")).count(), "queue-volumes"
@@ -32,19 +32,19 @@ def forecast_volumes(sessions: DataFrame, learn_until: date, horizon_days: int =
     totals = dict(volumes.where(history.covers("day")).groupBy("day").sum("count").collect())
     n_total = max(sum(totals.values()), 1)
 
-    future = [learn_until + timedelta(days=ahead + 1) for ahead in range(horizon_days)]
+    future = [as_of + timedelta(days=ahead + 1) for ahead in range(horizon_days)]
     outlook = [
         F.struct(
             F.lit(day).alias("day"),
             F.lit(total).alias("centre_forecast"),
             F.lit(_total_on(day.weekday(), totals) / n_total).alias("weekday_share"),
         )
-        for day, total in zip(future, project_totals(totals, learn_until, future))
+        for day, total in zip(future, project_totals(totals, as_of, future))
     ]
 
     recent = F.when(history.covers("day"), F.col("count")).otherwise(0)
     by_weekday = [F.sum(F.when(F.weekday("day") == n, recent).otherwise(0)) for n in range(7)]
-    past = volumes.where(F.col("day") <= F.lit(learn_until))
+    past = volumes.where(F.col("day") <= F.lit(as_of))
     queues = past.groupBy("fila").agg(
         F.sum(recent).alias("n_recent"), F.array(*by_weekday).alias("by_weekday")
     )
@@ -87,7 +87,7 @@ def project_totals(totals: Mapping[date, int], today: date, future: Sequence[dat
 
 
 def queue_volume_forecast(
-    spark: SparkSession, data_dir: str, learn_until: date = date(2024, 1, 12)
+    spark: SparkSession, data_dir: str, as_of: date = date(2024, 1, 12)
 ) -> DataFrame:
     """Each queue's forecast for two weeks, with the volume that really came."""
-    return forecast_volumes(SESSIONS.read(spark, data_dir), learn_until)
+    return forecast_volumes(SESSIONS.read(spark, data_dir), as_of)

@@ -1,11 +1,12 @@
 """Choosing among landed replies. A day is fetched many times, and its content changes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.layouts import REPLY_ORDER, REQUEST_KEY, SESSION_KEY, Report
+from daybook.layouts import REPLY_ORDER, REPORTS, REQUEST_KEY, SESSION_KEY, Report
 from daybook.operators.keyed import last_per_key, with_full_key
 from daybook.operators.validation import request_failed, validate
 from daybook.windows import DateWindow
@@ -20,6 +21,13 @@ def replies_to(replies: DataFrame, report: Report, window: DateWindow | None = N
     return chosen.where(window.covers("query_date")) if window else chosen
 
 
+def for_each_report(
+    work: Callable[[DataFrame, Report], DataFrame], replies: DataFrame
+) -> DataFrame:
+    """The union of ``work(replies, report)`` over all reports."""
+    return reduce(DataFrame.union, (work(replies, report) for report in REPORTS))
+
+
 def newest_per_request(replies: DataFrame) -> DataFrame:
     """The reply fetched last for each user, report and day."""
     return last_per_key(replies, REQUEST_KEY, REPLY_ORDER)

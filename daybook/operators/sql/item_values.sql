@@ -1,28 +1,12 @@
--- uses: report_items
--- Every field of every item: its text, whether the report declares it, and whether it is off form.
-SELECT payload_id, report_id, pessoa, item_index, field.key AS field_name, field.type AS json_type,
-    field.value ->> '$' AS text,
-    CASE WHEN report_id = 1 THEN
-        CASE WHEN field_name = 'Data/Hora' THEN 'time'
-             WHEN field_name = 'Ramal' THEN 'count'
-             WHEN field_name IN ('Evento', 'Fila', 'Protocolo', 'Motivo', 'Observação') THEN 'text'
-        END
-        WHEN field_name IN (
-            'Primeira mensagem do cliente', 'Fim Atendimento', 'Início do atendimento humano',
-            'Fim do atendimento humano') THEN 'time'
-        WHEN field_name IN (
-            'Total de Filas', 'Total Agentes', 'Total de mensagens do cliente',
-            'Total de mensagens do agente', 'Total de mensagens do bot', 'Total de mensagens')
-            THEN 'count'
-        WHEN field_name = 'Nota' THEN 'rating'
-        WHEN field_name IN (
-            'Tipo de Atendimento', 'Canal', 'Protocolo', 'Fila', 'Nome Fila', 'Filas',
-            'Tempo Atendimento', 'ID Contato', 'Origem', 'Entrada', 'Primeiro agente',
-            'Nome primeiro agente', 'Agentes', 'Tempo no bot', 'Tempo Fila',
-            'Tempo de resposta (primeiro agente)', 'Tempo atendimento humano', 'Tabulação',
-            'Substatus') THEN 'text'
-    END AS form,
-    text IS NOT NULL AND NOT CASE form
+-- uses: report_items, declared_fields
+-- Every field of every item: its text, its form if it is declared, and whether it is off that form.
+WITH fields AS (
+    SELECT payload_id, report_id, pessoa, item_index, field.key AS field_name,
+        field.type AS json_type, field.value ->> '$' AS text
+    FROM report_items, json_each(item) AS field
+    WHERE json_type(item) = 'OBJECT'
+)
+SELECT *, text IS NOT NULL AND NOT CASE form
         WHEN 'time' THEN
             strftime(try_strptime(text, '%d/%m/%Y %H:%M:%S'), '%d/%m/%Y %H:%M:%S')
             IS NOT DISTINCT FROM text
@@ -30,5 +14,4 @@ SELECT payload_id, report_id, pessoa, item_index, field.key AS field_name, field
         WHEN 'rating' THEN regexp_full_match(text, '-?[0-9]{1,8}(\.[0-9]{1,2})?')
         ELSE true
     END AS off_form
-FROM report_items, json_each(item) AS field
-WHERE json_type(item) = 'OBJECT'
+FROM fields LEFT JOIN declared_fields USING (report_id, field_name)

@@ -25,22 +25,28 @@ members AS (
     GROUP BY payload_id
 )
 SELECT payload_id, user_id, report_id, query_date, fetched_at,
-    CASE WHEN NOT readable THEN 'failed'
-        WHEN report_id = 97 THEN CASE
-            WHEN data IS NULL OR data::VARCHAR IN ('null', '[]', '{}', '""', '0', '0.0', 'false')
-                THEN 'empty'
-            WHEN data_type <> 'ARRAY' OR content_type NOT IN ('ARRAY', 'OBJECT', 'NULL')
-                OR has_odd_item OR has_odd_member OR is_ragged THEN 'failed'
-            WHEN n_items IS NULL THEN 'empty'
-            WHEN coalesce(n_declared, 0) < 30 THEN 'invalid' END
-        WHEN data IS NULL OR (data_type <> 'OBJECT' AND json_array_length(data) = 0) THEN 'empty'
-        WHEN content_type <> 'OBJECT' THEN 'not an object'
-        WHEN has_odd_item OR has_odd_member THEN 'failed'
-        WHEN n_items IS NULL THEN 'empty'
-    END AS shape,
-    CASE WHEN shape = 'not an object' THEN 'empty'
-         ELSE coalesce(shape, if(has_off_form, 'failed', 'loaded')) END AS status,
-    if(shape = 'not an object', 'failed', status) AS strict_status,
+    CASE WHEN error IS NOT NULL OR coalesce(http_status >= 400, true) THEN 'request_failed'
+        WHEN document IS NULL THEN 'not_json'
+        WHEN NOT readable THEN 'bare_scalar'
+        WHEN data IS NULL THEN 'no_data'
+        WHEN report_id = 97 AND data::VARCHAR IN ('null', '[]', '{}', '""', '0', '0.0', 'false')
+            THEN 'no_data'
+        WHEN report_id = 97
+            AND (data_type <> 'ARRAY' OR content_type NOT IN ('ARRAY', 'OBJECT', 'NULL'))
+            THEN 'wrong_shape'
+        WHEN report_id = 1 AND data_type <> 'OBJECT' AND json_array_length(data) = 0 THEN 'no_data'
+        WHEN report_id = 1 AND content_type <> 'OBJECT' THEN 'not_an_object'
+        WHEN has_odd_item OR has_odd_member OR (report_id = 97 AND is_ragged) THEN 'wrong_shape'
+        WHEN n_items IS NULL THEN 'no_items'
+        WHEN report_id = 97 AND coalesce(n_declared, 0) < 30 THEN 'missing_field'
+        WHEN has_off_form THEN 'off_form'
+    END AS reason,
+    CASE WHEN reason IS NULL THEN 'loaded'
+        WHEN reason IN ('no_data', 'not_an_object', 'no_items') THEN 'empty'
+        WHEN reason = 'missing_field' THEN 'invalid'
+        ELSE 'failed'
+    END AS status,
+    if(reason = 'not_an_object', 'failed', status) AS strict_status,
     if(status = 'loaded', n_items, 0) AS n_rows
 FROM contents
 LEFT JOIN items USING (payload_id)

@@ -5,6 +5,7 @@ A line ``-- uses: a, b`` makes the statements ``a.sql`` and ``b.sql`` available
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
@@ -12,22 +13,23 @@ _PACKAGE = Path(__file__).parent
 
 def statements(folder: Path = _PACKAGE) -> dict[str, str]:
     """Every statement below a folder by name, each complete with the ones that it uses."""
-    own = _read(folder)
-    texts = _read(_PACKAGE) | own
-    return {name: _complete(name, texts) for name in own}
+    complete = {}
+    for name in _read(folder):
+        parts = (f"{part} AS MATERIALIZED (\n{text})" for part, text in parts_of(name, folder).items())
+        complete[name] = f"WITH {', '.join(parts)}\nSELECT * FROM {name}"
+    return complete
 
 
-def _read(folder: Path) -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in folder.rglob("*.sql")}
-
+def parts_of(name: str, folder: Path = _PACKAGE) -> dict[str, str]:
+    """The text of a statement and of all that it uses, each after the ones that it uses itself."""
+    text = (_read(_PACKAGE) | _read(folder))[name]
+    uses = re.search(r"^-- uses: (.+)$", text, re.MULTILINE)
+    parts = {}
+    for other in uses[1].split(", ") if uses else []:
+        parts |= parts_of(other, folder)
+    return parts | {name: text}
 
-def _needed(name: str, texts: dict[str, str]) -> list[str]:
-    """The statement and all that it uses, each after the ones that it uses itself."""
-    line = re.search(r"^-- uses: (.+)$", texts[name], re.MULTILINE)
-    used = line[1].split(", ") if line else []
-    return list(dict.fromkeys([*(part for other in used for part in _needed(other, texts)), name]))
 
-
-def _complete(name: str, texts: dict[str, str]) -> str:
-    parts = ",\n".join(f"{part} AS MATERIALIZED (\n{texts[part]})" for part in _needed(name, texts))
-    return f"WITH {parts}\nSELECT * FROM {name}"
+@cache
+def _read(folder: Path) -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for path in folder.rglob("*.sql")}

@@ -4,66 +4,25 @@ import re
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.layouts import EVENT_COLUMNS, EVENT_REPORT, PERSON_FIELD, REQUEST_DAY_FIELD
-from daybook.operators.payloads import EVENT_PAYLOAD
+from daybook.layouts import EVENT_COLUMNS, EVENT_REPORT
+from daybook.operators.open_fields import (
+    EVENT_FIELDS,
+    positional_misfit,
+    positional_rows,
+    with_all_fields,
+    with_columns_seen,
+)
 from daybook.operators.replace import by_position
 from daybook.operators.replies import newest_good_replies, newest_replies
-from daybook.operators.validation import data_member, flatten
+from daybook.operators.validation import flatten
 from daybook.sources.parquet import REPLIES
 from daybook.sources.stored import StoredTable, events_table
 from daybook.sources.workspace import Run
 from daybook.windows import DEFAULT_AS_OF, ROLLING_LOAD, DateWindow
 
-_KNOWN_FIELDS = [*EVENT_REPORT.field_names, PERSON_FIELD, REQUEST_DAY_FIELD]
-
-
-def _with_all_fields(validated: DataFrame) -> DataFrame:
-    """The loaded replies, their ``content`` holding each event as a map in written order."""
-    content = EVENT_PAYLOAD.content_as(F.col("body"), data_member(), "map<string, string>")
-    loaded = validated.where("reason IS NULL")
-    return loaded.select("payload_id", "user_id", "query_date", "reason", content.alias("content"))
-
-
-def infer_columns(validated: DataFrame) -> DataFrame:
-    """The loaded replies with their ``columns``: all field names in the order first seen.
-
-    Each event is followed by the person and the requested day, unless it has such fields itself.
-    """
-    added = F.lit([PERSON_FIELD, REQUEST_DAY_FIELD])
-    events = EVENT_PAYLOAD.items(F.col("content"))
-    names = F.flatten(F.transform(events, lambda event: F.concat(F.map_keys(event), added)))
-    return _with_all_fields(validated).withColumn("columns", F.array_distinct(names))
-
-
-def _value_at(position: int, person: Column, event: Column) -> Column:
-    name = F.get("columns", position)
-    return F.when(name == PERSON_FIELD, person).otherwise(event[name])
-
-
-def _misfit() -> Column:
-    """Why a reply's inferred columns don't fit the events table by position; null if they do."""
-
-    def any_off_form(person: Column, events: Column) -> Column:
-        def off_form(event: Column) -> Column:
-            checks = [
-                field.form.accepts(_value_at(position, person, event))
-                for position, field in enumerate(EVENT_REPORT.fields)
-                if field.form
-            ]
-            return F.array_contains(F.array(*checks), False)
-
-        return F.exists(events, off_form)
-
-    off_by_person = F.map_values(F.transform_values("content", any_off_form))
-    return (
-        F.when(F.size("columns") != len(_KNOWN_FIELDS), "wrong_width")
-        .when(F.element_at("columns", -1) != REQUEST_DAY_FIELD, "request_day_misplaced")
-        .when(F.array_contains(off_by_person, True), "off_form")
-    )
-
 
 def append_events_by_position(
     replies: DataFrame, target: StoredTable, window: DateWindow, run: Run
@@ -75,18 +34,11 @@ def append_events_by_position(
     """
     if target.counts_of("append_by_position", run) is not None:
         return
-    inferred = infer_columns(newest_replies(replies, EVENT_REPORT, window))
-    judged = run.save("inferred", inferred.withColumn("reason", _misfit()))
+    inferred = with_columns_seen(newest_replies(replies, EVENT_REPORT, window))
+    judged = run.save("inferred", inferred.withColumn("reason", positional_misfit()))
     run.save("rejected", judged.where("reason IS NOT NULL").drop("content"))
-
-    events = EVENT_PAYLOAD.explode(
-        judged.where("reason IS NULL"), ["columns", "query_date", "user_id"]
-    )
-    forms = [*(field.form for field in EVENT_REPORT.fields), None]
-    texts = [_value_at(position, F.col("pessoa"), F.col("item")) for position in range(len(forms))]
-    values = [form.convert(text) if form else text for form, text in zip(forms, texts)]
-    rows = by_position(events.select(*values, "query_date", "user_id"), target.schema)
-    draft = target.append(rows)
+    rows = positional_rows(judged.where("reason IS NULL"))
+    draft = target.append(by_position(rows, target.schema))
     if draft.written:
         draft.publish("append_by_position", run)
 
@@ -98,11 +50,11 @@ def write_widened_events(replies: DataFrame, run: Run, max_columns: int = 1000)
     name and has its field's exact name as the metadata ``field_name``. Beyond ``max_columns``
     further fields, the rest are kept in the map ``other_fields``.
     """
-    best = _with_all_fields(newest_good_replies(replies, EVENT_REPORT))
+    best = with_all_fields(newest_good_replies(replies, EVENT_REPORT))
     events = flatten(best, EVENT_REPORT, "user_id", "query_date").withColumnsRenamed(
         {"item_index": "event_index", "query_date": "data_consulta"}
     )
-    unknown = F.map_filter("item", lambda name, _: ~name.isin(_KNOWN_FIELDS)).alias("further")
+    unknown = F.map_filter("item", lambda name, _: ~name.isin(EVENT_FIELDS)).alias("further")
     events = run.save("narrow_events", events.select(*EVENT_COLUMNS, "event_index", unknown))
 
     found = events.select(F.explode(F.map_keys("further")).alias("name")).distinct()

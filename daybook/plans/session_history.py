@@ -62,8 +62,8 @@ def replay_syncs(replies: DataFrame, target: StoredTable, run: Run) -> DataFrame
     return counts.withColumn("table_rows", grown)
 
 
-def write_version_history(replies: DataFrame, run: Run) -> DataFrame:
-    """Write every version of each session to ``history``, with the time during which it was valid.
+def version_history(replies: DataFrame, run: Run) -> DataFrame:
+    """Every version of each session, with the time during which it was valid.
 
     A record opens a version if it differs from the session's record in the reply before. Versions
     are worked out on digests; the wide records are shuffled once, to be joined back.
@@ -80,9 +80,7 @@ def write_version_history(replies: DataFrame, run: Run) -> DataFrame:
         "payload_id", "item_index", "int(version_no)", "fetched_at AS valid_from", "valid_to"
     )
     history = records.join(versions, ["payload_id", "item_index"])
-    return run.save(
-        "history", history.select(*SESSION_COLUMNS, "version_no", "valid_from", "valid_to")
-    )
+    return history.select(*SESSION_COLUMNS, "version_no", "valid_from", "valid_to")
 
 
 def sync_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,5 +91,6 @@ def sync_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each session, with ``version_no``, ``valid_from`` and ``valid_to``."""
-    return write_version_history(REPLIES.read(spark, data_dir), Run.fresh(spark, "history"))
+    """Write and return the history table, with ``version_no``, ``valid_from`` and ``valid_to``."""
+    run = Run.fresh(spark, "history")
+    return run.save("history", version_history(REPLIES.read(spark, data_dir), run))

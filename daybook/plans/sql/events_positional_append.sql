@@ -1,36 +1,6 @@
--- uses: newest_verdicts, parsed_replies, report_items
-WITH events AS (
-    SELECT payload_id, v.user_id, v.query_date, pessoa, item_index, item,
-        list_position(
-            json_keys(coalesce(document -> '$.data[0]', document -> '$.data')), pessoa
-        ) AS person_index
-    FROM report_items
-    JOIN newest_verdicts v USING (payload_id, report_id)
-    JOIN parsed_replies USING (payload_id, report_id)
-    WHERE report_id = 1 AND status = 'loaded' AND v.query_date BETWEEN '2024-01-24' AND '2024-01-30'
-),
-layouts AS (
-    SELECT payload_id, list_filter(seen, lambda name, n: list_position(seen, name) = n) AS names
-    FROM (
-        SELECT payload_id, flatten(list(
-            json_keys(item) || ['Pessoa', 'Data_Consulta'] ORDER BY person_index, item_index
-        )) AS seen
-        FROM events GROUP BY payload_id
-    )
-),
-placed AS (
-    SELECT *, list_transform(
-        names, lambda name: if(name = 'Pessoa', pessoa, item ->> ('$."' || name || '"'))
-    ) AS cells, try_strptime(cells[1], '%d/%m/%Y %H:%M:%S') AS data_hora
-    FROM events JOIN layouts USING (payload_id)
-    WHERE len(names) = 9 AND names[9] = 'Data_Consulta'
-)
+-- uses: positional_events, newest_verdicts
 SELECT data_hora, cells[2] AS evento, cells[3] AS fila, cells[4] AS protocolo, cells[5] AS motivo,
     try_cast(cells[6] AS BIGINT) AS ramal, cells[7] AS observacao, cells[8] AS pessoa,
     query_date AS data_consulta, user_id
-FROM placed
-WHERE payload_id NOT IN (
-    SELECT payload_id FROM placed
-    WHERE strftime(data_hora, '%d/%m/%Y %H:%M:%S') IS DISTINCT FROM cells[1]
-        OR NOT regexp_full_match(cells[6], '-?[0-9]{1,18}')
-)
+FROM positional_events SEMI JOIN newest_verdicts USING (payload_id)
+WHERE NOT rejected AND query_date BETWEEN '2024-01-24' AND '2024-01-30'

@@ -5,7 +5,9 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,8 +77,14 @@ class Run:
             rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def remember(self, name: str, step: Callable[[], dict[str, Any]]) -> dict[str, Any]:
+        """Do a step and keep the few figures that it returns, unless this run has done so before."""
+        path = self.path(f"{name}.json")
+        if not files.exists(self.spark, path):
+            files.create_json(self.spark, path, step())
+        return files.read_json(self.spark, path)
+
     def report(self, job: str, **figures: object) -> None:
         """Log what the run did, and keep it as ``report.json``."""
         log.info("%s: %s", job, figures)
-        if not files.exists(self.spark, self.path("report.json")):
-            files.create_json(self.spark, self.path("report.json"), {"job": job, **figures})
+        self.remember("report", lambda: {"job": job, **figures})
