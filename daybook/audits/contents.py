@@ -22,22 +22,31 @@ def fields_sent(replies: DataFrame) -> DataFrame:
 
 def _fields_sent(replies: DataFrame, report: Report) -> DataFrame:
     readable = every_reply(replies, report).where("status IN ('loaded', 'invalid')")
-    items = readable.select(
-        *REPLY_ORDER, F.explode(payload_of(report).raw_items(data_member())).alias("item")
+    items = F.col("items")
+    names = F.array_distinct(F.flatten(F.transform(items, F.map_keys)))
+    # Like a table, each reply gets a header that has all its fields. Counting headers counts
+    # replies, so everything is summed up before the shuffle.
+    header = F.map_from_arrays(names, F.array_repeat(F.lit(None).cast("variant"), F.size(names)))
+    lines = readable.withColumn("items", payload_of(report).raw_items(data_member())).select(
+        "fetched_at", F.posexplode(F.array_prepend(items, header)).alias("line", "item")
     )
-    values = items.select(*REPLY_ORDER, F.explode("item").alias("field_name", "value"))
-    per_reply = values.groupBy(
-        "field_name", *REPLY_ORDER, F.schema_of_variant("value").alias("variant_type")
-    ).count()
-    kind = json_kind(F.col("variant_type"))
-    return per_reply.groupBy(F.lit(report.report_id).alias("report_id"), "field_name").agg(
+    cells = lines.select("fetched_at", "line", F.explode("item").alias("field_name", "value"))
+    is_header = (F.col("line") == 0).alias("is_header")
+    variant_type = F.schema_of_variant("value").alias("type")
+    per_type = cells.groupBy("field_name", is_header, variant_type).agg(
+        F.count("*").alias("n"),
+        F.min("fetched_at").alias("first"),
+        F.max("fetched_at").alias("last"),
+    )
+    per_kind = per_type.withColumn("kind", json_kind(F.col("type")))
+    return per_kind.groupBy(F.lit(report.report_id).alias("report_id"), "field_name").agg(
         F.col("field_name").isin(report.field_names).alias("expected"),
-        F.count_distinct("payload_id").alias("n_replies"),
-        F.sum("count").alias("n_items"),
-        F.sum(F.when(kind.isNull(), F.col("count")).otherwise(0)).alias("n_null"),
-        F.min("fetched_at").alias("first_seen_at"),
-        F.max("fetched_at").alias("last_seen_at"),
-        F.array_join(F.sort_array(F.collect_set(kind)), ",").alias("json_types"),
+        F.expr("sum(IF(is_header, n, 0)) AS n_replies"),
+        F.expr("sum(IF(is_header, 0, n)) AS n_items"),
+        F.expr("sum(IF(is_header OR kind IS NOT NULL, 0, n)) AS n_null"),
+        F.min("first").alias("first_seen_at"),
+        F.max("last").alias("last_seen_at"),
+        F.array_join(F.sort_array(F.collect_set("kind")), ",").alias("json_types"),
     )
 
 
@@ -61,7 +70,7 @@ def changes_by_age(replies: DataFrame) -> DataFrame:
     per_reply = (
         for_each_report(_row_digests, replies)
         .groupBy(*REQUEST_KEY, *REPLY_ORDER)
-        .agg(F.sort_array(F.collect_list(F.base64("digest"))).alias("rows"))
+        .agg(F.sort_array(F.collect_list("digest")).alias("rows"))
         .withColumn("rows", _number_copies(F.col("rows")))
     )
     fetches = Timeline(REQUEST_KEY, REPLY_ORDER, floor_minutes(F.col("fetched_at"), 10))
@@ -87,11 +96,12 @@ def _row_digests(replies: DataFrame, report: Report) -> DataFrame:
 
 
 def _number_copies(in_order: Column) -> Column:
-    """Make a sorted list's items distinct by numbering repeats, so that set functions count them."""
+    """Number the repeats in a sorted list, so that set functions count every copy."""
 
     def numbered(item: Column, index: Column) -> Column:
         copy = index + 1 - F.array_position(in_order, item)
-        return F.when(F.get(in_order, index - 1) == item, F.concat(item, copy)).otherwise(item)
+        is_repeat = F.get(in_order, index - 1) == item
+        return F.when(is_repeat, F.concat_ws("#", item, copy)).otherwise(item)
 
     return F.transform(in_order, numbered)
 

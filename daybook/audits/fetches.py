@@ -53,7 +53,8 @@ def count_loads(replies: DataFrame, users: DataFrame, as_of: date) -> DataFrame:
     def ledger(load: Load) -> DataFrame:
         window = load.window(as_of)
         days = day_ledger(newest_replies(replies, load.report, window), users, window)
-        calendar = replies.sparkSession.range(1).select(F.explode(window.days()).alias("query_date"))
+        each_day = F.explode(window.days()).alias("query_date")
+        calendar = replies.sparkSession.range(1, numPartitions=1).select(each_day)
         every_day = days.where("expected").unionByName(calendar, allowMissingColumns=True)
         return every_day.withColumn("report_id", F.lit(load.report.report_id))
 

@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from daybook.functions.sessions import session_date
 from daybook.functions.text import clean_label
-from daybook.layouts import EVENT_REPORT, SESSION_KEY, SESSION_REPORT
+from daybook.layouts import SESSION_KEY, SESSION_REPORT
 from daybook.operators.ledger import USER_DAY, day_ledger, is_failed_day
 from daybook.operators.merge import Upsert
-from daybook.operators.open_fields import EVENT_FIELDS, positional_misfit, with_columns_seen
-from daybook.operators.payloads import SESSION_PAYLOAD
+from daybook.operators.open_fields import (
+    EVENT_FIELDS,
+    OPEN_EVENT_REPORT,
+    positional_misfit,
+    with_columns_seen,
+)
+from daybook.operators.payloads import payload_of
 from daybook.operators.replies import every_reply, for_each_report, newest_replies
 from daybook.operators.validation import data_member, session_records
 from daybook.sources.parquet import EVENTS, REPLIES, SESSIONS, STAGING, USERS
@@ -36,7 +41,8 @@ def missing_fields(replies: DataFrame) -> DataFrame:
     ``sent_as`` is a field of the reply that differs from it only in case or surrounding spaces.
     """
     invalid = every_reply(replies, SESSION_REPORT).where("status = 'invalid'")
-    found = invalid.withColumn("records", SESSION_PAYLOAD.raw_items(data_member())).select(
+    records = payload_of(SESSION_REPORT).raw_items(data_member())
+    found = invalid.withColumn("records", records).select(
         "payload_id",
         *USER_DAY,
         F.size("records").cast("bigint").alias("n_records"),
@@ -44,15 +50,16 @@ def missing_fields(replies: DataFrame) -> DataFrame:
     )
     absent = F.explode(F.array_except(F.lit(SESSION_REPORT.field_names), "names"))
     alike = F.filter("names", lambda name: clean_label(name) == clean_label("field_name"))
-    return found.withColumn("field_name", absent).withColumn("sent_as", F.array_min(alike)).drop("names")
+    missing = found.withColumn("field_name", absent)
+    return missing.withColumn("sent_as", F.array_min(alike)).drop("names")
 
 
 def event_layouts(replies: DataFrame) -> DataFrame:
-    """Each order of columns in which loaded events replies come, and how an insert by position fares.
+    """Each order of columns in which events replies come, and how an insert by position fares.
 
     Replies that aren't ``as_declared`` and yet aren't rejected put values into the wrong columns.
     """
-    inferred = with_columns_seen(every_reply(replies, EVENT_REPORT))
+    inferred = with_columns_seen(every_reply(replies, OPEN_EVENT_REPORT))
     layouts = inferred.groupBy("columns").agg(
         (F.col("columns") == F.lit(EVENT_FIELDS)).alias("as_declared"),
         F.count("*").alias("n_replies"),

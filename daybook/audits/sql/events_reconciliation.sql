@@ -6,8 +6,10 @@ WITH sent AS (
 sides AS (
     SELECT user_id, data_consulta, 'source' AS side FROM sent
     UNION ALL SELECT user_id, data_consulta, 'stored' FROM person_events
-    UNION ALL SELECT user_id, data_consulta, 'missing' FROM (FROM sent EXCEPT ALL FROM person_events)
-    UNION ALL SELECT user_id, data_consulta, 'surplus' FROM (FROM person_events EXCEPT ALL FROM sent)
+    UNION ALL
+    SELECT user_id, data_consulta, 'missing' FROM (FROM sent EXCEPT ALL FROM person_events)
+    UNION ALL
+    SELECT user_id, data_consulta, 'surplus' FROM (FROM person_events EXCEPT ALL FROM sent)
 )
 SELECT user_id, query_date,
     count(*) FILTER (side = 'source') AS n_source, count(*) FILTER (side = 'stored') AS n_stored,

@@ -1,6 +1,7 @@
 WITH judged AS (
     SELECT
-        trim(coalesce(protocolo, ''), ' ') = '' OR trim(coalesce(fila, ''), ' ') = '' AS key_missing,
+        trim(coalesce(protocolo, ''), ' ') = '' OR trim(coalesce(fila, ''), ' ') = ''
+            AS key_missing,
         count(protocolo || fila) OVER (PARTITION BY protocolo, fila) > 1 AS key_repeated,
         total_de_mensagens <> total_de_mensagens_do_cliente + total_de_mensagens_do_agente
             + total_de_mensagens_do_bot AS message_total,

@@ -80,7 +80,8 @@ def unusual_days(events: DataFrame, min_usual_rows: int = 5) -> DataFrame:
     )
     same_weekday = Window.partitionBy("user_id", F.dayofweek("data_consulta"))
     finding = F.expr(
-        "CASE WHEN n_rows * 4 <= usual_rows THEN 'low' WHEN n_rows >= usual_rows * 2 THEN 'high' END"
+        """CASE WHEN n_rows * 4 <= usual_rows THEN 'low'
+                WHEN n_rows >= usual_rows * 2 THEN 'high' END"""
     )
     return (
         days.withColumn("usual_rows", F.median("n_rows").over(same_weekday))
@@ -91,22 +92,25 @@ def unusual_days(events: DataFrame, min_usual_rows: int = 5) -> DataFrame:
 
 def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
     """Nulls, greatest text length and estimated distinct values of every column, in one scan."""
-
-    def profile(name: str, data_type: str) -> Column:
-        column = quoted(name)
-        max_chars = f"max(length({column}))" if data_type == "string" else "int(NULL)"
-        # Sketches take few types and skip empty text, so they are fed a hash of each value.
-        hashed = f"IF({column} IS NULL, NULL, xxhash64({column}))"
-        sketch = f"hll_sketch_agg({hashed}, {_SKETCH_BITS})"
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.expr("count(*) AS n_rows"),
-            F.expr(f"count(*) - count({column}) AS n_null"),
-            F.expr(f"{max_chars} AS max_chars"),
-            F.expr(f"hll_sketch_estimate({sketch}) AS approx_distinct"),
+    measures, profiles = [], []
+    for number, (name, data_type) in enumerate(rows.dtypes):
+        column, hashed, chars = quoted(name), f"hash_{number}", f"chars_{number}"
+        measures += [
+            # Sketches take few types and skip empty text, so they are fed a hash of each value.
+            f"IF({column} IS NULL, NULL, xxhash64({column})) AS {hashed}",
+            f"length({column if data_type == 'string' else 'NULL'}) AS {chars}",
+        ]
+        sketch = F.hll_sketch_agg(hashed, _SKETCH_BITS)
+        profiles.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.expr("count(*) AS n_rows"),
+                F.expr(f"count(*) - count({hashed}) AS n_null"),
+                F.max(chars).alias("max_chars"),
+                F.hll_sketch_estimate(sketch).alias("approx_distinct"),
+            )
         )
-
-    totals = rows.agg(F.array(*(profile(*column) for column in rows.dtypes)).alias("profiles"))
+    totals = rows.selectExpr(measures).agg(F.array(*profiles).alias("profiles"))
     return totals.select(F.lit(table_name).alias("table_name"), F.inline("profiles"))
 
 

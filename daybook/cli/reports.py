@@ -8,7 +8,7 @@ from daybook.models import low_rating, outcome_codes, segments, volume_forecast
 from daybook.plans import maintenance, session_history
 from daybook.reports import agents, contacts, presence, queues, tickets
 
-REPORTS = {
+REPORT_BUILDERS = {
     "failed_day_report": fetches.failed_event_days,
     "load_counts": fetches.count_loads,
     "refetch_plan": fetches.uncovered_ranges,

@@ -25,12 +25,13 @@ def compose_accents(text: Column) -> Column:
 
 
 def row_digest(columns: Iterable[str]) -> Column:
-    """A 32-byte SHA-256 that stands in for wide rows in shuffles.
+    """A 128-bit digest, as text, that stands in for wide rows in shuffles.
 
-    The values are hashed as a JSON list, so null, empty text and column boundaries stay apart.
+    Spark's hashes skip nulls, so that ``('a', NULL)`` and ``(NULL, 'a')`` would be the same row.
+    Each value is therefore followed by whether it is null.
     """
-    values = ", ".join(f"CAST({quoted(column)} AS STRING)" for column in columns)
-    return F.unhex(F.sha2(F.to_json(F.expr(f"array({values})")), 256))
+    values = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, columns))
+    return F.expr(f"concat(hex(xxhash64(1, {values})), ':', hex(xxhash64(2, {values})))")
 
 
 def quoted(name: str) -> str:

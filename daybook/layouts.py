@@ -31,10 +31,14 @@ class Field:
 
 @dataclass(frozen=True)
 class Report:
-    """A daily report: the code it is requested by and the fields of its items."""
+    """A daily report: the code it is requested by and the fields of its items.
+
+    Other fields are dropped when a reply is read, unless the report ``keeps_other_fields``.
+    """
 
     report_id: int
     fields: tuple[Field, ...]
+    keeps_other_fields: bool = False
 
     @property
     def field_names(self) -> list[str]:

@@ -42,7 +42,8 @@ def score_low_ratings(sessions: DataFrame, as_of: date) -> DataFrame:
     of rating, or none, every session gets the smoothed share of low ones.
     """
     features = _features()
-    finished = sessions.dropna(subset=[STARTED_AT, ENDED_AT]).select("*", *map(duration, _DURATIONS))
+    finished = sessions.dropna(subset=[STARTED_AT, ENDED_AT])
+    finished = finished.select("*", *map(duration, _DURATIONS))
     hasher = FeatureHasher(
         inputCols=list(features), outputCol="features", numFeatures=_N_HASHED_FEATURES
     )
@@ -61,7 +62,8 @@ def score_low_ratings(sessions: DataFrame, as_of: date) -> DataFrame:
         regression = LogisticRegression(
             regParam=4 / n_rated, standardization=False, maxIter=30, tol=1e-4
         )
-        model = regression.fit(past.select(F.col("is_low").cast("double").alias("label"), "features"))
+        label = F.col("is_low").cast("double").alias("label")
+        model = regression.fit(past.select(label, "features"))
         recent, p_low = model.transform(recent), vector_to_array(F.col("probability"))[1]
     else:
         p_low = F.lit((n_low + 1) / (n_rated + 2))

@@ -36,7 +36,8 @@ def suggest_outcomes(sessions: DataFrame, as_of: date) -> DataFrame:
 
     def best(weight: str, total: str) -> Column:
         top = f"max(struct({weight} AS weight, tabulacao))"
-        return F.expr(f"struct({top}.tabulacao AS suggested, {top}.weight / ({total}) AS confidence)")
+        chance = f"{top}.weight / ({total})"
+        return F.expr(f"struct({top}.tabulacao AS suggested, {chance} AS confidence)")
 
     overall = counts.groupBy("tabulacao").agg(F.sum("count").alias("n"))
     in_queue = counts.groupBy("fila", "tabulacao").agg(F.sum("count").alias("n"))
@@ -56,7 +57,8 @@ def suggest_outcomes(sessions: DataFrame, as_of: date) -> DataFrame:
     )
 
     recent = lookup(lookup(handled.where(~is_past), contexts, context), queues, ["fila"])
-    suggestion = F.coalesce("for_context", "for_queue", overall.agg(best("n", "sum(n) + 1")).scalar())
+    for_all = overall.agg(best("n", "sum(n) + 1")).scalar()
+    suggestion = F.coalesce("for_context", "for_queue", for_all)
     return recent.withColumn("suggestion", suggestion).select(
         *SESSION_KEY, "picked_up_at", "tabulacao", "suggestion.*"
     )

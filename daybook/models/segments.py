@@ -9,7 +9,7 @@ from daybook.functions.sessions import ENDED_AT, PICKED_UP_AT, duration, valid_r
 from daybook.layouts import SESSION_KEY
 from daybook.models.features import log_size
 from daybook.sources.parquet import SESSIONS
-from daybook.sources.workspace import Run
+from daybook.sources.workspace import Run, materialize
 
 # What is measured, and what to call a segment that lies well below or well above the average.
 _TRAITS = {
@@ -30,7 +30,9 @@ _COUNTS = {
     "agents": "total_agentes",
 }
 
-# In standard deviations: where a value stops pulling harder, and where a trait is worth naming.
+# In standard deviations: the grid's step, where a value stops pulling harder, and where a trait is
+# worth naming.
+_CELL_WIDTH = 0.5
 _OUTLIER_LIMIT = 4.0
 _TRAIT_THRESHOLD = 0.6
 
@@ -38,8 +40,9 @@ _TRAIT_THRESHOLD = 0.6
 def assign_segments(sessions: DataFrame, n_segments: int, seed: int = 1) -> DataFrame:
     """Each finished session with its measures, its ``segment`` and that segment's ``traits``.
 
-    This is k-means on the standardised logarithms of the measures. Open sessions are left out,
-    as their measures aren't final.
+    This is k-means on the standardised logarithms of the measures. All sessions are first counted
+    into the cells of a fine grid, and the iterations run on those weighted cells, whose number
+    hardly grows with the data. Open sessions are left out, as their measures aren't final.
     """
     measured = sessions.where(F.isnotnull(ENDED_AT)).select(
         *SESSION_KEY,
@@ -60,8 +63,12 @@ def assign_segments(sessions: DataFrame, n_segments: int, seed: int = 1) -> Data
         F.greatest(-limit, F.least(limit, (size - mean) / (spread or 1.0)))
         for size, mean, spread in zip(sizes, means, spreads)
     ]
+    steps = (F.rint(score / _CELL_WIDTH) for score in scores)
+    cell = [(step * _CELL_WIDTH).alias(name) for name, step in zip(_TRAITS, steps)]
+    cells = materialize(measured.groupBy(cell).count(), "segment-cells")
+    k_means = KMeans(k=n_segments, seed=seed, tol=1e-2, weightCol="count", predictionCol="segment")
+    model = k_means.fit(cells.withColumn("features", array_to_vector(F.array(*_TRAITS))))
     points = measured.withColumn("features", array_to_vector(F.array(*scores)))
-    model = KMeans(k=n_segments, seed=seed, tol=1e-2, predictionCol="segment").fit(points)
     traits = F.lit([_describe(centre) for centre in model.clusterCenters()])
     return model.transform(points).drop("features").withColumn("traits", F.get(traits, "segment"))
 

@@ -67,7 +67,7 @@ def _total_on(weekday: int, totals: Mapping[date, int]) -> int:
 def project_totals(totals: Mapping[date, int], today: date, future: Sequence[date]) -> list[float]:
     """Continue a short daily series as a weekday profile times a straight line.
 
-    Both are fitted with medians (Theil-Sen for the line), so holidays and lost days don't bend them.
+    Both are fitted with medians (Theil-Sen for the line), which holidays and lost days don't bend.
     """
     if not totals:
         return [0.0] * len(future)

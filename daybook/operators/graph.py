@@ -1,4 +1,4 @@
-"""Iterative graph algorithms as joins and aggregations, with reliable checkpoints between passes."""
+"""Iterative graph algorithms as joins and aggregations, with their state kept in written tables."""
 
 from itertools import count
 
@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.keyed import lookup
-from daybook.sources.workspace import checkpoint
+from daybook.sources.workspace import materialize
 
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_PASS = 6
 
 
 def connected_components(groups: DataFrame) -> DataFrame:
-    """Label each ``node`` with a ``component``, given small lists of linked ``members``.
+    """Label each ``node`` with a ``component``, given short lists of linked ``members``.
 
     In each pass every node merges into the neighbour, or itself, that a fresh hash ranks first, and
     lists that have shrunk to one node drop out (randomised contraction). The graph shrinks by a
@@ -20,16 +20,10 @@ def connected_components(groups: DataFrame) -> DataFrame:
     ever gathers its whole component. A component is labelled with one of its nodes.
     """
     merges = []
-    groups = checkpoint(groups.select("members"))
+    groups = materialize(groups.select("members"), "linked-groups")
     for seed in count():
-        ranked = F.transform("members", lambda n: F.struct(F.xxhash64(n, F.lit(seed)), n.alias("n")))
-        nodes = groups.withColumn("first", F.array_min(ranked)).select(
-            "members", "first", F.explode("members").alias("node")
-        )
-        merges.append(checkpoint(nodes.groupBy("node").agg(F.min("first")["n"].alias("component"))))
-        moved = lookup(nodes, merges[-1], ["node"], "inner").groupBy("members")
-        merged = moved.agg(F.collect_set("component").alias("merged")).where("size(merged) > 1")
-        groups = checkpoint(merged.select(F.sort_array("merged").alias("members")))
+        merge, groups = _contract(groups, seed)
+        merges.append(merge)
         if groups.isEmpty():
             break
 
@@ -42,15 +36,27 @@ def connected_components(groups: DataFrame) -> DataFrame:
     return labels
 
 
+def _contract(groups: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """One pass: what each node merges into, and the lists that still link two or more of those."""
+    first = F.expr(f"array_min(transform(members, id -> struct(xxhash64(id, {seed}), id)))")
+    nodes = groups.withColumn("first", first).withColumn("node", F.explode("members"))
+    choices = nodes.groupBy("node").agg(F.min("first")["id"].alias("component"))
+    merge = materialize(choices, "merged-nodes")
+    moved = lookup(nodes, merge, ["node"], "inner").groupBy("members")
+    merged = moved.agg(F.collect_set("component").alias("merged")).where("size(merged) > 1")
+    remaining = merged.select(F.sort_array("merged").alias("members"))
+    return merge, materialize(remaining, "linked-groups")
+
+
 def page_rank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node``; ``edges`` are (source, target, weight).
 
     A node without outgoing edges spreads its score evenly over all nodes. That only adds to the
-    even share which every node gets anyway, so this share is held fixed for several steps, which
-    then need no total, and is corrected at each checkpoint. The iteration ends when no score moves
-    by more than ``tolerance`` of itself in a step.
+    even share which every node gets anyway, so this share is held fixed for a pass of several
+    steps, which then need no total, and is corrected between passes. The iteration ends when no
+    score moves by more than ``tolerance`` of itself in a step.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
@@ -58,11 +64,12 @@ def page_rank(
     shares = lookup(edges, given, ["source"], "inner").selectExpr(
         "source AS node", "target", "weight / given AS share"
     )
-    # A weightless link to itself keeps a node that nothing flows to, and carries its old score.
+    # A weightless link to itself, the only kind that has is_sink set, keeps a node that nothing
+    # flows to, and carries its old score along.
     loops = nodes.join(given, nodes["node"] == given["source"], "left").selectExpr(
         "node", "node AS target", "0D AS share", "given IS NULL AS is_sink"
     )
-    links = checkpoint(shares.unionByName(loops, allowMissingColumns=True))
+    links = materialize(shares.unionByName(loops, allowMissingColumns=True), "rank-links")
 
     scores = links.where("is_sink IS NOT NULL").selectExpr(
         "node", "1D AS score", "0D AS before", "is_sink"
@@ -80,7 +87,7 @@ def page_rank(
             F.expr("max(IF(is_sink IS NULL, NULL, score)) AS before"),
             F.expr("max(is_sink) AS is_sink"),
         ]
-        for _ in range(_STEPS_PER_CHECKPOINT):
+        for _ in range(_STEPS_PER_PASS):
             flows = lookup(links, scores.select("node", "score"), ["node"], "inner")
             scores = flows.groupBy(F.col("target").alias("node")).agg(*step)
-        scores = checkpoint(scores)
+        scores = materialize(scores, "rank-scores")

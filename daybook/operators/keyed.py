@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows to a table with at most one row per key. A null key matches a null key.
+    """Join rows to a table that has been aggregated per key. A null key matches a null key.
 
     Adaptive execution only splits a hot key when both sides come straight from a shuffle. With
     ``=``, a ``per_key`` that was just grouped by the keys would skip its shuffle, and the hot key

@@ -1,32 +1,33 @@
 """Events with the fields that they really have, in written order, instead of the declared seven."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.layouts import EVENT_REPORT, PERSON_FIELD, REQUEST_DAY_FIELD
-from daybook.operators.payloads import EVENT_PAYLOAD
-from daybook.operators.validation import data_member
+from daybook.operators.payloads import payload_of
+
+# Replies that are validated as this report hold each event as a map of all its fields.
+OPEN_EVENT_REPORT = replace(EVENT_REPORT, keeps_other_fields=True)
 
 # The fields that the events table has columns for, in its order.
 EVENT_FIELDS = [*EVENT_REPORT.field_names, PERSON_FIELD, REQUEST_DAY_FIELD]
 
-
-def with_all_fields(validated: DataFrame) -> DataFrame:
-    """The loaded events replies, their ``content`` holding each event as a map of texts."""
-    content = EVENT_PAYLOAD.content_as(F.col("body"), data_member(), "map<string, string>")
-    loaded = validated.where("reason IS NULL")
-    return loaded.select("payload_id", "user_id", "query_date", "reason", content.alias("content"))
+_PAYLOAD = payload_of(OPEN_EVENT_REPORT)
 
 
 def with_columns_seen(validated: DataFrame) -> DataFrame:
-    """Like :func:`with_all_fields`, plus ``columns``: all field names in the order first seen.
+    """The loaded replies with their ``content`` and ``columns``, the names in the order first seen.
 
     Each event is followed by the person and the requested day, unless it has such fields itself.
     """
     added = F.lit([PERSON_FIELD, REQUEST_DAY_FIELD])
-    events = EVENT_PAYLOAD.items(F.col("content"))
+    events = _PAYLOAD.items(F.col("content"))
     names = F.flatten(F.transform(events, lambda event: F.concat(F.map_keys(event), added)))
-    return with_all_fields(validated).withColumn("columns", F.array_distinct(names))
+    return validated.where("reason IS NULL").select(
+        "payload_id", "user_id", "query_date", "content", F.array_distinct(names).alias("columns")
+    )
 
 
 def positional_misfit() -> Column:
@@ -53,7 +54,7 @@ def positional_misfit() -> Column:
 
 def positional_rows(fitting: DataFrame) -> DataFrame:
     """The events of replies that fit, with value n converted for the events table's column n."""
-    events = EVENT_PAYLOAD.explode(fitting, ["columns", "query_date", "user_id"])
+    events = _PAYLOAD.explode(fitting, ["columns", "query_date", "user_id"])
     forms = [*(field.form for field in EVENT_REPORT.fields), None]
     texts = [_value_at(position, F.col("pessoa"), F.col("item")) for position in range(len(forms))]
     values = [form.convert(text) if form else text for form, text in zip(forms, texts)]

@@ -105,9 +105,9 @@ class TablePayload(Payload):
 
     def _with_ratings_as_written(self, body: Column) -> Column:
         """Quote fractions in the rare body with a rating that might not survive as a double."""
-        names = "|".join(re.escape(f.name) for f in self.report.fields if f.form is RATING)
+        names = [re.escape(field.name) for field in self.report.fields if field.form is RATING]
         safe = r'null|"|-?\d{1,7}(?:\.\d{1,2})?\s*[,}]'
-        at_risk = body.rlike(rf'"(?:{names})"\s*:\s*+(?!{safe})')
+        at_risk = body.rlike("|".join(rf'"{name}"\s*:\s*+(?!{safe})' for name in names))
         return F.when(at_risk, quote_fractions(body)).otherwise(body)
 
     def items(self, content: Column) -> Column:
@@ -143,11 +143,9 @@ class PersonPayload(Payload):
         )
 
     def content(self, body: Column, data: JsonValue) -> Column:
-        return self.content_as(body, data, self._struct_of("string"))
-
-    def content_as(self, body: Column, data: JsonValue, event_type: str) -> Column:
-        """The map from persons to their events, each read as ``event_type``."""
-        by_person = f"map<string, array<{event_type}>>"
+        is_open = self.report.keeps_other_fields
+        event = "map<string, string>" if is_open else self._struct_of("string")
+        by_person = f"map<string, array<{event}>>"
         unwrapped = F.from_json(body, f"data {by_person}")["data"]
         return F.when(data.is_object(), unwrapped).otherwise(_first_element(body, data, by_person))
 
@@ -174,11 +172,6 @@ def _first_element(body: Column, data: JsonValue, data_type: str) -> Column:
     return F.when(data.length() == 1, only).otherwise(cut)
 
 
-SESSION_PAYLOAD = TablePayload(SESSION_REPORT)
-EVENT_PAYLOAD = PersonPayload(EVENT_REPORT)
-
-
 def payload_of(report: Report) -> Payload:
-    return {SESSION_REPORT.report_id: SESSION_PAYLOAD, EVENT_REPORT.report_id: EVENT_PAYLOAD}[
-        report.report_id
-    ]
+    shapes = {SESSION_REPORT.report_id: TablePayload, EVENT_REPORT.report_id: PersonPayload}
+    return shapes[report.report_id](report)

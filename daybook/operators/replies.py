@@ -70,6 +70,6 @@ def last_records(records: DataFrame) -> DataFrame:
 def _spread(replies: DataFrame) -> DataFrame:
     """Give every core a share. JSON compresses so well that a few splits may hold much work."""
     cores = replies.sparkSession.sparkContext.defaultParallelism
-    if replies.isStreaming or replies.rdd.getNumPartitions() >= cores:
+    if replies.rdd.getNumPartitions() >= cores:
         return replies
     return replies.repartition(cores, "payload_id")

@@ -9,7 +9,6 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.forms import Form
 from daybook.functions.json_values import JsonValue, strict_document
 from daybook.functions.text import quoted
 from daybook.layouts import EVENT_COLUMNS, EVENT_REPORT, SESSION_REPORT, Report
@@ -92,12 +91,10 @@ def _validation_steps(report: Report) -> list[dict[str, Column]]:
 
 
 def _any_off_form(items: Column, report: Report) -> Column:
-    def any_off(form: Form) -> Column:
-        values = F.concat(*(items[f.name] for f in report.fields if f.form is form))
-        return F.exists(values, lambda value: ~form.accepts(value))
+    def has_off_form(item: Column) -> Column:
+        return reduce(or_, (~f.form.accepts(item[f.name]) for f in report.converted_fields))
 
-    forms = dict.fromkeys(field.form for field in report.converted_fields)
-    return reduce(or_, map(any_off, forms))
+    return F.exists(items, has_off_form)
 
 
 def flatten(validated: DataFrame, report: Report, *keep: str) -> DataFrame:

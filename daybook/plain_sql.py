@@ -15,7 +15,8 @@ def statements(folder: Path = _PACKAGE) -> dict[str, str]:
     """Every statement below a folder by name, each complete with the ones that it uses."""
     complete = {}
     for name in _read(folder):
-        parts = (f"{part} AS MATERIALIZED (\n{text})" for part, text in parts_of(name, folder).items())
+        texts = parts_of(name, folder)
+        parts = (f"{part} AS MATERIALIZED (\n{text})" for part, text in texts.items())
         complete[name] = f"WITH {', '.join(parts)}\nSELECT * FROM {name}"
     return complete
 

@@ -165,7 +165,8 @@ def events_window_delete(
 ) -> DataFrame:
     """Each event date's rows before and after deleting the last seven days."""
     run = Run.fresh(spark, "delete-events")
-    target = events_copy(run, data_dir)
+    target = events_table(spark, run.path("events"))
+    target.replace(EVENTS.read(spark, data_dir)).publish("copy_events", run)
     before = target.read().withColumn("is_after", F.lit(False))
     delete_events(target, ROLLING_LOAD.window(as_of), run)
     both = before.unionByName(target.read().withColumn("is_after", F.lit(True)))

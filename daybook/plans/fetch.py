@@ -36,6 +36,12 @@ def plan_requests(
     return with_parameters(days)
 
 
+def plan_refetch(ranges: DataFrame) -> DataFrame:
+    """One request per day of each user's and report's range from ``first_day`` to ``last_day``."""
+    days = F.explode(F.sequence("first_day", "last_day"))
+    return ranges.select("user_id", "report_id", days.alias("query_date"))
+
+
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """The replies that have landed in a folder, which needn't exist yet."""
     paths = [path] if files.list_names(spark, path) else []

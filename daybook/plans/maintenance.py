@@ -22,16 +22,19 @@ def repair_duplicate_events(target: StoredTable, run: Run) -> DataFrame:
     a time were never deleted and pile up with every run, so they keep one copy.
     """
     distinct = run.save("distinct_events", target.read().groupBy(EVENT_COLUMNS).count())
-    timed = distinct.where("data_hora IS NOT NULL")
-    loads = timed.groupBy(EVENT_BATCH).agg(F.min("count").alias("n_loads"))
-    planned = lookup(distinct, loads, EVENT_BATCH).withColumn(
+    n_loads = F.expr("min(count) FILTER (WHERE data_hora IS NOT NULL) AS n_loads")
+    batches = run.save("batches", distinct.groupBy(EVENT_BATCH).agg(n_loads))
+    # An event that is stored once stays as it is, so only the repeated ones go through the join.
+    repeated = lookup(distinct.where("count > 1"), batches, EVENT_BATCH, "inner").withColumn(
         "copies", F.expr("IF(data_hora IS NULL, 1, (count + n_loads - 1) DIV n_loads)")
     )
     if target.counts_of("repair_duplicates", run) is None:
-        repaired = repeat_rows(planned.select(*EVENT_COLUMNS, "copies"), "copies")
+        single = distinct.where("count = 1").drop("count")
+        repaired = single.union(repeat_rows(repeated.select(*EVENT_COLUMNS, "copies"), "copies"))
         target.replace(repaired).publish("repair_duplicates", run)
-    removed = planned.groupBy(EVENT_BATCH).agg(F.expr("sum(count - copies) AS rows_removed"))
-    return run.save("rows_removed", removed)
+    removed = repeated.groupBy(EVENT_BATCH).agg(F.expr("sum(count - copies) AS rows_removed"))
+    report = batches.drop("n_loads").join(removed, EVENT_BATCH, "left").fillna({"rows_removed": 0})
+    return run.save("rows_removed", report)
 
 
 def compact_replies(replies: DataFrame) -> DataFrame:

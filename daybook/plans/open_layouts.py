@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.layouts import EVENT_COLUMNS, EVENT_REPORT
+from daybook.layouts import EVENT_COLUMNS
 from daybook.operators.open_fields import (
     EVENT_FIELDS,
+    OPEN_EVENT_REPORT,
     positional_misfit,
     positional_rows,
-    with_all_fields,
     with_columns_seen,
 )
 from daybook.operators.replace import by_position
@@ -34,7 +34,7 @@ def append_events_by_position(
     """
     if target.counts_of("append_by_position", run) is not None:
         return
-    inferred = with_columns_seen(newest_replies(replies, EVENT_REPORT, window))
+    inferred = with_columns_seen(newest_replies(replies, OPEN_EVENT_REPORT, window))
     judged = run.save("inferred", inferred.withColumn("reason", positional_misfit()))
     run.save("rejected", judged.where("reason IS NOT NULL").drop("content"))
     rows = positional_rows(judged.where("reason IS NULL"))
@@ -50,8 +50,8 @@ def write_widened_events(replies: DataFrame, run: Run, max_columns: int = 1000)
     name and has its field's exact name as the metadata ``field_name``. Beyond ``max_columns``
     further fields, the rest are kept in the map ``other_fields``.
     """
-    best = with_all_fields(newest_good_replies(replies, EVENT_REPORT))
-    events = flatten(best, EVENT_REPORT, "user_id", "query_date").withColumnsRenamed(
+    best = newest_good_replies(replies, OPEN_EVENT_REPORT)
+    events = flatten(best, OPEN_EVENT_REPORT, "user_id", "query_date").withColumnsRenamed(
         {"item_index": "event_index", "query_date": "data_consulta"}
     )
     unknown = F.map_filter("item", lambda name, _: ~name.isin(EVENT_FIELDS)).alias("further")

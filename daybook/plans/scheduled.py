@@ -1,10 +1,13 @@
 """One restartable run of several loads, all for the same as-of date."""
 
 import logging
+from collections import ChainMap
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +45,8 @@ def run_loads(
 ) -> DataFrame:
     """Run each job of ``JOBS`` that ``targets`` names, then write and return the run log.
 
-    A job that fails or crashes doesn't stop the others. A restart redoes only unfinished steps.
+    Jobs on different tables run side by side, and jobs on the same table in the order given. One
+    that fails or crashes doesn't stop the others. A restart redoes only unfinished steps.
     """
 
     def attempt(job: str) -> Outcome:
@@ -57,7 +61,17 @@ def run_loads(
             log.exception("%s crashed", job)
             return Outcome(job, load.window(as_of), 0, {}, {}, f"{type(error).__name__}: {error}")
 
-    entries = [_log_entry(job, attempt(job)) for job in targets]
+    def attempt_all_on(path: str) -> dict[str, Outcome]:
+        return {job: attempt(job) for job, target in targets.items() if target.path == path}
+
+    paths = {target.path for target in targets.values()}
+    with ThreadPoolExecutor(len(paths)) as threads:
+        started = [
+            threads.submit(inheritable_thread_target(run.spark)(attempt_all_on), path)
+            for path in paths
+        ]
+    outcomes = ChainMap(*(thread.result() for thread in started))
+    entries = [_log_entry(job, outcomes[job]) for job in targets]
     rows = run.spark.range(1, numPartitions=1).select(F.inline(F.array(*entries)))
     run_log = StoredTable(run.spark, run.path("run_log"), rows.schema)
     run_log.replace(rows).publish("run_loads", run)

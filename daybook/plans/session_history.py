@@ -70,12 +70,14 @@ def version_history(replies: DataFrame, run: Run) -> DataFrame:
     """
     records = session_records(every_reply(replies, SESSION_REPORT), *REPLY_ORDER)
     records = run.save("records", with_full_key(records, SESSION_KEY))
-    digests = records.select(*SESSION_KEY, *RECORD_ORDER, row_digest(SESSION_COLUMNS).alias("digest"))
+    digest = row_digest(SESSION_COLUMNS).alias("digest")
+    digests = records.select(*SESSION_KEY, *RECORD_ORDER, digest)
     sightings = last_per_key(digests, [*SESSION_KEY, "payload_id"], ["item_index"])
 
     fetches = Timeline(SESSION_KEY, REPLY_ORDER, floor_minutes(F.col("fetched_at"), 10))
     runs = fetches.collapse_runs(sightings, lambda before, row: before["digest"] == row["digest"])
     openings = runs.selectExpr(*SESSION_KEY, "first.*", "next.fetched_at AS valid_to")
+    openings = run.save("openings", openings.drop("digest"))
     versions = fetches.with_row_number(openings, "version_no").selectExpr(
         "payload_id", "item_index", "int(version_no)", "fetched_at AS valid_from", "valid_to"
     )

@@ -10,7 +10,7 @@ from daybook.operators import quantiles
 from daybook.operators.graph import page_rank
 from daybook.operators.keyed import lookup
 from daybook.sources.parquet import SESSIONS
-from daybook.sources.workspace import checkpoint
+from daybook.sources.workspace import materialize
 
 
 def scorecards(sessions: DataFrame) -> DataFrame:
@@ -52,7 +52,8 @@ def handoff_rank(sessions: DataFrame) -> DataFrame:
     # The closing null makes every agent of a list the source of a step, the last one included.
     path = F.array_append(list_items(F.lower("agentes")), F.lit(None).cast("string"))
     moves = sessions.select(path.alias("path")).select(steps("path", "source", "target"))
-    counted = checkpoint(moves.groupBy("source", "target").agg(F.count("*").alias("weight")))
+    weights = moves.groupBy("source", "target").agg(F.count("*").alias("weight"))
+    counted = materialize(weights, "handoffs")
     handoffs = counted.where("source != target")
     scores = page_rank(counted.select(F.col("source").alias("node")).distinct(), handoffs)
     totals = (

@@ -11,7 +11,7 @@ from daybook.operators.graph import connected_components
 from daybook.operators.keyed import lookup
 from daybook.operators.ordered import Timeline
 from daybook.sources.parquet import SESSIONS
-from daybook.sources.workspace import checkpoint
+from daybook.sources.workspace import materialize
 
 # A sketch of 2^14 hashes is exact up to that many contacts, and has a standard error of 0.8% above.
 _SKETCH_BITS = 14
@@ -72,7 +72,8 @@ def identity_clusters(sessions: DataFrame, max_contacts_per_address: int = 20) -
 
     An address with more contacts than the limit is a shared gateway, and links nobody.
     """
-    uses = checkpoint(sessions.where(has_known_contact()).groupBy("origem", "id_contato").count())
+    known = sessions.where(has_known_contact())
+    uses = materialize(known.groupBy("origem", "id_contato").count(), "address-uses")
     addresses = uses.where("origem != ''").groupBy("origem").agg(F.count("*").alias("n_contacts"))
     linking = addresses.where(F.col("n_contacts").between(2, max_contacts_per_address))
     # Gateways are gone before anything is collected, so no list is longer than the limit.
@@ -80,11 +81,9 @@ def identity_clusters(sessions: DataFrame, max_contacts_per_address: int = 20) -
     components = connected_components(groups.agg(F.collect_list("id_contato").alias("members")))
 
     contacts = uses.groupBy(F.col("id_contato").alias("node")).agg(F.sum("count").alias("count"))
-    members = checkpoint(
-        contacts.join(components, "node", "left").withColumn(
-            "component", F.coalesce("component", "node")
-        )
-    )
+    labelled = contacts.join(components, "node", "left")
+    alone_or_linked = labelled.withColumn("component", F.coalesce("component", "node"))
+    members = materialize(alone_or_linked, "cluster-members")
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_id"),
         F.count("*").alias("n_contacts"),

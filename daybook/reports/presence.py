@@ -29,7 +29,8 @@ _MINUTES_PER_DAY = 24 * 60
 def state_events(events: DataFrame) -> DataFrame:
     """The timed state events: ``person``, ``at``, and ``step``, the place in ``STATE_AFTER``."""
     step = F.array_position(F.lit(list(STATE_AFTER)), clean_label("evento")).alias("step")
-    cleaned = events.select(clean_label("pessoa").alias("person"), F.col("data_hora").alias("at"), step)
+    person = clean_label("pessoa").alias("person")
+    cleaned = events.select(person, F.col("data_hora").alias("at"), step)
     return cleaned.where("at IS NOT NULL AND step > 0")
 
 
@@ -94,7 +95,9 @@ def time_in_state(events: DataFrame) -> DataFrame:
 def state_at_pickup(sessions: DataFrame, events: DataFrame) -> DataFrame:
     """The state that each session's first agent was in when picking it up."""
     pickups = sessions.dropna(subset=["primeiro_agente", PICKED_UP_AT]).select(
-        *SESSION_KEY, clean_label("primeiro_agente").alias("person"), F.col(PICKED_UP_AT).alias("at")
+        *SESSION_KEY,
+        clean_label("primeiro_agente").alias("person"),
+        F.col(PICKED_UP_AT).alias("at"),
     )
     return as_of_join(pickups, _state_changes(events), "person", "at", MAX_SILENCE).selectExpr(
         *SESSION_KEY,

@@ -2,14 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daybook.functions.sessions import session_date
 from daybook.layouts import SESSION_KEY
 from daybook.operators.merge import Upsert
 from daybook.sources.parquet import SESSIONS, STAGING
+from daybook.sources.stored import StoredTable
 from daybook.sources.workspace import Run
 
 _GROUP = ["fila", "session_date"]
+_SUMMARY_COLUMNS = """fila string, session_date date, n_sessions bigint, n_open bigint,
+                      n_rated bigint, rating_sum decimal(20,2), n_messages bigint"""
 
 # What one session adds to each figure. All are sums, so a session can be taken out again.
 _CONTRIBUTIONS = {
@@ -33,7 +37,7 @@ def update_summary(summary: DataFrame, changes: DataFrame) -> DataFrame:
     An update takes the old row out of its group and adds the new one to its own.
     """
     images = changes.where("action IN ('insert', 'update')").selectExpr(
-        "stack(2, before, -1, after, 1) AS (session, weight)"
+        "stack(2, before, -1, struct(* EXCEPT (action, before)), 1) AS (session, weight)"
     )
     weighted = images.where("session IS NOT NULL").select("session.*", "weight")
     deltas = summarize_queues(weighted, "weight").withColumn(
@@ -50,10 +54,28 @@ def _with_stored_types(summary: DataFrame) -> DataFrame:
     return summary.withColumn("rating_sum", F.col("rating_sum").cast("decimal(20,2)"))
 
 
+def summary_table(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, StructType.fromDDL(_SUMMARY_COLUMNS))
+
+
+def follow_merge(
+    summary: StoredTable, sessions: DataFrame, staged: DataFrame, upsert: Upsert, run: Run
+) -> DataFrame:
+    """Update the stored summary for a merge that is about to run, and return its rows.
+
+    A summary that doesn't exist yet is first built from the sessions.
+    """
+    if not summary.folders():
+        summary.replace(summarize_queues(sessions)).publish("build_summary", run)
+    updated = run.save("summary", update_summary(summary.read(), upsert.changes(sessions, staged)))
+    if summary.counts_of("follow_merge", run) is None:
+        summary.replace(updated).publish("follow_merge", run)
+    return updated
+
+
 def queue_summary_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sessions' summary, then update it from what merging staging changes."""
     run = Run.fresh(spark, "queue-summary")
-    sessions = SESSIONS.read(spark, data_dir)
-    summary = run.save("summary", summarize_queues(sessions))
-    changes = Upsert(SESSION_KEY).changes(sessions, STAGING.read(spark, data_dir))
-    return run.save("updated_summary", update_summary(summary, changes))
+    summary = summary_table(spark, run.path("queue_summary"))
+    sessions, staged = SESSIONS.read(spark, data_dir), STAGING.read(spark, data_dir)
+    return follow_merge(summary, sessions, staged, Upsert(SESSION_KEY), run)

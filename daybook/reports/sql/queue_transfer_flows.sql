@@ -1,5 +1,6 @@
 WITH paths AS (
-    SELECT protocolo, [trim(item, ' ') FOR item IN split(filas, ',') IF trim(item, ' ') <> ''] AS path
+    SELECT protocolo,
+        [trim(item, ' ') FOR item IN split(filas, ',') IF trim(item, ' ') <> ''] AS path
     FROM chat_sessions
     WHERE protocolo IS NOT NULL AND filas IS NOT NULL
     QUALIFY row_number() OVER (

@@ -31,6 +31,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The alphabetically last path that matches a glob pattern, if any does."""
+    file_system, hadoop_path = _locate(spark, pattern)
+    matches = file_system.globStatus(hadoop_path)
+    return matches[-1].getPath().toString() if matches else None
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     file_system, hadoop_path = _locate(spark, path)
     stream = file_system.open(hadoop_path)

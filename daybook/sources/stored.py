@@ -74,8 +74,7 @@ class StoredTable:
         says what they did to each. Name it as ``tag`` to get it too.
         """
         schema = StructType([*self.schema, StructField(tag, StringType())]) if tag else self.schema
-        version = self._current()
-        return read_parquet(self.spark, schema, *self._paths(version, version.folders))
+        return read_parquet(self.spark, schema, *self.folders())
 
     def counts_of(self, job: str, run: Run) -> dict[str, int] | None:
         """What the run reported if it has already published its change, else None."""
@@ -118,6 +117,11 @@ class StoredTable:
         days = pick(self.read()).select(F.to_date(self.dating.time_column)).distinct()
         return {row[0] for row in days.collect()}
 
+    def folders(self) -> list[str]:
+        """The Parquet folders that make up the table now, for any engine to read."""
+        version = self._current()
+        return self._paths(version, version.folders)
+
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer needs, for a retention job to remove."""
         in_use = set(self._current().folders)
@@ -126,10 +130,8 @@ class StoredTable:
         return [self._locate(folder) for folder in written if folder not in in_use]
 
     def _current(self) -> _Version:
-        names = files.list_names(self.spark, f"{self.path}/versions")
-        if not names:
-            return _Version()
-        return _Version(**files.read_json(self.spark, f"{self.path}/versions/{names[-1]}"))
+        newest = files.last_match(self.spark, f"{self.path}/versions/[0-9]*.json")
+        return _Version(**files.read_json(self.spark, newest)) if newest else _Version()
 
     def _locate(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"

@@ -19,14 +19,12 @@ log = logging.getLogger(__name__)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may do without naming one."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="daybook-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="daybook-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -35,14 +33,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows that are costly to compute and used twice, so that they outlive any executor."""
-    return Run.fresh(rows.sparkSession, purpose).save("rows", rows)
-
+    """Cut the lineage of rows by writing them to the shared folder, where they outlive executors.
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of an iteration's state with a reliable checkpoint."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    Unlike ``checkpoint()``, this also gives the planner their true size. A checkpoint inherits the
+    estimate of its plan, which an iteration squares in every pass until planning stalls.
+    """
+    return Run.fresh(rows.sparkSession, purpose).save("rows", rows)
 
 
 @dataclass(frozen=True)
@@ -78,7 +74,7 @@ class Run:
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def remember(self, name: str, step: Callable[[], dict[str, Any]]) -> dict[str, Any]:
-        """Do a step and keep the few figures that it returns, unless this run has done so before."""
+        """Do a step and keep the few figures it returns, unless this run has done so before."""
         path = self.path(f"{name}.json")
         if not files.exists(self.spark, path):
             files.create_json(self.spark, path, step())

@@ -64,8 +64,7 @@ def track_queues(
     """
 
     def apply_batch(landed: DataFrame, batch: Run) -> None:
-        validated = validate(distinct_bodies(replies_to(landed, SESSION_REPORT)), SESSION_REPORT)
-        records = session_records(validated, *REPLY_ORDER)
+        records = session_records(validate(distinct_bodies(landed), SESSION_REPORT), *REPLY_ORDER)
         arrived = batch.save(
             "arrived", records.select(*SESSION_KEY, *RECORD_ORDER, STARTED_AT, ENDED_AT, "nota")
         )
@@ -75,7 +74,7 @@ def track_queues(
         draft.publish("track_queues", batch)
         board.replace(_queue_figures(latest.read())).publish("track_queues", batch)
 
-    return start_stream(replies, apply_batch, run, every)
+    return start_stream(replies_to(replies, SESSION_REPORT), apply_batch, run, every)
 
 
 def _queue_figures(sessions: DataFrame) -> DataFrame:

@@ -31,12 +31,13 @@ def deliver_new_events(
     def apply_batch(landed: DataFrame, batch: Run) -> None:
         if feed.counts_of("deliver_new_events", batch) is not None:
             return
-        validated = validate(distinct_bodies(replies_to(landed, EVENT_REPORT)), EVENT_REPORT)
+        validated = validate(distinct_bodies(landed), EVENT_REPORT)
         arrived = batch.save("arrived", event_rows(validated))
         first, last = arrived.select(F.min("data_consulta"), F.max("data_consulta")).first()
         if first is None:
             return
-        known = stored.unionByName(feed.read()).where(DateWindow(first, last).covers("data_consulta"))
+        in_reach = DateWindow(first, last).covers("data_consulta")
+        known = stored.unionByName(feed.read()).where(in_reach)
         both = arrived.withColumn("is_known", F.lit(False)).unionByName(
             known.withColumn("is_known", F.lit(True))
         )
@@ -44,7 +45,7 @@ def deliver_new_events(
         new = distinct.where("NOT is_known").drop("is_known")
         feed.append(new).publish("deliver_new_events", batch)
 
-    return start_stream(replies, apply_batch, run, every)
+    return start_stream(replies_to(replies, EVENT_REPORT), apply_batch, run, every)
 
 
 def stream_new_events(spark: SparkSession, data_dir: str) -> DataFrame:

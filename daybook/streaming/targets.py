@@ -21,7 +21,7 @@ from daybook.layouts import (
 )
 from daybook.operators.keyed import last_per_key, with_full_key, with_null_key
 from daybook.operators.ledger import USER_DAY, for_keeping, rejected_replies
-from daybook.operators.replies import RECORD_ORDER, every_reply
+from daybook.operators.replies import RECORD_ORDER, every_reply, replies_to
 from daybook.operators.validation import USABLE, session_records
 from daybook.plans.event_refresh import draft_batches, events_copy
 from daybook.plans.session_merges import merge_sessions, sessions_copy
@@ -45,7 +45,7 @@ def upsert_sessions(
         merge_sessions(staged.select(SESSION_COLUMNS), target, batch)
         applied.record(winners, batch)
 
-    return start_stream(replies, apply_batch, run, every)
+    return start_stream(replies_to(replies, SESSION_REPORT), apply_batch, run, every)
 
 
 def replace_event_days(
@@ -67,7 +67,7 @@ def replace_event_days(
             draft.publish("replace_event_days", batch)
         applied.record(winners, batch)
 
-    return start_stream(replies, apply_batch, run, every)
+    return start_stream(replies_to(replies, EVENT_REPORT), apply_batch, run, every)
 
 
 def _check(landed: DataFrame, report: Report, batch: Run) -> DataFrame:
@@ -80,6 +80,9 @@ def _check(landed: DataFrame, report: Report, batch: Run) -> DataFrame:
 class _Applied:
     """For each key, the place in ``order`` of what has been applied to the target so far."""
 
+    # Each batch adds a folder; at this many they are folded into one.
+    MAX_FOLDERS = 32
+
     def __init__(self, run: Run, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = keys, order
         self.table = StoredTable(run.spark, run.path("applied"), like.select(*keys, *order).schema)
@@ -92,8 +95,15 @@ class _Applied:
         return last.where("_applied IS NULL").drop("_applied")
 
     def record(self, rows: DataFrame, batch: Run) -> None:
-        if self.table.counts_of("record", batch) is None:
-            self.table.append(rows.select(*self.keys, *self.order)).publish("record", batch)
+        """Note rows as applied. Noting them twice does no harm."""
+        places = rows.select(*self.keys, *self.order)
+        if len(self.table.folders()) < self.MAX_FOLDERS:
+            draft = self.table.append(places)
+        else:
+            draft = self.table.rewrite(
+                lambda noted: last_per_key(noted.union(places), self.keys, self.order)
+            )
+        draft.publish("record", batch)
 
 
 def stream_sessions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

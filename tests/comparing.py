@@ -33,5 +33,6 @@ def assert_same_rows(actual: DataFrame, expected: duckdb.DuckDBPyRelation) -> No
 
 def _counted(rows: Iterable[tuple]) -> Counter:
     return Counter(
-        tuple(f"{value:.11g}" if isinstance(value, float) else value for value in row) for row in rows
+        tuple(f"{value:.11g}" if isinstance(value, float) else value for value in row)
+        for row in rows
     )

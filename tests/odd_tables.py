@@ -21,8 +21,10 @@ TEXTS = [None, "", " ", "a", "A ", " a", "ação", "AÇÃO", "ação", 'a"\n\\
 LISTS = [None, "", "1", "1,2", " 1 , ,2,1", "2,2,007", "7,1,", "Ana,éva", "1,2,1,2"]
 DURATIONS = [None, None, "0:00:00", "00:00:07", "0:01:30", "125:59:59", "", "0:60:00", " 0:00:01"]
 BAD_VALUES = ["", "n/d", "31/02/2024 10:00:00", "24/01/2024 24:00:00", "1.234", "7\n", True]
-BAD_BODIES = [None, "", "<html>", "null", "7", "[]", '"x"', '{"data":[[]]} x', '{"data":1,"data":2}']
-ODD_DATA = [None, [], {}, "", 0, False, "x", 5, [[]], [None], [{}], [5], [[5]], {"p": None}, [{"p": [1]}]]
+BAD_BODIES = [None, "", "<html>", "null", "7", "[]", '"x"']
+BAD_BODIES += ['{"data":[[]]} x', '{"data":1,"data":2}']
+ODD_DATA = [None, [], {}, "", 0, False, "x", 5]
+ODD_DATA += [[[]], [None], [{}], [5], [[5]], {"p": None}, [{"p": [1]}]]
 
 
 class OddRows:
@@ -105,7 +107,8 @@ class OddRows:
         if self.rarely(0.15):
             return self.pick(*ODD_DATA)
         if report is SESSION_REPORT:
-            records = self.items(report, [self.session_version() for _ in range(self.pick(1, 2, 4))])
+            versions = [self.session_version() for _ in range(self.pick(1, 2, 4))]
+            records = self.items(report, versions)
             lists = {name: [record.get(name) for record in records] for name in records[0]}
             return self.pick([records], [records], [lists], [records, "more"])
         stored = [e for e in self.events if (e["user_id"], e["data_consulta"]) == (user_id, asked)]
@@ -117,7 +120,8 @@ class OddRows:
     def replies(self) -> list[dict]:
         rows = []
         for payload_id in self.random.sample(range(1000), 260):
-            report, user_id, asked = self.pick(SESSION_REPORT, EVENT_REPORT), self.pick(1, 2, 3), self.pick(*DAYS)
+            report = self.pick(SESSION_REPORT, EVENT_REPORT)
+            user_id, asked = self.pick(1, 2, 3), self.pick(*DAYS)
             body = json.dumps(
                 {"data": self.data(report, user_id, asked)},
                 ensure_ascii=self.rarely(0.3),
@@ -127,7 +131,7 @@ class OddRows:
                 "user_id": user_id,
                 "report_id": report.report_id,
                 "query_date": asked,
-                "http_status": self.pick(None, 400, 503) if self.rarely(0.25) else self.pick(200, 399),
+                "http_status": self.pick(*((None, 400, 503) if self.rarely(0.25) else (200, 399))),
                 "body": self.pick(*BAD_BODIES, body[:-1]) if self.rarely() else body,
                 "error": self.pick("", "reset") if self.rarely() else None,
             }

@@ -1,10 +1,15 @@
 import inspect
+import json
 
 import pytest
 
 from daybook import cli
-from daybook.catalog import REPORTS
-from daybook.layouts import REPLY_SCHEMA, SESSION_SCHEMA
+from daybook.cli.options import Options
+from daybook.cli.reports import REPORT_BUILDERS
+from daybook.layouts import REPLY_SCHEMA, SESSION_SCHEMA, USER_SCHEMA
+from daybook.plans.warehouse_transfer import trial_warehouse
+from daybook.reports.queue_summary import summarize_queues, summary_table
+from daybook.sources.service import Answer, ReportService
 from daybook.sources.stored import events_table, sessions_table
 from tests.builders import (
     bag,
@@ -61,6 +66,13 @@ def test_commands_work_on_the_same_tables_one_after_another(spark, daybook, tmp_
         f"delete-events {january} --events @e --run-dir @4",
         "repair-events --events @e --run-dir @5",
         "report --name ticket_journeys --sessions @s --run-dir @6",
+        "check-replies --replies @replies --run-dir @7",
+        "repair-sessions --staged @staged --sessions @s --run-dir @8",
+        "rebuild-sessions --replies @replies --sessions @s --run-dir @9",
+        f"append-by-position {january} --replies @replies --events @placed --run-dir @10",
+        "widen-events --replies @replies --run-dir @11",
+        "stream-feed --replies @replies --events @e --output @feed --run-dir @12",
+        "stream-health --replies @replies --output @health --run-dir @13",
     ]:
         assert daybook(line) == 0
     journeys = spark.read.parquet(str(tmp_path / "6" / "ticket_journeys"))
@@ -68,6 +80,60 @@ def test_commands_work_on_the_same_tables_one_after_another(spark, daybook, tmp_
     assert events_table(spark, str(tmp_path / "e")).read().count() == 5
 
 
+def test_a_summary_stays_in_step_over_merges_and_restarts(spark, daybook, tmp_path):
+    write(tmp_path / "first", SESSION_SCHEMA, [session("a", "1"), session(None, "2")])
+    write(tmp_path / "second", SESSION_SCHEMA, [session("a", "1", total_de_mensagens=5)])
+    for name in ("first", "first", "second"):
+        line = f"merge --staged @{name} --sessions @s --summary @q --run-dir @{name}.run"
+        assert daybook(line) == 0
+    afresh = summarize_queues(sessions_table(spark, str(tmp_path / "s")).read())
+    assert bag(summary_table(spark, str(tmp_path / "q")).read()) == bag(afresh)
+    assert bag(afresh, "n_sessions", "n_messages") == {(1, 5): 1, (1, 0): 1}
+
+
+def one_event(url, parameters, headers, timeout) -> Answer:
+    events = [event_item(f"{parameters['startDate']} 09:00:00")]
+    return Answer(200, json.dumps({"data": [{"ana": events}]}))
+
+
+def down_on_the_25th(url, parameters, headers, timeout) -> Answer:
+    if parameters["startDate"].startswith("25"):
+        return Answer(503, None)
+    return one_event(url, parameters, headers, timeout)
+
+
+def test_a_day_that_failed_is_fetched_again_and_loaded(spark, daybook, tmp_path, monkeypatch):
+    def answer_with(transport) -> None:
+        # The address and the token are made up for the test.
+        service = ReportService("https://reports.invalid", "made-up-token", transport=transport)
+        monkeypatch.setattr(Options, "service", lambda _: service)
+
+    write(tmp_path / "users", USER_SCHEMA, [{"user_id": 1}])
+    job = "--jobs events_rolling_refresh --as-of 2024-01-30"
+    landing = "--users @users --replies @landing"
+    answer_with(down_on_the_25th)
+    assert daybook(f"fetch {job} {landing} --url x --fetched-at 2024-01-30T06:00") == 0
+    assert daybook(f"run {job} {landing} --events @e --run-dir @morning") == 1
+    answer_with(one_event)
+    window = "--first 2024-01-24 --last 2024-01-30"
+    assert daybook(f"refetch {window} {landing} --url x --fetched-at 2024-01-30T07:00") == 0
+    assert daybook(f"run {job} {landing} --events @e --run-dir @again") == 0
+    assert daybook("stream-events --replies @landing --events @streamed --run-dir @stream") == 0
+
+    assert spark.read.parquet(str(tmp_path / "landing")).where("report_id = 1").count() == 8
+    loaded, streamed = (events_table(spark, str(tmp_path / n)).read() for n in ("e", "streamed"))
+    assert loaded.count() == 7 and bag(loaded) == bag(streamed)
+
+
+def test_sessions_go_to_the_warehouse_and_back(spark, daybook, tmp_path):
+    write(tmp_path / "staged", SESSION_SCHEMA, [session("a")])
+    with trial_warehouse(spark) as table:
+        database = f"--url {table.url} --table {table.name}"
+        assert daybook(f"reload-warehouse --staged @staged {database}") == 0
+        assert daybook(f"export {database} --sessions @s --run-dir @run") == 0
+    assert bag(sessions_table(spark, str(tmp_path / "s")).read(), "protocolo") == {"a": 1}
+
+
 def test_a_missing_option_is_named(daybook, capsys):
     with pytest.raises(SystemExit):
         daybook("report --name agent_shifts --run-dir @run")
@@ -76,6 +142,6 @@ def test_a_missing_option_is_named(daybook, capsys):
 
 def test_every_report_can_be_fed_from_the_command_line():
     options = {"replies", "users", "sessions", "staged", "events", "as_of", "window", "run"}
-    for name, build in REPORTS.items():
+    for name, build in REPORT_BUILDERS.items():
         parameters = inspect.signature(build).parameters.values()
         assert {p.name for p in parameters if p.default is p.empty} <= options, name

@@ -20,7 +20,8 @@ def build_rows() -> list[dict]:
     for number in range(60_000):
         wait = int(draw.lognormvariate(5, 1.5))
         usual = f"c{draw.randrange(90_000)}"
-        contact = draw.choice([usual] * 12 + [None, "", "anonimo", f"probe{int(draw.expovariate(0.1))}"])
+        probe = f"probe{int(draw.expovariate(0.1))}"
+        contact = draw.choice([usual] * 12 + [None, "", "anonimo", probe])
         text = f"{wait // 3600}:{wait // 60 % 60:02}:{wait % 60:02}"
         readable = draw.random() < 0.9
         rows.append(
@@ -57,7 +58,8 @@ def test_column_profile(sessions):
     for profile in profiles:
         values = [v for row in ROWS if (v := row.get(profile.column_name)) is not None]
         assert (profile.n_rows, profile.n_null) == (len(ROWS), len(ROWS) - len(values))
-        assert profile.max_chars == max((len(v) for v in values if isinstance(v, str)), default=None)
+        lengths = [len(value) for value in values if isinstance(value, str)]
+        assert profile.max_chars == max(lengths, default=None)
         assert profile.approx_distinct == (about(len(set(values))) if values else 0)
 
 
@@ -72,7 +74,7 @@ def test_active_contacts_count_calendar_days_and_ignore_repeats(sessions):
     assert estimates.count() == len(n_sessions)
     for row in estimates.collect():
         assert row.n_sessions == n_sessions[row.channel, row.session_date]
-        ages = [((row.session_date - d).days, c) for channel, d, c in visits if channel == row.channel]
+        ages = [((row.session_date - d).days, c) for name, d, c in visits if name == row.channel]
         for span in (1, 7, 30):
             assert row[f"contacts_{span}d"] == about(len({c for age, c in ages if 0 <= age < span}))
     doubled = active_contacts(sessions.union(sessions).repartition(3))
@@ -81,12 +83,13 @@ def test_active_contacts_count_calendar_days_and_ignore_repeats(sessions):
 
 def test_percentiles_lie_close_to_their_rank(sessions):
     estimates = duration_percentiles(sessions).collect()
-    assert {(row.fila, row.metric) for row in estimates} == {(q, "wait") for q in (None, "7", "007")}
+    assert {row[:2] for row in estimates} == {(queue, "wait") for queue in (None, "7", "007")}
     for row in estimates:
         waits = sorted(r["wait"] for r in ROWS if r["fila"] == row.fila and r["wait"] is not None)
         assert row.n_values == len(waits)
         for share, value in [(0.5, row.p50_s), (0.9, row.p90_s), (0.99, row.p99_s)]:
-            assert value in waits[int((share - 0.005) * len(waits)) : int((share + 0.005) * len(waits))]
+            low, high = (int((share + slack) * len(waits)) for slack in (-0.005, 0.005))
+            assert value in waits[low:high]
 
 
 def test_frequent_contacts_are_all_found_with_their_exact_counts(sessions):

@@ -82,7 +82,8 @@ def test_quiet_days_fail_in_the_monthly_load_and_only_listed_users_count(spark,
 def test_a_safe_refresh_keeps_failed_days_and_piles_nothing_up(replies, target, run):
     for attempt in ("first", "second"):
         outcome = refresh_events_safely(replies, target, ROLLING_LOAD, TODAY, run.part(attempt))
-        assert bag(target.read(), "evento") == Counter(["before", "on a failed day", "fresh", "stray"])
+        kept_and_loaded = Counter(["before", "on a failed day", "fresh", "stray"])
+        assert bag(target.read(), "evento") == kept_and_loaded
     assert sorted(outcome.failures_by_day) == [day(25), day(29)]
 
 
@@ -118,7 +119,8 @@ def test_appending_by_position_ignores_names_and_lists_misfits(spark, target, ru
     ]
     for _ in range(2):
         append_events_by_position(frame(spark, REPLY_SCHEMA, rows), target, WINDOW, run)
-    assert bag(target.read().where("fila IS NOT NULL"), "evento", "fila") == {("third", "second"): 1}
+    appended = target.read().where("fila IS NOT NULL")
+    assert bag(appended, "evento", "fila") == {("third", "second"): 1}
     assert target.read().count() == len(STORED) + 1
     assert bag(saved(run, "rejected").selectExpr("reason", "columns[0]")) == {
         ("wrong_width", "Data/Hora"): 1,

@@ -72,7 +72,8 @@ def test_a_restart_requests_only_what_has_not_landed(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("content_type", "encoding"), [("text/html", "utf-8"), ("text/html; charset=latin-1", "latin-1")]
+    ("content_type", "encoding"),
+    [("text/html", "utf-8"), ("text/html; charset=latin-1", "latin-1")],
 )
 def test_http_transport_sends_a_get_and_decodes_the_reply(monkeypatch, content_type, encoding):
     sent = []

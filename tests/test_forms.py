@@ -82,7 +82,8 @@ def test_fractions_are_quoted_outside_strings_only(spark):
 
 def test_row_digests_keep_nulls_and_column_borders_apart(spark):
     pairs = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("a", "null"), ('a","', "")]
-    rows = frame(spark, StructType.fromDDL("x string, y string"), [{"x": x, "y": y} for x, y in pairs])
+    schema = StructType.fromDDL("x string, y string")
+    rows = frame(spark, schema, [{"x": x, "y": y} for x, y in pairs])
     assert rows.select(row_digest(["x", "y"])).distinct().count() == len(pairs)
 
 

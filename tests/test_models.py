@@ -33,7 +33,7 @@ def hidden_from(sessions, time_column: str, column: str):
 
 def test_low_ratings_are_predicted_on_held_out_sessions(sample):
     scored = score_low_ratings(sample, day(8)).collect()
-    low, fine = (np.array([r.p_low for r in scored if r.is_low is label]) for label in (True, False))
+    low, fine = (np.array([r.p_low for r in scored if r.is_low is kind]) for kind in (True, False))
     assert (low[:, None] > fine).mean() >= 0.75
     assert np.mean([*low, *fine]) == pytest.approx(len(low) / (len(low) + len(fine)), abs=0.05)
 
@@ -83,7 +83,8 @@ def test_the_forecast_beats_repeating_the_last_week(sample):
     rows = forecast.collect()
     assert all(row.n_actual == volumes[row.fila, row.forecast_date] for row in rows)
     error = sum(abs(row.forecast - row.n_actual) for row in rows)
-    naive = sum(abs(volumes[r.fila, last_week[r.forecast_date.weekday()]] - r.n_actual) for r in rows)
+    repeated = (volumes[row.fila, last_week[row.forecast_date.weekday()]] for row in rows)
+    naive = sum(abs(guess - row.n_actual) for guess, row in zip(repeated, rows))
     assert error <= 0.85 * naive
     blind = forecast_volumes(sample.where(F.to_date(STARTED_AT) <= day(12)), day(12))
     assert bag(blind.drop("n_actual")) == bag(forecast.drop("n_actual"))

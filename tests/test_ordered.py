@@ -15,7 +15,9 @@ from daybook.operators.replace import repeat_rows
 from tests.builders import at, bag, frame
 
 PICK = random.Random(5).choice
-ROWS = [{"key": PICK([None, "a", "a", "b"]), "n": n, "v": PICK([None, 1, 1, 2])} for n in range(300)]
+ROWS = [
+    {"key": PICK([None, "a", "a", "b"]), "n": n, "v": PICK([None, 1, 1, 2])} for n in range(300)
+]
 
 
 @pytest.fixture
@@ -44,7 +46,8 @@ def test_runs_are_whole_across_buckets(rows, timeline):
         own = (row for row in ROWS if row["key"] == key)
         runs = [[row["n"] for row in run] for _, run in groupby(own, lambda row: row["v"])]
         for run, later in zip(runs, [*runs[1:], [None]]):
-            expected[key, run[0], run[-1], later[0], len(run), sum(run), len({n % 3 for n in run})] = 1
+            n_remainders = len({n % 3 for n in run})
+            expected[key, run[0], run[-1], later[0], len(run), sum(run), n_remainders] = 1
     runs = timeline.collapse_runs(
         rows,
         lambda before, row: before["v"].eqNullSafe(row["v"]),

@@ -97,7 +97,7 @@ def test_staging_is_emptied_even_if_nothing_loads(spark, staging, run):
 
 
 def test_a_merge_on_its_own_sets_conflicts_aside(spark, target, run):
-    staged = [session("old", canal="a"), session("old", canal="b"), session("reopened"), session("x")]
+    staged = [*(session("old", canal=canal) for canal in "ab"), session("reopened"), session("x")]
     counts = merge_sessions(frame(spark, SESSION_SCHEMA, staged), target, run)
     assert counts == {"inserted": 1, "updated": 1, "conflicts": 1}
     assert bag(target.read(), "canal") == {"sms": 1, None: 2}

@@ -40,6 +40,11 @@ def stream_in_pieces(spark, odd_dir, tmp_path, stop_before_publishing):
     return stream
 
 
+@pytest.fixture(autouse=True)
+def fold_applied_tables_early(monkeypatch):
+    monkeypatch.setattr(targets._Applied, "MAX_FOLDERS", 1)
+
+
 def n_quarantined(run) -> int:
     files = Path(run.folder).glob("batches/*/quarantine/*.parquet")
     return sum(pq.read_metadata(file).num_rows for file in files)
@@ -48,7 +53,9 @@ def n_quarantined(run) -> int:
 @pytest.mark.parametrize("stopped_job", ["merge_sessions", "record"])
 def test_sessions_converge(odd_dir, run, database, stream_in_pieces, stopped_job):
     target = sessions_copy(run, odd_dir)
-    stream_in_pieces(REPLIES, lambda files: targets.upsert_sessions(files, target, run), stopped_job)
+    stream_in_pieces(
+        REPLIES, lambda files: targets.upsert_sessions(files, target, run), stopped_job
+    )
     assert_same_rows(target.read(), database.result_of("stream_sessions_upsert"))
     rejected = database.result_of("session_reply_ledger").filter("status IN ('failed', 'invalid')")
     assert n_quarantined(run) == len(rejected)

@@ -52,8 +52,12 @@ def test_sessions_envelopes(spark):
         ("invalid", 0): map(
             wrap, [[[WITHOUT_CHANNEL]], [[{}]], [{"a": [1]}], [[WITHOUT_CHANNEL | {"Nota": "x"}]]]
         ),
-        ("loaded", 1): map(wrap, [[[RECORD], [RECORD]], [[RECORD], 5], [[RECORD | {"x": {"y": 1}}]]]),
-        ("loaded", 2): map(wrap, [[[WITHOUT_CHANNEL, RECORD]], [[RECORD, {}]], [LISTS], [LISTS, 1]]),
+        ("loaded", 1): map(
+            wrap, [[[RECORD], [RECORD]], [[RECORD], 5], [[RECORD | {"x": {"y": 1}}]]]
+        ),
+        ("loaded", 2): map(
+            wrap, [[[WITHOUT_CHANNEL, RECORD]], [[RECORD, {}]], [LISTS], [LISTS, 1]]
+        ),
     }
     bodies = {body: verdict for verdict, bodies in cases.items() for body in bodies}
     assert dict(zip(bodies, verdicts(spark, SESSION_REPORT, bodies, "status", "n_rows"))) == bodies
@@ -93,7 +97,8 @@ def test_numbers_are_judged_as_written(spark):
 def test_text_columns_keep_strings_and_take_other_values_as_json(spark):
     texts = {r'" ç\/\n "': " ç/\n ", '""': "", "7": "7", "true": "true", "null": None}
     texts['{"b":[1,null],"a":"x"}'] = '{"b":[1,null],"a":"x"}'
-    loaded = session_rows(validated(spark, SESSION_REPORT, [with_raw("Fila", raw) for raw in texts]))
+    bodies = [with_raw("Fila", raw) for raw in texts]
+    loaded = session_rows(validated(spark, SESSION_REPORT, bodies))
     assert bag(loaded, "fila") == dict.fromkeys(texts.values(), 1)
 
 
