@@ -1,16 +1,15 @@
 """What the service really sends: its fields, its unreadable values, and how late days change."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.json_values import json_kind
-from daybook.functions.local_time import floor_minutes
 from daybook.functions.text import row_digest
 from daybook.layouts import REPLY_ORDER, REQUEST_KEY, Report
 from daybook.operators.conversion import off_form_values
 from daybook.operators.ordered import Timeline
 from daybook.operators.payloads import payload_of
-from daybook.operators.replies import every_reply, for_each_report
+from daybook.operators.replies import every_reply, fetch_bucket, for_each_report
 from daybook.operators.validation import data_member, flatten
 from daybook.sources.parquet import REPLIES
 
@@ -65,22 +64,18 @@ def _rejected_values(replies: DataFrame, report: Report) -> DataFrame:
 def changes_by_age(replies: DataFrame) -> DataFrame:
     """Compare each loaded reply with the one before it for the same day, by the day's age.
 
-    A reply travels as the list of its rows' digests, which is no longer than the reply itself.
+    A reply travels as a map from its rows' digests to their copies, which is smaller than it is.
     """
-    per_reply = (
-        for_each_report(_row_digests, replies)
-        .groupBy(*REQUEST_KEY, *REPLY_ORDER)
-        .agg(F.sort_array(F.collect_list("digest")).alias("rows"))
-        .withColumn("rows", _number_copies(F.col("rows")))
-    )
-    fetches = Timeline(REQUEST_KEY, REPLY_ORDER, floor_minutes(F.col("fetched_at"), 10))
-    pairs = fetches.with_previous(per_reply, F.col("rows"), "before").where("before IS NOT NULL")
-    changes = pairs.withColumn("n_same", F.size(F.array_intersect("rows", "before"))).selectExpr(
+    fetches = Timeline(REQUEST_KEY, REPLY_ORDER, fetch_bucket())
+    counted = for_each_report(_count_copies, replies)
+    pairs = fetches.with_previous(counted, F.col("copies"), "before").where("before IS NOT NULL")
+    growth = F.expr("map_zip_with(copies, before, (_, new, old) -> nvl(new, 0) - nvl(old, 0))")
+    changes = pairs.withColumn("growth", F.map_values(growth)).selectExpr(
         "report_id",
         "datediff(date(fetched_at), query_date) AS age_days",
-        "size(rows) - n_same AS n_added",
-        "size(before) - n_same AS n_removed",
-        "size(rows) AS n_rows",
+        "aggregate(growth, 0, (total, n) -> total + greatest(n, 0)) AS n_added",
+        "aggregate(growth, 0, (total, n) -> total + greatest(-n, 0)) AS n_removed",
+        "n_rows",
     )
     return changes.groupBy("report_id", "age_days").agg(
         F.count("*").alias("n_pairs"),
@@ -89,21 +84,17 @@ def changes_by_age(replies: DataFrame) -> DataFrame:
     )
 
 
-def _row_digests(replies: DataFrame, report: Report) -> DataFrame:
-    rows = flatten(every_reply(replies, report), report, *REQUEST_KEY, *REPLY_ORDER)
-    digest = row_digest(["pessoa", *report.columns]).alias("digest")
-    return rows.select(*REQUEST_KEY, *REPLY_ORDER, digest)
-
-
-def _number_copies(in_order: Column) -> Column:
-    """Number the repeats in a sorted list, so that set functions count every copy."""
-
-    def numbered(item: Column, index: Column) -> Column:
-        copy = index + 1 - F.array_position(in_order, item)
-        is_repeat = F.get(in_order, index - 1) == item
-        return F.when(is_repeat, F.concat_ws("#", item, copy)).otherwise(item)
-
-    return F.transform(in_order, numbered)
+def _count_copies(replies: DataFrame, report: Report) -> DataFrame:
+    """Each loaded reply with ``n_rows`` and ``copies``, counted along its sorted digests."""
+    reply = [*REQUEST_KEY, *REPLY_ORDER]
+    rows = flatten(every_reply(replies, report), report, *reply)
+    digests = F.sort_array(F.collect_list(row_digest(["pessoa", *report.columns]))).alias("digests")
+    borders = "filter(sequence(0, size(digests)), i -> NOT get(digests, i) <=> get(digests, i - 1))"
+    copies = """map_from_entries(transform(
+        slice(borders, 1, size(borders) - 1), (start, i) -> (digests[start], borders[i + 1] - start)
+    ))"""
+    bordered = rows.groupBy(reply).agg(digests).withColumn("borders", F.expr(borders))
+    return bordered.selectExpr(*reply, "size(digests) AS n_rows", f"{copies} AS copies")
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,19 @@
 """How the requests went: failed days, counts per day, gaps to fetch again, and outages."""
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.local_time import floor_minutes
 from daybook.layouts import EVENT_REPORT, REPLY_ORDER, REPORTS, REQUEST_KEY
 from daybook.operators.ledger import day_ledger, failed_days_text, user_days
 from daybook.operators.ordered import Timeline
-from daybook.operators.replies import newest_good_replies, newest_replies
+from daybook.operators.replies import (
+    fetch_bucket,
+    for_each_report,
+    newest_good_replies,
+    newest_replies,
+)
 from daybook.operators.validation import USABLE, request_failed
 from daybook.sources.parquet import REPLIES, USERS
 from daybook.windows import (
@@ -70,9 +73,9 @@ def uncovered_ranges(replies: DataFrame, users: DataFrame, window: DateWindow) -
     """Each user's and report's ranges of days for which no loaded or empty reply ever landed."""
     report_ids = F.explode(F.lit([report.report_id for report in REPORTS]))
     wanted = user_days(users, window).withColumn("report_id", report_ids)
-    covered = reduce(
-        DataFrame.union,
-        (newest_good_replies(replies, r, USABLE, window).select(REQUEST_KEY) for r in REPORTS),
+    covered = for_each_report(
+        lambda rows, report: newest_good_replies(rows, report, USABLE, window).select(REQUEST_KEY),
+        replies,
     )
     attempts = (
         replies.where(window.covers("query_date"))
@@ -96,7 +99,7 @@ def outages(replies: DataFrame, min_requests: int = 3) -> DataFrame:
     requests = replies.select(
         *_SOURCE, *REPLY_ORDER, "query_date", "http_status", request_failed().alias("failed")
     )
-    timeline = Timeline(_SOURCE, REPLY_ORDER, floor_minutes(F.col("fetched_at"), 10))
+    timeline = Timeline(_SOURCE, REPLY_ORDER, fetch_bucket())
     streaks = timeline.collapse_runs(
         requests,
         lambda before, row: before["failed"] == row["failed"],

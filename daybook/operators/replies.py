@@ -3,9 +3,10 @@
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.local_time import floor_minutes
 from daybook.layouts import REPLY_ORDER, REPORTS, REQUEST_KEY, SESSION_KEY, Report
 from daybook.operators.keyed import last_per_key, with_full_key
 from daybook.operators.validation import request_failed, validate
@@ -15,6 +16,11 @@ from daybook.windows import DateWindow
 RECORD_ORDER = [*REPLY_ORDER, "item_index"]
 
 
+def fetch_bucket() -> Column:
+    """Where to cut a timeline of replies. Fetches come in bursts, so a day would be too coarse."""
+    return floor_minutes(F.col("fetched_at"), 10)
+
+
 def replies_to(replies: DataFrame, report: Report, window: DateWindow | None = None) -> DataFrame:
     """The replies to one report, for the days of a window if one is given."""
     chosen = replies.where(F.col("report_id") == report.report_id)

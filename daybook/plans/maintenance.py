@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.local_time import floor_minutes
 from daybook.layouts import EVENT_BATCH, EVENT_COLUMNS, REPLY_ORDER, REQUEST_KEY
 from daybook.operators.keyed import lookup
 from daybook.operators.ordered import Timeline
 from daybook.operators.replace import repeat_rows
+from daybook.operators.replies import fetch_bucket
 from daybook.plans.event_refresh import events_copy
 from daybook.sources.parquet import REPLIES
 from daybook.sources.stored import StoredTable
@@ -45,7 +45,7 @@ def compact_replies(replies: DataFrame) -> DataFrame:
     SHA-256 of their bodies, which are shuffled only once, to be joined back.
     """
     answer = F.struct("http_status", "error", F.unhex(F.sha2("body", 256))).alias("answer")
-    fetches = Timeline(REQUEST_KEY, REPLY_ORDER, floor_minutes(F.col("fetched_at"), 10))
+    fetches = Timeline(REQUEST_KEY, REPLY_ORDER, fetch_bucket())
     stretches = fetches.collapse_runs(
         replies.select(*REQUEST_KEY, *REPLY_ORDER, answer),
         lambda before, row: before["answer"] == row["answer"],

@@ -8,7 +8,7 @@ from daybook.functions.text import row_digest
 from daybook.layouts import REPLY_ORDER, SESSION_COLUMNS, SESSION_KEY, SESSION_REPORT
 from daybook.operators.keyed import last_per_key, with_full_key
 from daybook.operators.ordered import Timeline
-from daybook.operators.replies import RECORD_ORDER, every_reply
+from daybook.operators.replies import RECORD_ORDER, every_reply, fetch_bucket
 from daybook.operators.validation import session_records
 from daybook.sources.parquet import REPLIES
 from daybook.sources.stored import StoredTable, sessions_table
@@ -74,7 +74,7 @@ def version_history(replies: DataFrame, run: Run) -> DataFrame:
     digests = records.select(*SESSION_KEY, *RECORD_ORDER, digest)
     sightings = last_per_key(digests, [*SESSION_KEY, "payload_id"], ["item_index"])
 
-    fetches = Timeline(SESSION_KEY, REPLY_ORDER, floor_minutes(F.col("fetched_at"), 10))
+    fetches = Timeline(SESSION_KEY, REPLY_ORDER, fetch_bucket())
     runs = fetches.collapse_runs(sightings, lambda before, row: before["digest"] == row["digest"])
     openings = runs.selectExpr(*SESSION_KEY, "first.*", "next.fetched_at AS valid_to")
     openings = run.save("openings", openings.drop("digest"))

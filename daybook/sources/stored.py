@@ -18,7 +18,6 @@ from collections.abc import Callable, Container, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import cached_property
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +29,7 @@ from daybook.sources.parquet import read_parquet
 from daybook.sources.workspace import Run
 
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+_RUNS_REMEMBERED = 100
 
 
 @dataclass(frozen=True)
@@ -46,11 +46,11 @@ EVENT_DATING = Dating("event_date", "data_hora")
 
 @dataclass(frozen=True)
 class _Version:
-    """A state of a table, with the id and counts of each job's latest run on it."""
+    """A state of a table, with the counts of each job's latest runs on it, by run id."""
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
-    runs: dict[str, dict[str, Any]] = field(default_factory=dict)
+    runs: dict[str, dict[str, dict[str, int]]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -78,8 +78,7 @@ class StoredTable:
 
     def counts_of(self, job: str, run: Run) -> dict[str, int] | None:
         """What the run reported if it has already published its change, else None."""
-        latest = self._current().runs.get(job)
-        return latest["counts"] if latest and latest["run_id"] == run.run_id else None
+        return self._current().runs.get(job, {}).get(run.run_id)
 
     def rewrite(
         self,
@@ -192,7 +191,8 @@ class Draft:
 
     def publish(self, job: str, run: Run, counts: Mapping[str, int] | None = None) -> None:
         """Make the change visible, and record the run with it so that a restart can skip it."""
-        runs = {**self.base.runs, job: {"run_id": run.run_id, "counts": dict(counts or {})}}
+        history = [*self.base.runs.get(job, {}).items(), (run.run_id, dict(counts or {}))]
+        runs = {**self.base.runs, job: dict(history[-_RUNS_REMEMBERED:])}
         version = _Version(self.base.number + 1, self.untouched + self.written, runs)
         path = f"{self.table.path}/versions/{version.number:010d}.json"
         files.create_json(self.table.spark, path, asdict(version))

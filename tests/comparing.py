@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Iterable
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from daybook import plain_sql
@@ -24,9 +25,10 @@ class PlainDatabase:
         return self.connection.table(name)
 
 
-def assert_same_rows(actual: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
-    assert actual.columns == expected.columns
-    columns = (column.to_pylist() for column in actual.toArrow().columns)
+def assert_same_rows(actual: DataFrame | pa.Table, expected: duckdb.DuckDBPyRelation) -> None:
+    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    assert table.column_names == expected.columns
+    columns = (column.to_pylist() for column in table.columns)
     got, wanted = _counted(zip(*columns)), _counted(expected.fetchall())
     assert (got - wanted, wanted - got) == (Counter(), Counter())
 

@@ -11,9 +11,6 @@ from tests.odd_tables import write_odd_tables
 
 ROOT = Path(__file__).resolve().parent.parent
 
-# The tests run many tiny jobs, on which the optimising compiler never pays off.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,7 +24,7 @@ def spark(tmp_path_factory):
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Duser.timezone=America/Sao_Paulo {QUICK_START}",
+            "spark.driver.extraJavaOptions": "-Duser.timezone=America/Sao_Paulo -XX:+UseParallelGC",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.executorEnv.PYTHONPATH": str(ROOT),
             "spark.ui.showConsoleProgress": "false",

@@ -30,6 +30,11 @@ def test_a_draft_is_not_seen_until_it_is_published(table, run):
     assert table.counts_of("distinct", run.part("other")) is None
 
 
+def test_a_run_is_still_known_after_later_ones(table, run):
+    table.rewrite(lambda rows: rows).publish("fill", run.part("later"))
+    assert table.counts_of("fill", run) == {}
+
+
 def test_days_that_are_not_rewritten_keep_their_files(table, run):
     before = set(table.read().inputFiles())
     table.rewrite(lambda rows: rows.distinct(), DateWindow(day(2), day(2))).publish("distinct", run)
