@@ -9,8 +9,8 @@ from daybook.layouts import REPLY_ORDER, REQUEST_KEY, Report
 from daybook.operators.conversion import off_form_values
 from daybook.operators.ordered import Timeline
 from daybook.operators.payloads import payload_of
-from daybook.operators.replies import every_reply, fetch_bucket, for_each_report
-from daybook.operators.validation import data_member, flatten
+from daybook.operators.replies import every_reply, fetch_bucket, for_each_report, replies_to
+from daybook.operators.validation import flatten, raw_items, validate
 from daybook.sources.parquet import REPLIES
 
 
@@ -20,32 +20,38 @@ def fields_sent(replies: DataFrame) -> DataFrame:
 
 
 def _fields_sent(replies: DataFrame, report: Report) -> DataFrame:
-    readable = every_reply(replies, report).where("status IN ('loaded', 'invalid')")
-    items = F.col("items")
-    names = F.array_distinct(F.flatten(F.transform(items, F.map_keys)))
+    # Taking a body apart field by field costs so much that each distinct one is read only once.
+    bodies = (
+        replies_to(replies, report)
+        .groupBy("http_status", "error", "body")
+        .agg(
+            F.count("*").alias("n"),
+            F.min("fetched_at").alias("first"),
+            F.max("fetched_at").alias("last"),
+        )
+    )
+    readable = validate(bodies, report).where("status IN ('loaded', 'invalid')")
+    names = F.array_distinct(F.flatten(F.transform("items", F.map_keys)))
     # Like a table, each reply gets a header that has all its fields. Counting headers counts
-    # replies, so everything is summed up before the shuffle.
+    # replies, so everything is summed up before the next shuffle.
     header = F.map_from_arrays(names, F.array_repeat(F.lit(None).cast("variant"), F.size(names)))
-    lines = readable.withColumn("items", payload_of(report).raw_items(data_member())).select(
-        "fetched_at", F.posexplode(F.array_prepend(items, header)).alias("line", "item")
+    lines = readable.withColumn("items", raw_items(report, "variant")).select(
+        "n", "first", "last", F.posexplode(F.array_prepend("items", header)).alias("line", "item")
     )
-    cells = lines.select("fetched_at", "line", F.explode("item").alias("field_name", "value"))
-    is_header = (F.col("line") == 0).alias("is_header")
-    variant_type = F.schema_of_variant("value").alias("type")
-    per_type = cells.groupBy("field_name", is_header, variant_type).agg(
-        F.count("*").alias("n"),
-        F.min("fetched_at").alias("first"),
-        F.max("fetched_at").alias("last"),
+    cells = lines.select("*", F.explode("item").alias("field_name", "value"))
+    kind = F.when(F.col("line") == 0, "header").otherwise(json_kind(F.col("value")))
+    per_kind = cells.groupBy("field_name", kind.alias("kind")).agg(
+        F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last")
     )
-    per_kind = per_type.withColumn("kind", json_kind(F.col("type")))
+    value_kinds = F.expr("collect_set(kind) FILTER (WHERE kind NOT IN ('header', 'null'))")
     return per_kind.groupBy(F.lit(report.report_id).alias("report_id"), "field_name").agg(
         F.col("field_name").isin(report.field_names).alias("expected"),
-        F.expr("sum(IF(is_header, n, 0)) AS n_replies"),
-        F.expr("sum(IF(is_header, 0, n)) AS n_items"),
-        F.expr("sum(IF(is_header OR kind IS NOT NULL, 0, n)) AS n_null"),
+        F.expr("sum(IF(kind = 'header', n, 0)) AS n_replies"),
+        F.expr("sum(IF(kind = 'header', 0, n)) AS n_items"),
+        F.expr("sum(IF(kind = 'null', n, 0)) AS n_null"),
         F.min("first").alias("first_seen_at"),
         F.max("last").alias("last_seen_at"),
-        F.array_join(F.sort_array(F.collect_set("kind")), ",").alias("json_types"),
+        F.array_join(F.sort_array(value_kinds), ",").alias("json_types"),
     )
 
 

@@ -16,9 +16,8 @@ from daybook.operators.open_fields import (
     positional_misfit,
     with_columns_seen,
 )
-from daybook.operators.payloads import payload_of
 from daybook.operators.replies import every_reply, for_each_report, newest_replies
-from daybook.operators.validation import data_member, session_records
+from daybook.operators.validation import raw_items, session_records
 from daybook.sources.parquet import EVENTS, REPLIES, SESSIONS, STAGING, USERS
 from daybook.windows import DEFAULT_AS_OF, ROLLING_LOAD, Load
 
@@ -41,8 +40,7 @@ def missing_fields(replies: DataFrame) -> DataFrame:
     ``sent_as`` is a field of the reply that differs from it only in case or surrounding spaces.
     """
     invalid = every_reply(replies, SESSION_REPORT).where("status = 'invalid'")
-    records = payload_of(SESSION_REPORT).raw_items(data_member())
-    found = invalid.withColumn("records", records).select(
+    found = invalid.withColumn("records", raw_items(SESSION_REPORT)).select(
         "payload_id",
         *USER_DAY,
         F.size("records").cast("bigint").alias("n_records"),

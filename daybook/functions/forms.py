@@ -67,3 +67,10 @@ DURATION = Form(LongType(), r"\d{1,6}:[0-5]\d:[0-5]\d", _to_seconds)
 def list_items(text: Column) -> Column:
     """Split at commas, without the spaces around items and without empty items."""
     return F.regexp_extract_all(text, F.lit(r"[^, ](?:[^,]*[^, ])?"), 0)
+
+
+def list_steps(items: str, source: str, target: str) -> Column:
+    """A generator of one row per two neighbouring items of an array column."""
+    n_steps = F.greatest(F.array_size(items) - 1, F.lit(0))
+    neighbours = F.arrays_zip(F.slice(items, 1, n_steps), F.slice(items, 2, n_steps))
+    return F.inline(neighbours).alias(source, target)

@@ -8,8 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A cast to these types tells what a value is without copying what it holds.
-ANY_OBJECT = "struct<>"
-ANY_LIST = "array<array<boolean>>"
+_ANY_OBJECT = "struct<>"
+_ANY_LIST = "array<array<boolean>>"
 
 # Everything up to the next number that has a fraction or an exponent, then that number. Strings
 # are consumed whole, so digits inside them are never taken for numbers.
@@ -35,7 +35,11 @@ def strict_document(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class JsonValue:
-    """A place in a :func:`strict_document`, such as ``JsonValue(document)["data"][0]``."""
+    """A place in a :func:`strict_document`, such as ``JsonValue(document)["data"][0]``.
+
+    It tells kinds and sizes only. Spark decodes the names and strings in a variant with the JVM's
+    default charset, which garbles accents on any executor where that isn't UTF-8.
+    """
 
     document: Column
     path: str = "$[0]"
@@ -44,33 +48,36 @@ class JsonValue:
         suffix = f"[{step}]" if isinstance(step, int) else f".{step}"
         return JsonValue(self.document, self.path + suffix)
 
-    def cast(self, data_type: str) -> Column:
-        """The value as that type; every part of it that is absent or doesn't fit is null."""
-        return F.try_variant_get(self.document, self.path, data_type)
-
     def is_object(self) -> Column:
-        return F.isnotnull(self.cast(ANY_OBJECT))
+        return F.isnotnull(self._cast(_ANY_OBJECT))
 
     def is_list(self) -> Column:
-        return F.isnotnull(self.cast(ANY_LIST))
+        return F.isnotnull(self._cast(_ANY_LIST))
 
     def length(self) -> Column:
         """The number of items of a list; null for any other value."""
-        return F.array_size(self.cast(ANY_LIST))
+        return F.array_size(self._cast(_ANY_LIST))
 
-    def text(self) -> Column:
-        """The value as normalised JSON text; an absent value reads as ``null``."""
-        return F.coalesce(F.to_json(self.cast("variant")), F.lit("null"))
+    def member_lengths(self) -> Column:
+        """The :meth:`length` of each member of an object; null for any other value."""
+        return F.transform(F.map_values(self._cast(f"map<string, {_ANY_LIST}>")), F.array_size)
 
+    def scalar_text(self) -> Column:
+        """A scalar as normalised JSON text, ``null`` if absent; null for lists and objects."""
+        text = F.coalesce(F.to_json(self._cast("variant")), F.lit("null"))
+        return F.when(~self.is_object() & ~self.is_list(), text)
 
-def json_kind(variant_type: Column) -> Column:
-    """Name the kind of JSON value behind a result of ``schema_of_variant``; null for JSON null."""
-    return (
-        F.when(variant_type.isin("STRING", "BOOLEAN"), F.lower(variant_type))
-        .when(variant_type.startswith("ARRAY"), "array")
-        .when(variant_type.startswith("OBJECT"), "object")
-        .when(variant_type != "VOID", "number")
-    )
+    def _cast(self, data_type: str) -> Column:
+        """The value as that type; every part of it that is absent or doesn't fit is null."""
+        return F.try_variant_get(self.document, self.path, data_type)
+
+
+def json_kind(value: Column) -> Column:
+    """A variant's kind: ``object``, ``array``, ``string``, ``boolean``, ``number`` or ``null``."""
+    place = JsonValue(value, "$")
+    named = F.expr("map('STRING', 'string', 'VOID', 'null', 'BOOLEAN', 'boolean')")
+    scalar = F.coalesce(named[F.schema_of_variant(value)], F.lit("number"))
+    return F.when(place.is_object(), "object").when(place.is_list(), "array").otherwise(scalar)
 
 
 def quote_fractions(text: Column) -> Column:

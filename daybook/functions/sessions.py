@@ -30,12 +30,3 @@ def valid_rating() -> Column:
 
 def has_known_contact() -> Column:
     return ~F.col("id_contato").isin("", ANONYMOUS_CONTACT)
-
-
-def steps(path: str, source: str, target: str) -> Column:
-    """A generator of one row per two neighbouring items of a list column."""
-    neighbours = F.arrays_zip(
-        F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0))),
-        F.slice(path, 2, F.greatest(F.size(path) - 1, F.lit(0))),
-    )
-    return F.inline(neighbours).alias(source, target)

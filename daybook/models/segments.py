@@ -66,6 +66,9 @@ def assign_segments(sessions: DataFrame, n_segments: int, seed: int = 1) -> Data
     steps = (F.rint(score / _CELL_WIDTH) for score in scores)
     cell = [(step * _CELL_WIDTH).alias(name) for name, step in zip(_TRAITS, steps)]
     cells = materialize(measured.groupBy(cell).count(), "segment-cells")
+    # The seed only gives the same start again if the cells come in the same order.
+    n_tasks = sessions.sparkSession.sparkContext.defaultParallelism
+    cells = cells.repartition(n_tasks, *_TRAITS).sortWithinPartitions(*_TRAITS)
     k_means = KMeans(k=n_segments, seed=seed, tol=1e-2, weightCol="count", predictionCol="segment")
     model = k_means.fit(cells.withColumn("features", array_to_vector(F.array(*_TRAITS))))
     points = measured.withColumn("features", array_to_vector(F.array(*scores)))

@@ -7,17 +7,18 @@ extracts the items; where one of them isn't an object, it gives null for that it
 
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.forms import RATING
-from daybook.functions.json_values import ANY_LIST, JsonValue, quote_fractions
+from daybook.functions.json_values import JsonValue, quote_fractions
 from daybook.functions.text import quoted
 from daybook.layouts import EVENT_REPORT, SESSION_REPORT, Report
 
-# The values of ``data`` by which the service says that it has nothing, as normalised JSON.
-_NO_DATA = ["null", "[]", "{}", '""', "0", "0.0", "-0.0", "false"]
+# The scalars in ``data`` by which the service says that it has nothing, as normalised JSON.
+_NO_DATA = ["null", '""', "0", "0.0", "-0.0", "false"]
 
 
 class Payload(ABC):
@@ -39,8 +40,12 @@ class Payload(ABC):
         """All items of the content as one list."""
 
     @abstractmethod
-    def raw_items(self, data: JsonValue) -> Column:
-        """All items as maps from every field sent, expected or not, to its variant value."""
+    def raw_items(self, body: Column, data: JsonValue, value_type: str = "string") -> Column:
+        """All items as maps of every field sent, declared or not. This reads the body again."""
+
+    def lacks_field(self, body: Column, data: JsonValue, content: Column) -> Column:
+        """Whether a field that the report requires is absent from every item."""
+        return F.lit(False)
 
     @abstractmethod
     def explode(self, replies: DataFrame, keep: list[str]) -> DataFrame:
@@ -60,47 +65,37 @@ class TablePayload(Payload):
 
     def shape_problem(self, data: JsonValue) -> Column:
         table = data[0]
+        lengths = F.array_distinct(table.member_lengths())
+        lists_problem = F.when(
+            F.exists(lengths, F.isnull) | (F.array_size(lengths) > 1), "wrong_shape"
+        ).when(F.zeroifnull(F.get(lengths, 0)) == 0, "no_items")
         return (
-            F.when(table.is_list(), self._records_problem(table))
-            .when(table.is_object(), self._lists_problem(table))
-            .when(data.text().isin(_NO_DATA), "no_data")
-            .when(data.is_list() & (table.text() == "null"), "no_items")
+            F.when(table.is_list(), F.when(table.length() == 0, "no_items"))
+            .when(table.is_object(), lists_problem)
+            .when((data.length() == 0) | (F.array_size(data.member_lengths()) == 0), "no_data")
+            .when(data.scalar_text().isin(_NO_DATA), "no_data")
+            .when(data.is_list() & (table.scalar_text() == "null"), "no_items")
             .otherwise("wrong_shape")
         )
 
-    def _records_problem(self, table: JsonValue) -> Column:
-        first_names = F.map_keys(table[0].cast("map<string, variant>"))
-        records = table.cast("array<map<string, variant>>")
-        return (
-            F.when(table.length() == 0, "no_items")
-            # The first record usually has every field, which spares looking at the others.
-            .when(~self._lacks_field(first_names), None)
-            .when(F.exists(records, F.isnull), "wrong_shape")
-            .when(self._lacks_field(F.flatten(F.transform(records, F.map_keys))), "missing_field")
-        )
-
-    def _lists_problem(self, table: JsonValue) -> Column:
-        lists = table.cast(f"map<string, {ANY_LIST}>")
-        lengths = F.array_distinct(F.transform(F.map_values(lists), F.array_size))
-        return (
-            F.when(F.exists(lengths, F.isnull) | (F.size(lengths) > 1), "wrong_shape")
-            .when(F.coalesce(F.get(lengths, 0), F.lit(0)) == 0, "no_items")
-            .when(self._lacks_field(F.map_keys(lists)), "missing_field")
-        )
-
-    def _lacks_field(self, names: Column) -> Column:
-        required = F.split(F.lit("\n".join(self.report.field_names)), "\n")
-        return F.size(F.array_except(required, names)) > 0
+    def lacks_field(self, body: Column, data: JsonValue, content: Column) -> Column:
+        required = self.report.field_names
+        columns = F.array(*(content[name] for name in required))
+        # Only a field without any value can be absent, which mostly spares the second reading.
+        any_all_null = F.exists(columns, lambda values: F.forall(values, F.isnull))
+        names = F.flatten(F.transform(self.raw_items(body, data), F.map_keys))
+        return any_all_null & (F.array_size(F.array_except(F.lit(required), names)) > 0)
 
     def content(self, body: Column, data: JsonValue) -> Column:
+        def zipped(lists: Column) -> Column:
+            present = (F.coalesce(lists[name], F.array()) for name in self.report.field_names)
+            return F.arrays_zip(*present)
+
         body = self._with_ratings_as_written(body)
         records_type = f"array<{self._struct_of('string')}>"
-        lists = F.array(_first_element(body, data, self._struct_of("array<string>")))
-        zipped = F.transform(
-            lists, lambda columns: F.arrays_zip(*(columns[n] for n in self.report.field_names))
-        )
+        lists = _first_element(body, data, self._struct_of("array<string>"))
         return F.when(data[0].is_list(), _first_element(body, data, records_type)).otherwise(
-            F.get(zipped, 0).cast(records_type)
+            _evaluated_once(lists, zipped).cast(records_type)
         )
 
     def _with_ratings_as_written(self, body: Column) -> Column:
@@ -113,16 +108,16 @@ class TablePayload(Payload):
     def items(self, content: Column) -> Column:
         return content
 
-    def raw_items(self, data: JsonValue) -> Column:
-        def transpose(lists: Column) -> Column:
+    def raw_items(self, body: Column, data: JsonValue, value_type: str = "string") -> Column:
+        def transposed(lists: Column) -> Column:
             return F.transform(
                 F.get(F.map_values(lists), 0),
                 lambda _, index: F.transform_values(lists, lambda _, values: F.get(values, index)),
             )
 
-        lists = F.array(data[0].cast("map<string, array<variant>>"))
-        records = data[0].cast("array<map<string, variant>>")
-        return F.coalesce(records, F.get(F.transform(lists, transpose), 0))
+        records = _first_element(body, data, f"array<map<string, {value_type}>>")
+        lists = _first_element(body, data, f"map<string, array<{value_type}>>")
+        return F.when(data[0].is_list(), records).otherwise(_evaluated_once(lists, transposed))
 
     def explode(self, replies: DataFrame, keep: list[str]) -> DataFrame:
         nobody = F.lit(None).cast("string").alias("pessoa")
@@ -134,35 +129,39 @@ class PersonPayload(Payload):
     """``data``, or its first element, maps each person to a list of events."""
 
     def shape_problem(self, data: JsonValue) -> Column:
-        lists = F.map_values(self._by_person(data, ANY_LIST))
+        lengths = F.coalesce(data.member_lengths(), data[0].member_lengths())
         return (
-            F.when(~data.is_object() & (F.coalesce(data.length(), F.lit(0)) == 0), "no_data")
+            F.when(~data.is_object() & (F.zeroifnull(data.length()) == 0), "no_data")
             .when(~data.is_object() & ~data[0].is_object(), "not_an_object")
-            .when(F.exists(lists, F.isnull), "wrong_shape")
-            .when(F.size(F.flatten(lists)) == 0, "no_items")
+            .when(F.exists(lengths, F.isnull), "wrong_shape")
+            .when(F.forall(lengths, lambda length: length == 0), "no_items")
         )
 
     def content(self, body: Column, data: JsonValue) -> Column:
         is_open = self.report.keeps_other_fields
-        event = "map<string, string>" if is_open else self._struct_of("string")
-        by_person = f"map<string, array<{event}>>"
-        unwrapped = F.from_json(body, f"data {by_person}")["data"]
-        return F.when(data.is_object(), unwrapped).otherwise(_first_element(body, data, by_person))
+        event_type = "map<string, string>" if is_open else self._struct_of("string")
+        return self._by_person(body, data, event_type)
 
     def items(self, content: Column) -> Column:
         return F.flatten(F.map_values(content))
 
-    def raw_items(self, data: JsonValue) -> Column:
-        return self.items(self._by_person(data, "array<map<string, variant>>"))
+    def raw_items(self, body: Column, data: JsonValue, value_type: str = "string") -> Column:
+        return self.items(self._by_person(body, data, f"map<string, {value_type}>"))
 
     def explode(self, replies: DataFrame, keep: list[str]) -> DataFrame:
         persons = replies.select(*keep, F.explode_outer("content").alias("pessoa", "events"))
         return persons.select(*keep, "pessoa", F.posexplode("events").alias("item_index", "item"))
 
     @staticmethod
-    def _by_person(data: JsonValue, list_type: str) -> Column:
-        by_person = f"map<string, {list_type}>"
-        return F.coalesce(data.cast(by_person), data[0].cast(by_person))
+    def _by_person(body: Column, data: JsonValue, event_type: str) -> Column:
+        by_person = f"map<string, array<{event_type}>>"
+        unwrapped = F.from_json(body, f"data {by_person}")["data"]
+        return F.when(data.is_object(), unwrapped).otherwise(_first_element(body, data, by_person))
+
+
+def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, without computing the value anew wherever ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def _first_element(body: Column, data: JsonValue, data_type: str) -> Column:

@@ -35,9 +35,10 @@ def request_failed() -> Column:
     return F.expr("error IS NOT NULL OR http_status IS NULL OR http_status >= 400")
 
 
-def data_member() -> JsonValue:
-    """The ``data`` member of a validated reply."""
-    return JsonValue(F.col("document"))["data"]
+def raw_items(report: Report, value_type: str = "string") -> Column:
+    """A validated reply's items as maps of every field sent, with string or variant values."""
+    data = JsonValue(F.col("document"))["data"]
+    return payload_of(report).raw_items(F.col("body"), data, value_type)
 
 
 def validate(replies: DataFrame, report: Report) -> DataFrame:
@@ -57,19 +58,20 @@ def validate(replies: DataFrame, report: Report) -> DataFrame:
 @cache
 def _validation_steps(report: Report) -> list[dict[str, Column]]:
     """Built once per report, because every call in here is a trip to the JVM."""
-    payload, body, data = payload_of(report), F.col("body"), data_member()
     root = JsonValue(F.col("document"))
+    payload, body, data = payload_of(report), F.col("body"), root["data"]
     shape_problem = (
         F.when(request_failed(), "request_failed")
         .when(F.isnull("document"), "not_json")
         .when(root.is_object(), payload.shape_problem(data))
-        .when(root.is_list() | root.text().startswith('"'), "no_data")
+        .when(root.is_list() | root.scalar_text().startswith('"'), "no_data")
         .otherwise("bare_scalar")
     )
     items = payload.items(F.col("content"))
     problem = (
         F.when(F.isnotnull("_shape_problem"), F.col("_shape_problem"))
         .when(F.coalesce(F.exists(items, F.isnull), F.lit(True)), "wrong_shape")
+        .when(payload.lacks_field(body, data, F.col("content")), "missing_field")
         .when(_any_off_form(items, report), "off_form")
     )
     reason = F.col("reason")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.forms import list_items
-from daybook.functions.sessions import PICKED_UP_AT, duration, steps, valid_rating
+from daybook.functions.forms import list_items, list_steps
+from daybook.functions.sessions import PICKED_UP_AT, duration, valid_rating
 from daybook.functions.text import clean_label
 from daybook.operators import quantiles
 from daybook.operators.graph import page_rank
@@ -51,7 +51,7 @@ def handoff_rank(sessions: DataFrame) -> DataFrame:
     """Each agent's handoffs given and received, and their PageRank in the graph of handoffs."""
     # The closing null makes every agent of a list the source of a step, the last one included.
     path = F.array_append(list_items(F.lower("agentes")), F.lit(None).cast("string"))
-    moves = sessions.select(path.alias("path")).select(steps("path", "source", "target"))
+    moves = sessions.select(path.alias("path")).select(list_steps("path", "source", "target"))
     weights = moves.groupBy("source", "target").agg(F.count("*").alias("weight"))
     counted = materialize(weights, "handoffs")
     handoffs = counted.where("source != target")

@@ -62,6 +62,7 @@ def frequent_contacts(sessions: DataFrame, min_share: float = 0.002) -> DataFram
     candidates = ids.stat.freqItems(["id_contato"], min_share / 2).first()[0]
     candidate = F.when(F.col("id_contato").isin(candidates), F.col("id_contato"))
     counts = ids.groupBy(candidate.alias("id_contato")).agg(F.count("*").alias("approx_sessions"))
+    # One row per candidate is left, and one for all other ids, so one window may hold them all.
     totalled = counts.withColumn("n_total", F.sum("approx_sessions").over(Window.partitionBy()))
     frequent = F.col("approx_sessions") / F.col("n_total") >= min_share
     return totalled.where(F.isnotnull("id_contato") & frequent)

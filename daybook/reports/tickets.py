@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.forms import list_items
-from daybook.functions.sessions import ENDED_AT, PICKED_UP_AT, STARTED_AT, duration, steps
+from daybook.functions.forms import list_items, list_steps
+from daybook.functions.sessions import ENDED_AT, PICKED_UP_AT, STARTED_AT, duration
 from daybook.functions.text import label_or_none
 from daybook.layouts import SESSION_DURATIONS, SESSION_KEY
 from daybook.sources.parquet import SESSIONS
@@ -45,7 +45,7 @@ def transfer_flows(sessions: DataFrame) -> DataFrame:
     )
     longest_first = F.struct(-F.size("path"), F.array_join("path", ",").alias("text"))
     paths = lists.groupBy("protocolo").agg(F.split(F.min(longest_first)["text"], ",").alias("path"))
-    moves = paths.select("protocolo", steps("path", "from_queue", "to_queue"))
+    moves = paths.select("protocolo", list_steps("path", "from_queue", "to_queue"))
     flows = (
         moves.where("from_queue != to_queue")
         .groupBy("from_queue", "to_queue")

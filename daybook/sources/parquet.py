@@ -13,7 +13,8 @@ from daybook.sources import files
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """Read Parquet files or folders as one table; no paths give an empty one."""
     if not paths:
-        return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+        nothing = spark.range(1).limit(0)
+        return nothing.select(F.lit(None).cast(schema).alias("row")).select("row.*")
     return spark.read.schema(schema).parquet(*paths)
 
 

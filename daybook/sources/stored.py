@@ -90,6 +90,7 @@ class StoredTable:
         The result may hold rows of any day; they are added to it. ``change`` must pass on the
         rows that it isn't concerned with, as the first change of a table is given all of them.
         """
+        self._check_folder()
         version = self._current()
         taken = [f for f in version.folders if days is None or self._falls_on(f, days)]
         replaced = read_parquet(self.spark, self.schema, *self._paths(version, taken))
@@ -146,6 +147,10 @@ class StoredTable:
         day = folder.rpartition("=")[2]
         return (None if day == _NULL_DAY else date.fromisoformat(day)) in days
 
+    def _check_folder(self) -> None:
+        if set(files.list_names(self.spark, self.path)) - {"data", "versions"}:
+            raise ValueError(f"{self.path} holds other data; start a new table from it instead")
+
     def _check_columns(self, rows: DataFrame) -> None:
         given = {column.name: column.dataType for column in rows.schema}
         wrong = [column.name for column in self.schema if given.get(column.name) != column.dataType]

@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.sources import files
+from daybook.sources.parquet import read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +39,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike ``checkpoint()``, this also gives the planner their true size. A checkpoint inherits the
     estimate of its plan, which an iteration squares in every pass until planning stalls.
     """
-    return Run.fresh(rows.sparkSession, purpose).save("rows", rows)
+    path = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return read_parquet(rows.sparkSession, rows.schema, path)
 
 
 @dataclass(frozen=True)
@@ -67,11 +70,17 @@ class Run:
         return Run(self.spark, self.path(name))
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a step's rows, unless this run has done so before, and read them back."""
+        """Write a step's rows, unless this run has done so before, and read them back.
+
+        The only thing that is ever overwritten is the step's own unfinished output.
+        """
         path = self.path(name)
+        claim = self.remember(f"_steps/{name}", lambda: {"own": not files.exists(self.spark, path)})
+        if not claim["own"]:
+            raise FileExistsError(f"{path} wasn't written by this run; give the run a new folder")
         if not files.exists(self.spark, f"{path}/_SUCCESS"):
             rows.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return read_parquet(self.spark, rows.schema, path)
 
     def remember(self, name: str, step: Callable[[], dict[str, Any]]) -> dict[str, Any]:
         """Do a step and keep the few figures it returns, unless this run has done so before."""

@@ -19,7 +19,7 @@ from daybook.layouts import (
     SESSION_REPORT,
     Report,
 )
-from daybook.operators.keyed import last_per_key, with_full_key, with_null_key
+from daybook.operators.keyed import last_per_key, with_full_key, with_key_in, with_null_key
 from daybook.operators.ledger import USER_DAY, for_keeping, rejected_replies
 from daybook.operators.replies import RECORD_ORDER, every_reply, replies_to
 from daybook.operators.validation import USABLE, session_records
@@ -89,7 +89,9 @@ class _Applied:
 
     def newer(self, rows: DataFrame) -> DataFrame:
         """Each key's last row, unless the same or a later one has been applied."""
-        applied = self.table.read().withColumn("_applied", F.lit(True))
+        # For a small batch this is a broadcast join, which spares shuffling all known keys.
+        known = with_key_in(self.table.read(), rows, self.keys)
+        applied = known.withColumn("_applied", F.lit(True))
         both = rows.unionByName(applied, allowMissingColumns=True)
         last = last_per_key(both, self.keys, [*self.order, "_applied"])
         return last.where("_applied IS NULL").drop("_applied")

@@ -14,7 +14,9 @@ ROOT = Path(__file__).resolve().parent.parent
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # Two different zones with daylight saving, in Spark and in the JVM, show any shifted time.
+    # Two different zones with daylight saving, in Spark and in the JVM, show any shifted time, and
+    # an ASCII default charset any garbled accent.
+    jvm_options = "-Duser.timezone=America/Sao_Paulo -Dfile.encoding=US-ASCII -XX:+UseParallelGC"
     session = build_session(
         "daybook-tests",
         "local[*]",
@@ -24,7 +26,7 @@ def spark(tmp_path_factory):
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-Duser.timezone=America/Sao_Paulo -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": jvm_options,
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.executorEnv.PYTHONPATH": str(ROOT),
             "spark.ui.showConsoleProgress": "false",

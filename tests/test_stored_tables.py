@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from daybook.layouts import EVENT_SCHEMA
@@ -72,6 +74,16 @@ def test_a_run_repeats_no_finished_step(spark, run):
     assert run.remember("n", lambda: {"n": 1}) == run.remember("n", lambda: {"n": 2}) == {"n": 1}
 
 
+def test_folders_with_other_data_are_never_written_to(spark, run):
+    theirs = Path(write(Path(run.path("events/part.parquet")), EVENT_SCHEMA, ROWS))
+    rows = frame(spark, EVENT_SCHEMA, ROWS)
+    with pytest.raises(FileExistsError, match="wasn't written by this run"):
+        run.save("events", rows)
+    with pytest.raises(ValueError, match="holds other data"):
+        events_table(spark, run.path("events")).replace(rows)
+    assert list(theirs.parent.iterdir()) == [theirs]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize(spark.range(3), "test").inputFiles())

@@ -6,6 +6,7 @@ from decimal import Decimal
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from daybook.audits.contents import fields_sent
 from daybook.layouts import EVENT_REPORT, REPLY_SCHEMA, SESSION_REPORT
 from daybook.operators.replies import newest_good_replies, newest_replies
 from daybook.operators.validation import event_rows, session_rows, validate
@@ -79,6 +80,17 @@ def test_events_envelopes_by_the_lenient_and_the_strict_rule(spark):
     assert dict(zip(bodies, judged)) == bodies
 
 
+def test_names_that_differ_only_in_their_accents_stay_apart(spark):
+    alike = {"é": [], "ã": []}
+    renamed = {name.replace("ã", "â"): value for name, value in RECORD.items()}
+    bodies = [wrap([[renamed]]), wrap([[RECORD | {"Canal": alike}]]), wrap(alike)]
+    statuses = verdicts(spark, SESSION_REPORT, bodies, "status")
+    assert statuses == [("invalid",), ("loaded",), ("failed",)]
+    sent = fields_sent(validated(spark, SESSION_REPORT, bodies).select(REPLY_SCHEMA.names))
+    odd = sent.where("NOT expected OR json_types = 'object'")
+    assert bag(odd, "field_name") == {"Tabulaçâo": 1, "Canal": 1}
+
+
 def test_a_failed_request_fails_whatever_its_body(spark):
     answers = [{"http_status": 400}, {"http_status": None}, {"error": ""}, {"http_status": 399}]
     rows = [events_reply(day(24), event_item(None), **answer) for answer in answers]
