@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,12 +59,13 @@ class Run:
     def fresh(cls, spark: SparkSession, purpose: str) -> Run:
         return cls(spark, new_folder(spark, purpose))
 
-    @property
+    @cached_property
     def run_id(self) -> str:
-        return self.folder.rstrip("/")
+        """Kept in the folder, so it survives a restart but not the folder's being made anew."""
+        return self.remember("_run", lambda: {"id": uuid.uuid4().hex})["id"]
 
     def path(self, name: str) -> str:
-        return f"{self.run_id}/{name}"
+        return f"{self.folder.rstrip('/')}/{name}"
 
     def part(self, name: str) -> Run:
         """A run within this one, such as one job of several or one batch of a stream."""

@@ -1,5 +1,6 @@
 import io
 import json
+import time
 
 import pytest
 import requests
@@ -71,6 +72,25 @@ def test_a_restart_requests_only_what_has_not_landed(spark, tmp_path):
     assert calls.value == len(bag(read_landing(spark, path), "payload_id")) == 28
 
 
+def test_a_stop_keeps_the_replies_of_finished_tasks(spark, tmp_path):
+    def dying_after_the_other_task(url, parameters, headers, timeout) -> Answer:
+        if parameters["userId"] == "1":
+            return Answer(200, "before the stop")
+        deadline = time.monotonic() + 60
+        while len(list(tmp_path.glob("report_id=1/*/part-*"))) < 7 and time.monotonic() < deadline:
+            time.sleep(0.1)
+        raise SystemExit("killed for the test")
+
+    def fetch(transport):
+        service = ReportService(URL, TOKEN, max_connections=2, transport=transport)
+        return land_replies(planned(spark, [1, 2]), service, str(tmp_path), at(30, 6))
+
+    with pytest.raises(Exception, match="killed for the test"):
+        fetch(dying_after_the_other_task)
+    landed = fetch(lambda *request: Answer(200, "after the stop"))
+    assert bag(landed, "user_id", "body") == {(1, "before the stop"): 7, (2, "after the stop"): 7}
+
+
 @pytest.mark.parametrize(
     ("content_type", "encoding"),
     [("text/html", "utf-8"), ("text/html; charset=latin-1", "latin-1")],

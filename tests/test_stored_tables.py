@@ -4,7 +4,7 @@ import pytest
 
 from daybook.layouts import EVENT_SCHEMA
 from daybook.sources.stored import events_table
-from daybook.sources.workspace import materialize
+from daybook.sources.workspace import Run, materialize
 from daybook.windows import DateWindow
 from tests.builders import at, bag, day, event, frame, write
 
@@ -35,6 +35,7 @@ def test_a_draft_is_not_seen_until_it_is_published(table, run):
 def test_a_run_is_still_known_after_later_ones(table, run):
     table.rewrite(lambda rows: rows).publish("fill", run.part("later"))
     assert table.counts_of("fill", run) == {}
+    assert table.counts_of("fill", Run(run.spark, f"file:{run.folder}/")) == {}
 
 
 def test_days_that_are_not_rewritten_keep_their_files(table, run):
