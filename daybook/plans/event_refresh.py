@@ -72,7 +72,7 @@ def draft_batches(
 ) -> Draft:
     """Draft the replies' events in place of the batches of ``user_days``, all within the window."""
     batches = user_days.withColumnRenamed("query_date", "data_consulta")
-    days = target.days_holding(lambda stored: stored.where(window.covers("data_consulta")))
+    days = target.days_of(target.read().where(window.covers("data_consulta")))
     fresh = event_rows(validated)
     return target.rewrite(lambda stored: replace_batches(stored, fresh, batches, window), days)
 

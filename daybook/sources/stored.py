@@ -14,6 +14,7 @@ A table takes one writer at a time. Nothing is ever deleted; see ``unused_folder
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Container, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -30,6 +31,10 @@ from daybook.sources.workspace import Run
 
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 _RUNS_REMEMBERED = 100
+_MAX_DAY_FOLDERS = 8
+
+# Some days of a table, where the day None holds the rows without a time. No choice means all days.
+Days = Container[date | None] | None
 
 
 @dataclass(frozen=True)
@@ -67,32 +72,29 @@ class StoredTable:
     dating: Dating | None = None
     initial: str | None = None
 
-    def read(self, tag: str | None = None) -> DataFrame:
-        """The current rows.
+    def read(self, tag: str | None = None, days: Days = None) -> DataFrame:
+        """The current rows; with ``days``, at least those of these days.
 
         Jobs store a text column with the rows they write, such as ``action`` or ``origin``, that
         says what they did to each. Name it as ``tag`` to get it too.
         """
         schema = StructType([*self.schema, StructField(tag, StringType())]) if tag else self.schema
-        return read_parquet(self.spark, schema, *self.folders())
+        return read_parquet(self.spark, schema, *self.folders(days))
 
     def counts_of(self, job: str, run: Run) -> dict[str, int] | None:
         """What the run reported if it has already published its change, else None."""
         return self._current().runs.get(job, {}).get(run.run_id)
 
-    def rewrite(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        days: Container[date | None] | None = None,
-    ) -> Draft:
-        """Draft ``change(rows of these days)`` in place of those rows; all days by default.
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], days: Days = None) -> Draft:
+        """Draft ``change(rows of these days)`` in place of those rows.
 
-        The result may hold rows of any day; they are added to it. ``change`` must pass on the
-        rows that it isn't concerned with, as the first change of a table is given all of them.
+        The result may hold rows of any day; they are added to it. ``change`` must pass on the rows
+        that it isn't concerned with: the first change of a table is given all rows, and a day that
+        has been added to many times is taken along to fold its folders into one.
         """
         self._check_folder()
         version = self._current()
-        taken = [f for f in version.folders if days is None or self._falls_on(f, days)]
+        taken = sorted({*self._on_days(version.folders, days), *self._crowded(version.folders)})
         replaced = read_parquet(self.spark, self.schema, *self._paths(version, taken))
         rows = change(replaced)
         self._check_columns(rows)
@@ -107,20 +109,20 @@ class StoredTable:
         """Draft the table with these rows added, their columns matched by name."""
         return self.rewrite(lambda stored: stored.unionByName(rows), days=())
 
-    def days_holding(self, pick: Callable[[DataFrame], DataFrame]) -> set[date | None] | None:
-        """The days to rewrite in order to reach the rows that ``pick`` selects from the table.
+    def days_of(self, rows: DataFrame) -> Days:
+        """The days to read or rewrite in order to reach these rows of the table.
 
-        Only the columns that ``pick`` looks at are read, and only distinct dates are collected.
+        Only distinct dates are collected, and nothing at all while the table isn't split by day.
         """
         if self.dating is None or self._current().number == 0:
             return None
-        days = pick(self.read()).select(F.to_date(self.dating.time_column)).distinct()
+        days = rows.select(F.to_date(self.dating.time_column)).distinct()
         return {row[0] for row in days.collect()}
 
-    def folders(self) -> list[str]:
+    def folders(self, days: Days = None) -> list[str]:
         """The Parquet folders that make up the table now, for any engine to read."""
         version = self._current()
-        return self._paths(version, version.folders)
+        return self._paths(version, self._on_days(version.folders, days))
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer needs, for a retention job to remove."""
@@ -141,11 +143,14 @@ class StoredTable:
             return [self.initial]
         return [self._locate(folder) for folder in folders]
 
-    def _falls_on(self, folder: str, days: Container[date | None]) -> bool:
-        if self.dating is None:
-            return bool(days)
-        day = folder.rpartition("=")[2]
-        return (None if day == _NULL_DAY else date.fromisoformat(day)) in days
+    def _on_days(self, folders: list[str], days: Days) -> list[str]:
+        if days is None or (days and self.dating is None):
+            return folders
+        return [folder for folder in folders if self.dating and _day_of(folder) in days]
+
+    def _crowded(self, folders: list[str]) -> list[str]:
+        per_day = Counter(map(_day_of, folders)) if self.dating else {}
+        return self._on_days(folders, {day for day, n in per_day.items() if n >= _MAX_DAY_FOLDERS})
 
     def _check_folder(self) -> None:
         if set(files.list_names(self.spark, self.path)) - {"data", "versions"}:
@@ -174,6 +179,11 @@ class StoredTable:
         return [f"{draft}/{day}" for day in files.list_names(self.spark, self._locate(draft))]
 
 
+def _day_of(folder: str) -> date | None:
+    day = folder.rpartition("=")[2]
+    return None if day == _NULL_DAY else date.fromisoformat(day)
+
+
 @dataclass(frozen=True)
 class Draft:
     """A change that is written, in place of the rows ``replaced``, but not yet seen by readers."""

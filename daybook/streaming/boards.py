@@ -69,7 +69,7 @@ def track_queues(
             "arrived", records.select(*SESSION_KEY, *RECORD_ORDER, STARTED_AT, ENDED_AT, "nota")
         )
         latest = StoredTable(run.spark, run.path("latest"), arrived.schema, SESSION_DATING)
-        days = latest.days_holding(lambda known: with_key_in(known, arrived, SESSION_KEY))
+        days = latest.days_of(with_key_in(latest.read(), arrived, SESSION_KEY))
         draft = latest.rewrite(lambda known: last_records(known.unionByName(arrived)), days)
         draft.publish("track_queues", batch)
         board.replace(_queue_figures(latest.read())).publish("track_queues", batch)

@@ -68,7 +68,9 @@ def test_only_the_newest_replies_of_the_window_are_read_and_shuffled(spark, samp
     ],
 )
 def test_the_optimizer_does_not_repeat_the_parsing(spark, sample_dir, query, n_reports):
-    assert plan_of(query(spark, sample_dir)).count("parseJson") == n_reports
+    # The physical plan doesn't print the expressions that an aggregate computes on its way out.
+    optimized = query(spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("parseJson") == n_reports
 
 
 @pytest.mark.parametrize(

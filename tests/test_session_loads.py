@@ -7,7 +7,13 @@ from daybook.layouts import REPLY_SCHEMA, SESSION_SCHEMA
 from daybook.plans.outcome import LoadFailedError
 from daybook.plans.session_history import replay_syncs
 from daybook.plans.session_loads import backfill_sessions, reload_staging, sync_sessions
-from daybook.plans.session_merges import merge_sessions, repair_sessions
+from daybook.plans.session_merges import (
+    COLLATED_UPSERT,
+    EXACT_UPSERT,
+    merge_sessions,
+    repair_sessions,
+)
+from daybook.sources.parquet import SESSIONS, STAGING
 from daybook.sources.stored import sessions_table, staging_table
 from daybook.windows import DateWindow
 from tests.builders import (
@@ -104,6 +110,23 @@ def test_a_merge_on_its_own_sets_conflicts_aside(spark, target, run):
     assert bag(saved(run, "conflicts"), "canal") == {"a": 1, "b": 1}
 
 
+def test_a_day_whose_sessions_are_staged_unchanged_is_not_rewritten(spark, target, run):
+    (unchanged,) = target.folders({day(2)})
+    staged = [STORED[0], STORED[1] | {"canal": None}, STORED[0] | {"protocolo": "new"}]
+    counts = merge_sessions(frame(spark, SESSION_SCHEMA, staged), target, run)
+    assert counts == {"inserted": 1, "updated": 1, "conflicts": 0}
+    assert bag(target.read()) == bag(frame(spark, SESSION_SCHEMA, staged))
+    assert unchanged in target.folders()
+
+
+@pytest.mark.parametrize("upsert", [EXACT_UPSERT, COLLATED_UPSERT], ids=["exact", "collated"])
+def test_merging_day_by_day_equals_merging_the_whole_table(spark, odd_dir, target, run, upsert):
+    stored, staged = SESSIONS.read(spark, odd_dir), STAGING.read(spark, odd_dir)
+    target.replace(stored).publish("fill", run)
+    merge_sessions(staged, target, run, upsert)
+    assert bag(target.read()) == bag(upsert.apply(stored, staged).drop("action"))
+
+
 def test_a_repair_quarantines_rows_without_a_ticket(spark, target, run):
     staged = [session(None), session("x", None), session("x", None, canal="app"), session("old")]
     repair_sessions(frame(spark, SESSION_SCHEMA, staged), target, run)

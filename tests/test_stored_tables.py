@@ -47,6 +47,13 @@ def test_days_that_are_not_rewritten_keep_their_files(table, run):
     assert unused.endswith("event_date=2024-01-02") and unused in dropped
 
 
+def test_a_day_that_is_added_to_again_and_again_is_folded(spark, table, run):
+    for _ in range(9):
+        table.append(frame(spark, EVENT_SCHEMA, ROWS[-1:])).publish("append", run)
+    assert bag(table.read(), "data_hora") == {at(1): 1, at(2): 2, None: 10}
+    assert len(table.folders({None})) == 2
+
+
 def test_the_first_change_carries_the_initial_data_over_and_leaves_it_alone(spark, tmp_path, run):
     initial = tmp_path / "initial.parquet"
     table = events_table(spark, str(tmp_path / "events"), write(initial, EVENT_SCHEMA, ROWS))
