@@ -90,7 +90,7 @@ def run(given: Options) -> None:
         raise LoadFailedError("; ".join(f"{row.job}: {row.error}" for row in failures))
 
 
-@command("job as_of replies url table staging_table run_dir", "users ignore_case max_connections")
+@command("job as_of replies users url table staging_table run_dir", "ignore_case max_connections")
 def run_in_warehouse(given: Options) -> None:
     """Run one load job whose target and staging tables lie in the warehouse."""
     load, replies = JOBS[given["job"]], given.read("replies")

@@ -14,6 +14,7 @@ from daybook.layouts import EVENT_BATCH, EVENT_REPORT
 from daybook.operators.conversion import bad_batches, convert_columns
 from daybook.operators.keyed import lookup
 from daybook.operators.replace import delete_window, replace_batches, replace_window
+from daybook.operators.replies import replies_to
 from daybook.operators.validation import USABLE, event_rows
 from daybook.plans.outcome import Outcome, check_window
 from daybook.sources.parquet import EVENTS, INTAKE, REPLIES
@@ -34,11 +35,17 @@ def refresh_events(
 
     The window is cleared also where a day's reply is bad or missing. The good days are written
     first; then the outcome names the failed ones. ``rows_affected`` counts the deleted rows.
+    Without ``users``, replies are expected from all who have replies or events in the window, so
+    that losing a user's events never passes for a success.
     """
-    job = f"events_{load.name}_refresh"
+    job, window = f"events_{load.name}_refresh", load.window(as_of)
+    if users is None:
+        answered = replies_to(replies, load.report, window).select("user_id")
+        at_stake = target.read(days=window).where(window.covers("data_hora")).select("user_id")
+        users = answered.union(at_stake).distinct()
     checked = check_window(replies, load, as_of, run, users)
     if (counts := target.counts_of(job, run)) is None:
-        fresh, window = event_rows(checked.replies), checked.window
+        fresh = event_rows(checked.replies)
         draft = target.rewrite(lambda stored: replace_window(stored, fresh, window), window)
         counts = _publish(draft, job, run)
     outcome = checked.outcome(job, counts["deleted"])
@@ -79,6 +86,7 @@ def draft_batches(
 
 def delete_events(target: StoredTable, window: DateWindow, run: Run) -> int:
     """Delete the events timed in the window, touching no other day, and return their number."""
+    run.pin(f"the delete of {window}")
     if (counts := target.counts_of("delete_events", run)) is None:
         draft = target.rewrite(lambda stored: delete_window(stored, "data_hora", window), window)
         counts = {"deleted": draft.replaced.where(window.covers("data_hora")).count()}
@@ -95,6 +103,7 @@ def load_intake(
     A batch with a value that doesn't convert goes to the run's ``quarantine`` whole, and keeps its
     old rows. Returns the numbers of rows ``deleted``, ``loaded`` and ``quarantined``.
     """
+    run.pin(f"the intake of {window}")
     if (counts := target.counts_of("load_intake", run)) is None:
         bad = run.save("bad_batches", bad_batches(intake, EVENT_REPORT, EVENT_BATCH))
         quarantined = run.save("quarantine", lookup(intake, bad, EVENT_BATCH, "inner"))

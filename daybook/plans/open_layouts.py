@@ -32,6 +32,7 @@ def append_events_by_position(
     A reply whose fields come in another order has its values land in the wrong columns. One that
     doesn't fit at all is left out whole and listed, with its columns, in the run's ``rejected``.
     """
+    run.pin(f"the append of {window}")
     if target.counts_of("append_by_position", run) is not None:
         return
     inferred = with_columns_seen(newest_replies(replies, OPEN_EVENT_REPORT, window))

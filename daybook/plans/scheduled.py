@@ -86,7 +86,7 @@ def _log_entry(job: str, outcome: Outcome) -> Column:
         outcome.rows_loaded,
         outcome.rows_affected,
         outcome.n_failed_days,
-        "failed" if outcome.error else "success",
+        outcome.verdict,
         outcome.error,
     )
     return F.struct(*map(F.lit, values)).cast(_LOG_ENTRY)

@@ -91,6 +91,12 @@ class Run:
             files.create_json(self.spark, path, step())
         return files.read_json(self.spark, path)
 
+    def pin(self, settings: str) -> None:
+        """Refuse a restart with other settings, which would mix them with the finished steps."""
+        first = self.remember("_settings", lambda: {"settings": settings})["settings"]
+        if first != settings:
+            raise ValueError(f"{self.folder} belongs to a run for {first}, not for {settings}")
+
     def report(self, job: str, **figures: object) -> None:
         """Log what the run did, and keep it as ``report.json``."""
         log.info("%s: %s", job, figures)

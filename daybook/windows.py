@@ -28,7 +28,7 @@ class DateWindow:
 
     def __post_init__(self) -> None:
         if self.first > self.last:
-            raise ValueError(f"The window starts after its end: {self.first} to {self.last}")
+            raise ValueError(f"The window starts after its end: {self}")
 
     @classmethod
     def trailing(cls, as_of: date, days_back: int) -> DateWindow:
@@ -41,6 +41,9 @@ class DateWindow:
         _, n_days = calendar.monthrange(as_of.year, as_of.month)
         return cls(date(as_of.year, as_of.month, 1), date(as_of.year, as_of.month, n_days))
 
+    def __str__(self) -> str:
+        return f"{self.first} to {self.last}"
+
     def __contains__(self, day: date | None) -> bool:
         return day is not None and self.first <= day <= self.last
 

@@ -69,6 +69,17 @@ def test_a_restart_appends_no_day_twice(replies, target, run, stop_before_publis
     assert outcomes[0] == outcomes[1]
 
 
+def test_a_restart_for_another_date_is_refused(replies, target, run):
+    refresh_events(replies, target, ROLLING_LOAD, TODAY, run)
+    with pytest.raises(ValueError, match="belongs to a run for the rolling load of 2024-01-24"):
+        refresh_events(replies, target, ROLLING_LOAD, day(31), run)
+
+
+def test_a_window_for_which_nothing_was_fetched_is_no_success(replies, target, run):
+    outcome = refresh_events(replies.limit(0), target, ROLLING_LOAD, TODAY, run)
+    assert (outcome.verdict, outcome.n_failed_days) == ("failed", 7)
+
+
 def test_quiet_days_fail_in_the_monthly_load_and_only_listed_users_count(spark, target, run):
     rows = [events_reply(day(n)) for n in range(1, 31)] + [reply(1, day(31), '{"data": [[]]}')]
     rows.append(reply(1, day(1), None, user_id=2))
