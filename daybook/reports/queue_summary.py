@@ -67,7 +67,8 @@ def follow_merge(
     """
     if not summary.folders():
         summary.replace(summarize_queues(sessions)).publish("build_summary", run)
-    updated = run.save("summary", update_summary(summary.read(), upsert.changes(sessions, staged)))
+    changes = upsert.changes(upsert.matching(sessions, staged), staged)
+    updated = run.save("summary", update_summary(summary.read(), changes))
     if summary.counts_of("follow_merge", run) is None:
         summary.replace(updated).publish("follow_merge", run)
     return updated

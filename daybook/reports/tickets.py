@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.forms import list_items, list_steps
 from daybook.functions.sessions import ENDED_AT, PICKED_UP_AT, STARTED_AT, duration
-from daybook.functions.text import label_or_none
+from daybook.functions.text import label_or_none, row_digest
 from daybook.layouts import SESSION_DURATIONS, SESSION_KEY
 from daybook.sources.parquet import SESSIONS
 
@@ -23,7 +23,9 @@ def durations_in_seconds(sessions: DataFrame) -> DataFrame:
 
 def journeys(sessions: DataFrame) -> DataFrame:
     """One row per ticket, from its first queue to its last. Repeated rows count once."""
-    stays = sessions.where("protocolo IS NOT NULL").distinct()
+    needed = [*SESSION_KEY, STARTED_AT, ENDED_AT, "tempo_fila", "total_de_mensagens"]
+    others = row_digest(name for name in sessions.columns if name not in needed).alias("others")
+    stays = sessions.where("protocolo IS NOT NULL").select(*needed, others).distinct()
     # Structs order nulls first; the flags put them last.
     place = F.struct(F.isnull(STARTED_AT), STARTED_AT, F.isnull("fila"), "fila")
     return stays.groupBy("protocolo").agg(
