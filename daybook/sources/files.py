@@ -48,12 +48,16 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def create_json(spark: SparkSession, path: str, value: Any) -> None:
+    create(spark, path, json.dumps(value, indent=1, default=str).encode())
+
+
+def create(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new file that appears whole or not at all. An existing file is never replaced."""
     file_system, final = _locate(spark, path)
     _, pending = _locate(spark, f"{path.rpartition('/')[0]}/_pending-{uuid.uuid4().hex}")
     stream = file_system.create(pending, False)
     try:
-        stream.write(bytearray(json.dumps(value, indent=1, default=str).encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if file_system.exists(final) or not file_system.rename(pending, final):

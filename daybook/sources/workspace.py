@@ -34,14 +34,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/daybook/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, **parquet_options: str) -> DataFrame:
     """Cut the lineage of rows by writing them to the shared folder, where they outlive executors.
 
     Unlike ``checkpoint()``, this also gives the planner their true size. A checkpoint inherits the
     estimate of its plan, which an iteration squares in every pass until planning stalls.
     """
     path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.options(**parquet_options).parquet(path)
     return read_parquet(rows.sparkSession, rows.schema, path)
 
 
