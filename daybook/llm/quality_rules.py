@@ -21,6 +21,7 @@ from daybook.llm.kernels import ragged
 from daybook.llm.kernels.text_stats import base_counts
 from daybook.llm.kernels.texts import Hashes, Texts
 
+_PSEUDO_COUNT = 8
 _VERDICT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean, log_ratio double"
@@ -38,7 +39,7 @@ class QualityRules:
     """
 
     log_ratios: np.ndarray
-    min_log_ratio: float = -0.25
+    min_log_ratio: float = -0.3
     min_words: int = 50
     max_repeat_percent: int = 50
 
@@ -48,12 +49,12 @@ class QualityRules:
     ) -> QualityRules:
         """Count every n-gram of every ``text`` of both tables; only the buckets are collected.
 
-        The corpus counts are scaled to the trusted total before both get one added, so a bucket
+        The corpus counts are scaled to the trusted total before both are smoothed, so a bucket
         with little evidence has a ratio near 1. Without trusted text, only the base rules reject.
         """
         raw, target = _bucket_counts(corpus, n_buckets), _bucket_counts(trusted, n_buckets)
         expected = raw * (target.sum() / raw.sum()) if raw.any() else target
-        return cls(np.log1p(target) - np.log1p(expected), **limits)
+        return cls(np.log((target + _PSEUDO_COUNT) / (expected + _PSEUDO_COUNT)), **limits)
 
     def verdicts(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, its counts, ``base_failed``, ``kept`` and ``log_ratio``."""
