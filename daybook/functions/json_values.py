@@ -1,7 +1,8 @@
-"""Strict JSON parsing and shape tests on top of Spark's variant type."""
+"""Strict JSON of any size: shape tests on Spark's variant type, and values read as written."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -11,18 +12,53 @@ from pyspark.sql import functions as F
 _ANY_OBJECT = "struct<>"
 _ANY_LIST = "array<array<boolean>>"
 
-# Everything up to the next number that has a fraction or an exponent, then that number. Strings
-# are consumed whole, so digits inside them are never taken for numbers.
-_NEXT_FRACTION = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
+_READER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+# A variant holds up to 128 MiB, and takes less than four bytes for each byte of JSON.
+_SURELY_FITS_VARIANT = 32 << 20
+
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+# A member name, or else the first character and the closing quote of a string value.
+_NAME_OR_STRING = rf'("{_CHARACTERS}"\s*+:)|("(?:[^"\\]|\\u.{{4}}|\\.)?+){_CHARACTERS}(")'
+# Everything up to the next number that isn't a plain integer, then that number. Strings are
+# consumed whole, so digits inside them are never taken for numbers.
+_NEXT_FRACTION = (
+    rf'\G((?:[^"\d-]++|"{_CHARACTERS}"|(?!-0)-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
+)
+# Drawn anew by each process and never stored, so that no reply can hold it.
+_NUMBER_MARK = f"~{uuid.uuid4().hex}~"
 
 
 def strict_document(text: Column) -> Column:
-    """Parse exactly one RFC 8259 value without repeated member names; anything else gives null.
+    """The shape of one RFC 8259 value without repeated member names; null for anything else.
+
+    A text that no variant can hold is checked by the streaming reader instead, and only its outline,
+    with every string value cut to one character, becomes a variant. So size never makes a valid
+    text null: if even its outline may be too large, this raises. Read the result through
+    :class:`JsonValue`.
+    """
+    outline = F.regexp_replace(text, _NAME_OR_STRING, "$1$2$3")
+    too_large = F.raise_error("A JSON text has too many values to check its member names")
+    undecided = F.when(F.octet_length(outline) > _SURELY_FITS_VARIANT, too_large)
+    from_outline = F.when(_is_well_formed(text), F.coalesce(_one_variant(outline), undecided))
+    return F.coalesce(_one_variant(text), from_outline)
+
+
+def _is_well_formed(text: Column) -> Column:
+    """Whether the reader gets through the text, which it does without keeping any of it."""
+    boxed = F.concat(F.lit('{"text":'), text, F.lit(f',"{_NUMBER_MARK}":true}}'))
+    return read_json(boxed, f"`{_NUMBER_MARK}` boolean")[_NUMBER_MARK]
+
+
+def _one_variant(text: Column) -> Column:
+    """Parse exactly one value.
 
     ``try_parse_json`` stops after the first value and ignores what follows it. The text is
     therefore parsed as the first item of a list whose second item is the text's own checksum:
-    that item is only found in its place if the text was one value and no more. Read the result
-    through :class:`JsonValue`.
+    that item is only found in its place if the text was one value and no more.
     """
     checksum = F.xxhash64(text)
     boxed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
@@ -80,10 +116,21 @@ def json_kind(value: Column) -> Column:
     return F.when(place.is_object(), "object").when(place.is_list(), "array").otherwise(scalar)
 
 
-def quote_fractions(text: Column) -> Column:
-    """Turn the non-integer numbers of valid JSON into strings, so that they are read as written.
+def read_json(text: Column, data_type: str) -> Column:
+    """``from_json`` for standard JSON with strings of any length."""
+    return F.from_json(text, data_type, _READER_OPTIONS)
+
+
+def protect_numbers(text: Column) -> Column:
+    """Wrap the numbers of valid JSON that a reader would respell in marked strings.
 
-    Spark's JSON reader passes them through a double: ``4.500`` arrives as ``4.5``, and
-    ``12345678.25`` as ``1.234567825E7``.
+    Spark's reader passes them through a double: ``4.500`` arrives as ``4.5``, and ``12345678.25``
+    as ``1.234567825E7``. Pass every value read from the result through :func:`restore_numbers`.
     """
-    return F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"')
+    return F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_NUMBER_MARK}$2"')
+
+
+def restore_numbers(value: Column) -> Column:
+    """Unwrap a protected number, or those within the JSON text of a list or object."""
+    unwrapped = F.regexp_replace(value, rf'"?{_NUMBER_MARK}([^"]++)"?', "$1")
+    return F.when(value.contains(_NUMBER_MARK), unwrapped).otherwise(value)

@@ -3,17 +3,16 @@
 A body is read twice. Its variant form, which is strict and knows every value's kind, decides what
 the envelope holds. ``from_json``, which is faster at it and keeps the written order of fields, then
 extracts the items; where one of them isn't an object, it gives null for that item or for all.
+Numbers keep their spelling on the way, in both reports and wherever they stand.
 """
 
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.forms import RATING
-from daybook.functions.json_values import JsonValue, quote_fractions
+from daybook.functions.json_values import JsonValue, protect_numbers, read_json, restore_numbers
 from daybook.functions.text import quoted
 from daybook.layouts import EVENT_REPORT, SESSION_REPORT, Report
 
@@ -41,7 +40,7 @@ class Payload(ABC):
 
     @abstractmethod
     def raw_items(self, body: Column, data: JsonValue, value_type: str = "string") -> Column:
-        """All items as maps of every field sent, declared or not. This reads the body again."""
+        """All items as maps, to see the names and kinds of all fields. Reads the body again."""
 
     def lacks_field(self, body: Column, data: JsonValue, content: Column) -> Column:
         """Whether a field that the report requires is absent from every item."""
@@ -55,6 +54,13 @@ class Payload(ABC):
         on ``content``, push it down to the scan, and there parse every body again.
         """
 
+    def _as_written(self, item: Column) -> Column:
+        """An item that was read from a body with protected numbers, with those restored."""
+        if self.report.keeps_other_fields:
+            return F.transform_values(item, lambda _, value: restore_numbers(value))
+        values = (restore_numbers(item[name]).alias(name) for name in self.report.field_names)
+        return F.when(item.isNotNull(), F.struct(*values))
+
     def _struct_of(self, value_type: str) -> str:
         members = ", ".join(f"{quoted(name)}: {value_type}" for name in self.report.field_names)
         return f"struct<{members}>"
@@ -91,19 +97,13 @@ class TablePayload(Payload):
             present = (F.coalesce(lists[name], F.array()) for name in self.report.field_names)
             return F.arrays_zip(*present)
 
-        body = self._with_ratings_as_written(body)
+        body = protect_numbers(body)
         records_type = f"array<{self._struct_of('string')}>"
         lists = _first_element(body, data, self._struct_of("array<string>"))
-        return F.when(data[0].is_list(), _first_element(body, data, records_type)).otherwise(
+        records = F.when(data[0].is_list(), _first_element(body, data, records_type)).otherwise(
             _evaluated_once(lists, zipped).cast(records_type)
         )
-
-    def _with_ratings_as_written(self, body: Column) -> Column:
-        """Quote fractions in the rare body with a rating that might not survive as a double."""
-        names = [re.escape(field.name) for field in self.report.fields if field.form is RATING]
-        safe = r'null|"|-?\d{1,7}(?:\.\d{1,2})?\s*[,}]'
-        at_risk = body.rlike("|".join(rf'"{name}"\s*:\s*+(?!{safe})' for name in names))
-        return F.when(at_risk, quote_fractions(body)).otherwise(body)
+        return F.transform(records, self._as_written)
 
     def items(self, content: Column) -> Column:
         return content
@@ -140,7 +140,8 @@ class PersonPayload(Payload):
     def content(self, body: Column, data: JsonValue) -> Column:
         is_open = self.report.keeps_other_fields
         event_type = "map<string, string>" if is_open else self._struct_of("string")
-        return self._by_person(body, data, event_type)
+        by_person = self._by_person(protect_numbers(body), data, event_type)
+        return F.transform_values(by_person, lambda _, events: F.transform(events, self._as_written))
 
     def items(self, content: Column) -> Column:
         return F.flatten(F.map_values(content))
@@ -155,7 +156,7 @@ class PersonPayload(Payload):
     @staticmethod
     def _by_person(body: Column, data: JsonValue, event_type: str) -> Column:
         by_person = f"map<string, array<{event_type}>>"
-        unwrapped = F.from_json(body, f"data {by_person}")["data"]
+        unwrapped = read_json(body, f"data {by_person}")["data"]
         return F.when(data.is_object(), unwrapped).otherwise(_first_element(body, data, by_person))
 
 
@@ -166,8 +167,8 @@ def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _first_element(body: Column, data: JsonValue, data_type: str) -> Column:
     """``data[0]`` of a body. Further elements may have any shape, so they are cut off first."""
-    only = F.get(F.from_json(body, f"data array<{data_type}>")["data"], 0)
-    cut = F.from_json(F.get_json_object(body, "$.data[0]"), data_type)
+    only = F.get(read_json(body, f"data array<{data_type}>")["data"], 0)
+    cut = read_json(F.get(read_json(body, "data array<string>")["data"], 0), data_type)
     return F.when(data.length() == 1, only).otherwise(cut)
 
 

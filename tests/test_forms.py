@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daybook.functions import json_values
 from daybook.functions.forms import COUNT, DURATION, RATING, TIME, list_items
-from daybook.functions.json_values import quote_fractions, strict_document
+from daybook.functions.json_values import protect_numbers, read_json, restore_numbers, strict_document
 from daybook.functions.text import row_digest
 from daybook.windows import MONTHLY_LOAD, ROLLING_LOAD, SESSIONS_LOAD, DateWindow
 from tests.builders import day, frame
@@ -73,13 +74,24 @@ def test_strict_json_is_one_value_without_repeated_names(spark):
     assert parsed == dict.fromkeys(good, True) | dict.fromkeys(bad, False)
 
 
-def test_fractions_are_quoted_outside_strings_only(spark):
-    text = r'{"a 1.5":"\"2.5", "b":[7,-1.50,1e3,true]}'
-    assert evaluate(spark, quote_fractions, [text]) == {
-        text: r'{"a 1.5":"\"2.5", "b":[7,"-1.50","1e3",true]}'
+def test_numbers_are_protected_outside_strings_only(spark):
+    def values(text):
+        read = read_json(protect_numbers(text), "map<string, string>")
+        return F.transform_values(read, lambda _, value: restore_numbers(value))
+
+    text = r'{"a 1.5":"\"2.5", "b":[7,-1.50,1e3,true,"1.0"], "c":-0}'
+    assert evaluate(spark, values, [text]) == {
+        text: {"a 1.5": '"2.5', "b": '[7,-1.50,1e3,true,"1.0"]', "c": "-0"}
     }
 
 
+def test_a_text_that_cannot_be_checked_raises_instead_of_being_rejected(spark, monkeypatch):
+    monkeypatch.setattr(json_values, "_SURELY_FITS_VARIANT", 4)
+    assert evaluate(spark, lambda text: strict_document(text).isNull(), ["[1, 2,"]) == {"[1, 2,": True}
+    with pytest.raises(Exception, match="too many values"):
+        evaluate(spark, strict_document, ['{"a":1,"a":2}'])
+
+
 def test_row_digests_keep_nulls_and_column_borders_apart(spark):
     pairs = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("a", "null"), ('a","', "")]
     schema = StructType.fromDDL("x string, y string")

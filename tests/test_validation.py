@@ -3,10 +3,12 @@
 import json
 from decimal import Decimal
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from daybook.audits.contents import fields_sent
+from daybook.audits.contents import fields_sent, rejected_values
 from daybook.layouts import EVENT_REPORT, REPLY_SCHEMA, SESSION_REPORT
 from daybook.operators.replies import newest_good_replies, newest_replies
 from daybook.operators.validation import event_rows, session_rows, validate
@@ -114,6 +116,49 @@ def test_text_columns_keep_strings_and_take_other_values_as_json(spark):
     assert bag(loaded, "fila") == dict.fromkeys(texts.values(), 1)
 
 
+SPELLINGS = ["20240130.10", "1.50", "1e2", "-0", '{"a":1.5}', '[2.50,"2.50",{"b":-1E+2}]']
+
+
+def test_a_number_keeps_its_spelling_whatever_the_shape_and_the_rest_of_the_reply(spark):
+    records = [RECORD | {"Fila": "@", "Nota": rating} for rating in (None, 12345678.25)]
+    tables = [[record] for record in records]
+    tables += [{name: [value] for name, value in record.items()} for record in records]
+    envelopes = [wrap([table]) for table in tables] + [wrap([tables[0], 1.5])]
+    bodies = [body.replace('"@"', raw) for body in envelopes for raw in SPELLINGS]
+    loaded = session_rows(validated(spark, SESSION_REPORT, bodies))
+    assert bag(loaded, "fila") == dict.fromkeys(SPELLINGS, len(envelopes))
+
+
+def test_a_number_in_an_event_keeps_its_spelling(spark):
+    people = {"p": [{"Motivo": "@"}]}
+    envelopes = [wrap(data) for data in (people, [people], [people, 1.5])]
+    bodies = [body.replace('"@"', raw) for body in envelopes for raw in SPELLINGS]
+    loaded = event_rows(validated(spark, EVENT_REPORT, bodies))
+    assert bag(loaded, "motivo") == dict.fromkeys(SPELLINGS, len(envelopes))
+
+
+def test_a_rating_is_judged_as_written_also_under_an_escaped_name(spark):
+    bodies = [with_raw("Nota", raw).replace("Nota", r"N\u006fta") for raw in ("4.500", "12345678.25")]
+    assert verdicts(spark, SESSION_REPORT, bodies, "status") == [("failed",), ("loaded",)]
+
+
+def test_rejected_numbers_are_reported_as_they_were_sent(spark):
+    bodies = [with_raw("Total Agentes", raw) for raw in ("1e2", "2.50")]
+    replies = validated(spark, SESSION_REPORT, bodies).select(REPLY_SCHEMA.names)
+    assert bag(rejected_values(replies), "raw_value") == {"1e2": 1, "2.50": 1}
+
+
+@pytest.mark.parametrize(("n_events", "n_characters"), [(136, 1 << 20), (1, 21_000_000)])
+def test_a_reply_loads_whatever_its_size(spark, n_events, n_characters):
+    # The user id is 1; using it keeps the optimizer from building the body within the plan.
+    remark = F.repeat(F.lit("x"), (F.col("user_id") * n_characters).cast("int"))
+    events = F.repeat(F.concat(F.lit('{"Motivo":"'), remark, F.lit('"},')), n_events)
+    body = F.concat(F.lit('{"data":{"p":['), events, F.lit("{}]}}"))
+    replies = frame(spark, REPLY_SCHEMA, [reply(1, day(24), None)]).repartition(1)
+    rows = event_rows(validate(replies.withColumn("body", body), EVENT_REPORT))
+    assert bag(rows, F.length("motivo")) == {n_characters: n_events, None: 1}
+
+
 def test_person_and_requested_day_override_the_events_own(spark):
     own = event_item("25/01/2024 09:30:00", ramal="12") | {"Pessoa": "x", "Data_Consulta": "y"}
     rows = event_rows(validated(spark, EVENT_REPORT, [wrap({" P ": [own]})]))
