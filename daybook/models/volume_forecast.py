@@ -10,82 +10,104 @@ from pyspark.sql import functions as F
 from daybook.functions.sessions import STARTED_AT
 from daybook.sources.parquet import SESSIONS
 from daybook.sources.workspace import materialize
-from daybook.windows import DateWindow
-
-_HISTORY_DAYS = 12 * 7
 
 # A queue needs about this many sessions on a weekday before its own pattern outweighs the centre's.
 _PRIOR_SESSIONS = 200
+_LINE_STEPS = 50
 
 
-def forecast_volumes(sessions: DataFrame, as_of: date, horizon_days: int = 14) -> DataFrame:
+def forecast_volumes(
+    sessions: DataFrame, as_of: date, horizon_days: int = 14, half_life_days: float = 90
+) -> DataFrame:
     """Forecast the days after ``as_of`` for every queue seen by then, beside what came.
 
     Most queues are too small to show a trend. So the whole centre is forecast, and each queue gets
-    its share of it, adjusted for its own weekday pattern as far as its volume supports that.
+    its share of it, adjusted for its own weekday pattern as far as its volume supports that. All
+    days up to ``as_of`` count, with a weight that halves every ``half_life_days``.
     """
-    history = DateWindow.trailing(as_of, _HISTORY_DAYS - 1)
     dated = sessions.dropna(subset=["fila", STARTED_AT])
     volumes = materialize(
         dated.groupBy("fila", F.to_date(STARTED_AT).alias("day")).count(), "queue-volumes"
     )
-    totals = dict(volumes.where(history.covers("day")).groupBy("day").sum("count").collect())
-    n_total = max(sum(totals.values()), 1)
+    past = volumes.where(F.col("day") <= F.lit(as_of))
+    weighed = F.col("count") * F.pow(0.5, F.datediff(F.lit(as_of), "day") / half_life_days)
+    per_day = past.groupBy("day").agg(F.sum("count"), F.sum(weighed)).collect()
+    totals = {day: total for day, total, _ in per_day}
+    recent_totals = {day: total for day, _, total in sorted(per_day)}
+    n_total = sum(recent_totals.values()) or 1
 
     future = [as_of + timedelta(days=ahead + 1) for ahead in range(horizon_days)]
     outlook = [
         F.struct(
             F.lit(day).alias("day"),
             F.lit(total).alias("centre_forecast"),
-            F.lit(_total_on(day.weekday(), totals) / n_total).alias("weekday_share"),
+            F.lit(_total_on(day.weekday(), recent_totals) / n_total).alias("weekday_share"),
         )
-        for day, total in zip(future, project_totals(totals, as_of, future))
+        for day, total in zip(future, project_totals(totals, as_of, future, half_life_days))
     ]
 
-    recent = F.when(history.covers("day"), F.col("count")).otherwise(0)
-    by_weekday = [F.sum(F.when(F.weekday("day") == n, recent).otherwise(0)) for n in range(7)]
-    past = volumes.where(F.col("day") <= F.lit(as_of))
+    by_weekday = [F.sum(F.when(F.weekday("day") == n, weighed).otherwise(0)) for n in range(7)]
     queues = past.groupBy("fila").agg(
-        F.sum(recent).alias("n_recent"), F.array(*by_weekday).alias("by_weekday")
+        F.sum(weighed).alias("n_recent"), F.array(*by_weekday).alias("by_weekday")
     )
     days = queues.select("*", F.inline(F.array(*outlook))).join(volumes, ["fila", "day"], "left")
     own_pattern = (F.get("by_weekday", F.weekday("day")) + _PRIOR_SESSIONS) / (
         F.col("n_recent") * F.col("weekday_share") + _PRIOR_SESSIONS
     )
+    forecast = F.col("centre_forecast") * F.col("n_recent") / n_total * own_pattern
     return days.select(
         "fila",
         F.col("day").alias("forecast_date"),
         F.zeroifnull("count").alias("n_actual"),
-        (F.col("centre_forecast") * F.col("n_recent") / n_total * own_pattern).alias("forecast"),
+        F.round(forecast, 6).alias("forecast"),
     )
 
 
-def _total_on(weekday: int, totals: Mapping[date, int]) -> int:
+def _total_on(weekday: int, totals: Mapping[date, float]) -> float:
     return sum(total for day, total in totals.items() if day.weekday() == weekday)
 
 
-def project_totals(totals: Mapping[date, int], today: date, future: Sequence[date]) -> list[float]:
-    """Continue a short daily series as a weekday profile times a straight line.
+def project_totals(
+    totals: Mapping[date, int], today: date, future: Sequence[date], half_life_days: float = 90
+) -> list[float]:
+    """Continue a daily series as a weekday profile times a straight line, weighing days by age.
 
-    Both are fitted with medians (Theil-Sen for the line), which holidays and lost days don't bend.
+    Both minimise absolute errors, so holidays and lost days don't bend them.
     """
     if not totals:
         return [0.0] * len(future)
     offsets = np.arange((min(totals) - today).days, 1)
     series = np.array([totals.get(today + timedelta(days=int(n)), 0) for n in offsets], dtype=float)
-    same_weekday = [series[offsets % 7 == n] for n in range(7)]
-    profile = np.array([np.median(days if len(days) else series) for days in same_weekday])
+    # Weeks without any session, such as those after a clock that stood at 1970, say nothing.
+    in_service = np.isin(-offsets // 7, -offsets[series > 0] // 7)
+    offsets, series = offsets[in_service], series[in_service]
+    weights = 0.5 ** ((offsets[-1] - offsets) / half_life_days)
+    weekdays = (offsets % 7 == n if n in offsets % 7 else slice(None) for n in range(7))
+    profile = np.array([_weighted_median(series[days], weights[days]) for days in weekdays])
 
     usual = profile[offsets % 7]
-    x, level = offsets[usual > 0], series[usual > 0] / usual[usual > 0]
-    earlier, later = np.triu_indices(len(x), 1)
-    slopes = (level[later] - level[earlier]) / (x[later] - x[earlier])
-    slope = np.median(slopes) if len(slopes) else 0.0
-    current = np.median(level - slope * x) if len(x) else 0.0
+    busy = usual > 0
+    current, slope = _robust_line(offsets[busy], series[busy] / usual[busy], weights[busy])
     ahead = np.array([(day - today).days for day in future])
     return np.maximum(profile[ahead % 7] * (current + slope * ahead), 0).tolist()
 
 
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    return np.quantile(values, 0.5, weights=weights, method="inverted_cdf")
+
+
+def _robust_line(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """The intercept and slope with the least weighted absolute error, by reweighted squares."""
+    if len(x) < 2:
+        return y.sum(), 0.0
+    design, errors = np.column_stack([np.ones(len(x)), x]), np.ones(len(x))
+    for _ in range(_LINE_STEPS):
+        scale = np.sqrt(weights / np.maximum(errors, 1e-9))
+        line = np.linalg.lstsq(design * scale[:, None], y * scale)[0]
+        errors = np.abs(design @ line - y)
+    return tuple(line)
+
+
 def queue_volume_forecast(
     spark: SparkSession, data_dir: str, as_of: date = date(2024, 1, 12)
 ) -> DataFrame:

@@ -90,6 +90,17 @@ def test_the_forecast_beats_repeating_the_last_week(sample):
     assert bag(blind.drop("n_actual")) == bag(forecast.drop("n_actual"))
 
 
+def test_old_volumes_still_count_and_a_stray_clock_does_not_matter(spark):
+    def started(queue: str, days_back: int) -> dict:
+        return session("x", queue, **{STARTED_AT: at(12) - timedelta(days=days_back)})
+
+    rows = [started("busy", back) for back in range(140)] * 5 + [started("busy", 19_000)]
+    rows += [started("dormant", back) for back in range(100, 140)] * 10
+    forecast = forecast_volumes(frame(spark, SESSION_SCHEMA, rows), day(12))
+    lowest = dict(forecast.groupBy("fila").min("forecast").collect())
+    assert 0 < lowest["dormant"] < lowest["busy"] and lowest["busy"] > 3
+
+
 def test_a_lost_day_does_not_bend_the_trend():
     days = [day(31) - timedelta(days=back) for back in range(56)]
     totals = {d: 100 if d.weekday() < 5 else 20 for d in days if d != day(29)}
