@@ -31,11 +31,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The alphabetically last path that matches a glob pattern, if any does."""
-    file_system, hadoop_path = _locate(spark, pattern)
-    matches = file_system.globStatus(hadoop_path)
-    return matches[-1].getPath().toString() if matches else None
+def numbered(folder: str, number: int) -> str:
+    return f"{folder}/{number:010d}.json"
+
+
+def last_number(spark: SparkSession, folder: str) -> int:
+    """The last of a folder's files ``numbered`` from 1 without gaps, found without listing it."""
+    found, step = 0, 1
+    while exists(spark, numbered(folder, found + step)):
+        found, step = found + step, 2 * step
+    while step := step // 2:
+        if exists(spark, numbered(folder, found + step)):
+            found += step
+    return found
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that isn't taken."""
+    file_system, destination = _locate(spark, new_path)
+    if file_system.exists(destination):
+        raise FileExistsError(f"{new_path} was written by another run")
+    if not file_system.rename(_locate(spark, path)[1], destination):
+        raise OSError(f"{path} could not be renamed to {new_path}")
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -53,12 +70,11 @@ def create_json(spark: SparkSession, path: str, value: Any) -> None:
 
 def create(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new file that appears whole or not at all. An existing file is never replaced."""
-    file_system, final = _locate(spark, path)
-    _, pending = _locate(spark, f"{path.rpartition('/')[0]}/_pending-{uuid.uuid4().hex}")
-    stream = file_system.create(pending, False)
+    pending = f"{path.rpartition('/')[0]}/_pending-{uuid.uuid4().hex}"
+    file_system, hadoop_path = _locate(spark, pending)
+    stream = file_system.create(hadoop_path, False)
     try:
         stream.write(bytearray(content))
     finally:
         stream.close()
-    if file_system.exists(final) or not file_system.rename(pending, final):
-        raise FileExistsError(f"{path} was written by another run")
+    rename(spark, pending, path)

@@ -7,6 +7,7 @@ a stop after it the new one, and days that a job doesn't change are never copied
 
     TABLE/data/<draft>/event_date=2024-01-24/part-....parquet
     TABLE/versions/0000000002.json
+    TABLE/runs/<job>-<run id>.json
 
 A table takes one writer at a time. Nothing is ever deleted; see ``unused_folders``.
 """
@@ -30,7 +31,6 @@ from daybook.sources.parquet import read_parquet
 from daybook.sources.workspace import Run
 
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
-_RUNS_REMEMBERED = 100
 _MAX_DAY_FOLDERS = 8
 
 # Some days of a table, where the day None holds the rows without a time. No choice means all days.
@@ -51,11 +51,17 @@ EVENT_DATING = Dating("event_date", "data_hora")
 
 @dataclass(frozen=True)
 class _Version:
-    """A state of a table, with the counts of each job's latest runs on it, by run id."""
+    """A state of a table, with the run that made it, and what that run wrote and counted."""
 
     number: int = 0
-    folders: list[str] = field(default_factory=list)
-    runs: dict[str, dict[str, dict[str, int]]] = field(default_factory=dict)
+    untouched: list[str] = field(default_factory=list)
+    written: list[str] = field(default_factory=list)
+    run: str | None = None
+    counts: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def folders(self) -> list[str]:
+        return self.untouched + self.written
 
 
 @dataclass(frozen=True)
@@ -76,14 +82,29 @@ class StoredTable:
         """The current rows; with ``days``, at least those of these days.
 
         Jobs store a text column with the rows they write, such as ``action`` or ``origin``, that
-        says what they did to each. Name it as ``tag`` to get it too.
+        says what they did to each. Name it as ``tag`` to get that of the latest change; it is null
+        on the days that this change left alone.
         """
-        schema = StructType([*self.schema, StructField(tag, StringType())]) if tag else self.schema
-        return read_parquet(self.spark, schema, *self.folders(days))
+        if tag is None:
+            return read_parquet(self.spark, self.schema, *self.folders(days))
+        version = self._current()
+        earlier = self._paths(version, self._on_days(version.untouched, days))
+        latest = map(self._locate, self._on_days(version.written, days))
+        tagged = StructType([*self.schema, StructField(tag, StringType())])
+        return read_parquet(self.spark, tagged, *latest).unionByName(
+            read_parquet(self.spark, self.schema, *earlier), allowMissingColumns=True
+        )
+
+    def n_changes(self) -> int:
+        return files.last_number(self.spark, f"{self.path}/versions")
 
     def counts_of(self, job: str, run: Run) -> dict[str, int] | None:
-        """What the run reported if it has already published its change, else None."""
-        return self._current().runs.get(job, {}).get(run.run_id)
+        """What the run reported if it has published its change, however long ago; else None."""
+        version, name = self._current(), f"{job}-{run.run_id}"
+        if version.run == name:
+            return version.counts
+        record = self._record_of(name)
+        return files.read_json(self.spark, record) if files.exists(self.spark, record) else None
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], days: Days = None) -> Draft:
         """Draft ``change(rows of these days)`` in place of those rows.
@@ -114,7 +135,7 @@ class StoredTable:
 
         Only distinct dates are collected, and nothing at all while the table isn't split by day.
         """
-        if self.dating is None or self._current().number == 0:
+        if self.dating is None or self.n_changes() == 0:
             return None
         days = rows.select(F.to_date(self.dating.time_column)).distinct()
         return {row[0] for row in days.collect()}
@@ -132,8 +153,14 @@ class StoredTable:
         return [self._locate(folder) for folder in written if folder not in in_use]
 
     def _current(self) -> _Version:
-        newest = files.last_match(self.spark, f"{self.path}/versions/[0-9]*.json")
-        return _Version(**files.read_json(self.spark, newest)) if newest else _Version()
+        number = self.n_changes()
+        return _Version(**files.read_json(self.spark, self._version_file(number)) if number else {})
+
+    def _version_file(self, number: int) -> str:
+        return files.numbered(f"{self.path}/versions", number)
+
+    def _record_of(self, run_name: str) -> str:
+        return f"{self.path}/runs/{run_name}.json"
 
     def _locate(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
@@ -153,7 +180,7 @@ class StoredTable:
         return self._on_days(folders, {day for day, n in per_day.items() if n >= _MAX_DAY_FOLDERS})
 
     def _check_folder(self) -> None:
-        if set(files.list_names(self.spark, self.path)) - {"data", "versions"}:
+        if set(files.list_names(self.spark, self.path)) - {"data", "versions", "runs"}:
             raise ValueError(f"{self.path} holds other data; start a new table from it instead")
 
     def _check_columns(self, rows: DataFrame) -> None:
@@ -205,12 +232,16 @@ class Draft:
         return dict(self.rows.groupBy(tag).count().collect())
 
     def publish(self, job: str, run: Run, counts: Mapping[str, int] | None = None) -> None:
-        """Make the change visible, and record the run with it so that a restart can skip it."""
-        history = [*self.base.runs.get(job, {}).items(), (run.run_id, dict(counts or {}))]
-        runs = {**self.base.runs, job: dict(history[-_RUNS_REMEMBERED:])}
-        version = _Version(self.base.number + 1, self.untouched + self.written, runs)
-        path = f"{self.table.path}/versions/{version.number:010d}.json"
-        files.create_json(self.table.spark, path, asdict(version))
+        """Make the change visible, and record the run with it so that a restart can skip it.
+
+        The run before gets a file of its own first, so no stop can leave a run unrecorded.
+        """
+        table, base = self.table, self.base
+        if base.run and not files.exists(table.spark, table._record_of(base.run)):
+            files.create_json(table.spark, table._record_of(base.run), base.counts)
+        name = f"{job}-{run.run_id}"
+        version = _Version(base.number + 1, self.untouched, self.written, name, dict(counts or {}))
+        files.create_json(table.spark, table._version_file(version.number), asdict(version))
 
 
 def sessions_table(spark: SparkSession, path: str, initial: str | None = None) -> StoredTable:

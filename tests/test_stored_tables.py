@@ -1,8 +1,11 @@
+from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from daybook.layouts import EVENT_SCHEMA
+from daybook.sources import files
 from daybook.sources.stored import events_table
 from daybook.sources.workspace import Run, materialize
 from daybook.windows import DateWindow
@@ -32,10 +35,18 @@ def test_a_draft_is_not_seen_until_it_is_published(table, run):
     assert table.counts_of("distinct", run.part("other")) is None
 
 
-def test_a_run_is_still_known_after_later_ones(table, run):
-    table.rewrite(lambda rows: rows).publish("fill", run.part("later"))
+def test_a_run_is_still_known_after_many_later_ones_and_history_is_not_listed(table, run, monkeypatch):
+    draft = table.rewrite(lambda rows: rows)
+    for number in range(101):
+        replace(draft, base=table._current()).publish("fill", run.part(str(number)), {"n": number})
     assert table.counts_of("fill", run) == {}
     assert table.counts_of("fill", Run(run.spark, f"file:{run.folder}/")) == {}
+    assert table.counts_of("fill", run.part("7")) == {"n": 7}
+
+    probes = Mock(wraps=files.exists)
+    monkeypatch.setattr(files, "exists", probes)
+    monkeypatch.delattr(files, "list_names")
+    assert table.n_changes() == 102 and probes.call_count < 15
 
 
 def test_days_that_are_not_rewritten_keep_their_files(table, run):
