@@ -1,11 +1,11 @@
-"""Dry runs: what each step of a load would do with the data at hand. Nothing here writes."""
+"""Dry runs: what each step of a load would do with the data at hand. No table is changed."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.sessions import session_date
+from daybook.functions.sessions import STARTED_AT, session_date
 from daybook.functions.text import clean_label
 from daybook.layouts import SESSION_KEY, SESSION_REPORT
 from daybook.operators.ledger import USER_DAY, day_ledger, is_failed_day
@@ -72,7 +72,8 @@ def merge_effects(sessions: DataFrame, staged: DataFrame) -> DataFrame:
     """For each start date, how many sessions a merge would insert, update or leave alone."""
     actions = ("insert", "update", "conflict", "unchanged", "retain")
     counts = [F.count_if(F.col("action") == action).alias(f"n_{action}") for action in actions]
-    return Upsert(SESSION_KEY).apply(sessions, staged).groupBy(session_date()).agg(*counts)
+    merged = Upsert(SESSION_KEY).locate(sessions, staged, STARTED_AT).apply(sessions)
+    return merged.groupBy(session_date()).agg(*counts)
 
 
 def days_set_aside(

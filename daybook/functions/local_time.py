@@ -4,6 +4,9 @@
 zone, which moves it around daylight-saving changes. These use intervals, which don't.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +26,10 @@ def floor_minutes(time: Column, minutes: int) -> Column:
 def seconds(interval: Column) -> Column:
     """The length of a day-time interval in seconds, fraction included."""
     return interval.cast("decimal(24,6)").cast("double")
+
+
+def on_days(column: str, days: Collection[date | None]) -> Column:
+    """Whether a date or time column falls on one of these days; the day None stands for null."""
+    dates = ", ".join(f"DATE '{day}'" for day in sorted(filter(None, days)))
+    listed = F.expr(f"CAST(`{column}` AS DATE) IN ({dates})") if dates else F.lit(False)
+    return F.isnull(column) | listed if None in days else F.isnotnull(column) & listed

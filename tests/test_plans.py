@@ -5,15 +5,22 @@ import re
 import pytest
 
 from daybook.audits import contents
+from daybook.functions.sessions import STARTED_AT
+from daybook.layouts import SESSION_SCHEMA
 from daybook.operators.keyed import lookup
 from daybook.operators.merge import Upsert
 from daybook.operators.replies import newest_replies
 from daybook.operators.validation import session_rows
 from daybook.plans.reply_ledgers import event_records_flatten
+from daybook.plans.session_merges import merge_sessions
 from daybook.reports import presence, queues
 from daybook.sources.parquet import REPLIES
+from daybook.sources.stored import sessions_table
 from daybook.windows import SESSIONS_LOAD
-from tests.builders import TODAY
+from tests.builders import TODAY, at, bag, frame, session, write
+
+# One for the body, and one for its outline that runs only if the first gives up.
+PARSERS_PER_BODY = 2
 
 
 def plan_of(rows) -> str:
@@ -23,13 +30,13 @@ def plan_of(rows) -> str:
 @pytest.fixture
 def tiny_limits(spark):
     """A session to which a few megabytes look like terabytes."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
-    return session
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "32")
+    other.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    other.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    other.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+    other.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
+    return other
 
 
 @pytest.mark.parametrize(
@@ -47,15 +54,37 @@ def test_a_key_with_a_third_of_the_rows_is_split(tiny_limits, join):
     assert "skew=true" in plan_of(joined)
 
 
+def test_unmatched_days_and_null_keys_enter_no_join_of_a_merge(tiny_limits, tmp_path, run, monkeypatch):
+    days = {"matched": 2, "same day": 2, None: 2, "other day": 3}
+    rows = [session(key, **{STARTED_AT: at(number)}) for key, number in days.items()]
+    initial = write(tmp_path / "initial.parquet", SESSION_SCHEMA, rows)
+    target, joined = sessions_table(tiny_limits, run.path("sessions"), initial), {}
+
+    def watch(name: str) -> None:
+        join = getattr(Upsert, name)
+
+        def watched(upsert, stored, staged):
+            joined[name] = set(bag(stored, "protocolo"))
+            return join(upsert, stored, staged)
+
+        monkeypatch.setattr(Upsert, name, watched)
+
+    watch("update_changed")
+    watch("insert_new")
+    merge_sessions(frame(tiny_limits, SESSION_SCHEMA, [session("matched"), session("new")]), target, run)
+    assert joined == {"update_changed": {"matched", "same day"}, "insert_new": {"matched"}}
+    assert bag(target.read(tag="action"), "action") == {"update": 1, "insert": 1, "retain": 3}
+
+
 def test_only_the_newest_replies_of_the_window_are_read_and_shuffled(spark, sample_dir):
-    session = spark.newSession()
-    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    replies = REPLIES.read(session, sample_dir)
+    other = spark.newSession()
+    other.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    replies = REPLIES.read(other, sample_dir)
     newest = newest_replies(replies, SESSIONS_LOAD.report, SESSIONS_LOAD.window(TODAY))
     plan = plan_of(session_rows(newest))
     assert "EqualTo(report_id,97)" in plan and "GreaterThanOrEqual(query_date,2024-01-23)" in plan
     assert re.search(r"WindowGroupLimit .*Partial", plan)
-    assert plan.count("Exchange") == plan.count("parseJson") == 1
+    assert (plan.count("Exchange"), plan.count("parseJson")) == (1, PARSERS_PER_BODY)
 
 
 @pytest.mark.parametrize(
@@ -70,7 +99,7 @@ def test_only_the_newest_replies_of_the_window_are_read_and_shuffled(spark, samp
 def test_the_optimizer_does_not_repeat_the_parsing(spark, sample_dir, query, n_reports):
     # The physical plan doesn't print the expressions that an aggregate computes on its way out.
     optimized = query(spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString()
-    assert optimized.count("parseJson") == n_reports
+    assert optimized.count("parseJson") == n_reports * PARSERS_PER_BODY
 
 
 @pytest.mark.parametrize(

@@ -156,3 +156,28 @@ def test_a_replay_rebuilds_the_table_from_each_sessions_last_record(spark, targe
         counts = replay_syncs(frame(spark, REPLY_SCHEMA, rows), target, run)
     assert bag(target.read(), "protocolo", "canal") == {("a", "last"): 1, (None, None): 3}
     assert bag(counts, "table_rows") == {2: 1, 3: 1, 4: 1}
+
+
+def test_a_restart_never_merges_the_staging_of_another_run(
+    spark, staging, target, run, stop_before_publishing
+):
+    def sync(name: str):
+        replies = frame(spark, REPLY_SCHEMA, [sessions_reply(day(30), session_item(name))])
+        return sync_sessions(replies, staging, target, TODAY, run.part(name))
+
+    with stop_before_publishing("merge_sessions"), pytest.raises(Stop):
+        sync("stopped")
+    assert [sync(name).rows_affected for name in ("other", "stopped")] == [1, 1]
+    assert set(bag(target.read(), "protocolo")) == {"old", "reopened", "stopped", "other"}
+
+
+def test_tags_are_those_of_the_latest_merge_only(spark, target, run):
+    for number in (10, 11):
+        staged = [session(str(number), primeira_mensagem_do_cliente=at(number))]
+        merge_sessions(frame(spark, SESSION_SCHEMA, staged), target, run.part(str(number)))
+    assert bag(target.read(tag="action"), "protocolo", "action") == {
+        ("old", None): 1,
+        ("reopened", None): 1,
+        ("10", None): 1,
+        ("11", "insert"): 1,
+    }
