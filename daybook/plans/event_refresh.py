@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from daybook.layouts import EVENT_BATCH, EVENT_REPORT
 from daybook.operators.conversion import bad_batches, convert_columns
-from daybook.operators.keyed import lookup
+from daybook.operators.keyed import lookup, with_key_in
 from daybook.operators.replace import delete_window, replace_batches, replace_window
 from daybook.operators.replies import replies_to
 from daybook.operators.validation import USABLE, event_rows
@@ -39,15 +39,12 @@ def refresh_events(
     that losing a user's events never passes for a success.
     """
     job, window = f"events_{load.name}_refresh", load.window(as_of)
-    if users is None:
-        answered = replies_to(replies, load.report, window).select("user_id")
-        at_stake = target.read(days=window).where(window.covers("data_hora")).select("user_id")
-        users = answered.union(at_stake).distinct()
-    checked = check_window(replies, load, as_of, run, users)
+    checked = check_window(replies, load, as_of, run, _expected(users, replies, target, window))
     if (counts := target.counts_of(job, run)) is None:
         fresh = event_rows(checked.replies)
         draft = target.rewrite(lambda stored: replace_window(stored, fresh, window), window)
-        counts = _publish(draft, job, run)
+        counts = {"deleted": draft.replaced.where(window.covers("data_hora")).count()}
+        draft.publish(job, run, counts)
     outcome = checked.outcome(job, counts["deleted"])
     return replace(outcome, error=outcome.describe_failed_days()).report(run)
 
@@ -65,15 +62,30 @@ def refresh_events_safely(
     Unlike :func:`refresh_events`, a failed day keeps its old rows, and events are deleted by the
     day they were requested for, so those with a stray or null time don't pile up.
     """
-    job = f"events_safe_{load.name}_refresh"
-    checked = check_window(replies, load, as_of, run, users)
+    job, window = f"events_safe_{load.name}_refresh", load.window(as_of)
+    checked = check_window(replies, load, as_of, run, _expected(users, replies, target, window))
     if (counts := target.counts_of(job, run)) is None:
         usable = checked.ledger.where(F.col("status").isin(USABLE))
-        counts = _publish(draft_batches(target, checked.replies, usable, checked.window), job, run)
+        draft = draft_batches(target, checked.replies, usable, window)
+        in_window = draft.replaced.where(window.covers("data_consulta"))
+        batches = usable.withColumnRenamed("query_date", "data_consulta")
+        counts = {"deleted": with_key_in(in_window, batches, EVENT_BATCH).count()}
+        draft.publish(job, run, counts)
     outcome = checked.outcome(job, counts["deleted"])
     return replace(outcome, error=outcome.describe_failed_days()).report(run)
 
 
+def _expected(
+    users: DataFrame | None, replies: DataFrame, target: StoredTable, window: DateWindow
+) -> DataFrame:
+    """The given users, or else all who have replies or events in the window."""
+    if users is not None:
+        return users
+    answered = replies_to(replies, EVENT_REPORT, window).select("user_id")
+    at_stake = target.read(days=window).where(window.covers("data_hora")).select("user_id")
+    return answered.union(at_stake).distinct()
+
+
 def draft_batches(
     target: StoredTable, validated: DataFrame, user_days: DataFrame, window: DateWindow
 ) -> Draft:
@@ -109,21 +121,18 @@ def load_intake(
         quarantined = run.save("quarantine", lookup(intake, bad, EVENT_BATCH, "inner"))
         fresh = convert_columns(lookup(intake, bad, EVENT_BATCH, "left_anti"), EVENT_REPORT)
         draft = target.rewrite(lambda stored: replace_window(stored, fresh, window, bad), window)
-        counts = _publish(draft, "load_intake", run, quarantined=quarantined.count())
+        in_window = draft.replaced.where(window.covers("data_hora"))
+        n_quarantined = quarantined.count()
+        counts = {
+            "deleted": lookup(in_window, bad, EVENT_BATCH, "left_anti").count(),
+            "loaded": intake.count() - n_quarantined,
+            "quarantined": n_quarantined,
+        }
+        draft.publish("load_intake", run, counts)
     run.report("intake_window_replace", **counts)
     return counts
 
 
-def _publish(draft: Draft, job: str, run: Run, **more_counts: int) -> dict[str, int]:
-    """Count what a draft of kept and loaded events changes, and publish it."""
-    before = draft.replaced.select(F.lit("before").alias("origin"))
-    totals = dict(before.union(draft.rows.select("origin")).groupBy("origin").count().collect())
-    deleted = totals.get("before", 0) - totals.get("kept", 0)
-    counts = {"deleted": deleted, "loaded": totals.get("loaded", 0), **more_counts}
-    draft.publish(job, run, counts)
-    return counts
-
-
 def events_copy(run: Run, data_dir: str) -> StoredTable:
     """An events table of the run's own that starts from the one in the data folder."""
     return events_table(run.spark, run.path("events"), initial=EVENTS.path(data_dir))

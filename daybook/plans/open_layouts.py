@@ -1,7 +1,7 @@
 """Loading events by the fields that they really have, instead of by the declared seven."""
 
+import hashlib
 import re
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,12 +44,12 @@ def append_events_by_position(
         draft.publish("append_by_position", run)
 
 
-def write_widened_events(replies: DataFrame, run: Run, max_columns: int = 1000) -> DataFrame:
+def write_widened_events(replies: DataFrame, run: Run) -> DataFrame:
     """Write all days' events to ``events``, with a text column for every further field found.
 
-    Spark ignores case in column names but the service doesn't, so an added column gets a numbered
-    name and has its field's exact name as the metadata ``field_name``. Beyond ``max_columns``
-    further fields, the rest are kept in the map ``other_fields``.
+    Spark ignores case in column names but the service doesn't, so an added column's name ends in a
+    digest of its field's exact name, which is also kept as the metadata ``field_name``. A column's
+    name depends on its own field alone, so new fields never rename it.
     """
     best = newest_good_replies(replies, OPEN_EVENT_REPORT)
     events = flatten(best, OPEN_EVENT_REPORT, "user_id", "query_date").withColumnsRenamed(
@@ -59,32 +59,25 @@ def write_widened_events(replies: DataFrame, run: Run, max_columns: int = 1000)
     events = run.save("narrow_events", events.select(*EVENT_COLUMNS, "event_index", unknown))
 
     found = events.select(F.explode(F.map_keys("further")).alias("name")).distinct()
-    names = [row.name for row in found.orderBy("name").limit(max_columns).collect()]
-    columns = _column_names(names)
+    columns = {name: _column_name(name) for (name,) in sorted(found.collect())}
     further = F.col("further")
-    widened = events.select(
-        *EVENT_COLUMNS,
-        "event_index",
-        *(further[name].alias(columns[name], metadata={"field_name": name}) for name in names),
-        F.map_filter(further, lambda name, _: ~name.isin(names)).alias("other_fields"),
-    )
+    added = (further[name].alias(columns[name], metadata={"field_name": name}) for name in columns)
+    widened = events.select(*EVENT_COLUMNS, "event_index", *added)
     table = run.save("events", widened)
     run.report("events_schema_evolution", added_columns=columns)
     return table
 
 
-def _column_names(field_names: Sequence[str]) -> dict[str, str]:
-    return {
-        name: re.sub(r"\W+", "_", f"field_{number}_{name.lower()}")
-        for number, name in enumerate(field_names, start=1)
-    }
+def _column_name(field_name: str) -> str:
+    readable = re.sub(r"\W+", "_", field_name.lower())
+    return f"{readable}_{hashlib.sha256(field_name.encode()).hexdigest()[:12]}"
 
 
 def further_values(widened: DataFrame) -> DataFrame:
     """One row per non-null value that a widened events table has beyond the declared columns."""
     added = [column for column in widened.schema if "field_name" in column.metadata]
     pairs = [part for c in added for part in (F.lit(c.metadata["field_name"]), F.col(c.name))]
-    fields = F.map_concat(F.create_map(*pairs).cast("map<string, string>"), "other_fields")
+    fields = F.create_map(*pairs).cast("map<string, string>")
     entry = F.explode(fields).alias("field_name", "field_value")
     values = widened.select("user_id", "data_consulta", "pessoa", "event_index", entry)
     return values.where("field_value IS NOT NULL")

@@ -1,4 +1,6 @@
+import json
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -140,14 +142,28 @@ def test_appending_by_position_ignores_names_and_lists_misfits(spark, target, ru
     }
 
 
-@pytest.mark.parametrize(("max_columns", "n_added"), [(0, 0), (2, 2), (10, 5)])
-def test_widening_keeps_every_further_value(spark, run, max_columns, n_added):
-    further = {"evento": "a", "EVENTO": "b", "x.`y": "c", "": "d"}
-    replies = frame(spark, REPLY_SCHEMA, [events_reply(day(1), further | {"null": None}, {})])
-    table = write_widened_events(replies, run, max_columns)
-    assert table.count() == 2
-    assert sum("field_name" in column.metadata for column in saved(run, "events").schema) == n_added
-    assert bag(further_values(table), "field_name", "field_value") == Counter(further.items())
+def test_every_further_field_gets_a_reported_column_whose_name_lasts(spark, run):
+    def added_columns(name: str, further: dict) -> dict:
+        replies = frame(spark, REPLY_SCHEMA, [events_reply(day(1), further | {"null": None}, {})])
+        table = write_widened_events(replies, run.part(name))
+        assert table.count() == 2
+        assert bag(further_values(table), "field_name", "field_value") == Counter(further.items())
+        reported = json.loads(Path(run.path(f"{name}/report.json")).read_text())["added_columns"]
+        written = saved(run.part(name), "events").schema
+        assert reported == {c.metadata["field_name"]: c.name for c in written if c.metadata}
+        return reported
+
+    odd = {"evento": "a", "EVENTO": "b", "x.`y": "c", "": "d"}
+    few = added_columns("few", odd)
+    many = added_columns("many", odd | {f"a{n}": str(n) for n in range(996)})
+    assert (len(few), len(many)) == (5, 1001) and few.items() <= many.items()
+
+
+@pytest.mark.parametrize("refresh", [refresh_events, refresh_events_safely])
+def test_a_refresh_without_replies_names_every_day_of_the_stored_users(spark, target, run, refresh):
+    outcome = refresh(frame(spark, REPLY_SCHEMA, []), target, ROLLING_LOAD, TODAY, run)
+    assert (outcome.verdict, outcome.n_failed_days) == ("failed", 7)
+    assert bag(saved(run, "ledger"), "user_id", "status") == {(1, "missing"): 7}
 
 
 def test_repairing_a_batch_loaded_twice_keeps_true_repeats(spark, target, run):
