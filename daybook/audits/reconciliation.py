@@ -1,9 +1,9 @@
-"""Comparing the stored tables with the source's latest word on each day."""
+"""Comparing the stored tables with the source's latest word on each day, and with each other."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.text import row_digest
+from daybook.functions.text import clean_label, row_digest
 from daybook.layouts import (
     EVENT_BATCH,
     EVENT_COLUMNS,
@@ -83,6 +83,38 @@ def vanished_sessions(replies: DataFrame, sessions: DataFrame) -> DataFrame:
     return vanished.join(stored, SESSION_KEY, "left").fillna({"n_stored": 0})
 
 
+def unmatched_pickups(sessions: DataFrame, events: DataFrame) -> DataFrame:
+    """The sessions that only one of the two tables knows to have been picked up by an agent.
+
+    The tables are loaded separately, so this shows lost days even where no reply was kept. The
+    ``finding`` is ``session_missing``, ``event_missing``, or ``session_stale`` for a stored session
+    that lacks its pickup. ``check_date`` is the day to request again.
+    """
+    pickups = events.where(clean_label("evento") == "atendimento").select(*SESSION_KEY, "data_consulta")
+    stays = sessions.selectExpr(
+        *SESSION_KEY, "true AS is_session", "date(inicio_do_atendimento_humano) AS handled_on"
+    )
+    both = with_full_key(stays.unionByName(pickups, allowMissingColumns=True), SESSION_KEY)
+    per_key = both.groupBy(SESSION_KEY).agg(
+        F.coalesce(F.min("handled_on"), F.min("data_consulta")).alias("check_date"),
+        F.count("is_session").alias("n_sessions"),
+        F.count("handled_on").alias("n_handled"),
+        F.count_if(F.isnull("is_session")).alias("n_pickups"),
+    )
+    finding = (
+        F.when(F.col("n_sessions") == 0, "session_missing")
+        .when(F.col("n_pickups") == 0, "event_missing")
+        .otherwise("session_stale")
+    )
+    one_sided = per_key.where("(n_pickups = 0) <> (n_handled = 0)")
+    return one_sided.select(*SESSION_KEY, finding.alias("finding"), *per_key.columns[2:])
+
+
+def sessions_events_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups that are in the sessions table but not the events table, or the other way round."""
+    return unmatched_pickups(SESSIONS.read(spark, data_dir), EVENTS.read(spark, data_dir))
+
+
 def sessions_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, equal and stale stored sessions for each user and day."""
     return reconcile_sessions(REPLIES.read(spark, data_dir), SESSIONS.read(spark, data_dir))

@@ -26,6 +26,7 @@ REPORT_BUILDERS = {
     "sessions_reconciliation": reconciliation.reconcile_sessions,
     "events_reconciliation": reconciliation.reconcile_events,
     "sessions_vanished_upstream": reconciliation.vanished_sessions,
+    "sessions_events_crosscheck": reconciliation.unmatched_pickups,
     "sessions_quality_check": tables.check_sessions,
     "stray_events_audit": tables.stray_events,
     "lost_day_detection": tables.unusual_days,
