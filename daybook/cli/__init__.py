@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from daybook.cli.commands import COMMANDS
 from daybook.cli.options import OPTIONS, Options, UsageError, flag
-from daybook.plans.outcome import LoadFailedError
+from daybook.plans.outcome import JobCrashedError, LoadFailedError
 from daybook.session import build_session
 
 log = logging.getLogger("daybook")
@@ -36,7 +36,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         args.action(Options(spark or build_session(), args))
     except UsageError as error:
         parser.error(str(error))
-    except LoadFailedError as error:
+    except (LoadFailedError, JobCrashedError) as error:
         log.error("%s", error)
         return 1
     return 0

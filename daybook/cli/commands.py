@@ -1,15 +1,19 @@
 """The commands. Each only hands its options to a job of the library."""
 
 import inspect
+import time
 from collections.abc import Callable
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from daybook.audits.fetches import uncovered_ranges
-from daybook.cli.options import INPUT_SCHEMAS, Options
+from daybook.cli.options import INPUT_SCHEMAS, Options, UsageError
 from daybook.cli.reports import REPORT_BUILDERS
 from daybook.layouts import REPORTS, SESSION_KEY
 from daybook.operators.merge import Upsert
 from daybook.plans import (
+    daily,
     event_refresh,
     maintenance,
     open_layouts,
@@ -27,7 +31,7 @@ from daybook.reports.queue_summary import follow_merge, summary_table
 from daybook.sources.stored import staging_table
 from daybook.sources.workspace import materialize
 from daybook.streaming import boards, event_feed, targets
-from daybook.windows import SESSIONS_LOAD
+from daybook.windows import ROLLING_LOAD, SESSIONS_LOAD
 
 Action = Callable[[Options], None]
 
@@ -71,20 +75,55 @@ def refetch(given: Options) -> None:
 )
 def run(given: Options) -> None:
     """Run load jobs for one as-of date."""
-    tables = {
-        job: given.sessions_table() if JOBS[job] is SESSIONS_LOAD else given.events_table()
-        for job in given["jobs"]
-    }
-    safely = given["keep_failed_days"]
-    run_log = run_loads(
-        given.read("replies"),
-        tables,
-        staging_table(given.spark, given.get("staging") or given.run.path("staging")),
+    _close(run_loads(given.read("replies"), users=given.users, **_load_settings(given)))
+
+
+@command(
+    "jobs as_of fetched_at users url replies run_dir",
+    "staging sessions events sessions_from events_from keep_failed_days timeout max_connections",
+)
+def fetch_and_run(given: Options) -> None:
+    """Request the jobs' windows, and load the targets from just those answers."""
+    run_log, _ = daily.fetch_and_load(given.users, given.fetcher(), **_load_settings(given))
+    _close(run_log)
+
+
+@command(
+    "as_of fetched_at users url replies events run_dir", "job retries pause timeout max_connections"
+)
+def retry_failed(given: Options) -> None:
+    """Request the days whose newest events reply failed again, and append those that now load."""
+    load = JOBS.get(given.get("job"), ROLLING_LOAD)
+    if load is SESSIONS_LOAD:
+        raise UsageError("only events jobs lose failed days; the next sync mends the sessions")
+    outcome, _ = daily.retry_failed_days(
+        given.users,
+        given.fetcher(),
+        given.events_table(),
         given.as_of,
         given.run,
-        given.users,
-        event_refresh.refresh_events_safely if safely else event_refresh.refresh_events,
+        given["retries"],
+        load,
+        wait=lambda _: time.sleep(given["pause"]),
     )
+    outcome.raise_if_failed()
+
+
+def _load_settings(given: Options) -> dict:
+    safely = given["keep_failed_days"]
+    return {
+        "targets": {
+            job: given.sessions_table() if JOBS[job] is SESSIONS_LOAD else given.events_table()
+            for job in given["jobs"]
+        },
+        "staging": staging_table(given.spark, given.get("staging") or given.run.path("staging")),
+        "as_of": given.as_of,
+        "run": given.run,
+        "refresh": event_refresh.refresh_events_safely if safely else event_refresh.refresh_events,
+    }
+
+
+def _close(run_log: DataFrame) -> None:
     run_log.drop("error").show(truncate=False)
     if failures := run_log.where("outcome = 'failed'").collect():
         raise LoadFailedError("; ".join(f"{row.job}: {row.error}" for row in failures))
@@ -182,27 +221,27 @@ def reload_warehouse(given: Options) -> None:
     warehouse_transfer.reload_warehouse_table(given.read("staged"), given.warehouse_table())
 
 
-@command("url table sessions run_dir", "max_connections")
+@command("url table output run_dir", "max_connections")
 def export(given: Options) -> None:
-    """Replace a sessions table with the content of a warehouse table."""
-    warehouse_transfer.export_sessions(given.warehouse_table(), given.sessions_table(), given.run)
+    """Write a warehouse table's sessions to plain Parquet, one folder per date."""
+    warehouse_transfer.export_sessions(given.warehouse_table(), given["output"], given.run)
 
 
-@command("replies sessions run_dir", "sessions_from every")
+@command("replies sessions run_dir", "sessions_from every batch_bytes")
 def stream_sessions(given: Options) -> None:
     """Upsert sessions as replies land."""
     replies, target = given.stream("replies"), given.sessions_table()
     targets.upsert_sessions(replies, target, given.run, given.get("every")).awaitTermination()
 
 
-@command("replies events run_dir", "events_from every")
+@command("replies events run_dir", "events_from every batch_bytes")
 def stream_events(given: Options) -> None:
     """Replace days of events as replies land."""
     replies, target = given.stream("replies"), given.events_table()
     targets.replace_event_days(replies, target, given.run, given.get("every")).awaitTermination()
 
 
-@command("replies events output run_dir", "every")
+@command("replies events output run_dir", "every batch_bytes")
 def stream_feed(given: Options) -> None:
     """Append each not yet stored event to a feed as replies land."""
     feed = event_feed.feed_table(given.spark, given["output"])
@@ -211,19 +250,19 @@ def stream_feed(given: Options) -> None:
     ).awaitTermination()
 
 
-@command("replies output run_dir", "every")
+@command("replies output run_dir", "every batch_bytes")
 def stream_health(given: Options) -> None:
     """Keep the report service's health figures current as replies land."""
     _keep_board(given, boards.track_fetch_health, "replies", boards.HEALTH_BOARD)
 
 
-@command("replies output run_dir", "every")
+@command("replies output run_dir", "every batch_bytes")
 def stream_queues(given: Options) -> None:
     """Keep the board of open and rated sessions current as replies land."""
     _keep_board(given, boards.track_queues, "replies", boards.QUEUE_BOARD)
 
 
-@command("events output run_dir", "every")
+@command("events output run_dir", "every batch_bytes")
 def stream_agents(given: Options) -> None:
     """Keep each person's state current as files of events land in a plain folder."""
     _keep_board(given, boards.track_agents, "events", boards.STATUS_BOARD)

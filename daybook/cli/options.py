@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.cli.reports import REPORT_BUILDERS
 from daybook.layouts import EVENT_SCHEMA, INTAKE_SCHEMA, REPLY_SCHEMA, SESSION_SCHEMA, USER_SCHEMA
+from daybook.plans.daily import Fetcher
 from daybook.plans.scheduled import JOBS
-from daybook.sources.parquet import stream_parquet
+from daybook.sources import files
+from daybook.sources.landing import read_landing
+from daybook.sources.parquet import DEFAULT_BATCH_BYTES, stream_parquet
 from daybook.sources.service import ReportService
 from daybook.sources.stored import StoredTable, events_table, sessions_table
 from daybook.sources.warehouse import WarehouseTable
@@ -46,7 +49,7 @@ OPTIONS = {
     "sessions": {"help": "the sessions table"},
     "events": {"help": "the person-events table"},
     "summary": {"help": "a daily queue summary to keep in step"},
-    "output": {"help": "the table to keep current"},
+    "output": {"help": "the table or folder to write"},
     "sessions_from": {"help": "Parquet data that a new sessions table starts from"},
     "events_from": {"help": "Parquet data that a new events table starts from"},
     "keep_failed_days": {"action": "store_true", "help": "keep the old events of failed days"},
@@ -59,6 +62,9 @@ OPTIONS = {
     "timeout": {"type": float, "default": ReportService.timeout_s, "help": "seconds per request"},
     "max_connections": {"type": int, "default": WarehouseTable.max_connections},
     "every": {"help": "keep running and look for files this often, such as '5 minutes'"},
+    "batch_bytes": {"type": int, "default": DEFAULT_BATCH_BYTES, "help": "file bytes per batch"},
+    "retries": {"type": int, "default": 2, "help": "how often to ask for a failed day at most"},
+    "pause": {"type": float, "default": 0.0, "help": "seconds to wait before each retry"},
     "name": {"choices": REPORT_BUILDERS, "metavar": "REPORT", "help": ", ".join(REPORT_BUILDERS)},
 }
 
@@ -104,10 +110,12 @@ class Options:
 
     def read(self, name: str) -> DataFrame:
         """An input, whether it is a stored table or plain Parquet."""
+        if name == "replies" and files.exists(self.spark, self[name]):
+            return read_landing(self.spark, self[name])
         return StoredTable(self.spark, self[name], INPUT_SCHEMAS[name], initial=self[name]).read()
 
     def stream(self, name: str) -> DataFrame:
-        return stream_parquet(self.spark, INPUT_SCHEMAS[name], self[name])
+        return stream_parquet(self.spark, INPUT_SCHEMAS[name], self[name], self["batch_bytes"])
 
     def sessions_table(self) -> StoredTable:
         return sessions_table(self.spark, self["sessions"], self.get("sessions_from"))
@@ -120,6 +128,9 @@ class Options:
             raise UsageError(f"set {TOKEN_VARIABLE} to the service's Basic token")
         return ReportService(self["url"], token, self["timeout"], self["max_connections"])
 
+    def fetcher(self) -> Fetcher:
+        return Fetcher(self.service(), self["replies"], self["fetched_at"])
+
     def warehouse_table(self, option: str = "table") -> WarehouseTable:
         login = {key: os.getenv(name) for key, name in LOGIN_VARIABLES.items() if os.getenv(name)}
         return WarehouseTable(self.spark, self["url"], self[option], login, self["max_connections"])

@@ -1,19 +1,24 @@
 """Planning the daily requests, and landing their raw replies."""
 
+import math
 from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.layouts import REPLY_SCHEMA, REQUEST_KEY
-from daybook.sources import files
-from daybook.sources.parquet import USERS, read_parquet
+from daybook.functions.local_time import on_days
+from daybook.layouts import REQUEST_KEY
+from daybook.sources.landing import append_replies, read_landing, reserve_ids
+from daybook.sources.parquet import USERS
 from daybook.sources.service import ReportService, with_parameters
+from daybook.sources.workspace import materialize
 from daybook.windows import DEFAULT_AS_OF, LOADS, Load
 
 # Dates whose windows cross a year's end, lie within a month, and cover a leap day.
 _PLANNED_DATES = (date(2024, 1, 3), DEFAULT_AS_OF, date(2024, 2, 3))
+# The ids that monotonically_increasing_id sets aside for each task.
+_IDS_PER_TASK = 1 << 33
 
 
 def plan_requests(
@@ -42,37 +47,37 @@ def plan_refetch(ranges: DataFrame) -> DataFrame:
     return ranges.select("user_id", "report_id", days.alias("query_date"))
 
 
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """The replies that have landed in a folder, which needn't exist yet."""
-    paths = [path] if files.list_names(spark, path) else []
-    return read_parquet(spark, REPLY_SCHEMA, *paths).select(REPLY_SCHEMA.fieldNames())
-
-
 def land_replies(
-    requests: DataFrame, service: ReportService, path: str, fetched_at: datetime
+    requests: DataFrame,
+    service: ReportService,
+    path: str,
+    fetched_at: datetime,
+    since_id: int = 0,
+    share_size: int = 250,
 ) -> DataFrame:
     """Send each distinct request once, append the replies to the landing folder, and return them.
 
     ``fetched_at`` is the local time for which the fetch was scheduled. Fetching again with the
-    same time is a restart, and asks only for what hasn't landed under it.
+    same time is a restart, and asks only for what hasn't landed under it with an id of at least
+    ``since_id``; only the requested days are looked at for that. Requests go out in waves of about
+    ``share_size`` per connection, so a stop loses no more than one share of each.
     """
     spark = requests.sparkSession
     stamp = F.lit(fetched_at.isoformat()).cast("timestamp_ntz")
-    landed = read_landing(spark, path)
-    done = landed.where(F.col("fetched_at") == stamp)
+    days = {day for (day,) in requests.select("query_date").distinct().collect()}
+    is_own = (F.col("fetched_at") == stamp) & (F.col("payload_id") >= since_id)
+    is_own &= on_days("query_date", days)
+    done = read_landing(spark, path).where(is_own)
     pending = requests.select(REQUEST_KEY).distinct().join(done, REQUEST_KEY, "left_anti")
-    first_id = (landed.agg(F.max("payload_id")).first()[0] or 0) + 1
-    replies = service.fetch(pending).withColumns(
-        {"payload_id": F.monotonically_increasing_id() + first_id, "fetched_at": stamp}
-    )
-    (
-        replies.write.mode("append")
-        # Each task commits its own files, so a stop doesn't throw away the finished tasks' replies.
-        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-        .partitionBy("report_id", "query_date")
-        .parquet(path)
-    )
-    return read_landing(spark, path).where(F.col("fetched_at") == stamp)
+    pending = materialize(pending, "pending-requests")
+
+    n_tasks = service.n_connections(spark)
+    n_waves = math.ceil(pending.count() / (n_tasks * share_size))
+    for wave in range(n_waves):
+        answers = service.fetch(pending.where(F.pmod(F.xxhash64(*REQUEST_KEY), n_waves) == wave))
+        ids = F.monotonically_increasing_id() + reserve_ids(spark, path, n_tasks * _IDS_PER_TASK)
+        append_replies(answers.withColumns({"payload_id": ids, "fetched_at": stamp}), path)
+    return read_landing(spark, path).where(is_own)
 
 
 def request_manifest(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.plans.event_refresh import events_copy, refresh_events
-from daybook.plans.outcome import Outcome
+from daybook.plans.outcome import JobCrashedError, Outcome
 from daybook.plans.session_loads import sync_sessions
 from daybook.plans.session_merges import sessions_copy
 from daybook.sources.parquet import REPLIES, USERS
@@ -46,10 +46,11 @@ def run_loads(
     """Run each job of ``JOBS`` that ``targets`` names, then write and return the run log.
 
     Jobs on different tables run side by side, and jobs on the same table in the order given. One
-    that fails or crashes doesn't stop the others. A restart redoes only unfinished steps.
+    that fails or crashes doesn't stop the others, but a crash is raised again once the log, where
+    it has no counts, is written. A restart redoes only unfinished steps.
     """
 
-    def attempt(job: str) -> Outcome:
+    def attempt(job: str) -> Outcome | Exception:
         load, target = JOBS[job], targets[job]
         if load is SESSIONS_LOAD:
             work = partial(sync_sessions, replies, staging, target)
@@ -59,9 +60,9 @@ def run_loads(
             return work(as_of, run.part(job), users)
         except Exception as error:
             log.exception("%s crashed", job)
-            return Outcome(job, load.window(as_of), 0, {}, {}, f"{type(error).__name__}: {error}")
+            return error
 
-    def attempt_all_on(path: str) -> dict[str, Outcome]:
+    def attempt_all_on(path: str) -> dict[str, Outcome | Exception]:
         return {job: attempt(job) for job, target in targets.items() if target.path == path}
 
     paths = {target.path for target in targets.values()}
@@ -71,34 +72,38 @@ def run_loads(
             for path in paths
         ]
     outcomes = ChainMap(*(thread.result() for thread in started))
-    entries = [_log_entry(job, outcomes[job]) for job in targets]
+    entries = [_log_entry(job, as_of, outcomes[job]) for job in targets]
     rows = run.spark.range(1, numPartitions=1).select(F.inline(F.array(*entries)))
     run_log = StoredTable(run.spark, run.path("run_log"), rows.schema)
     run_log.replace(rows).publish("run_loads", run)
+    for job in targets:
+        if isinstance(outcomes[job], Exception):
+            raise JobCrashedError(f"{job} crashed: {outcomes[job]}") from outcomes[job]
     return run_log.read()
 
 
-def _log_entry(job: str, outcome: Outcome) -> Column:
-    values = (
-        job,
-        outcome.window.first,
-        outcome.window.last,
-        outcome.rows_loaded,
-        outcome.rows_affected,
-        outcome.n_failed_days,
-        outcome.verdict,
-        outcome.error,
-    )
+def _log_entry(job: str, as_of: date, outcome: Outcome | Exception) -> Column:
+    window = JOBS[job].window(as_of)
+    if isinstance(outcome, Exception):
+        result = (None, None, None, "crashed", f"{type(outcome).__name__}: {outcome}")
+    else:
+        counts = (outcome.rows_loaded, outcome.rows_affected, outcome.n_failed_days)
+        result = (*counts, outcome.verdict, outcome.error)
+    values = (job, window.first, window.last, *result)
     return F.struct(*map(F.lit, values)).cast(_LOG_ENTRY)
 
 
-def scheduled_run(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Run all three loads, each on its own copy of its target, and return their outcomes."""
-    run = Run.fresh(spark, "scheduled-run")
-    targets = {
+def own_targets(run: Run, data_dir: str) -> dict[str, StoredTable]:
+    """For each job, a table of the run's own that starts from its target in the data folder."""
+    return {
         job: (sessions_copy if load is SESSIONS_LOAD else events_copy)(run.part(job), data_dir)
         for job, load in JOBS.items()
     }
+
+
+def scheduled_run(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Run all three loads, each on its own copy of its target, and return their outcomes."""
+    run = Run.fresh(spark, "scheduled-run")
     replies, users = REPLIES.read(spark, data_dir), USERS.read(spark, data_dir)
     staging = staging_table(spark, run.path("staging"))
-    return run_loads(replies, targets, staging, as_of, run, users).drop("error")
+    return run_loads(replies, own_targets(run, data_dir), staging, as_of, run, users).drop("error")

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from daybook.layouts import EVENT_SCHEMA, INTAKE_SCHEMA, REPLY_SCHEMA, SESSION_SCHEMA, USER_SCHEMA
 from daybook.sources import files
 
+DEFAULT_BATCH_BYTES = 8 << 30
+
 
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """Read Parquet files or folders as one table; no paths give an empty one."""
@@ -19,12 +21,16 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
 
 
 def stream_parquet(
-    spark: SparkSession, schema: StructType, path: str, files_per_batch: int | None = None
+    spark: SparkSession, schema: StructType, path: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
-    """Read the files that land in a folder, or a single file, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Read the files that land anywhere below a folder, or a single file, as a stream.
+
+    A batch takes about ``batch_bytes`` of files, and at least one; the rest wait for later batches.
+    Folder names are ignored, so the files must hold all columns themselves.
+    """
+    reader = spark.readStream.schema(schema).options(
+        recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes
+    )
     if files.is_file(spark, path):
         # The file source takes folders and patterns only, so name the file by a pattern.
         folder, slash, name = path.rpartition("/")
@@ -45,8 +51,10 @@ class InputTable:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return read_parquet(spark, self.schema, self.path(data_dir))
 
-    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return stream_parquet(spark, self.schema, self.path(data_dir))
+    def stream(
+        self, spark: SparkSession, data_dir: str, batch_bytes: int = DEFAULT_BATCH_BYTES
+    ) -> DataFrame:
+        return stream_parquet(spark, self.schema, self.path(data_dir), batch_bytes)
 
 
 USERS = InputTable("api_users", USER_SCHEMA)

@@ -8,11 +8,12 @@ from functools import cached_property
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.forms import DAY_FORMAT
 from daybook.layouts import REQUEST_KEY
+from daybook.shipping import ship_package
 
 # The query parameters of the service, and the request columns that they are filled from.
 _PARAMETERS = {
@@ -77,12 +78,16 @@ class ReportService:
         if not self.token or self.token != "".join(self.token.split()):
             raise ValueError("The token must not be empty or hold white space")
 
+    def n_connections(self, spark: SparkSession) -> int:
+        return self.max_connections or spark.sparkContext.defaultParallelism
+
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Ask for each (``user_id``, ``report_id``, ``query_date``); errors come back as rows.
 
         Every action on the result sends the requests again, so write it before using it.
         """
-        n_tasks = self.max_connections or requests.sparkSession.sparkContext.defaultParallelism
+        ship_package(requests.sparkSession)
+        n_tasks = self.n_connections(requests.sparkSession)
         # Ranges of users keep the landed files clustered by user.
         shares = requests.repartitionByRange(n_tasks, *REQUEST_KEY)
         in_order = with_parameters(shares.select(REQUEST_KEY).sortWithinPartitions(REQUEST_KEY))

@@ -51,6 +51,8 @@ def test_a_crash_stops_no_other_job_and_a_restart_finishes_the_run(
     with stop_before_publishing("events_rolling_refresh"):
         assert daybook(line) == 1
     assert (events.read().count(), sessions.read().count()) == (0, 2)
+    run_log = spark.read.parquet(f"{tmp_path}/run/run_log/data/*")
+    assert bag(run_log, "outcome", "rows_loaded") == {("crashed", None): 1, ("success", 2): 1}
     assert daybook(line) == 0
     assert (events.read().count(), sessions.read().count()) == (7, 2)
 
@@ -145,3 +147,27 @@ def test_every_report_can_be_fed_from_the_command_line():
     for name, build in REPORT_BUILDERS.items():
         parameters = inspect.signature(build).parameters.values()
         assert {p.name for p in parameters if p.default is p.empty} <= options, name
+
+
+def test_one_command_fetches_and_loads_and_another_retries(spark, daybook, tmp_path, monkeypatch):
+    def serve(down: str) -> None:
+        def transport(url, parameters, headers, timeout) -> Answer:
+            is_down = parameters["startDate"].startswith(down)
+            return Answer(503 if is_down else 200, '{"data": {"ana": [{}]}}')
+
+        # The address and the token are made up for the test.
+        service = ReportService("https://reports.invalid", "made-up-token", transport=transport)
+        monkeypatch.setattr(Options, "service", lambda _: service)
+
+    write(tmp_path / "users", USER_SCHEMA, [{"user_id": 1}])
+    line = (
+        "--as-of 2024-01-30 --fetched-at 2024-01-30T12:00 --users @users --url unused "
+        "--replies @replies --events @events --run-dir"
+    )
+    events = events_table(spark, str(tmp_path / "events"))
+    serve(down="25")
+    assert daybook(f"fetch-and-run {line} @1 --jobs events_rolling_refresh") == 1
+    assert events.read().count() == 6
+    serve(down="none")
+    assert daybook(f"retry-failed {line} @2") == 0
+    assert bag(events.read(), "data_consulta") == {day(n): 1 for n in range(24, 31)}

@@ -6,7 +6,8 @@ import pytest
 import requests
 
 from daybook.layouts import USER_SCHEMA
-from daybook.plans.fetch import land_replies, plan_requests, read_landing
+from daybook.plans.fetch import land_replies, plan_requests
+from daybook.sources.landing import read_landing
 from daybook.sources.service import Answer, HttpTransport, ReportService
 from daybook.windows import LOADS, ROLLING_LOAD
 from tests.builders import TODAY, at, bag, day, frame
@@ -77,7 +78,7 @@ def test_a_stop_keeps_the_replies_of_finished_tasks(spark, tmp_path):
         if parameters["userId"] == "1":
             return Answer(200, "before the stop")
         deadline = time.monotonic() + 60
-        while len(list(tmp_path.glob("report_id=1/*/part-*"))) < 7 and time.monotonic() < deadline:
+        while len(list(tmp_path.glob("report=1/*/part-*"))) < 7 and time.monotonic() < deadline:
             time.sleep(0.1)
         raise SystemExit("killed for the test")
 
@@ -91,6 +92,31 @@ def test_a_stop_keeps_the_replies_of_finished_tasks(spark, tmp_path):
     assert bag(landed, "user_id", "body") == {(1, "before the stop"): 7, (2, "after the stop"): 7}
 
 
+def test_a_stop_keeps_the_finished_waves(spark, tmp_path):
+    def dying_in_the_second_wave(*request) -> Answer:
+        if any(tmp_path.glob("report=1/*/part-*")):
+            raise SystemExit("killed for the test")
+        return Answer(200, "before the stop")
+
+    def fetch(transport):
+        service = ReportService(URL, TOKEN, max_connections=1, transport=transport)
+        return land_replies(planned(spark, [1, 2]), service, str(tmp_path), at(30, 6), share_size=7)
+
+    with pytest.raises(Exception, match="killed for the test"):
+        fetch(dying_in_the_second_wave)
+    landed = fetch(lambda *request: Answer(200, "after the stop"))
+    assert len(bag(landed, "body")) == 2
+    assert len(bag(landed, "payload_id")) == len(bag(landed, "user_id", "query_date")) == 14
+
+
+def test_a_fetch_reads_no_other_days(spark, tmp_path):
+    service = ReportService(URL, TOKEN, transport=echo)
+    land_replies(planned(spark, [7], LOADS), service, str(tmp_path), at(30, 6))
+    (older,) = tmp_path.glob("report=1/day=2024-01-02/part-*")
+    older.write_text("deliberately corrupted for the test")
+    assert land_replies(planned(spark, [7]), service, str(tmp_path), at(30, 12)).count() == 7
+
+
 @pytest.mark.parametrize(
     ("content_type", "encoding"),
     [("text/html", "utf-8"), ("text/html; charset=latin-1", "latin-1")],
