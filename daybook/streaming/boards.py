@@ -1,12 +1,14 @@
 """Small live tables for dashboards: service health, queues, and who is at work."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from daybook.functions.json_values import strict_document
-from daybook.functions.local_time import floor_minutes
+from daybook.functions.local_time import floor_minutes, on_days
 from daybook.functions.sessions import ENDED_AT, STARTED_AT
 from daybook.layouts import REPLY_ORDER, SESSION_KEY, SESSION_REPORT
 from daybook.operators.keyed import last_per_key, with_key_in
@@ -60,7 +62,8 @@ def track_queues(
     """Count open and rated sessions per queue, each session by its last record.
 
     A newer record can close the oldest open session, which no running total could undo. So the
-    few columns needed of each session's last record are kept, and the board is summed from them.
+    few columns needed of each session's last record are kept, along with figures per queue and
+    start date. A batch sums only the dates that it changes again.
     """
 
     def apply_batch(landed: DataFrame, batch: Run) -> None:
@@ -69,22 +72,48 @@ def track_queues(
             "arrived", records.select(*SESSION_KEY, *RECORD_ORDER, STARTED_AT, ENDED_AT, "nota")
         )
         latest = StoredTable(run.spark, run.path("latest"), arrived.schema, SESSION_DATING)
-        days = latest.days_of(with_key_in(latest.read(), arrived, SESSION_KEY))
-        draft = latest.rewrite(lambda known: last_records(known.unionByName(arrived)), days)
+        days = _changed_days(latest, arrived, batch)
+        if latest.counts_of("track_queues", batch) is None:
+            draft = latest.rewrite(lambda known: last_records(known.unionByName(arrived)), days)
+            draft.publish("track_queues", batch)
+        fresh = _day_figures(latest.read(days=days))
+        per_day = StoredTable(run.spark, run.path("day_figures"), fresh.schema)
+        draft = per_day.rewrite(lambda old: old.where(~on_days("day", days)).unionByName(fresh))
         draft.publish("track_queues", batch)
-        board.replace(_queue_figures(latest.read())).publish("track_queues", batch)
+        board.replace(_queue_figures(draft.rows)).publish("track_queues", batch)
 
     return start_stream(replies_to(replies, SESSION_REPORT), apply_batch, run, every)
 
 
-def _queue_figures(sessions: DataFrame) -> DataFrame:
+def _changed_days(latest: StoredTable, arrived: DataFrame, batch: Run) -> set[date | None]:
+    """The start dates that the arrived sessions have, or had before the batch first began."""
+
+    def find() -> dict:
+        versions = with_key_in(latest.read(), arrived, SESSION_KEY).unionByName(arrived)
+        days = versions.select(F.to_date(STARTED_AT)).distinct()
+        return {"days": [day for (day,) in days.collect()]}
+
+    return {day and date.fromisoformat(day) for day in batch.remember("changed", find)["days"]}
+
+
+def _day_figures(sessions: DataFrame) -> DataFrame:
     is_open = F.isnull(ENDED_AT)
-    return sessions.groupBy("fila").agg(
+    return sessions.groupBy("fila", F.to_date(STARTED_AT).alias("day")).agg(
         F.count("*").alias("n_sessions"),
         F.count_if(is_open).alias("n_open"),
         F.min(F.when(is_open, F.col(STARTED_AT))).alias("oldest_open_at"),
         F.count("nota").alias("n_rated"),
-        F.zeroifnull(F.sum("nota")).cast("decimal(20,2)").alias("rating_sum"),
+        F.sum("nota").alias("rating_sum"),
+    )
+
+
+def _queue_figures(day_figures: DataFrame) -> DataFrame:
+    return day_figures.groupBy("fila").agg(
+        F.sum("n_sessions").alias("n_sessions"),
+        F.sum("n_open").alias("n_open"),
+        F.min("oldest_open_at").alias("oldest_open_at"),
+        F.sum("n_rated").alias("n_rated"),
+        F.zeroifnull(F.sum("rating_sum")).cast("decimal(20,2)").alias("rating_sum"),
     )
 
 

@@ -3,20 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
+from daybook.functions.local_time import on_days
 from daybook.layouts import EVENT_COLUMNS, EVENT_REPORT, EVENT_SCHEMA
 from daybook.operators.replies import distinct_bodies, replies_to
 from daybook.operators.validation import event_rows, validate
 from daybook.sources.parquet import EVENTS, REPLIES
-from daybook.sources.stored import StoredTable
+from daybook.sources.stored import Dating, StoredTable
 from daybook.sources.workspace import Run
 from daybook.streaming.batches import start_stream
-from daybook.windows import DateWindow
+
+_FEED_SCHEMA = StructType([*EVENT_SCHEMA, StructField("delivery", LongType())])
 
 
 def feed_table(spark: SparkSession, path: str) -> StoredTable:
-    """The feed: every batch adds one folder, and no folder is ever rewritten."""
-    return StoredTable(spark, path, EVENT_SCHEMA)
+    """The feed, split by request day. Rows never change; a reader resumes after a ``delivery``."""
+    return StoredTable(spark, path, _FEED_SCHEMA, Dating("request_date", "data_consulta"))
 
 
 def deliver_new_events(
@@ -33,17 +36,18 @@ def deliver_new_events(
             return
         validated = validate(distinct_bodies(landed), EVENT_REPORT)
         arrived = batch.save("arrived", event_rows(validated))
-        first, last = arrived.select(F.min("data_consulta"), F.max("data_consulta")).first()
-        if first is None:
+        days = {day for (day,) in arrived.select("data_consulta").distinct().collect()}
+        if not days:
             return
-        in_reach = DateWindow(first, last).covers("data_consulta")
-        known = stored.unionByName(feed.read()).where(in_reach)
+        delivered = feed.read(days=days).drop("delivery")
+        known = stored.where(on_days("data_consulta", days)).unionByName(delivered)
         both = arrived.withColumn("is_known", F.lit(False)).unionByName(
             known.withColumn("is_known", F.lit(True))
         )
         distinct = both.groupBy(EVENT_COLUMNS).agg(F.bool_or("is_known").alias("is_known"))
         new = distinct.where("NOT is_known").drop("is_known")
-        feed.append(new).publish("deliver_new_events", batch)
+        delivery = F.lit(feed.n_changes() + 1).cast("bigint")
+        feed.append(new.withColumn("delivery", delivery)).publish("deliver_new_events", batch)
 
     return start_stream(replies_to(replies, EVENT_REPORT), apply_batch, run, every)
 
@@ -54,4 +58,4 @@ def stream_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = feed_table(spark, run.path("feed"))
     replies, stored = REPLIES.stream(spark, data_dir), EVENTS.read(spark, data_dir)
     deliver_new_events(replies, stored, feed, run).awaitTermination()
-    return feed.read()
+    return feed.read().drop("delivery")

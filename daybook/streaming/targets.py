@@ -11,18 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.layouts import (
-    EVENT_REPORT,
-    REPLY_ORDER,
-    SESSION_COLUMNS,
-    SESSION_KEY,
-    SESSION_REPORT,
-    Report,
-)
-from daybook.operators.keyed import last_per_key, with_full_key, with_key_in, with_null_key
+from daybook.layouts import EVENT_REPORT, REPLY_ORDER, SESSION_COLUMNS, SESSION_KEY, SESSION_REPORT
+from daybook.operators.keyed import last_per_key, lookup, with_full_key, with_key_in, with_null_key
 from daybook.operators.ledger import USER_DAY, for_keeping, rejected_replies
-from daybook.operators.replies import RECORD_ORDER, every_reply, replies_to
-from daybook.operators.validation import USABLE, session_records
+from daybook.operators.replies import RECORD_ORDER, distinct_bodies, every_reply, replies_to
+from daybook.operators.validation import USABLE, request_failed, session_records, validate
 from daybook.plans.event_refresh import draft_batches, events_copy
 from daybook.plans.session_merges import merge_sessions, sessions_copy
 from daybook.sources.parquet import REPLIES
@@ -38,7 +31,9 @@ def upsert_sessions(
     """Give each session the values of its last record. Records with a null key are all added."""
 
     def apply_batch(landed: DataFrame, batch: Run) -> None:
-        records = session_records(_check(landed, SESSION_REPORT, batch), *REPLY_ORDER)
+        checked = batch.save("checked", for_keeping(every_reply(landed, SESSION_REPORT)))
+        batch.save("quarantine", rejected_replies(checked))
+        records = session_records(checked, *REPLY_ORDER)
         applied = _Applied(run, records, SESSION_KEY, RECORD_ORDER)
         winners = batch.save("winners", applied.newer(with_full_key(records, SESSION_KEY)))
         staged = winners.unionByName(with_null_key(records, SESSION_KEY))
@@ -54,7 +49,7 @@ def replace_event_days(
     """Give each user's day the events of its newest loaded or empty reply."""
 
     def apply_batch(landed: DataFrame, batch: Run) -> None:
-        usable = _check(landed, EVENT_REPORT, batch).where(F.col("status").isin(USABLE))
+        usable = _newest_usable(landed, batch)
         snapshots = usable.select(*USER_DAY, *REPLY_ORDER)
         applied = _Applied(run, snapshots, USER_DAY, REPLY_ORDER)
         winners = batch.save("winners", applied.newer(snapshots))
@@ -70,11 +65,26 @@ def replace_event_days(
     return start_stream(replies_to(replies, EVENT_REPORT), apply_batch, run, every)
 
 
-def _check(landed: DataFrame, report: Report, batch: Run) -> DataFrame:
-    """Validate a batch's replies once, and put the rejected ones into its ``quarantine``."""
-    checked = batch.save("checked", for_keeping(every_reply(landed, report)))
-    batch.save("quarantine", rejected_replies(checked))
-    return checked
+def _newest_usable(landed: DataFrame, batch: Run) -> DataFrame:
+    """Each user day's newest loaded or empty reply; all failed ones go to the ``quarantine``.
+
+    A body that came several times is judged once, and only the winners keep their content.
+    """
+    is_usable, body_hash = F.col("status").isin(USABLE), F.xxhash64("body")
+    judged = validate(distinct_bodies(landed), EVENT_REPORT).withColumn(
+        "failed_body", F.when(~is_usable, body_hash)
+    )
+    slim = for_keeping(judged).drop("body")
+    checked = batch.save("checked", last_per_key(slim, [*USER_DAY, "failed_body"], REPLY_ORDER))
+
+    verdicts = checked.where(~is_usable).select(*USER_DAY, "failed_body", "status", "reason")
+    answered = landed.where(~request_failed()).withColumn("failed_body", body_hash)
+    bad_bodies = rejected_replies(lookup(answered, verdicts, [*USER_DAY, "failed_body"], "inner"))
+    unanswered = landed.where(request_failed()).selectExpr(
+        "*", "'failed' AS status", "'request_failed' AS reason"
+    )
+    batch.save("quarantine", bad_bodies.unionByName(rejected_replies(unanswered)))
+    return checked.where(is_usable)
 
 
 class _Applied:

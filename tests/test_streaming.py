@@ -10,6 +10,7 @@ from daybook.plans.event_refresh import events_copy
 from daybook.plans.session_merges import sessions_copy
 from daybook.sources.parquet import EVENTS, REPLIES, stream_parquet
 from daybook.streaming import boards, event_feed, targets
+from tests.builders import bag
 from tests.comparing import PlainDatabase, assert_same_rows
 
 
@@ -28,7 +29,7 @@ def stream_in_pieces(spark, odd_dir, tmp_path, stop_before_publishing):
 
         def land_and_catch_up(piece: int) -> None:
             pq.write_table(rows[piece::3], landing / f"{piece}.parquet")
-            files = stream_parquet(spark, table.schema, str(landing), files_per_batch=1)
+            files = stream_parquet(spark, table.schema, str(landing), batch_bytes=1)
             start(files).awaitTermination()
 
         land_and_catch_up(0)
@@ -79,8 +80,8 @@ def test_the_feed_delivers_each_event_once(spark, odd_dir, run, database, stream
         lambda files: event_feed.deliver_new_events(files, stored, feed, run),
         "deliver_new_events",
     )
-    assert_same_rows(feed.read(), database.result_of("stream_new_events"))
-    assert len({Path(file).parent for file in feed.read().inputFiles()}) == 3
+    assert_same_rows(feed.read().drop("delivery"), database.result_of("stream_new_events"))
+    assert set(bag(feed.read(), "delivery")) == {1, 2, 3}
 
 
 @pytest.mark.parametrize(
