@@ -1,9 +1,12 @@
 """Minimum bin slack: fill one window at a time as fully as the remaining lengths allow."""
 
 from bisect import bisect_right
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator, Sequence
 
+# An item's number, and the start and length of some of it.
+Part = tuple[int, int, int]
+
 
 def fill_windows(lengths: Sequence[int], capacity: int) -> Iterator[list[int]]:
     """Deal items of lengths 1 to ``capacity`` into windows; yields the item numbers of each.
@@ -24,6 +27,29 @@ def fill_windows(lengths: Sequence[int], capacity: int) -> Iterator[list[int]]:
                 del in_stock[bisect_right(in_stock, length) - 1]
 
 
+def top_up(windows: list[list[Part]], capacity: int, min_size: int) -> Iterator[list[Part]]:
+    """Fill the windows below ``min_size``, the fullest first, with parts cut from the emptiest."""
+
+    def size(window: list[Part]) -> int:
+        return sum(length for _, _, length in window)
+
+    yield from (window for window in windows if size(window) >= min_size)
+    loose = deque(sorted((list(w) for w in windows if size(w) < min_size), key=size))
+    while loose:
+        window = loose.pop()
+        room = capacity - size(window)
+        while room and loose:
+            item, start, length = loose[0].pop()
+            taken = min(length, room)
+            window.append((item, start, taken))
+            room -= taken
+            if taken < length:
+                loose[0].append((item, start + taken, length - taken))
+            elif not loose[0]:
+                loose.popleft()
+        yield window
+
+
 def _fullest_pattern(stock: dict[int, list[int]], in_stock: list[int], capacity: int) -> Counter:
     """How many items of each length go into the next window.
 

@@ -1,8 +1,9 @@
 """Packing documents into training sequences by minimum bin slack.
 
-A document is cut only where it is longer than a sequence. Each task packs the pieces of its own
-documents, a bounded pool at a time, so tokens aren't shuffled. Only the few sequences that came out
-loose are taken apart, brought together from all tasks and packed a second time.
+At first a document is cut only where it is longer than a sequence. Each task packs the pieces of
+its own documents, a bounded pool at a time, so tokens aren't shuffled. Only the sequences that came
+out loose are taken apart, brought together from all tasks and packed a second time; what no choice
+of whole pieces fills even then is topped up by cutting.
 """
 
 import math
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from daybook.llm.batches import Batches, even_parts, map_batches
 from daybook.llm.frames import saved
 from daybook.llm.kernels import ragged
-from daybook.llm.kernels.bin_slack import fill_windows
+from daybook.llm.kernels.bin_slack import fill_windows, top_up
 from daybook.llm.tokens import ID_TYPE, Encoder, encodable
 
 _SEQUENCES = (
@@ -38,7 +39,8 @@ def pack_documents(
     A row has a unique ``sequence_id``, ``n_tokens``, the ``ids`` without padding, and ``pieces``:
     for each, its ``doc_id``, its ``start`` and ``length`` in that document, the document's
     ``doc_tokens``, and its ``offset`` in the sequence. A task holds about ``pool_tokens`` ids at a
-    time. Sequences filled to less than ``min_fill`` get the second try.
+    time. Sequences filled to less than ``min_fill`` count as loose, and at most one per pool stays
+    so; with 0, no document is cut that fits a sequence.
 
     A null or empty text is just the encoder's end id. Repeated rows are each packed, a null
     ``doc_id`` is carried along, and an empty table gives no sequences.
@@ -49,12 +51,14 @@ def pack_documents(
     first_try = map_batches(encodable(docs), lambda rows: pack(_cut(rows, encoder, capacity)), _SEQUENCES)
     first_try = saved(_numbered(first_try, parity=0), "sequences")
 
-    is_loose = F.col("n_tokens") < math.ceil(min_fill * capacity)
+    min_tokens = math.ceil(min_fill * capacity)
+    is_loose = F.col("n_tokens") < min_tokens
     loose = first_try.where(is_loose)
     n_pools = (loose.agg(F.sum("n_tokens")).first()[0] or 0) // pool_tokens + 1
     pooled = loose.repartition(n_pools, F.pmod(F.xxhash64("sequence_id"), n_pools))
     pieces = sequence_pieces(pooled.sortWithinPartitions("sequence_id")).drop("sequence_id", "offset")
-    second_try = saved(_numbered(map_batches(pieces, pack, _SEQUENCES), parity=1), "sequences")
+    second_try = map_batches(pieces, partial(pack, min_tokens=min_tokens), _SEQUENCES)
+    second_try = saved(_numbered(second_try, parity=1), "sequences")
     return first_try.where(~is_loose).unionByName(second_try)
 
 
@@ -98,7 +102,7 @@ def _cut(batches: Batches, encoder: Encoder, capacity: int) -> Batches:
         )
 
 
-def _pack_pools(pieces: Batches, capacity: int, pool_tokens: int) -> Batches:
+def _pack_pools(pieces: Batches, capacity: int, pool_tokens: int, min_tokens: int = 0) -> Batches:
     pool, n_tokens = [], 0
     for batch in filter(len, pieces):
         lengths = batch["length"].to_numpy()
@@ -106,25 +110,34 @@ def _pack_pools(pieces: Batches, capacity: int, pool_tokens: int) -> Batches:
             pool.append(batch[part])
             n_tokens += lengths[part].sum()
             if n_tokens >= pool_tokens:
-                yield from _pack(pa.concat_batches(pool), capacity)
+                yield from _pack(pa.concat_batches(pool), capacity, min_tokens)
                 pool, n_tokens = [], 0
     if pool:
-        yield from _pack(pa.concat_batches(pool), capacity)
-
-
-def _pack(pool: pa.RecordBatch, capacity: int) -> Batches:
-    windows = list(fill_windows(pool["length"].to_pylist(), capacity))
-    for part in even_parts(np.full(len(windows), capacity), _TOKENS_PER_BATCH):
-        pieces = pool.take(np.concatenate(windows[part]))
-        piece_bounds = ragged.bounds_of([len(window) for window in windows[part]])
-        ids, id_bounds = ragged.from_binary(pieces["ids"], ID_TYPE)
-        window_bounds = id_bounds[piece_bounds]
-        offset = id_bounds[:-1] - window_bounds[ragged.owners(piece_bounds)]
-        placed = pieces.drop_columns("ids").append_column("offset", pa.array(offset))
+        yield from _pack(pa.concat_batches(pool), capacity, min_tokens)
+
+
+def _pack(pool: pa.RecordBatch, capacity: int, min_tokens: int) -> Batches:
+    ids, id_bounds = ragged.from_binary(pool["ids"], ID_TYPE)
+    lengths = pool["length"].to_pylist()
+    whole = [[(n, 0, lengths[n]) for n in window] for window in fill_windows(lengths, capacity)]
+    windows = list(top_up(whole, capacity, min_tokens))
+    for some in even_parts(np.full(len(windows), capacity), _TOKENS_PER_BATCH):
+        row, skipped, length = np.concatenate(windows[some]).T
+        parts = [ids[first : first + n] for first, n in zip(id_bounds[row] + skipped, length)]
+        piece_bounds = ragged.bounds_of([len(window) for window in windows[some]])
+        places = ragged.bounds_of(length)
+        window_bounds = places[piece_bounds]
+        pieces = {
+            "doc_id": pool["doc_id"].take(row),
+            "start": pool["start"].to_numpy()[row] + skipped,
+            "length": length,
+            "doc_tokens": pool["doc_tokens"].take(row),
+            "offset": places[:-1] - window_bounds[ragged.owners(piece_bounds)],
+        }
         yield pa.record_batch(
             {
                 "n_tokens": np.diff(window_bounds),
-                "ids": ragged.to_binary(ids, window_bounds),
-                "pieces": ragged.to_lists(placed.to_struct_array(), piece_bounds),
+                "ids": ragged.to_binary(np.concatenate(parts), window_bounds),
+                "pieces": ragged.to_lists(pa.record_batch(pieces).to_struct_array(), piece_bounds),
             }
         )
