@@ -18,7 +18,7 @@ from daybook.operators.replies import replies_to
 from daybook.operators.validation import USABLE, event_rows
 from daybook.plans.outcome import Outcome, check_window
 from daybook.sources.parquet import EVENTS, INTAKE, REPLIES
-from daybook.sources.stored import Draft, StoredTable, events_table
+from daybook.sources.stored import Days, Draft, StoredTable, events_table
 from daybook.sources.workspace import Run
 from daybook.windows import DEFAULT_AS_OF, MONTHLY_LOAD, ROLLING_LOAD, DateWindow, Load
 
@@ -66,7 +66,8 @@ def refresh_events_safely(
     checked = check_window(replies, load, as_of, run, _expected(users, replies, target, window))
     if (counts := target.counts_of(job, run)) is None:
         usable = checked.ledger.where(F.col("status").isin(USABLE))
-        draft = draft_batches(target, checked.replies, usable, window)
+        days = target.days_of(target.read().where(window.covers("data_consulta")))
+        draft = draft_batches(target, checked.replies, usable, window, days)
         in_window = draft.replaced.where(window.covers("data_consulta"))
         batches = usable.withColumnRenamed("query_date", "data_consulta")
         counts = {"deleted": with_key_in(in_window, batches, EVENT_BATCH).count()}
@@ -87,11 +88,13 @@ def _expected(
 
 
 def draft_batches(
-    target: StoredTable, validated: DataFrame, user_days: DataFrame, window: DateWindow
+    target: StoredTable, validated: DataFrame, user_days: DataFrame, window: DateWindow, days: Days
 ) -> Draft:
-    """Draft the replies' events in place of the batches of ``user_days``, all within the window."""
+    """Draft the replies' events in place of the batches of ``user_days``, all within the window.
+
+    ``days`` are the event dates on which the table holds rows that were requested in the window.
+    """
     batches = user_days.withColumnRenamed("query_date", "data_consulta")
-    days = target.days_of(target.read().where(window.covers("data_consulta")))
     fresh = event_rows(validated)
     return target.rewrite(lambda stored: replace_batches(stored, fresh, batches, window), days)
 

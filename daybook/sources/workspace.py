@@ -77,13 +77,21 @@ class Run:
         The only thing that is ever overwritten is the step's own unfinished output.
         """
         path = self.path(name)
-        claim = self.remember(f"_steps/{name}", lambda: {"own": not files.exists(self.spark, path)})
-        if not claim["own"]:
+        if not self._claim(name):
             raise FileExistsError(f"{path} wasn't written by this run; give the run a new folder")
-        if not files.exists(self.spark, f"{path}/_SUCCESS"):
+        if not self.has_saved(name):
             rows.write.mode("overwrite").parquet(path)
         return read_parquet(self.spark, rows.schema, path)
 
+    def has_saved(self, name: str) -> bool:
+        """Whether this run has written a step's rows to their end."""
+        return files.exists(self.spark, self.path(f"{name}/_SUCCESS")) and self._claim(name)
+
+    def _claim(self, name: str) -> bool:
+        """Whether a step's folder is the run's own, because it wasn't there when first asked for."""
+        is_free = not files.exists(self.spark, self.path(name))
+        return self.remember(f"_steps/{name}", lambda: {"own": is_free})["own"]
+
     def remember(self, name: str, step: Callable[[], dict[str, Any]]) -> dict[str, Any]:
         """Do a step and keep the few figures it returns, unless this run has done so before."""
         path = self.path(f"{name}.json")

@@ -6,20 +6,29 @@ falls between the two, the repeated batch makes the same decisions and finds the
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.functions.sessions import STARTED_AT
 from daybook.layouts import EVENT_REPORT, REPLY_ORDER, SESSION_COLUMNS, SESSION_KEY, SESSION_REPORT
-from daybook.operators.keyed import last_per_key, lookup, with_full_key, with_key_in, with_null_key
+from daybook.operators.keyed import (
+    last_per_key,
+    lookup,
+    with_full_key,
+    with_key_in,
+    with_null_key,
+    without_key_in,
+)
 from daybook.operators.ledger import USER_DAY, for_keeping, rejected_replies
 from daybook.operators.replies import RECORD_ORDER, distinct_bodies, every_reply, replies_to
 from daybook.operators.validation import USABLE, request_failed, session_records, validate
 from daybook.plans.event_refresh import draft_batches, events_copy
 from daybook.plans.session_merges import merge_sessions, sessions_copy
-from daybook.sources.parquet import REPLIES
-from daybook.sources.stored import StoredTable
+from daybook.sources.parquet import REPLIES, read_parquet
+from daybook.sources.stored import Days, StoredTable
 from daybook.sources.workspace import Run
 from daybook.streaming.batches import start_stream
 from daybook.windows import DateWindow
@@ -28,16 +37,23 @@ from daybook.windows import DateWindow
 def upsert_sessions(
     replies: DataFrame, target: StoredTable, run: Run, every: str | None = None
 ) -> StreamingQuery:
-    """Give each session the values of its last record. Records with a null key are all added."""
+    """Give each session the values of its last record. Records with a null key are all added.
+
+    The stream notes where it has stored each session, so only a batch with a key that it has never
+    seen looks through the keys of the whole target.
+    """
 
     def apply_batch(landed: DataFrame, batch: Run) -> None:
         checked = batch.save("checked", for_keeping(every_reply(landed, SESSION_REPORT)))
         batch.save("quarantine", rejected_replies(checked))
         records = session_records(checked, *REPLY_ORDER)
-        applied = _Applied(run, records, SESSION_KEY, RECORD_ORDER)
-        winners = batch.save("winners", applied.newer(with_full_key(records, SESSION_KEY)))
+        keyed = with_full_key(records, SESSION_KEY)
+        applied = _Applied(run, batch, keyed, SESSION_KEY, RECORD_ORDER, STARTED_AT)
+        winners = batch.save("winners", applied.newer())
         staged = winners.unionByName(with_null_key(records, SESSION_KEY))
-        merge_sessions(staged.select(SESSION_COLUMNS), target, batch)
+        all_known = without_key_in(winners, applied.known, SESSION_KEY).isEmpty()
+        days = target.days_of(applied.known) if all_known else None
+        merge_sessions(staged.select(SESSION_COLUMNS), target, batch, known_days=days)
         applied.record(winners, batch)
 
     return start_stream(replies_to(replies, SESSION_REPORT), apply_batch, run, every)
@@ -47,18 +63,19 @@ def replace_event_days(
     replies: DataFrame, target: StoredTable, run: Run, every: str | None = None
 ) -> StreamingQuery:
     """Give each user's day the events of its newest loaded or empty reply."""
+    request_days = _RequestDays(target)
 
     def apply_batch(landed: DataFrame, batch: Run) -> None:
         usable = _newest_usable(landed, batch)
-        snapshots = usable.select(*USER_DAY, *REPLY_ORDER)
-        applied = _Applied(run, snapshots, USER_DAY, REPLY_ORDER)
-        winners = batch.save("winners", applied.newer(snapshots))
-        first, last = winners.select(F.min("query_date"), F.max("query_date")).first()
-        if first is None:
+        applied = _Applied(run, batch, usable.select(*USER_DAY, *REPLY_ORDER), USER_DAY, REPLY_ORDER)
+        winners = batch.save("winners", applied.newer())
+        asked = {day for (day,) in winners.select("query_date").distinct().collect()}
+        if not asked:
             return
         if target.counts_of("replace_event_days", batch) is None:
             fresh = usable.join(winners, "payload_id", "left_semi")
-            draft = draft_batches(target, fresh, winners, DateWindow(first, last))
+            window = DateWindow(min(asked), max(asked))
+            draft = draft_batches(target, fresh, winners, window, request_days.stored_on(asked))
             draft.publish("replace_event_days", batch)
         applied.record(winners, batch)
 
@@ -87,28 +104,67 @@ def _newest_usable(landed: DataFrame, batch: Run) -> DataFrame:
     return checked.where(is_usable)
 
 
+class _RequestDays:
+    """The request days that each folder of an events table holds.
+
+    Folders never change, so a stream reads each one once instead of all of them in every batch.
+    Only pairs of dates are kept.
+    """
+
+    def __init__(self, table: StoredTable):
+        self.table = table
+        self._pairs: dict[str, set[tuple[date, date | None]]] = {}
+
+    def stored_on(self, asked: set[date]) -> Days:
+        """The event dates that have rows of these request days."""
+        if not self.table.n_changes():
+            return None
+        paths = {"/".join(path.split("/")[-2:]): path for path in self.table.folders()}
+        new = [path for name, path in paths.items() if name not in self._pairs]
+        pairs = {name: self._pairs.get(name, set()) for name in paths}
+        rows = read_parquet(self.table.spark, self.table.schema, *new)
+        folder = F.regexp_extract(F.input_file_name(), "([^/]+/[^/]+)/[^/]+$", 1)
+        found = rows.select(folder, "data_consulta", F.to_date("data_hora")).distinct()
+        for name, *pair in found.collect():
+            pairs[name].add(tuple(pair))
+        self._pairs = pairs
+        return {day for held in pairs.values() for request_day, day in held if request_day in asked}
+
+
 class _Applied:
     """For each key, the place in ``order`` of what has been applied to the target so far."""
 
     # Each batch adds a folder; at this many they are folded into one.
     MAX_FOLDERS = 32
 
-    def __init__(self, run: Run, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self.keys, self.order = keys, order
-        self.table = StoredTable(run.spark, run.path("applied"), like.select(*keys, *order).schema)
-
-    def newer(self, rows: DataFrame) -> DataFrame:
+    def __init__(
+        self,
+        run: Run,
+        batch: Run,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        *also_noted: str,
+    ):
+        """``known`` is what has been noted about the keys of a batch's rows."""
+        self.rows, self.keys, self.order = rows, keys, order
+        noted = rows.select(*keys, *order, *also_noted).schema
+        self.table = StoredTable(run.spark, run.path("applied"), noted)
+        self.known = self.table.read()
+        if self.table.n_changes():
+            # For a small batch this is a broadcast join, which spares shuffling all known keys.
+            self.known = batch.save("known", with_key_in(self.known, rows, keys))
+
+    def newer(self) -> DataFrame:
         """Each key's last row, unless the same or a later one has been applied."""
-        # For a small batch this is a broadcast join, which spares shuffling all known keys.
-        known = with_key_in(self.table.read(), rows, self.keys)
-        applied = known.withColumn("_applied", F.lit(True))
-        both = rows.unionByName(applied, allowMissingColumns=True)
+        applied = self.known.withColumn("_applied", F.lit(True))
+        both = self.rows.unionByName(applied, allowMissingColumns=True)
         last = last_per_key(both, self.keys, [*self.order, "_applied"])
         return last.where("_applied IS NULL").drop("_applied")
 
     def record(self, rows: DataFrame, batch: Run) -> None:
         """Note rows as applied. Noting them twice does no harm."""
-        places = rows.select(*self.keys, *self.order)
+        places = rows.select(self.table.schema.names)
         if len(self.table.folders()) < self.MAX_FOLDERS:
             draft = self.table.append(places)
         else:

@@ -86,6 +86,29 @@ def test_small_batches_drop_nothing_and_the_feed_reads_only_their_days(spark, la
     assert bag(feed.read(days={day(25), day(26)}), "data_consulta") == {day(25): 1, day(26): 1}
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(targets.upsert_sessions, sessions_table), (targets.replace_event_days, events_table)],
+)
+def test_news_of_a_known_day_opens_no_other_day_of_the_target(spark, landing, run, job, table):
+    target = table(spark, run.path("target"))
+    stream = job(stream_parquet(spark, REPLY_SCHEMA, landing), target, run, "1 second")
+
+    def land(number: int) -> None:
+        append_replies(frame(spark, REPLY_SCHEMA, replies_for(number, str(number))), landing)
+        stream.processAllAvailable()
+
+    try:
+        land(24)
+        land(25)
+        (older,) = Path(*target.folders({day(24)})).glob("part-*")
+        older.write_text("deliberately corrupted for the test")
+        land(25)
+    finally:
+        stream.stop()
+    assert (target.n_changes(), target.read(days={day(25)}).count()) == (3, 1)
+
+
 def test_the_queue_board_sums_only_the_days_that_a_batch_changes(spark, landing, run, monkeypatch):
     board, summed = boards.board_table(spark, run.path("board"), boards.QUEUE_BOARD), []
     day_figures = boards._day_figures
