@@ -2,15 +2,16 @@
 
 The top of a tree lives in DataFrames. Level by level, nodes with too many points are split around
 well-separated centres, and the surviving node pairs are replaced by the pairs of their children
-that the covering radii don't rule out. Each pair of small nodes that is left becomes a tile, in
-which a task carries the same traversal on down to single points (``kernels.cover_tree``).
+that the covering radii leave in doubt. Pairs that are too far apart are dropped. Pairs that are close
+throughout, as in a crowd of near copies, are counted whole. Each pair of small nodes that is left
+becomes a tile, in which a task carries the traversal on to single points (``kernels.cover_tree``).
 
 Equal vectors are folded first. Pruning needs structure: for vectors spread evenly over many
 dimensions no exact method can skip much, and the tiles of a label grow with its size squared.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import count, pairwise
 
 import numpy as np
@@ -41,8 +42,10 @@ def vector_classes(vectors: DataFrame, min_cosine: float = 0.98, node_points: in
     """
     keyed = Keyed.by(vectors, "vec_id", "embedding", "label")
     members, points = _distinct_points(keyed)
-    found = _traverse(points, min_cosine, node_points, _summary, "key long, n long, root long")
-    found = saved(found, "vector-links")
+    tiles, whole = _walk_down(points, min_cosine, node_points, count_whole=True)
+    summarise = partial(_compare_tiles, min_cosine=min_cosine, report=_summary)
+    in_tiles = map_batches(tiles, summarise, "key long, n long, root long")
+    found = saved(reduce(DataFrame.unionByName, whole, in_tiles), "vector-links")
     counts = found.groupBy(F.col("key").alias("point")).agg(F.sum("n").alias("n"))
     roots = smallest_reachable(found).toDF("point", "root")
     classes = lookup(members, counts.join(roots, "point", "left"), ["point"]).selectExpr(
@@ -59,7 +62,9 @@ def similar_pairs(vectors: DataFrame, min_cosine: float = 0.98, node_points: int
     """
     keyed = Keyed.by(vectors, "vec_id", "embedding", "label")
     _, points = _distinct_points(keyed)
-    pairs = _traverse(points, min_cosine, node_points, _pairs, "key long, other long")
+    tiles, _ = _walk_down(points, min_cosine, node_points, count_whole=False)
+    list_pairs = partial(_compare_tiles, min_cosine=min_cosine, report=_pairs)
+    pairs = map_batches(tiles, list_pairs, "key long, other long")
     return keyed.as_ids(pairs, vec_id="key", other_id="other").select("vec_id", "other_id")
 
 
@@ -80,19 +85,15 @@ def _distinct_points(vectors: Keyed) -> tuple[DataFrame, DataFrame]:
     return members.union(loners), saved(points, "tree-points")
 
 
-def _traverse(
-    points: DataFrame,
-    min_cosine: float,
-    node_points: int,
-    report: Callable[[pa.RecordBatch, np.ndarray], dict],
-    schema: str,
-) -> DataFrame:
-    """Walk down the trees, and ``report`` on the points and the links of each tile."""
+def _walk_down(
+    points: DataFrame, min_cosine: float, node_points: int, count_whole: bool
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The points of the tiles that are left, and for each level the links that were counted whole."""
     if node_points < 1:
         raise ValueError("node_points must be at least 1")
-    nodes = points.groupBy("node").agg(F.count("*").alias("size"))
-    nodes = saved(nodes.selectExpr("*", "CAST(NULL AS array<double>) AS centre", "2D AS radius"), "nodes")
-    pairs = nodes.selectExpr("node AS a", "node AS b")
+    roots = points.groupBy("node").agg(*_node_totals())
+    nodes = saved(roots.selectExpr("*", "CAST(NULL AS array<double>) AS centre", "2D AS radius"), "nodes")
+    pairs, whole, reach = nodes.selectExpr("node AS a", "node AS b"), [], float(chord(min_cosine))
     for level in count():
         large = nodes.where(F.col("size") > node_points).select("node", "size")
         if large.isEmpty():
@@ -100,14 +101,34 @@ def _traverse(
         points, children = _split(points, large, node_points, level)
         small = nodes.where(F.col("size") <= node_points).withColumn("parent", F.col("node"))
         nodes = saved(children.unionByName(small), "nodes")
-        pairs = saved(_child_pairs(pairs, nodes, float(chord(min_cosine))), "node-pairs")
+        near = _child_pairs(pairs, nodes).where(F.col("nearest") <= reach + TOLERANCE)
+        near = saved(near, "node-pairs")
+        is_whole = F.lit(count_whole) & (F.col("farthest") <= reach - TOLERANCE)
+        if not near.where(is_whole).isEmpty():
+            whole.append(_whole_links(near.where(is_whole), nodes, points))
+        pairs = near.where(~is_whole).select("a", "b")
 
     sides = pairs.selectExpr(
         "xxhash64(a, b) AS tile", "posexplode(array_distinct(array(a, b))) AS (side, node)"
     )
     tiles = lookup(points, sides, ["node"], "inner").repartition("tile")
-    compare = partial(_compare_tiles, min_cosine=min_cosine, report=report)
-    return map_batches(tiles.sortWithinPartitions("tile", "side", "key"), compare, schema)
+    return tiles.sortWithinPartitions("tile", "side", "key"), whole
+
+
+def _node_totals() -> list[Column]:
+    return [F.count("*").alias("size"), F.sum("copies").alias("n_rows"), F.min("key").alias("first")]
+
+
+def _whole_links(pairs: DataFrame, nodes: DataFrame, points: DataFrame) -> DataFrame:
+    """As ``_summary``, for pairs of nodes whose points are all linked with each other."""
+    both_ways = pairs["a", "b"].union(pairs.where("a <> b")["b", "a"]).toDF("own", "node")
+    partners = lookup(both_ways, nodes["node", "n_rows", "first"], ["node"], "inner")
+    credits = partners.groupBy("own").agg(F.sum("n_rows").alias("n"), F.min("first").alias("root"))
+    bridges = lookup(partners, credits, ["own"], "inner").selectExpr("first AS key", "0L AS n", "root")
+    with_itself = pairs.where("a = b").selectExpr("a AS own", "true AS counts_itself")
+    credits = credits.join(with_itself, "own", "left").withColumnRenamed("own", "node")
+    credited = lookup(points, credits, ["node"], "inner")
+    return credited.selectExpr("key", "n - IF(counts_itself, copies, 0) AS n", "root").union(bridges)
 
 
 def _split(
@@ -135,21 +156,24 @@ def _split(
     moved = saved(moved, "tree-points").select("*", "nearest.*", F.col("node").alias("parent"))
     moved = moved.withColumn("node", F.expr("IF(nearest IS NULL, node, xxhash64(node, centre_key, part))"))
     children = moved.where("nearest IS NOT NULL").groupBy("parent", "node", "centre_key")
-    children = children.agg(F.count("*").alias("size"), F.max("distance").alias("radius"))
+    children = children.agg(*_node_totals(), F.max("distance").alias("radius"))
     places = centres.select(F.inline("centres")).selectExpr("key AS centre_key", "vector AS centre")
     return moved.select(*points.columns), children.join(places, "centre_key").drop("centre_key")
 
 
-def _child_pairs(pairs: DataFrame, nodes: DataFrame, reach: float) -> DataFrame:
-    """The pairs of children whose balls come within ``reach`` of each other."""
+def _child_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs of children, with the ``nearest`` and ``farthest`` that two of their points can be."""
     for side in "ab":
         children = nodes.select(F.col("parent").alias(side), F.struct("*").alias(f"child_{side}"))
         pairs = lookup(pairs, children, [side], "inner")
     a, b = F.col("child_a"), F.col("child_b")
-    gap = _distance(a["centre"], b["centre"]) - a["radius"] - b["radius"]
-    once = (F.col("a") != F.col("b")) | (a["node"] <= b["node"])
-    kept = pairs.where(once & ((a["node"] == b["node"]) | (gap <= reach + TOLERANCE)))
-    return kept.select(a["node"].alias("a"), b["node"].alias("b"))
+    distance, radii = _distance(a["centre"], b["centre"]), a["radius"] + b["radius"]
+    return pairs.where("a <> b OR child_a.node <= child_b.node").select(
+        a["node"].alias("a"),
+        b["node"].alias("b"),
+        (distance - radii).alias("nearest"),
+        (distance + radii).alias("farthest"),
+    )
 
 
 def _distance(one: Column, other: Column) -> Column:

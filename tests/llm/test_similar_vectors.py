@@ -2,6 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from daybook.llm import similar_vectors
 from daybook.llm.kernels.cover_tree import CoverTree, close_pairs
 from daybook.llm.similar_vectors import similar_pairs, vector_classes
 from tests.llm import brute_force
@@ -49,6 +50,14 @@ def test_a_tree_of_several_levels_of_tables_is_exact(spark):
     assert tuples(vector_classes(vectors, node_points=12)) == brute_force.vector_classes(rows, 0.98)
 
 
+def test_a_tight_crowd_is_counted_whole_without_any_tile(spark, monkeypatch):
+    crowd = 1 + 1e-3 * np.random.default_rng(0).normal(size=(600, 8))
+    rows = [(n, list(crowd[n % 600]), 1) for n in range(700)]
+    monkeypatch.setattr(similar_vectors, "_summary", None)
+    classes = vector_classes(table(spark, rows), node_points=100)
+    assert tuples(classes) == [(n, 699, 0, n == 0) for n in range(700)]
+
+
 def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(vector, 1) for vector in odd * 2] + [([1.0, 1.0], None)] * 2
