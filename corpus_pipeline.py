@@ -4,11 +4,12 @@ Each stage takes all that the one before it kept. All but the last return rows w
 that they were given, further ones included. Empty input gives empty output in every stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm import tables
-from daybook.llm.frames import saved
 from daybook.llm.mixing import cycled_weights, plan_mix
 from daybook.llm.near_duplicates import drop_near_duplicates
 from daybook.llm.packing import pack_documents, pad_sequences
@@ -16,6 +17,8 @@ from daybook.llm.pii import redact_personal_data
 from daybook.llm.quality_rules import QualityRules, labelled_good
 from daybook.llm.queries import PACKED_END_ID, SOURCE_WEIGHTS
 from daybook.llm.tokens import Encoder
+from daybook.session import build_session
+from daybook.sources.workspace import Run
 
 SEQUENCE_TOKENS = 4096
 
@@ -55,9 +58,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, with each one's result written and read again."""
+def run(spark: SparkSession, sf_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's documents, with each one's result written and read again.
+
+    The results lie in ``run_dir`` under the stages' names. Naming that folder again after a stop
+    resumes behind the last finished stage.
+    """
+    steps = Run(spark, run_dir) if run_dir else Run.fresh(spark, "corpus")
+    steps.pin(f"the corpus in {sf_dir}")
     rows = tables.documents(spark, sf_dir)
     for name, stage in STAGES:
-        rows = saved(stage(spark, rows, sf_dir), name)
+        if not steps.has_saved(name):
+            steps.save(name, stage(spark, rows, sf_dir))
+        rows = spark.read.parquet(steps.path(name))
     return rows
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with the documents and their labels")
+    parser.add_argument("run_dir", help="a new folder for the results; name it again to resume")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data_dir, args.run_dir)

@@ -1,5 +1,7 @@
 """Each operator applied to the whole tables of a data folder, with digests of bulky results."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,3 +104,19 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histogram of the documents' lengths in tokens, with totals for each context limit."""
     return length_histogram(tables.documents(spark, data_dir), Encoder.load(spark))
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    queries = (
+        repeated_spans,
+        personal_data,
+        near_duplicates,
+        source_mix,
+        packed_pieces,
+        quality_ranking,
+        quality_verdicts,
+        vector_duplicates,
+        token_files,
+        token_lengths,
+    )
+    return {query.__name__: query for query in queries}

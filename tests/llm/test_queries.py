@@ -1,11 +1,11 @@
 """The folder queries and the pipeline, on the sample tables and on empty and odd ones."""
 
 import hashlib
-import inspect
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate
+from unittest.mock import Mock
 
 import duckdb
 import numpy as np
@@ -21,11 +21,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import LONG_TEXT, ODD_IDS, ODD_TEXTS, documents, edited, prose
 
 TABLES = ("documents", "labels", "embeddings")
-QUERIES = {
-    name: function
-    for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__
-}
+QUERIES = queries.by_name()
 
 
 def run_side_by_side(spark, functions: dict, data_dir: str) -> dict:
@@ -136,3 +132,13 @@ def test_each_stage_of_the_pipeline_takes_effect_on_odd_rows(spark, tmp_path, en
     assert {(row.text, row.n_chars) for row in redacted} == {(text, len(text)) for text in clean}
     assert set(mixed) <= set(redacted) and sum(row.source is None for row in mixed) == 9
     assert sum(row.n_tokens for row in packed) == sum(len(encode(row.text)) + 1 for row in mixed)
+
+
+def test_a_stopped_pipeline_resumes_behind_its_last_finished_stage(spark, sample_dir, tmp_path, monkeypatch):
+    first = Mock(side_effect=lambda spark, docs, _: docs.where("doc_id < 3"))
+    second = Mock(side_effect=[InterruptedError, spark.range(2)])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+    assert corpus_pipeline.run(spark, sample_dir, str(tmp_path)).count() == 2
+    assert (first.call_count, second.call_args.args[1].count()) == (1, 3)
