@@ -34,7 +34,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and count ``n_chars`` anew. Every row stays; null stays null."""
+    """Replace personal data by tags and count ``n_chars`` anew. All rows stay; null stays null."""
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -20,12 +20,13 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def saved(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared folder, and free the shuffle files that went into making them."""
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
+    was_off = settings.get(_FREE_SHUFFLES) != "true"
     settings.set(_FREE_SHUFFLES, "true")
     try:
         return materialize(rows, purpose, compression="zstd")
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        if was_off:
+            settings.set(_FREE_SHUFFLES, "false")
 
 
 def broadcast_if_few(numbers: DataFrame) -> DataFrame:
@@ -83,11 +84,10 @@ class Keyed:
         if per_id.where(F.isnull(id_column) | (F.col("count") > 1)).isEmpty():
             return cls(rows, id_column, id_column)
         key = unused_name(rows, "key")
-        whole = rows.select(
-            F.col(id_column).alias("id"), F.xxhash64(*content).alias("tie"), F.struct("*").alias("row")
-        )
+        whole = rows.select(id_column, F.xxhash64(*content), F.struct("*")).toDF("id", "tie", "row")
         numbered = with_running_total(whole, [F.asc_nulls_last("id"), "tie"], F.lit(1), "number")
-        return cls(saved(numbered.select("row.*", F.col("number").alias(key)), "keyed"), id_column, key)
+        keyed = saved(numbered.select("row.*", F.col("number").alias(key)), "keyed")
+        return cls(keyed, id_column, key)
 
     def select(self, *columns: str | Column) -> DataFrame:
         """The key, under the name ``key``, and the given columns."""

@@ -29,7 +29,9 @@ class Similarity:
 
     def __post_init__(self) -> None:
         if min(self.shingle_words, self.band_rows) < 1 or not 0 < self.min_percent < 100:
-            raise ValueError("Shingles and bands must not be empty, and min_percent must be 1 to 99")
+            raise ValueError(
+                "Shingles and bands must not be empty, and min_percent must be 1 to 99"
+            )
 
     @cached_property
     def n_bands(self) -> int:
@@ -61,7 +63,7 @@ class Similarity:
         return math.ceil(odd + math.sqrt(2 * (2 * k - odd)))
 
     def shingle_sets(self, texts: pa.Array) -> Hashes:
-        """Each text's distinct shingles, sorted. With too few words, all of them are one shingle."""
+        """Each text's distinct shingles, sorted. With too few words, they are one shingle."""
         words = Texts(texts, ascii_lower=True).words
         lacking = np.where(words.counts > 0, np.maximum(self.shingle_words - words.counts, 0), 0)
         filled = np.insert(words.values, np.repeat(words.bounds[1:], lacking), 0)
@@ -69,7 +71,7 @@ class Similarity:
         return padded.windows(self.shingle_words).distinct()
 
     def samples(self, sets: Hashes) -> np.ndarray:
-        """One row per set: its least element under each permutation, hashed with that permutation."""
+        """One row per set: its least element under each permutation, salted by permutation."""
         seeds = scrambled(np.arange(self.n_samples, dtype=np.uint64))
         elements = sets.values.astype(np.uint32) | np.uint32(1)
         filled = np.flatnonzero(sets.counts)

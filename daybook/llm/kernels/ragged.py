@@ -32,7 +32,9 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def from_binary(column: pa.Array, dtype: np.typing.DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
+def from_binary(
+    column: pa.Array, dtype: np.typing.DTypeLike = np.uint8
+) -> tuple[np.ndarray, np.ndarray]:
     """The flat items and the bounds of a text or binary column without nulls."""
     column = column.cast(pa.large_binary())
     _, offsets, content = column.buffers()
@@ -43,7 +45,9 @@ def from_binary(column: pa.Array, dtype: np.typing.DTypeLike = np.uint8) -> tupl
 
 def to_binary(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A binary column with the bytes of each list."""
-    buffers = [None, pa.py_buffer(bounds * items.itemsize), pa.py_buffer(np.ascontiguousarray(items))]
+    buffers = [
+        None, pa.py_buffer(bounds * items.itemsize), pa.py_buffer(np.ascontiguousarray(items))
+    ]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 

@@ -18,7 +18,7 @@ _TRIE_SIZE = 32
 def sort_suffixes(
     data: np.ndarray, starts: np.ndarray, bounds: np.ndarray, depth: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Sort the suffixes at ``starts`` within each bucket by their first ``depth`` (8 or more) bytes.
+    """Sort the suffixes at ``starts`` in each bucket by their first ``depth`` (8 or more) bytes.
 
     Returns the suffix array, as numbers into ``starts``, and for each entry whether it differs from
     the one before within that depth. Suffixes that don't differ keep their given order.
@@ -36,7 +36,11 @@ def sort_suffixes(
 
 
 def _multikey_quicksort(
-    words: np.ndarray, offsets: np.ndarray, starts: np.ndarray, order: np.ndarray, differs: np.ndarray
+    words: np.ndarray,
+    offsets: np.ndarray,
+    starts: np.ndarray,
+    order: np.ndarray,
+    differs: np.ndarray,
 ) -> np.ndarray:
     """Partition all groups three ways, pass by pass; returns the places of those left for tries."""
     is_deep = np.zeros(len(order), bool)
@@ -55,11 +59,15 @@ def _multikey_quicksort(
 
         keys = words[starts[order[places]] + offsets[level]]
         pivots = np.repeat(keys[np.cumsum(sizes) - sizes // 2 - 1], sizes)
-        sides = np.repeat(np.arange(0, 3 * len(sizes), 3), sizes) + (keys >= pivots) + (keys > pivots)
+        sides = np.repeat(np.arange(0, 3 * len(sizes), 3), sizes) + (keys >= pivots) + (
+            keys > pivots
+        )
         level += (keys == pivots)[_arrange(order, differs, places, sides)]
 
 
-def _arrange(order: np.ndarray, differs: np.ndarray, places: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+def _arrange(
+    order: np.ndarray, differs: np.ndarray, places: np.ndarray, ranks: np.ndarray
+) -> np.ndarray:
     """Move the suffixes at some places into the order of their ranks; returns the moves."""
     moves = np.argsort(ranks, kind="stable")
     order[places] = order[places[moves]]
@@ -75,7 +83,9 @@ class _BlindTries:
     suffix of a group makes no branch, so its slot holds the link to the root.
     """
 
-    def __init__(self, words: np.ndarray, offsets: np.ndarray, starts: np.ndarray, is_first: np.ndarray):
+    def __init__(
+        self, words: np.ndarray, offsets: np.ndarray, starts: np.ndarray, is_first: np.ndarray
+    ):
         self.words, self.offsets, self.starts = words, offsets, starts
         firsts = np.flatnonzero(is_first)
         sizes = np.diff(firsts, append=len(starts))

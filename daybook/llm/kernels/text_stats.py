@@ -40,7 +40,9 @@ def features(texts: Texts) -> np.ndarray:
     bucket = (tokens.values % _TOKEN_BUCKETS).astype(np.int64)
     cells = ragged.owners(tokens.bounds) * _TOKEN_BUCKETS + bucket
     per_bucket = np.bincount(cells, minlength=len(n_words) * _TOKEN_BUCKETS)
-    token_shares = per_bucket.reshape(-1, _TOKEN_BUCKETS) / (tokens.counts[:, None] + _TOKEN_BUCKETS)
+    token_shares = per_bucket.reshape(-1, _TOKEN_BUCKETS) / (
+        tokens.counts[:, None] + _TOKEN_BUCKETS
+    )
     lengths = [counts["n_words"], n_chars / n_words, n_words / n_lines]
     character_counts = [texts.count_bytes(chars.encode()) for chars in _CHARACTER_CLASSES]
     return np.column_stack(

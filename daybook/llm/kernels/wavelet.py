@@ -25,7 +25,8 @@ class BitPlane:
         return self.size - int(self.rank(np.array([self.size]))[0])
 
     def all_bits(self) -> np.ndarray:
-        return np.unpackbits(self.words.view(np.uint8), count=self.size, bitorder="little").view(bool)
+        bits = np.unpackbits(self.words.view(np.uint8), count=self.size, bitorder="little")
+        return bits.view(bool)
 
     def bits(self, places: np.ndarray) -> np.ndarray:
         return (self.words[places >> 6] >> (places & 63).astype(np.uint64) & 1).astype(bool)

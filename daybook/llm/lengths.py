@@ -30,7 +30,9 @@ def length_histogram(docs: DataFrame, encoder: Encoder) -> DataFrame:
     lengths = map_batches(encodable(docs), partial(_lengths, encoder=encoder), "length long")
     bars = saved(lengths.groupBy("length").agg(F.count("*").alias("n_docs")), "length-histogram")
     n_docs, n_tokens = F.col("n_docs"), F.col("n_docs") * F.col("length")
-    all_docs, all_tokens = (total or 0 for total in bars.agg(F.sum(n_docs), F.sum(n_tokens)).first())
+    all_docs, all_tokens = (
+        total or 0 for total in bars.agg(F.sum(n_docs), F.sum(n_tokens)).first()
+    )
     bars = with_running_total(bars, [F.desc("length")], n_docs, "longer_docs")
     bars = with_running_total(bars, [F.desc("length")], n_tokens, "longer_tokens")
     longer_docs, longer_tokens = F.col("longer_docs"), F.col("longer_tokens")

@@ -164,7 +164,9 @@ def _draw_blocks(
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("first", F.expr("place - origin + epoch * lap"))
         .withColumn("end", F.expr("first + size"))
-        .withColumn("blocks", F.expr(f"sequence(first DIV {block_words}, (end - 1) DIV {block_words})"))
+        .withColumn(
+            "blocks", F.expr(f"sequence(first DIV {block_words}, (end - 1) DIV {block_words})")
+        )
         .withColumn("block", F.explode("blocks"))
     )
     own_blocks = F.expr("sequence(first_block, first_block + n_blocks - 1)")

@@ -43,7 +43,9 @@ def near_duplicate_classes(
     documents at a time.
     """
     keyed = Keyed.by(docs, "doc_id", "text")
-    classes = keyed.as_ids(_classes(keyed, similarity, block_docs), doc_id="key", component_id="root")
+    classes = keyed.as_ids(
+        _classes(keyed, similarity, block_docs), doc_id="key", component_id="root"
+    )
     return classes.selectExpr("doc_id", "n_shingles", "component_id", "key = root AS kept")
 
 

@@ -48,7 +48,9 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     pack = partial(_pack_pools, capacity=capacity, pool_tokens=pool_tokens)
-    first_try = map_batches(encodable(docs), lambda rows: pack(_cut(rows, encoder, capacity)), _SEQUENCES)
+    first_try = map_batches(
+        encodable(docs), lambda rows: pack(_cut(rows, encoder, capacity)), _SEQUENCES
+    )
     first_try = saved(_numbered(first_try, parity=0), "sequences")
 
     min_tokens = math.ceil(min_fill * capacity)
@@ -56,7 +58,9 @@ def pack_documents(
     loose = first_try.where(is_loose)
     n_pools = (loose.agg(F.sum("n_tokens")).first()[0] or 0) // pool_tokens + 1
     pooled = loose.repartition(n_pools, F.pmod(F.xxhash64("sequence_id"), n_pools))
-    pieces = sequence_pieces(pooled.sortWithinPartitions("sequence_id")).drop("sequence_id", "offset")
+    pieces = sequence_pieces(pooled.sortWithinPartitions("sequence_id")).drop(
+        "sequence_id", "offset"
+    )
     second_try = map_batches(pieces, partial(pack, min_tokens=min_tokens), _SEQUENCES)
     second_try = saved(_numbered(second_try, parity=1), "sequences")
     return first_try.where(~is_loose).unionByName(second_try)
@@ -81,7 +85,9 @@ def pad_sequences(sequences: DataFrame, capacity: int = 4096, pad_id: int = 0) -
 
 
 def _numbered(sequences: DataFrame, parity: int) -> DataFrame:
-    return sequences.select((2 * F.monotonically_increasing_id() + parity).alias("sequence_id"), "*")
+    return sequences.select(
+        (2 * F.monotonically_increasing_id() + parity).alias("sequence_id"), "*"
+    )
 
 
 def _cut(batches: Batches, encoder: Encoder, capacity: int) -> Batches:

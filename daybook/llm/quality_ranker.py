@@ -68,7 +68,9 @@ def preferences(labels: DataFrame, max_pairs: int, seed: int = 0) -> DataFrame:
     n_examples = max(max_pairs // _PAIRS_PER_EXAMPLE, 1)
     sides = {}
     for side, quality in (("winner", 1), ("loser", 0)):
-        shuffled = labels.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id", F.lit(seed)))
+        shuffled = labels.where(F.col("quality") == quality).orderBy(
+            F.xxhash64("doc_id", F.lit(seed))
+        )
         sides[side] = shuffled.limit(n_examples).toArrow()["doc_id"].to_numpy()
     fewer, more = sorted(map(len, sides.values()))
     n_pairs = min(max_pairs, fewer * more)

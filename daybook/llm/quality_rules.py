@@ -58,7 +58,9 @@ class QualityRules:
 
     def verdicts(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, its counts, ``base_failed``, ``kept`` and ``log_ratio``."""
-        return docs.select("doc_id", self._verdict(docs).alias("verdict")).select("doc_id", "verdict.*")
+        return docs.select("doc_id", self._verdict(docs).alias("verdict")).select(
+            "doc_id", "verdict.*"
+        )
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows that are kept, with all their columns. Nothing is shuffled."""

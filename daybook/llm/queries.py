@@ -69,8 +69,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
     encoder = Encoder.load(spark, end_id=PACKED_END_ID)
     sequences = pack_documents(tables.documents(spark, data_dir), encoder, capacity=4096)
-    return sequence_pieces(sequences).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return sequence_pieces(sequences).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )
 
 
@@ -86,7 +87,8 @@ def quality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and verdict, with the documents labelled good as trusted text."""
     docs = tables.documents(spark, data_dir)
-    return QualityRules.fit(docs, labelled_good(docs, tables.labels(spark, data_dir))).verdicts(docs)
+    trusted = labelled_good(docs, tables.labels(spark, data_dir))
+    return QualityRules.fit(docs, trusted).verdicts(docs)
 
 
 def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +99,9 @@ def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place and checksum, read back from newly written token files."""
     encoder = Encoder.load(spark, end_id=STORED_END_ID)
-    store = TokenStore.write(tables.documents(spark, data_dir), new_folder(spark, "tokens"), encoder)
+    store = TokenStore.write(
+        tables.documents(spark, data_dir), new_folder(spark, "tokens"), encoder
+    )
     return store.documents().selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 

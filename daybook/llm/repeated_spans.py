@@ -41,7 +41,9 @@ _NOTHING_SETTLED = "CAST(NULL AS array<long>) AS settled"
 _SLICE_BYTES = 1 << 16
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 100, bucket_stretches: int = 1024) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 100, bucket_stretches: int = 1024
+) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` bytes that also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or before in the same one; strings never
@@ -59,7 +61,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, bucket_stretches: int
     contested = _contested_stretches(texts.join(lone, "key", "left"), min_bytes, bucket_stretches)
     buckets = reduce(DataFrame.union, contested).repartition("bucket")
     in_order = buckets.sortWithinPartitions("bucket", "key", "start")
-    firsts = map_batches(in_order, partial(_first_occurrences, length=min_bytes), "key long, run long")
+    firsts = map_batches(
+        in_order, partial(_first_occurrences, length=min_bytes), "key long, run long"
+    )
     firsts = saved(_per_text(firsts).toDF("key", "firsts"), "first-occurrences")
 
     settled = texts.join(lone, "key", "left").join(firsts, "key", "left").selectExpr(
@@ -81,7 +85,9 @@ def _lone_stretches(texts: DataFrame, length: int) -> DataFrame:
     outline = partial(_outline_stretches, length=length, anchor=_anchor_lengths(length)[0])
     whole = texts.selectExpr("*", _NOTHING_SETTLED)
     buckets = map_batches(whole, outline, "bucket long, key long, run long").groupBy("bucket")
-    counted = buckets.agg(F.count("*").alias("n"), F.max("key").alias("key"), F.max("run").alias("run"))
+    counted = buckets.agg(
+        F.count("*").alias("n"), F.max("key").alias("key"), F.max("run").alias("run")
+    )
     return counted.where("n = 1").select("key", "run")
 
 
@@ -98,7 +104,9 @@ def _contested_stretches(texts: DataFrame, length: int, limit: int) -> Iterator[
             return
         yield lookup(stretches, crowded, ["bucket"], "left_anti")
         texts = lookup(stretches, crowded, ["bucket"], "left_semi")
-        texts = texts.repartition("key", "start").selectExpr("key", "start", "text", _NOTHING_SETTLED)
+        texts = texts.repartition("key", "start").selectExpr(
+            "key", "start", "text", _NOTHING_SETTLED
+        )
 
 
 def _earliest_copies(stretches: DataFrame) -> DataFrame:
@@ -147,7 +155,9 @@ def _cut_stretches(batches: Batches, length: int, anchor: int) -> Batches:
         sizes = found["size"] + length - 1
         content = found["data"][ragged.ranges(found["at"], sizes)]
         columns = {name: found[name] for name in ("bucket", "key", "start")}
-        yield pa.record_batch(columns | {"text": ragged.to_binary(content, ragged.bounds_of(sizes))})
+        yield pa.record_batch(
+            columns | {"text": ragged.to_binary(content, ragged.bounds_of(sizes))}
+        )
 
 
 def _first_occurrences(batches: Batches, length: int) -> Batches:

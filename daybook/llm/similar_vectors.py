@@ -2,9 +2,9 @@
 
 The top of a tree lives in DataFrames. Level by level, nodes with too many points are split around
 well-separated centres, and the surviving node pairs are replaced by the pairs of their children
-that the covering radii leave in doubt. Pairs that are too far apart are dropped. Pairs that are close
-throughout, as in a crowd of near copies, are counted whole. Each pair of small nodes that is left
-becomes a tile, in which a task carries the traversal on to single points (``kernels.cover_tree``).
+that the covering radii leave in doubt. Pairs that are too far apart are dropped. Pairs that are
+close throughout, as in a crowd of near copies, are counted whole. Each pair of small nodes that is
+left is a tile, in which a task carries the traversal on to single points (``kernels.cover_tree``).
 
 Equal vectors are folded first. Pruning needs structure: for vectors spread evenly over many
 dimensions no exact method can skip much, and the tiles of a label grow with its size squared.
@@ -31,7 +31,9 @@ _CENTRE_SAMPLE = 256
 _CENTRES = "node long, centres array<struct<key: long, n_parts: long, vector: array<double>>>"
 
 
-def vector_classes(vectors: DataFrame, min_cosine: float = 0.98, node_points: int = 2048) -> DataFrame:
+def vector_classes(
+    vectors: DataFrame, min_cosine: float = 0.98, node_points: int = 2048
+) -> DataFrame:
     """For each row of (``vec_id``, ``embedding``, ``label``): its links and its class.
 
     Two rows are linked if their labels and lengths are equal and their cosine, in double precision,
@@ -55,7 +57,9 @@ def vector_classes(vectors: DataFrame, min_cosine: float = 0.98, node_points: in
     return classes.selectExpr("vec_id", "n_links", "component_id", "key = root AS kept")
 
 
-def similar_pairs(vectors: DataFrame, min_cosine: float = 0.98, node_points: int = 2048) -> DataFrame:
+def similar_pairs(
+    vectors: DataFrame, min_cosine: float = 0.98, node_points: int = 2048
+) -> DataFrame:
     """Each link of ``vector_classes`` between different vectors, as ``vec_id`` < ``other_id``.
 
     Equal vectors of a label are represented by the one with the smallest id.
@@ -72,27 +76,34 @@ def _distinct_points(vectors: Keyed) -> tuple[DataFrame, DataFrame]:
     """Each row's ``point`` and its number of ``copies``; and the points, as unit vectors."""
     rows = vectors.select("label", F.col("embedding").cast("array<double>").alias("vector"))
     is_usable = F.expr(
-        "label IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x <> 0)"
+        "label IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) "
+        "AND exists(vector, x -> x <> 0)"
     ).eqNullSafe(True)
     usable = rows.where(is_usable)
-    folded = usable.groupBy("label", "vector").agg(F.min("key").alias("point"), F.count("*").alias("copies"))
+    folded = usable.groupBy("label", "vector").agg(
+        F.min("key").alias("point"), F.count("*").alias("copies")
+    )
     folded = saved(folded, "distinct-vectors")
     members = lookup(usable, folded, ["label", "vector"], "inner").select("key", "point", "copies")
     loners = rows.where(~is_usable).selectExpr("key", "key AS point", "1L AS copies")
     root = F.xxhash64("label", F.size("vector")).alias("node")
     points = folded.select(root, F.col("point").alias("key"), "copies", "vector")
-    points = map_batches(points, _normalise, "node long, key long, copies long, vector array<double>")
+    points = map_batches(
+        points, _normalise, "node long, key long, copies long, vector array<double>"
+    )
     return members.union(loners), saved(points, "tree-points")
 
 
 def _walk_down(
     points: DataFrame, min_cosine: float, node_points: int, count_whole: bool
 ) -> tuple[DataFrame, list[DataFrame]]:
-    """The points of the tiles that are left, and for each level the links that were counted whole."""
+    """The points of the tiles that are left, and by level the links that were counted whole."""
     if node_points < 1:
         raise ValueError("node_points must be at least 1")
     roots = points.groupBy("node").agg(*_node_totals())
-    nodes = saved(roots.selectExpr("*", "CAST(NULL AS array<double>) AS centre", "2D AS radius"), "nodes")
+    nodes = saved(
+        roots.selectExpr("*", "CAST(NULL AS array<double>) AS centre", "2D AS radius"), "nodes"
+    )
     pairs, whole, reach = nodes.selectExpr("node AS a", "node AS b"), [], float(chord(min_cosine))
     for level in count():
         large = nodes.where(F.col("size") > node_points).select("node", "size")
@@ -116,7 +127,9 @@ def _walk_down(
 
 
 def _node_totals() -> list[Column]:
-    return [F.count("*").alias("size"), F.sum("copies").alias("n_rows"), F.min("key").alias("first")]
+    return [
+        F.count("*").alias("size"), F.sum("copies").alias("n_rows"), F.min("key").alias("first")
+    ]
 
 
 def _whole_links(pairs: DataFrame, nodes: DataFrame, points: DataFrame) -> DataFrame:
@@ -124,11 +137,13 @@ def _whole_links(pairs: DataFrame, nodes: DataFrame, points: DataFrame) -> DataF
     both_ways = pairs["a", "b"].union(pairs.where("a <> b")["b", "a"]).toDF("own", "node")
     partners = lookup(both_ways, nodes["node", "n_rows", "first"], ["node"], "inner")
     credits = partners.groupBy("own").agg(F.sum("n_rows").alias("n"), F.min("first").alias("root"))
-    bridges = lookup(partners, credits, ["own"], "inner").selectExpr("first AS key", "0L AS n", "root")
+    bridges = lookup(partners, credits, ["own"], "inner").selectExpr(
+        "first AS key", "0L AS n", "root"
+    )
     with_itself = pairs.where("a = b").selectExpr("a AS own", "true AS counts_itself")
     credits = credits.join(with_itself, "own", "left").withColumnRenamed("own", "node")
-    credited = lookup(points, credits, ["node"], "inner")
-    return credited.selectExpr("key", "n - IF(counts_itself, copies, 0) AS n", "root").union(bridges)
+    others = F.expr("n - IF(counts_itself, copies, 0) AS n")
+    return lookup(points, credits, ["node"], "inner").select("key", others, "root").union(bridges)
 
 
 def _split(
@@ -141,10 +156,14 @@ def _split(
     """
     luck = F.xxhash64("key", F.lit(level))
     drawn = F.row_number().over(Window.partitionBy("node").orderBy(luck))
-    chances = lookup(points, large, ["node"], "inner").where(F.pmod(luck, "size") < 2 * _CENTRE_SAMPLE)
+    chances = lookup(points, large, ["node"], "inner").where(
+        F.pmod(luck, "size") < 2 * _CENTRE_SAMPLE
+    )
     sample = chances.withColumn("drawn", drawn).where(F.col("drawn") <= _CENTRE_SAMPLE)
     choose = partial(_choose_centres, node_points=node_points)
-    centres = saved(map_batches(sample.sortWithinPartitions("node", "drawn"), choose, _CENTRES), "centres")
+    centres = saved(
+        map_batches(sample.sortWithinPartitions("node", "drawn"), choose, _CENTRES), "centres"
+    )
 
     def offer(centre: Column) -> Column:
         distance = _distance(F.col("vector"), centre["vector"]).alias("distance")
@@ -154,7 +173,9 @@ def _split(
     nearest = F.array_min(F.transform("centres", offer)).alias("nearest")
     moved = lookup(points, centres, ["node"]).select(*points.columns, nearest)
     moved = saved(moved, "tree-points").select("*", "nearest.*", F.col("node").alias("parent"))
-    moved = moved.withColumn("node", F.expr("IF(nearest IS NULL, node, xxhash64(node, centre_key, part))"))
+    moved = moved.withColumn(
+        "node", F.expr("IF(nearest IS NULL, node, xxhash64(node, centre_key, part))")
+    )
     children = moved.where("nearest IS NOT NULL").groupBy("parent", "node", "centre_key")
     children = children.agg(*_node_totals(), F.max("distance").alias("radius"))
     places = centres.select(F.inline("centres")).selectExpr("key AS centre_key", "vector AS centre")
@@ -162,7 +183,7 @@ def _split(
 
 
 def _child_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs of children, with the ``nearest`` and ``farthest`` that two of their points can be."""
+    """The pairs of children, with the ``nearest`` and ``farthest`` that their points can be."""
     for side in "ab":
         children = nodes.select(F.col("parent").alias(side), F.struct("*").alias(f"child_{side}"))
         pairs = lookup(pairs, children, [side], "inner")
@@ -203,7 +224,9 @@ def _choose_centres(batches: Batches, node_points: int) -> Batches:
         n_children = min(_FAN_OUT, sample["size"][0].as_py() // node_points + 1)
         chosen, n_nearest = farthest_first(vectors, n_children)
         n_parts = np.maximum(np.rint(n_children * n_nearest / len(sample)), 1).astype(np.int64)
-        centres = sample.select(["key", "vector"]).take(chosen).add_column(1, "n_parts", pa.array(n_parts))
+        centres = sample.select(["key", "vector"]).take(chosen).add_column(
+            1, "n_parts", pa.array(n_parts)
+        )
         listed = ragged.to_lists(centres.to_struct_array(), [0, len(chosen)])
         yield pa.record_batch({"node": sample["node"][:1], "centres": listed})
 

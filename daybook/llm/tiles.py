@@ -31,7 +31,9 @@ def spanning_links(members: DataFrame, forests: Forests, load: Column) -> DataFr
     ``load`` is the share of a block that a member takes up; a tile holds up to two blocks.
     """
     members = saved(members.withColumn("load", F.least(load, F.lit(0.5))), "group-members")
-    sizes = members.groupBy("group").agg(F.count("*").alias("n"), F.ceil(F.sum("load")).alias("n_blocks"))
+    sizes = members.groupBy("group").agg(
+        F.count("*").alias("n"), F.ceil(F.sum("load")).alias("n_blocks")
+    )
     large = saved(sizes.where("n_blocks > 1"), "large-groups")
     if large.isEmpty():
         return _link(members, F.array(F.lit(0)), forests).drop("group")
@@ -71,10 +73,14 @@ def _link(
     members: DataFrame, tiles: Column, forests: Forests, is_hub: Column | None = None
 ) -> DataFrame:
     """Send each member to the listed tiles of its group. Hubs come first, so they become roots."""
-    dealt = members.withColumn("tile", F.explode(tiles)).withColumn("tile", F.xxhash64("group", "tile"))
+    dealt = members.withColumn("tile", F.explode(tiles)).withColumn(
+        "tile", F.xxhash64("group", "tile")
+    )
     order = ["tile", "key"] if is_hub is None else ["tile", ~is_hub, "key"]
     in_tiles = dealt.repartition("tile").sortWithinPartitions(*order)
-    return map_batches(in_tiles, partial(_links, forests=forests), "group long, key long, root long")
+    return map_batches(
+        in_tiles, partial(_links, forests=forests), "group long, key long, root long"
+    )
 
 
 def _links(batches: Batches, forests: Forests) -> Batches:

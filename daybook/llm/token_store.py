@@ -2,7 +2,7 @@
 
 A shard is one compressed file with the ids of a run of documents, in ascending ``doc_id`` order. It
 holds the bit-planes, the alphabet, and the ids and lengths of its documents. The container is a
-one-row Parquet file, so Spark commits shards on any file system and a lost task leaves no half file.
+one-row Parquet file, so Spark commits shards on any file system and lost tasks leave no half file.
 Counting, finding and fetching tokens work on the planes, without decoding the shard.
 """
 
@@ -25,7 +25,8 @@ from daybook.llm.kernels.wavelet import WaveletMatrix
 from daybook.llm.tokens import Encoder, encodable
 
 _CONTENT = (
-    "n_tokens long, doc_ids array<long>, doc_tokens array<long>, alphabet array<long>, planes binary"
+    "n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
+    "alphabet array<long>, planes binary"
 )
 _TOKENS_PER_BATCH = 1 << 20
 
@@ -39,7 +40,7 @@ class _Shard(NamedTuple):
 
 @dataclass(frozen=True)
 class TokenStore:
-    """The shard files in a folder. A token's ``position`` counts the ids before it in the corpus."""
+    """The shard files in a folder. A token's ``position`` counts all ids before it."""
 
     spark: SparkSession
     path: str
@@ -97,7 +98,9 @@ def _build_shards(batches: Batches, encoder: Encoder, shard_tokens: int) -> Batc
     for doc_ids, ids, bounds in encoder.encode(batches):
         doc_tokens = np.diff(bounds)
         for part in even_parts(doc_tokens, max(shard_tokens // 8, 1)):
-            held.append((doc_ids[part], doc_tokens[part], ids[bounds[part.start] : bounds[part.stop]]))
+            held.append(
+                (doc_ids[part], doc_tokens[part], ids[bounds[part.start] : bounds[part.stop]])
+            )
             n_tokens += doc_tokens[part].sum()
             if n_tokens >= shard_tokens:
                 yield _shard_row(*zip(*held))

@@ -10,7 +10,9 @@ _SYLLABLES = ["an", "be", "ção", "di", "el", "fo", "gü", "ha", "in", "jo", "k
 _VOCABULARY = [a + b + c for a in _SYLLABLES for b in _SYLLABLES for c in ("", "s", "r")]
 
 # Names that the operators use for their own columns, in and out of their case.
-CLASHING = ["key", "KEY_", "root", "group", "copy", "draw", "size", "kept", "start", "row", "_range", "a.b"]
+CLASHING = [
+    "key", "KEY_", "root", "group", "copy", "draw", "size", "kept", "start", "row", "_range", "a.b"
+]
 
 
 def prose(seed: int, n_words: int = 120) -> str:

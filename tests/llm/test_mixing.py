@@ -28,7 +28,9 @@ def assert_targets_met(mix, rows):
     targets = brute_force.mix_targets(sizes)
     for row in result:
         assert 0 <= row.taken <= 3 * row.size
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         assert abs(taken[row.source] - row.target) <= 2 * mix.block_words
 
 
@@ -39,7 +41,9 @@ def mix(spark):
 
 def test_targets_are_capped_reshared_and_met(mix):
     assert_targets_met(mix, ROWS)
-    assert all(row.taken == 3 * row.size for row in mix.per_document().where("source = 'Z'").collect())
+    assert all(
+        row.taken == 3 * row.size for row in mix.per_document().where("source = 'Z'").collect()
+    )
 
 
 def test_shard_quotas_equal_those_of_dealing_block_by_block(mix):
@@ -53,7 +57,9 @@ def test_shard_quotas_equal_those_of_dealing_block_by_block(mix):
         if spent + n_words / 2 > budget:
             break
         quotas[spent // (128 * mix.block_words), winner] += 1
-        seats[winner], left[winner], spent = seats[winner] + 1, left[winner] - n_words, spent + n_words
+        seats[winner] += 1
+        left[winner] -= n_words
+        spent += n_words
     assert {(row.shard, row.source): row.n_blocks for row in mix.quotas.collect()} == quotas
 
 
@@ -67,7 +73,9 @@ def test_documents_come_whole_and_about_as_often_as_they_are_taken(spark, mix):
     mixed = tuples(mix.documents())
     assert set(mixed) <= set(tuples(documents(spark, ROWS)))
     copies = Counter(row[0] for row in mixed)
-    assert all(abs(copies[r.doc_id] * r.size - r.taken) <= r.size / 2 for r in mix.per_document().collect())
+    assert all(
+        abs(copies[r.doc_id] * r.size - r.taken) <= r.size / 2 for r in mix.per_document().collect()
+    )
 
 
 def test_odd_rows_are_each_a_document(spark):

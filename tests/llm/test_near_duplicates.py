@@ -7,12 +7,23 @@ from daybook.llm.components import smallest_reachable
 from daybook.llm.kernels.minhash import Similarity
 from daybook.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tests.llm import brute_force
-from tests.llm.corpus import CLASHING, LONG_TEXT, ODD_IDS, ODD_TEXTS, documents, edited, prose, tuples
+from tests.llm.corpus import (
+    CLASHING,
+    LONG_TEXT,
+    ODD_IDS,
+    ODD_TEXTS,
+    documents,
+    edited,
+    prose,
+    tuples,
+)
 
 
 def test_odd_texts_chains_and_pairs_at_the_threshold(spark):
     words = [f"w{n}" for n in range(200)]
-    texts = [*ODD_TEXTS, *ODD_TEXTS[:-1], edited(LONG_TEXT, 1, 500), "ONE", "É", "é", "a b", "a  B\n"]
+    texts = [
+        *ODD_TEXTS, *ODD_TEXTS[:-1], edited(LONG_TEXT, 1, 500), "ONE", "É", "é", "a b", "a  B\n"
+    ]
     texts += [" ".join(words[:n]) for n in (34, 44, 58)]
     texts += [" ".join(words[n : n + 50]) for n in range(140, 80, -5)]
     classes = tuples(near_duplicate_classes(documents(spark, texts)))
@@ -31,7 +42,11 @@ def test_bands_and_sketches_pass_pairs_at_the_threshold_and_stop_distant_ones():
     similarity = Similarity()
 
     def passing(n_shared: int) -> np.ndarray:
-        texts = [" ".join(f"{pair}.{n}" for n in range(k + 4)) for pair in range(3000) for k in (40, n_shared)]
+        texts = [
+            " ".join(f"{pair}.{n}" for n in range(k + 4))
+            for pair in range(3000)
+            for k in (40, n_shared)
+        ]
         samples = similarity.samples(similarity.shingle_sets(pa.array(texts)))
         bands, sketches = similarity.bands(samples), similarity.odd_sketches(samples)
         odd_bits = np.bitwise_count(sketches[::2] ^ sketches[1::2]).sum(axis=1)

@@ -19,7 +19,9 @@ def test_each_window_is_as_full_as_any_with_the_longest_item_left(lengths):
     assert sorted(item for window in windows for item in window) == list(range(len(lengths)))
     for window in windows:
         *others, longest = sorted(left.elements())
-        sums = {longest + sum(some) for n in range(len(others) + 1) for some in combinations(others, n)}
+        sums = {
+            longest + sum(some) for n in range(len(others) + 1) for some in combinations(others, n)
+        }
         assert sum(lengths[item] for item in window) == max(total for total in sums if total <= 20)
         left -= Counter(lengths[item] for item in window)
 
@@ -56,8 +58,6 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark):
     docs = documents(spark, ["a " * 7, "a " * 8])
     sequences = pack_documents(docs, Encoder.load(spark, end_id=2), capacity=12, min_fill=0)
     padded = pad_sequences(sequences, 12, pad_id=9).orderBy("n_tokens").collect()
-    assert [(row.n_padding, np.frombuffer(row.ids, ID_TYPE)[-4:].tolist().count(9)) for row in padded] == [
-        (0, 0),
-        (3, 3),
-    ]
+    assert [row.n_padding for row in padded] == [0, 3]
+    assert np.frombuffer(padded[1].ids, ID_TYPE)[-4:].tolist() == [2, 9, 9, 9]
     assert [len(row.ids) // 4 for row in padded] == [8, 12]

@@ -9,7 +9,9 @@ from daybook.llm.pii import find_personal_data, redact_personal_data
 from tests.llm import brute_force
 from tests.llm.corpus import CLASHING, LONG_TEXT, ODD_TEXTS, documents, tuples
 
-PARTS = [*"@@..--  +(a_é😀٣019", "255", "256", "1.2.3", "4111 1111 1111 1111", "+1 (555) 01", "x@y.z"]
+PARTS = [
+    *"@@..--  +(a_é😀٣019", "255", "256", "1.2.3", "4111 1111 1111 1111", "+1 (555) 01", "x@y.z"
+]
 
 
 @settings(max_examples=1500, deadline=None, derandomize=True)
@@ -40,8 +42,9 @@ def test_further_kinds_are_expanded_from_their_anchors(kind, before, value, afte
 
 def test_look_alikes_are_left_alone():
     text = (
-        "At 12:30:45 on 2024-01-30, version 1.2.3 of std::vector cost 1+1 @home; the hotel 5550100199, "
-        "my account of 1999, the secret: happiness. GB00 WEST 1234 5698 7654 32 https://example.org:80/a"
+        "At 12:30:45 on 2024-01-30, version 1.2.3 of std::vector cost 1+1 @home; "
+        "the hotel 5550100199, my account of 1999, the secret: happiness. "
+        "GB00 WEST 1234 5698 7654 32 https://example.org:80/a"
     )
     assert find_spans(text) == []
 

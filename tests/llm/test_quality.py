@@ -39,12 +39,16 @@ def test_the_ratio_rejects_junk_that_passes_the_base_rules(spark):
 
 def test_without_trusted_text_only_the_base_rules_reject(spark):
     half_repeated = " ".join(f"w{n}" for n in [*range(15), *range(100, 130), *range(15)])
-    texts = [*ODD_TEXTS, prose(1, 49), prose(1, 50), half_repeated, half_repeated.replace("w100 ", "")]
+    texts = [
+        *ODD_TEXTS, prose(1, 49), prose(1, 50), half_repeated, half_repeated.replace("w100 ", "")
+    ]
     rows = [*enumerate(texts, 10), *ODD_IDS[:2], ODD_IDS[-1]]
     docs = documents(spark, rows)
     verdicts = tuples(QualityRules.fit(docs, docs.limit(0)).verdicts(docs))
     expected = [(doc_id, *brute_force.base_counts(text)) for doc_id, text in rows]
-    assert sorted(verdicts, key=str) == sorted(((*row, not row[-1], 0.0) for row in expected), key=str)
+    assert sorted(verdicts, key=str) == sorted(
+        ((*row, not row[-1], 0.0) for row in expected), key=str
+    )
     assert [row[7] for row in verdicts[-5:-1]] == [False, True, True, False]
 
 
@@ -60,7 +64,9 @@ def test_the_ranker_sorts_unseen_texts_and_copes_with_odd_rows_and_labels(spark)
 
 
 def test_a_given_share_of_the_corpus_is_dropped(spark):
-    scores = quality_scores(documents(spark, TEXTS), labels_of(spark, [(0, 0), (1, 1)]), drop_share=0.4)
+    scores = quality_scores(
+        documents(spark, TEXTS), labels_of(spark, [(0, 0), (1, 1)]), drop_share=0.4
+    )
     assert scores.where("NOT kept").count() == 80
 
 

@@ -69,7 +69,9 @@ def test_repeated_spans(results, texts):
 def test_personal_data(results, texts):
     for doc_id, *counts, digest, listed in rows_of(results["personal_data"]):
         spans = brute_force.personal_spans(texts[doc_id])
-        kinds, base = Counter(span[0] for span in spans), ",".join(f"{k}:{a}:{b}" for k, a, b in spans)
+        kinds, base = Counter(span[0] for span in spans), ",".join(
+            f"{k}:{a}:{b}" for k, a, b in spans
+        )
         assert counts == [kinds[kind] for kind in ("email", "ip", "card", "phone")]
         assert digest == hashlib.sha256(base.encode()).hexdigest() and listed.startswith(base)
 
@@ -85,7 +87,9 @@ def test_tokens_are_packed_stored_and_counted(results, texts, encode):
     assert rows_of(results["token_files"]) == [
         (n, start, len(own) + 1, crc32([*own, 1])) for (n, own), start in zip(ids.items(), starts)
     ]
-    assert {row[0]: row[1] for row in rows_of(results["token_lengths"])} == Counter(map(len, ids.values()))
+    assert {row[0]: row[1] for row in rows_of(results["token_lengths"])} == Counter(
+        map(len, ids.values())
+    )
     pieces, n_tokens = rows_of(results["packed_pieces"]), sum(len(own) + 1 for own in ids.values())
     assert all(crc == crc32([*ids[n], 2][at : at + size]) for n, at, size, crc, *_ in pieces)
     assert sum(piece[2] for piece in pieces) == n_tokens
@@ -100,7 +104,9 @@ def test_both_quality_filters_agree_with_the_labels(results, texts, sample_dir):
     assert (held_out.predicted == held_out.quality).mean() >= 0.97
 
     verdicts = results["quality_verdicts"]
-    assert [row[1:7] for row in rows_of(verdicts)] == list(map(brute_force.base_counts, texts.values()))
+    assert [row[1:7] for row in rows_of(verdicts)] == list(
+        map(brute_force.base_counts, texts.values())
+    )
     passed = verdicts.to_pandas().query("not base_failed").merge(labels)
     assert (passed.kept == passed.quality).mean() >= 0.99
 
@@ -115,7 +121,12 @@ def test_empty_tables_give_empty_results(spark, sample_dir, tmp_path):
 
 def test_each_stage_of_the_pipeline_takes_effect_on_odd_rows(spark, tmp_path, encode):
     # The address and the junk are made up for the test.
-    texts = [*ODD_TEXTS, edited(prose(2), 1, 1), f"{prose(8)} ana@mail.example", prose(9, 9000).replace(" ", " | ")]
+    texts = [
+        *ODD_TEXTS,
+        edited(prose(2), 1, 1),
+        f"{prose(8)} ana@mail.example",
+        prose(9, 9000).replace(" ", " | "),
+    ]
     docs = documents(spark, [*((n, text, "web") for n, text in enumerate(texts, 10)), *ODD_IDS])
     docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
     good = spark.createDataFrame([(16, 1), (None, None)], "doc_id long, quality int")
@@ -134,7 +145,9 @@ def test_each_stage_of_the_pipeline_takes_effect_on_odd_rows(spark, tmp_path, en
     assert sum(row.n_tokens for row in packed) == sum(len(encode(row.text)) + 1 for row in mixed)
 
 
-def test_a_stopped_pipeline_resumes_behind_its_last_finished_stage(spark, sample_dir, tmp_path, monkeypatch):
+def test_a_stopped_pipeline_resumes_behind_its_last_finished_stage(
+    spark, sample_dir, tmp_path, monkeypatch
+):
     first = Mock(side_effect=lambda spark, docs, _: docs.where("doc_id < 3"))
     second = Mock(side_effect=[InterruptedError, spark.range(2)])
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])

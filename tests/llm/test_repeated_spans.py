@@ -29,7 +29,9 @@ def test_suffixes_are_sorted_like_their_prefixes(parts, depth, bucket_size):
     order, differs = sort_suffixes(np.frombuffer(data, np.uint8), starts, bounds, depth)
     keys = [(start // bucket_size, data[start : start + depth]) for start in starts]
     assert order.tolist() == sorted(starts, key=keys.__getitem__)
-    assert differs.tolist() == [n == 0 or keys[s] != keys[order[n - 1]] for n, s in enumerate(order)]
+    assert differs.tolist() == [
+        n == 0 or keys[s] != keys[order[n - 1]] for n, s in enumerate(order)
+    ]
 
 
 def test_repeats_within_and_across_odd_texts(spark):

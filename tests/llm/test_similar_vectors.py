@@ -10,7 +10,9 @@ from tests.llm.corpus import tuples, with_clashing_columns
 
 
 def table(spark, rows):
-    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()})
+    schema = pa.schema(
+        {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()}
+    )
     rows = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     return with_clashing_columns(spark.createDataFrame(rows).coalesce(3))
 
@@ -39,7 +41,8 @@ def test_nodes_cover_their_points_and_children_lie_on_a_lower_level():
     tree = CoverTree(points)
     for node in np.flatnonzero(tree.radius > 1e-5):
         own, children = tree.points(np.array([node])), tree.children(np.array([node]))
-        assert np.linalg.norm(points[own] - tree.centre[node], axis=1).max() <= tree.radius[node] + 1e-7
+        distances = np.linalg.norm(points[own] - tree.centre[node], axis=1)
+        assert distances.max() <= tree.radius[node] + 1e-7
         assert tree.points(children).tolist() == own.tolist()
         assert tree.radius[children].max() <= 2 ** np.ceil(np.log2(tree.radius[node])) / 2
 
