@@ -90,7 +90,9 @@ def unmatched_pickups(sessions: DataFrame, events: DataFrame) -> DataFrame:
     ``finding`` is ``session_missing``, ``event_missing``, or ``session_stale`` for a stored session
     that lacks its pickup. ``check_date`` is the day to request again.
     """
-    pickups = events.where(clean_label("evento") == "atendimento").select(*SESSION_KEY, "data_consulta")
+    pickups = events.where(clean_label("evento") == "atendimento").select(
+        *SESSION_KEY, "data_consulta"
+    )
     stays = sessions.selectExpr(
         *SESSION_KEY, "true AS is_session", "date(inicio_do_atendimento_humano) AS handled_on"
     )

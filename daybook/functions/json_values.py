@@ -35,9 +35,9 @@ _NUMBER_MARK = f"~{uuid.uuid4().hex}~"
 def strict_document(text: Column) -> Column:
     """The shape of one RFC 8259 value without repeated member names; null for anything else.
 
-    A text that no variant can hold is checked by the streaming reader instead, and only its outline,
-    with every string value cut to one character, becomes a variant. So size never makes a valid
-    text null: if even its outline may be too large, this raises. Read the result through
+    A text that no variant can hold is checked by the streaming reader instead, and only its
+    outline, with every string value cut to one character, becomes a variant. So size never makes a
+    valid text null: if even its outline may be too large, this raises. Read the result through
     :class:`JsonValue`.
     """
     outline = F.regexp_replace(text, _NAME_OR_STRING, "$1$2$3")

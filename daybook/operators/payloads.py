@@ -141,7 +141,9 @@ class PersonPayload(Payload):
         is_open = self.report.keeps_other_fields
         event_type = "map<string, string>" if is_open else self._struct_of("string")
         by_person = self._by_person(protect_numbers(body), data, event_type)
-        return F.transform_values(by_person, lambda _, events: F.transform(events, self._as_written))
+        return F.transform_values(
+            by_person, lambda _, events: F.transform(events, self._as_written)
+        )
 
     def items(self, content: Column) -> Column:
         return F.flatten(F.map_values(content))

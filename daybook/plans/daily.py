@@ -64,7 +64,9 @@ def fetch_and_load(
             stored = _stored_sessions(targets[job], checked.replies)
         else:
             stored = _stored_events(targets[job], checked.window)
-        days = checked.ledger.join(checked.replies["payload_id", "http_status"], "payload_id", "left")
+        days = checked.ledger.join(
+            checked.replies["payload_id", "http_status"], "payload_id", "left"
+        )
         columns = days.select(F.lit(job).alias("job"), *USER_DAY, "http_status", "status", "n_rows")
         return _with_stored(columns, stored)
 
@@ -85,8 +87,8 @@ def retry_failed_days(
 
     A day is asked for if its newest landed reply failed or it has none, and until an answer doesn't
     fail. ``wait(n)`` is called before retry n. Nothing is deleted, so this isn't for a table whose
-    failed days kept their rows. Returns the outcome, and the run's ``ledger``: for each user and day
-    its ``n_retries``, last ``status`` and ``n_rows``, and its ``n_stored`` target rows.
+    failed days kept their rows. Returns the outcome, and the run's ``ledger``: for each user and
+    day its ``n_retries``, last ``status`` and ``n_rows``, and its ``n_stored`` target rows.
     """
     job = "failed_days_retry"
     landed = read_landing(run.spark, fetcher.landing)

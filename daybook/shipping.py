@@ -27,7 +27,9 @@ def ship_package(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             for module in _PACKAGE.rglob("*.py"):
-                archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+                archive.writestr(
+                    module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes()
+                )
         path = f"{new_folder(spark, 'code')}/{_ARCHIVE}"
         files.create(spark, path, content.getvalue())
         context.addPyFile(path)

@@ -24,7 +24,9 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     names = files.list_names(spark, path)
     reports = [f"{path}/{name}" for name in names if name.startswith("report=")]
     if not reports:
-        return read_parquet(spark, REPLY_SCHEMA, *[path] if names else []).select(REPLY_SCHEMA.names)
+        return read_parquet(spark, REPLY_SCHEMA, *[path] if names else []).select(
+            REPLY_SCHEMA.names
+        )
     filed = spark.read.schema(_WITH_FOLDERS).option("basePath", path).parquet(*reports)
     columns = (F.col(_FOLDER_COLUMNS.get(name, name)).alias(name) for name in REPLY_SCHEMA.names)
     plain = (f"{path}/{name}" for name in names if not name.startswith("report="))

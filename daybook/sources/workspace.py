@@ -88,7 +88,7 @@ class Run:
         return files.exists(self.spark, self.path(f"{name}/_SUCCESS")) and self._claim(name)
 
     def _claim(self, name: str) -> bool:
-        """Whether a step's folder is the run's own, because it wasn't there when first asked for."""
+        """Whether a step's folder is the run's own: it wasn't there when first asked for."""
         is_free = not files.exists(self.spark, self.path(name))
         return self.remember(f"_steps/{name}", lambda: {"own": is_free})["own"]
 

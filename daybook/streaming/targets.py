@@ -67,7 +67,9 @@ def replace_event_days(
 
     def apply_batch(landed: DataFrame, batch: Run) -> None:
         usable = _newest_usable(landed, batch)
-        applied = _Applied(run, batch, usable.select(*USER_DAY, *REPLY_ORDER), USER_DAY, REPLY_ORDER)
+        applied = _Applied(
+            run, batch, usable.select(*USER_DAY, *REPLY_ORDER), USER_DAY, REPLY_ORDER
+        )
         winners = batch.save("winners", applied.newer())
         asked = {day for (day,) in winners.select("query_date").distinct().collect()}
         if not asked:

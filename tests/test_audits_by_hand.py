@@ -67,7 +67,9 @@ def events(spark):
 
 
 def test_the_tables_are_reconciled_with_the_newest_good_replies(replies, sessions, events):
-    assert bag(reconciliation.reconcile_sessions(replies, sessions)) == {(1, day(24), 4, 1, 1, 1, 1): 1}
+    assert bag(reconciliation.reconcile_sessions(replies, sessions)) == {
+        (1, day(24), 4, 1, 1, 1, 1): 1
+    }
     assert bag(reconciliation.vanished_sessions(replies, sessions)) == {
         ("gone", "1", at(28), at(28), 1, 2): 1
     }
@@ -85,7 +87,8 @@ def test_gaps_and_failed_days(replies, users, events):
     assert failed["monthly"].n_failed_days == 30
     totals = fetches.count_loads(replies, users, TODAY).where("query_date IS NULL")
     assert bag(totals) == Counter([(97, None, 1, 0, 1, 0, 6, 4), (1, None, 1, 0, 0, 2, 4, 3)])
-    assert bag(previews.days_set_aside(replies, users, events, TODAY), "reason", "n_events_lost") == {
+    set_aside = previews.days_set_aside(replies, users, events, TODAY)
+    assert bag(set_aside, "reason", "n_events_lost") == {
         ("not_json", 1): 1,
         ("off_form", 0): 1,
         (None, 0): 4,
@@ -98,7 +101,9 @@ def test_what_the_service_sends(replies):
         (97, "Canal", True, 2, 6, 5, at(28), at(29), "string"): 1,
         (97, "CANAL", False, 1, 2, 2, at(30, 6), at(30, 6), ""): 1,
     }
-    assert bag(contents.rejected_values(replies).drop("payload_id")) == {(1, "ana", 1, "Ramal", "x"): 1}
+    assert bag(contents.rejected_values(replies).drop("payload_id")) == {
+        (1, "ana", 1, "Ramal", "x"): 1
+    }
     missing = previews.missing_fields(replies)
     assert bag(missing, "field_name", "sent_as", "n_records") == {("Canal", "CANAL", 2): 1}
     assert bag(previews.event_layouts(replies), "as_declared", "n_replies") == {(True, 1): 1}
@@ -163,7 +168,12 @@ def test_broken_sessions_are_counted_and_written_with_their_rules(spark, run):
     rows = [*SESSIONS, session(" ", nota=Decimal(6)), session("x", filas="a,,b", total_de_filas=3)]
     totals = tables.check_sessions(frame(spark, SESSION_SCHEMA, rows), run).where("n_broken > 0")
     assert bag(totals) == Counter(
-        [("key_repeated", 2, 6), ("key_missing", 1, 6), ("rating_range", 1, 6), ("queue_count", 1, 6)]
+        [
+            ("key_repeated", 2, 6),
+            ("key_missing", 1, 6),
+            ("rating_range", 1, 6),
+            ("queue_count", 1, 6),
+        ]
     )
     written = saved(run, "broken_rows").selectExpr("protocolo", "array_join(broken_rules, ' ')")
     assert bag(written) == {

@@ -77,7 +77,9 @@ def test_only_days_whose_newest_reply_failed_are_asked_again_and_appended_once(
     rows.append(reply(1, day(24), None, http_status=500, fetched_at=at(30, 7)))
     append_replies(frame(spark, REPLY_SCHEMA, rows), fetcher.landing)
     target = events_table(spark, run.path("events"))
-    refresh_events(read_landing(spark, fetcher.landing), target, ROLLING_LOAD, TODAY, run.part("first"))
+    refresh_events(
+        read_landing(spark, fetcher.landing), target, ROLLING_LOAD, TODAY, run.part("first")
+    )
 
     with stop_before_publishing("failed_days_retry"), pytest.raises(Stop):
         retry_failed_days(users, fetcher, target, TODAY, run.part("retry"))

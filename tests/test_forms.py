@@ -7,7 +7,12 @@ from pyspark.sql.types import StructType
 
 from daybook.functions import json_values
 from daybook.functions.forms import COUNT, DURATION, RATING, TIME, list_items
-from daybook.functions.json_values import protect_numbers, read_json, restore_numbers, strict_document
+from daybook.functions.json_values import (
+    protect_numbers,
+    read_json,
+    restore_numbers,
+    strict_document,
+)
 from daybook.functions.text import row_digest
 from daybook.windows import MONTHLY_LOAD, ROLLING_LOAD, SESSIONS_LOAD, DateWindow
 from tests.builders import day, frame
@@ -87,7 +92,9 @@ def test_numbers_are_protected_outside_strings_only(spark):
 
 def test_a_text_that_cannot_be_checked_raises_instead_of_being_rejected(spark, monkeypatch):
     monkeypatch.setattr(json_values, "_SURELY_FITS_VARIANT", 4)
-    assert evaluate(spark, lambda text: strict_document(text).isNull(), ["[1, 2,"]) == {"[1, 2,": True}
+    assert evaluate(spark, lambda text: strict_document(text).isNull(), ["[1, 2,"]) == {
+        "[1, 2,": True
+    }
     with pytest.raises(Exception, match="too many values"):
         evaluate(spark, strict_document, ['{"a":1,"a":2}'])
 

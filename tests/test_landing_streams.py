@@ -48,7 +48,9 @@ def test_streams_that_start_on_an_empty_folder_take_what_the_fetch_lands(spark,
         boards.track_queues: [queues],
     }
     replies = stream_parquet(spark, REPLY_SCHEMA, landing)
-    streams = [job(replies, *tables, run.part(job.__name__), "1 second") for job, tables in jobs.items()]
+    streams = [
+        job(replies, *tables, run.part(job.__name__), "1 second") for job, tables in jobs.items()
+    ]
     try:
         rows = replies_for(24, "a")
         answers = {str(row["report_id"]): Answer(200, row["body"]) for row in rows}
@@ -74,7 +76,9 @@ def test_small_batches_drop_nothing_and_the_feed_reads_only_their_days(spark, la
     feed, stored = event_feed.feed_table(spark, run.path("feed")), frame(spark, EVENT_SCHEMA, [])
 
     def deliver(*numbers: int) -> None:
-        append_replies(frame(spark, REPLY_SCHEMA, [replies_for(n, "a")[1] for n in numbers]), landing)
+        append_replies(
+            frame(spark, REPLY_SCHEMA, [replies_for(n, "a")[1] for n in numbers]), landing
+        )
         replies = stream_parquet(spark, REPLY_SCHEMA, landing, batch_bytes=1)
         event_feed.deliver_new_events(replies, stored, feed, run).awaitTermination()
 
@@ -120,6 +124,7 @@ def test_the_queue_board_sums_only_the_days_that_a_batch_changes(spark, landing,
     monkeypatch.setattr(boards, "_day_figures", watched)
     for rows in (replies_for(24, "moves") + replies_for(25, "stays"), replies_for(26, "moves")):
         append_replies(frame(spark, REPLY_SCHEMA, rows), landing)
-        boards.track_queues(stream_parquet(spark, REPLY_SCHEMA, landing), board, run).awaitTermination()
+        replies = stream_parquet(spark, REPLY_SCHEMA, landing)
+        boards.track_queues(replies, board, run).awaitTermination()
     assert summed == [{"moves", "stays"}, {"moves"}]
     assert bag(board.read(), "n_sessions", "oldest_open_at") == {(2, at(25, 8)): 1}

@@ -54,7 +54,9 @@ def test_a_key_with_a_third_of_the_rows_is_split(tiny_limits, join):
     assert "skew=true" in plan_of(joined)
 
 
-def test_unmatched_days_and_null_keys_enter_no_join_of_a_merge(tiny_limits, tmp_path, run, monkeypatch):
+def test_unmatched_days_and_null_keys_enter_no_join_of_a_merge(
+    tiny_limits, tmp_path, run, monkeypatch
+):
     days = {"matched": 2, "same day": 2, None: 2, "other day": 3}
     rows = [session(key, **{STARTED_AT: at(number)}) for key, number in days.items()]
     initial = write(tmp_path / "initial.parquet", SESSION_SCHEMA, rows)
@@ -71,7 +73,9 @@ def test_unmatched_days_and_null_keys_enter_no_join_of_a_merge(tiny_limits, tmp_
 
     watch("update_changed")
     watch("insert_new")
-    merge_sessions(frame(tiny_limits, SESSION_SCHEMA, [session("matched"), session("new")]), target, run)
+    merge_sessions(
+        frame(tiny_limits, SESSION_SCHEMA, [session("matched"), session("new")]), target, run
+    )
     assert joined == {"update_changed": {"matched", "same day"}, "insert_new": {"matched"}}
     assert bag(target.read(tag="action"), "action") == {"update": 1, "insert": 1, "retain": 3}
 

@@ -37,7 +37,11 @@ SESSION_CASES = {
     ),
     queues.top_outcomes: (
         [stay(start=at(5), tabulacao=code) for code in ("É ", "é", "c", "b", "a", " ")],
-        [(day(1), "q", 1, "é", 2, 0.4), (day(1), "q", 2, "a", 1, 0.2), (day(1), "q", 3, "b", 1, 0.2)],
+        [
+            (day(1), "q", 1, "é", 2, 0.4),
+            (day(1), "q", 2, "a", 1, 0.2),
+            (day(1), "q", 3, "b", 1, 0.2),
+        ],
     ),
     tickets.durations_in_seconds: (
         [stay(tempo_atendimento="25:00:01", tempo_no_bot="0:60:00", tempo_fila=" 0:00:01")],

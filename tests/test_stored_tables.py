@@ -35,7 +35,9 @@ def test_a_draft_is_not_seen_until_it_is_published(table, run):
     assert table.counts_of("distinct", run.part("other")) is None
 
 
-def test_a_run_is_still_known_after_many_later_ones_and_history_is_not_listed(table, run, monkeypatch):
+def test_a_run_is_still_known_after_many_later_ones_and_history_is_not_listed(
+    table, run, monkeypatch
+):
     draft = table.rewrite(lambda rows: rows)
     for number in range(101):
         replace(draft, base=table._current()).publish("fill", run.part(str(number)), {"n": number})

@@ -138,7 +138,9 @@ def test_a_number_in_an_event_keeps_its_spelling(spark):
 
 
 def test_a_rating_is_judged_as_written_also_under_an_escaped_name(spark):
-    bodies = [with_raw("Nota", raw).replace("Nota", r"N\u006fta") for raw in ("4.500", "12345678.25")]
+    bodies = [
+        with_raw("Nota", raw).replace("Nota", r"N\u006fta") for raw in ("4.500", "12345678.25")
+    ]
     assert verdicts(spark, SESSION_REPORT, bodies, "status") == [("failed",), ("loaded",)]
 
 
