@@ -10,23 +10,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from daybook.llm.batches import text_or_empty, text_slices
-from daybook.llm.kernels import ragged
+from daybook.llm.kernels.word_coder import WordCoder
 
 # Columns of ids are binary, with four bytes to an id, the lowest first.
 ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 _SLICE_BYTES = 1 << 22
-_REMEMBERED_WORDS = 1 << 20
-_TEXTS_PER_CALL = 2000
-_SPACING_PROBE = " It's  a test,\tof 12 words -\n\nand of 's\r\nÉΣ ́ white\x0bspace\x0c. "
 
 
 @dataclass(frozen=True)
@@ -37,8 +32,10 @@ class Encoder:
     end_id: int | None = None
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str | None = None, end_id: int | None = None) -> Encoder:
-        """Read a tokenizer file, by default one in ``$TOKENIZER_DIR``. Executors needn't have it."""
+    def load(
+        cls, spark: SparkSession, path: str | None = None, end_id: int | None = None
+    ) -> Encoder:
+        """Read a tokenizer file, by default one in ``$TOKENIZER_DIR``. Spark sends it to tasks."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         return cls(spark.sparkContext.broadcast(file.read_text(encoding="utf-8")), end_id)
 
@@ -58,60 +55,13 @@ class Encoder:
 
 def encodable(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``; a null text is empty, and broken UTF-8 becomes U+FFFD."""
-    return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
-
-
-class _WordCoder:
-    """Encodes each different word once, where the tokenizer ignores the white space around words.
-
-    The ids of the first million words are remembered, which in any language are the common ones.
-    Other tokenizers are given whole texts.
-    """
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        whole, *words = self._ids_of(pa.array([_SPACING_PROBE, *_SPACING_PROBE.split()])).to_pylist()
-        self._by_word = whole == [token for word in words for token in word]
-        self._words = pa.array([], pa.large_string())
-        self._word_ids = self._ids_of(self._words)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._by_word:
-            lists = self._ids_of(texts)
-            return lists.values.to_numpy(), lists.offsets.to_numpy()
-        split = pc.ascii_split_whitespace(texts)
-        words = split.values.dictionary_encode()
-        lists = self._recall(words.dictionary.cast(pa.large_string())).take(words.indices)
-        return lists.values.to_numpy(), lists.offsets.to_numpy()[split.offsets.to_numpy()]
-
-    def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of each of some different words."""
-        places = pc.index_in(self._words, words)
-        known = places.drop_null().to_numpy()
-        is_new = np.ones(len(words), bool)
-        is_new[known] = False
-        new_words = words.filter(is_new)
-        new_ids = self._ids_of(new_words)
-        lists = pa.concat_arrays([self._word_ids.filter(places.is_valid()), new_ids])
-        if len(self._words) < _REMEMBERED_WORDS:
-            is_short = pc.less(pc.binary_length(new_words), 32)
-            self._words = pa.concat_arrays([self._words, new_words.filter(is_short)])
-            self._word_ids = pa.concat_arrays([self._word_ids, new_ids.filter(is_short)])
-        return lists.take(np.argsort(np.concatenate([known, np.flatnonzero(is_new)])))
-
-    def _ids_of(self, texts: pa.Array) -> pa.Array:
-        parts = []
-        for first in range(0, len(texts) + 1, _TEXTS_PER_CALL):
-            some = texts[first : first + _TEXTS_PER_CALL].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([each.ids for each in encodings], pa.large_list(pa.uint32())))
-        return pa.concat_arrays(parts)
+    return docs.select(
+        F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text")
+    )
 
 
 @lru_cache(maxsize=1)
-def _coder(definition: str) -> _WordCoder:
+def _coder(definition: str) -> WordCoder:
     # Spark has given this task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _WordCoder(definition)
+    return WordCoder(definition)
