@@ -17,8 +17,14 @@ RECORD_ORDER = [*REPLY_ORDER, "item_index"]
 
 
 def fetch_bucket() -> Column:
-    """Where to cut a timeline of replies. Fetches come in bursts, so a day would be too coarse."""
-    return floor_minutes(F.col("fetched_at"), 10)
+    """Where to cut a timeline of replies: by the minute, since fetches come in bursts.
+
+    A scheduled fetch stamps all its replies with one whole minute, so those are cut by id as well.
+    """
+    minute = floor_minutes(F.col("fetched_at"), 1)
+    is_later = F.col("fetched_at") > minute
+    ids = F.when(is_later, 0).otherwise(F.shiftright("payload_id", 14))
+    return F.struct(minute.alias("minute"), is_later.alias("is_later"), ids.alias("ids"))
 
 
 def replies_to(replies: DataFrame, report: Report, window: DateWindow | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ from daybook.windows import ROLLING_LOAD, SESSIONS_LOAD, DateWindow, Load
 
 @dataclass(frozen=True)
 class Fetcher:
-    """Where to ask, where replies land, and the local time that they are stamped with."""
+    """Where to ask, where replies land, and their local time: that of the last fetch or later."""
 
     service: ReportService
     landing: str

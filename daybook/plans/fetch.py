@@ -17,8 +17,6 @@ from daybook.windows import DEFAULT_AS_OF, LOADS, Load
 
 # Dates whose windows cross a year's end, lie within a month, and cover a leap day.
 _PLANNED_DATES = (date(2024, 1, 3), DEFAULT_AS_OF, date(2024, 2, 3))
-# The ids that monotonically_increasing_id sets aside for each task.
-_IDS_PER_TASK = 1 << 33
 
 
 def plan_requests(
@@ -71,12 +69,15 @@ def land_replies(
     pending = requests.select(REQUEST_KEY).distinct().join(done, REQUEST_KEY, "left_anti")
     pending = materialize(pending, "pending-requests")
 
-    n_tasks = service.n_connections(spark)
-    n_waves = math.ceil(pending.count() / (n_tasks * share_size))
-    for wave in range(n_waves):
-        answers = service.fetch(pending.where(F.pmod(F.xxhash64(*REQUEST_KEY), n_waves) == wave))
-        ids = F.monotonically_increasing_id() + reserve_ids(spark, path, n_tasks * _IDS_PER_TASK)
-        append_replies(answers.withColumns({"payload_id": ids, "fetched_at": stamp}), path)
+    n_tasks, n_pending = service.n_connections(spark), pending.count()
+    n_waves = math.ceil(n_pending / (n_tasks * share_size))
+    row_in_task = F.monotonically_increasing_id() % (1 << 33)
+    for number in range(n_waves):
+        wave = pending.where(F.pmod(F.xxhash64(*REQUEST_KEY), n_waves) == number)
+        first_id = reserve_ids(spark, path, n_tasks * (wave.count() if n_waves > 1 else n_pending))
+        ids = first_id + n_tasks * row_in_task + F.spark_partition_id()
+        answers = service.fetch(wave).withColumns({"payload_id": ids, "fetched_at": stamp})
+        append_replies(answers, path)
     return read_landing(spark, path).where(is_own)
 
 

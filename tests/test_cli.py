@@ -132,8 +132,8 @@ def test_sessions_go_to_the_warehouse_and_back(spark, daybook, tmp_path):
     with trial_warehouse(spark) as table:
         database = f"--url {table.url} --table {table.name}"
         assert daybook(f"reload-warehouse --staged @staged {database}") == 0
-        assert daybook(f"export {database} --sessions @s --run-dir @run") == 0
-    assert bag(sessions_table(spark, str(tmp_path / "s")).read(), "protocolo") == {"a": 1}
+        assert daybook(f"export {database} --output @s --run-dir @run") == 0
+    assert bag(spark.read.parquet(str(tmp_path / "s")), "protocolo") == {"a": 1}
 
 
 def test_a_missing_option_is_named(daybook, capsys):
