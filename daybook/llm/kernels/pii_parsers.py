@@ -25,7 +25,8 @@ class Parser:
     """Expands an anchor to the bounds of one value.
 
     It steps left over at most ``reach`` of the characters ``leftwards``, reads ``form`` from there,
-    and checks the value: the form's group if it has one, or else all that it matched.
+    and checks the value: the form's group if it has one, or else all that it matched. A parser
+    that ``backs_up`` another kind reports only values that start outside that kind's spans.
     """
 
     kind: str
@@ -34,6 +35,7 @@ class Parser:
     is_valid: Callable[[str], bool] = bool
     leftwards: str = ""
     reach: float = float("inf")
+    backs_up: str | None = None
 
     def expand(self, text: str, anchor: int, floor: int) -> re.Match | None:
         start, floor = anchor, max(floor, anchor - self.reach)
@@ -92,6 +94,21 @@ PARSERS = (
     Parser("ip", string.digits, re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"), _is_ipv4),
     Parser("card", string.digits, re.compile(r"[0-9](?:[ -]?[0-9])+"), _is_card),
     Parser("phone", "+", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _has_digits(9, 15)),
+    # Numbers that stand side by side read as one, which is too long. These forms end sooner.
+    Parser(
+        "joined_card",
+        string.digits,
+        re.compile(r"\b(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})\b"),
+        _is_card,
+        backs_up="card",
+    ),
+    Parser(
+        "joined_phone",
+        "+",
+        re.compile(r"\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){3,5}?\b"),
+        _has_digits(9, 15),
+        backs_up="phone",
+    ),
     Parser(
         "masked_email",
         ("[at]", "(at)", " [at] ", " (at) "),
@@ -139,6 +156,12 @@ PARSERS = (
         re.compile(r"""(?<![^\W_])\w{5,20}["']? ?[:=] ?["']?([^\s"',;]{8,})"""),
         lambda value: not value.rstrip(".!?").isalpha(),
     ),
+    Parser(
+        "access_key",
+        # The published prefixes of some widely used kinds of API key.
+        ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "glpat-", "sk_live_", "xoxb-", "xoxp-"),
+        re.compile(r"\b(?:A[KS]IA[A-Z0-9]{16}\b|(?!A[KS]IA)[\w-]{24,})", re.ASCII),
+    ),
     Parser(
         "street",
         [f" {street}" for street in _STREETS],
@@ -157,27 +180,29 @@ def find_spans(text: str) -> list[Span]:
 
     Each parser goes on behind its last match, valid or not, so no two spans of a kind overlap.
     """
-    found = []
-    resume_at = [0] * len(PARSERS)
-    for last, (length, numbers) in _automaton().iter(text):
+    found: dict[str, list[Span]] = {parser.kind: [] for parser in PARSERS}
+    resume_at = dict.fromkeys(found, 0)
+    for last, (length, parsers) in _automaton().iter(text):
         anchor = last + 1 - length
-        for number in numbers:
-            parser, floor = PARSERS[number], resume_at[number]
+        for parser in parsers:
+            floor = resume_at[parser.kind]
+            if backed_up := found.get(parser.backs_up):
+                floor = max(floor, backed_up[-1].end)
             if anchor >= floor and (match := parser.expand(text, anchor, floor)):
-                resume_at[number] = match.end()
+                resume_at[parser.kind] = match.end()
                 if parser.is_valid(match[parser.form.groups]):
-                    found.append((number, *match.span(parser.form.groups)))
-    return [Span(PARSERS[number].kind, start, end) for number, start, end in sorted(found)]
+                    found[parser.kind].append(Span(parser.kind, *match.span(parser.form.groups)))
+    return [span for spans in found.values() for span in spans]
 
 
 @cache
 def _automaton() -> ahocorasick.Automaton:
     parsers_of = defaultdict(list)
-    for number, parser in enumerate(PARSERS):
+    for parser in PARSERS:
         for anchor in parser.anchors:
-            parsers_of[anchor].append(number)
+            parsers_of[anchor].append(parser)
     automaton = ahocorasick.Automaton()
-    for anchor, numbers in parsers_of.items():
-        automaton.add_word(anchor, (len(anchor), numbers))
+    for anchor, parsers in parsers_of.items():
+        automaton.add_word(anchor, (len(anchor), parsers))
     automaton.make_automaton()
     return automaton

@@ -26,6 +26,8 @@ def test_the_four_base_kinds_equal_their_regular_expressions(text):
     ("kind", "before", "value", "after"),
     [
         ("masked_email", "write to ", "ana [at] example [dot] org", " soon"),
+        ("joined_card", "room 12 ", "4111 1111 1111 1111", " 2024"),
+        ("joined_phone", "", "+1 (555) 010-0199", " 555 010 0198"),
         ("login", "ftp://", "ana:made-up", "@host/path"),
         ("ipv6", "from ", "2001:db8::ff00:42", "."),
         ("iban", "pay ", "GB82 WEST 1234 5698 7654 32", " now"),
@@ -33,6 +35,7 @@ def test_the_four_base_kinds_equal_their_regular_expressions(text):
         ("identity", "SSN: ", "000-12-3456", ""),
         ("local_phone", "tel:", "(555) 010-0199", ")"),
         ("secret", 'access_token = "', "made-up-0123", '"'),
+        ("access_key", "use ", "AKIA" + "MADEUP00" * 2, "!"),
         ("street", "lives 2 doors from ", "12 Old Mill Road", ", I think"),
     ],
 )
