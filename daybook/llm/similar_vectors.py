@@ -188,7 +188,9 @@ def _child_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
         children = nodes.select(F.col("parent").alias(side), F.struct("*").alias(f"child_{side}"))
         pairs = lookup(pairs, children, [side], "inner")
     a, b = F.col("child_a"), F.col("child_b")
-    distance, radii = _distance(a["centre"], b["centre"]), a["radius"] + b["radius"]
+    # A root that was never split has no centre, and is only ever paired with itself.
+    distance = F.when(a["node"] == b["node"], 0.0).otherwise(_distance(a["centre"], b["centre"]))
+    radii = a["radius"] + b["radius"]
     return pairs.where("a <> b OR child_a.node <= child_b.node").select(
         a["node"].alias("a"),
         b["node"].alias("b"),

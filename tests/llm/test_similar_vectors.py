@@ -47,8 +47,9 @@ def test_nodes_cover_their_points_and_children_lie_on_a_lower_level():
         assert tree.radius[children].max() <= 2 ** np.ceil(np.log2(tree.radius[node])) / 2
 
 
-def test_a_tree_of_several_levels_of_tables_is_exact(spark):
+def test_trees_of_different_depths_side_by_side_are_exact(spark):
     rows = [(n, list(point), int(n % 10 == 0)) for n, point in enumerate(clustered(500, 3))]
+    rows += [(500, [1.0, 0.0], 2), (501, [1.0, 0.1], 2)]
     vectors = table(spark, rows)
     assert tuples(vector_classes(vectors, node_points=12)) == brute_force.vector_classes(rows, 0.98)
 
