@@ -1,5 +1,6 @@
 """Preparing text for language-model training: filter, deduplicate, redact, mix, tokenize, pack.
 
 Operators take DataFrames and read only the columns that they name, so further columns never clash
-with theirs. The rest of ``daybook`` doesn't depend on this package.
+with theirs. Most read their input more than once, so it should be a written table. The rest of
+``daybook`` doesn't depend on this package.
 """

@@ -24,6 +24,8 @@ from daybook.llm.kernels.texts import Texts
 from daybook.operators.keyed import lookup
 
 _BLOCKS_PER_SOURCE = 512
+_BLOCKS_PER_DOCUMENT = 4
+_BLOCKS_FOR_FREE = 1 << 14
 _BIDS_PER_LOT = 64
 
 
@@ -80,7 +82,7 @@ def plan_mix(
 ) -> Mix:
     """Share ``budget_share`` of all words among the sources, by ``weights`` (source, weight).
 
-    Blocks are smaller than ``max_block_words`` where the average source would get fewer than 512
+    Blocks are smaller than ``max_block_words`` where the average source would get only a few
     of them. A null source is a source like any other. One without a positive weight gets nothing,
     and repeated weights add up. Null and empty texts have size 0 and are never taken. Repeated rows
     are documents of their own. Equal quotients go to the source that sorts first, null last. The
@@ -99,7 +101,7 @@ def plan_mix(
     weighted = saved(weighted, "mix-sources")
     n_sources, n_words = weighted.agg(F.count("*"), F.sum("source_size")).first()
     budget = round(budget_share * (n_words or 0))
-    block_words = max(1, min(max_block_words, budget // (_BLOCKS_PER_SOURCE * max(n_sources, 1))))
+    block_words = max(1, min(max_block_words, budget // _enough_blocks(n_sources, sizes.count())))
 
     target = F.least(F.col("weight") * _words_per_weight(weighted, budget), "supply")
     sources = weighted.withColumn("target", target)
@@ -116,6 +118,12 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return numbered.select("source", weight.alias("weight"))
 
 
+def _enough_blocks(n_sources: int, n_docs: int) -> int:
+    """Enough to meet the targets closely, yet not many more than there are documents."""
+    affordable = max(_BLOCKS_FOR_FREE, _BLOCKS_PER_DOCUMENT * n_docs)
+    return min(_BLOCKS_PER_SOURCE * max(n_sources, 1), affordable)
+
+
 def _words_per_weight(sources: DataFrame, budget: int) -> float:
     """The level at which the targets, none above its source's supply, add up to the budget."""
     level = 0.0
