@@ -93,11 +93,12 @@ def _newest_usable(landed: DataFrame, batch: Run) -> DataFrame:
     judged = validate(distinct_bodies(landed), EVENT_REPORT).withColumn(
         "failed_body", F.when(~is_usable, body_hash)
     )
-    slim = for_keeping(judged).drop("body")
-    checked = batch.save("checked", last_per_key(slim, [*USER_DAY, "failed_body"], REPLY_ORDER))
+    newest = last_per_key(for_keeping(judged), [*USER_DAY, "failed_body"], REPLY_ORDER)
+    checked = batch.save("checked", newest)
 
-    verdicts = checked.where(~is_usable).select(*USER_DAY, "failed_body", "status", "reason")
-    answered = landed.where(~request_failed()).withColumn("failed_body", body_hash)
+    failed = checked.where(~is_usable)
+    verdicts = failed.select(*USER_DAY, "failed_body", "body", "status", "reason")
+    answered = landed.where(~request_failed()).withColumn("failed_body", body_hash).drop("body")
     bad_bodies = rejected_replies(lookup(answered, verdicts, [*USER_DAY, "failed_body"], "inner"))
     unanswered = landed.where(request_failed()).selectExpr(
         "*", "'failed' AS status", "'request_failed' AS reason"
