@@ -16,6 +16,7 @@ _READER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
 }
 # A variant holds up to 128 MiB, and takes less than four bytes for each byte of JSON.
 _SURELY_FITS_VARIANT = 32 << 20
@@ -23,6 +24,7 @@ _SURELY_FITS_VARIANT = 32 << 20
 _CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 # A member name, or else the first character and the closing quote of a string value.
 _NAME_OR_STRING = rf'("{_CHARACTERS}"\s*+:)|("(?:[^"\\]|\\u.{{4}}|\\.)?+){_CHARACTERS}(")'
+_MANY_DIGITS = r"(\d{300})\d++"
 # Everything up to the next number that isn't a plain integer, then that number. Strings are
 # consumed whole, so digits inside them are never taken for numbers.
 _NEXT_FRACTION = (
@@ -36,11 +38,11 @@ def strict_document(text: Column) -> Column:
     """The shape of one RFC 8259 value without repeated member names; null for anything else.
 
     A text that no variant can hold is checked by the streaming reader instead, and only its
-    outline, with every string value cut to one character, becomes a variant. So size never makes a
-    valid text null: if even its outline may be too large, this raises. Read the result through
+    outline, with string values and long numbers cut short, becomes a variant. So size never makes
+    a valid text null: if even its outline may be too large, this raises. Read the result through
     :class:`JsonValue`.
     """
-    outline = F.regexp_replace(text, _NAME_OR_STRING, "$1$2$3")
+    outline = F.regexp_replace(text, f"{_NAME_OR_STRING}|{_MANY_DIGITS}", "$1$2$3$4")
     too_large = F.raise_error("A JSON text has too many values to check its member names")
     undecided = F.when(F.octet_length(outline) > _SURELY_FITS_VARIANT, too_large)
     from_outline = F.when(_is_well_formed(text), F.coalesce(_one_variant(outline), undecided))
@@ -117,7 +119,7 @@ def json_kind(value: Column) -> Column:
 
 
 def read_json(text: Column, data_type: str) -> Column:
-    """``from_json`` for standard JSON with strings of any length."""
+    """``from_json`` for standard JSON with strings and numbers of any length."""
     return F.from_json(text, data_type, _READER_OPTIONS)
 
 

@@ -116,7 +116,8 @@ def test_text_columns_keep_strings_and_take_other_values_as_json(spark):
     assert bag(loaded, "fila") == dict.fromkeys(texts.values(), 1)
 
 
-SPELLINGS = ["20240130.10", "1.50", "1e2", "-0", '{"a":1.5}', '[2.50,"2.50",{"b":-1E+2}]']
+SPELLINGS = ["20240130.10", "1.50", "1e2", "-0", "9" * 1500]
+SPELLINGS += ['{"a":1.5}', '[2.50,"2.50",{"b":-1E+2}]']
 
 
 def test_a_number_keeps_its_spelling_whatever_the_shape_and_the_rest_of_the_reply(spark):
