@@ -5,6 +5,8 @@
 2. Texts that share a band are candidates. The bits in which two odd sketches differ estimate their
    similarity; candidates that pass are connected into neighbourhoods. No text moves for this.
 3. Only texts in a neighbourhood are shingled again, and linked by comparing their full sets.
+
+Steps 2 and 3 work in tiles of a bounded size (``tiles``) and never list the pairs of a group.
 """
 
 from functools import partial
@@ -26,9 +28,10 @@ from daybook.llm.tiles import spanning_links
 from daybook.operators.keyed import lookup
 
 _FINGERPRINTS = "key long, n_shingles long, digest binary, bands array<long>, sketch binary"
-_SETS = "group long, key long, sketch binary, shingles binary"
+_SETS = "group long, subgroups array<long>, key long, sketch binary, shingles binary"
 _SLICE_BYTES = 1 << 19
-_BLOCK_BYTES = 1 << 24
+# In a block, a longer set counts as several documents.
+_USUAL_SET_BYTES = 4096
 
 
 def near_duplicate_classes(
@@ -81,17 +84,19 @@ def _neighbourhoods(prints: DataFrame, similarity: Similarity, block_docs: int)
     """The ``group`` of each ``key`` that shares a band and a close sketch with some other."""
     banded = prints.select("key", F.explode("bands").alias("group"))
     shared = banded.groupBy("group").count().where("count > 1").select("group")
-    candidates = lookup(banded, shared, ["group"], "left_semi").join(prints["key", "sketch"], "key")
+    sketches = prints.selectExpr("key", "sketch", "1 AS load")
+    candidates = lookup(banded, shared, ["group"], "left_semi").join(sketches, "key")
     by_sketch = partial(_forests, similarity=similarity)
-    stars = smallest_reachable(spanning_links(candidates, by_sketch, F.lit(1 / block_docs)))
+    stars = smallest_reachable(spanning_links(candidates, by_sketch, block_docs))
     centres = stars.select("root").distinct().selectExpr("root AS key", "root")
     return saved(stars.union(centres).toDF("key", "group"), "neighbourhoods")
 
 
 def _confirm(texts: DataFrame, similarity: Similarity, block_docs: int) -> DataFrame:
     sets = map_batches(texts, partial(_full_sets, similarity=similarity), _SETS)
-    load = F.greatest(F.lit(1 / block_docs), F.length("shingles") / _BLOCK_BYTES)
-    return smallest_reachable(spanning_links(sets, partial(_forests, similarity=similarity), load))
+    sets = sets.withColumn("load", F.ceil(F.length("shingles") / _USUAL_SET_BYTES))
+    by_sets = partial(_forests, similarity=similarity)
+    return smallest_reachable(spanning_links(sets, by_sets, block_docs))
 
 
 def _fingerprints(batches: Batches, similarity: Similarity) -> Batches:
@@ -113,12 +118,13 @@ def _fingerprints(batches: Batches, similarity: Similarity) -> Batches:
 def _full_sets(batches: Batches, similarity: Similarity) -> Batches:
     for batch in text_slices(batches, _SLICE_BYTES):
         sets = similarity.shingle_sets(batch["text"])
-        sketches = similarity.odd_sketches(similarity.samples(sets))
+        samples = similarity.samples(sets)
         yield pa.record_batch(
             {
                 "group": batch["group"],
+                "subgroups": ragged.to_lists(*_flat(similarity.bands(samples))),
                 "key": batch["key"],
-                "sketch": ragged.to_binary(*_flat(sketches)),
+                "sketch": ragged.to_binary(*_flat(similarity.odd_sketches(samples))),
                 "shingles": ragged.to_binary(*sets),
             }
         )

@@ -23,17 +23,24 @@ from daybook.operators.keyed import lookup
 Forests = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
 
 _HUBS = 16
+_SMALLEST_BLOCK_SHARE = 64
 
 
-def spanning_links(members: DataFrame, forests: Forests, load: Column) -> DataFrame:
+def spanning_links(members: DataFrame, forests: Forests, max_load: int) -> DataFrame:
     """Links (``key``, ``root``) that connect what is similar within each ``group`` of members.
 
-    ``load`` is the share of a block that a member takes up; a tile holds up to two blocks.
+    A member's ``load`` is its cost as an integer. A tile holds up to two blocks. A block holds
+    about ``max_load`` at most, and less where that would exceed a task's share of all members.
+
+    Members may list ``subgroups``, of which any two similar ones share one. A sprawling group, such
+    as a long chain, is then broken up into those if that copies its members less than tiles would.
     """
-    members = saved(members.withColumn("load", F.least(load, F.lit(0.5))), "group-members")
-    sizes = members.groupBy("group").agg(
-        F.count("*").alias("n"), F.ceil(F.sum("load")).alias("n_blocks")
-    )
+    members = saved(members, "group-members")
+    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task_share = (members.agg(F.sum("load")).first()[0] or 0) // n_tasks
+    block_load = max(min(task_share, max_load), max_load // _SMALLEST_BLOCK_SHARE, 1)
+    n_blocks = _n_blocks(F.lit(True), block_load).alias("n_blocks")
+    sizes = members.groupBy("group").agg(F.count("*").alias("n"), n_blocks)
     large = saved(sizes.where("n_blocks > 1"), "large-groups")
     if large.isEmpty():
         return _link(members, F.array(F.lit(0)), forests).drop("group")
@@ -42,27 +49,45 @@ def spanning_links(members: DataFrame, forests: Forests, load: Column) -> DataFr
     n_blocks = F.coalesce("n_blocks", F.lit(1))
     blocks = F.when(is_hub, F.sequence(F.lit(0), n_blocks - 1)).otherwise(F.array(_block(n_blocks)))
     links = saved(_link(lookup(members, large, ["group"]), blocks, forests, is_hub), "block-links")
-    crowd = lookup(members, large, ["group"], "left_semi")
-    return links.unionByName(_link_outsiders(crowd, links, forests)).drop("group")
+    crowds = _with_core_marked(lookup(members, large, ["group"], "left_semi"), links)
+    return links.drop("group").union(_link_outsiders(crowds, forests, block_load, max_load))
 
 
-def _link_outsiders(members: DataFrame, links: DataFrame, forests: Forests) -> DataFrame:
-    """Let each block of outsiders meet every block of its group; core blocks don't meet."""
+def _with_core_marked(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``in_core``: whether a member is connected to its group's most followed root."""
     followers = links.groupBy("group", "root").count()
     hubs = followers.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
     core = lookup(links, hubs, ["group", "root"], "left_semi").select("group", "key")
     core = core.union(hubs).distinct().withColumn("in_core", F.lit(True))
-    members = lookup(members, core, ["group", "key"]).fillna(False, "in_core")
-    members = saved(members, "large-group-members")
+    return saved(lookup(members, core, ["group", "key"]).fillna(False, "in_core"), "crowds")
+
+
+def _link_outsiders(
+    members: DataFrame, forests: Forests, block_load: int, max_load: int
+) -> DataFrame:
+    """Let each block of outsiders meet every block of its group; core blocks don't meet."""
+    in_core, n_outer, n_core = F.col("in_core"), F.col("n_outer"), F.col("n_core")
     counts = members.groupBy("group").agg(
-        F.expr("ceil(sum(IF(in_core, 0, load))) AS n_outer"),
-        F.expr("ceil(sum(IF(in_core, load, 0))) AS n_core"),
+        _n_blocks(~in_core, block_load).alias("n_outer"),
+        _n_blocks(in_core, block_load).alias("n_core"),
     )
-    in_core, n_outer, n_core = F.col("in_core"), F.col("n_outer"), F.col("n_core")
+    counted = lookup(members, saved(counts.where(n_outer > 0), "outsiders"), ["group"], "inner")
     own = F.when(in_core, n_outer + _block(n_core)).otherwise(_block(n_outer))
     partners = F.sequence(F.lit(0), F.when(in_core, n_outer).otherwise(n_outer + n_core) - 1)
     tiles = F.transform(partners, lambda other: F.sort_array(F.array(own, other)))
-    return _link(lookup(members, counts.where(n_outer > 0), ["group"], "inner"), tiles, forests)
+    sprawls = n_outer > F.size("subgroups") if "subgroups" in members.columns else F.lit(False)
+    links = _link(counted.where(~sprawls), tiles, forests).drop("group")
+    if counted.where(sprawls).isEmpty():
+        return links
+    broken_up = counted.where(sprawls).withColumn("group", F.explode("subgroups"))
+    broken_up = broken_up.drop("subgroups", "in_core", "n_outer", "n_core")
+    return links.union(spanning_links(broken_up, forests, max_load))
+
+
+def _n_blocks(counts: Column, block_load: int) -> Column:
+    """The blocks that some of a group's members need; a block has room for two at least."""
+    load = F.when(counts, F.least("load", F.lit(max(block_load // 2, 1)))).otherwise(0)
+    return F.ceil(F.sum(load) / block_load)
 
 
 def _block(n_blocks: Column) -> Column:
@@ -73,14 +98,11 @@ def _link(
     members: DataFrame, tiles: Column, forests: Forests, is_hub: Column | None = None
 ) -> DataFrame:
     """Send each member to the listed tiles of its group. Hubs come first, so they become roots."""
-    dealt = members.withColumn("tile", F.explode(tiles)).withColumn(
-        "tile", F.xxhash64("group", "tile")
-    )
+    dealt = members.drop("subgroups").withColumn("tile", F.explode(tiles))
+    dealt = dealt.withColumn("tile", F.xxhash64("group", "tile")).repartition("tile")
     order = ["tile", "key"] if is_hub is None else ["tile", ~is_hub, "key"]
-    in_tiles = dealt.repartition("tile").sortWithinPartitions(*order)
-    return map_batches(
-        in_tiles, partial(_links, forests=forests), "group long, key long, root long"
-    )
+    link = partial(_links, forests=forests)
+    return map_batches(dealt.sortWithinPartitions(*order), link, "group long, key long, root long")
 
 
 def _links(batches: Batches, forests: Forests) -> Batches:

@@ -1,8 +1,10 @@
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 
+from daybook.llm import tiles
 from daybook.llm.components import smallest_reachable
 from daybook.llm.kernels.minhash import Similarity
 from daybook.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -38,6 +40,15 @@ def test_a_crowd_that_spans_many_tiles_loses_no_link(spark):
     assert tuples(classes) == brute_force.near_duplicate_classes(dict(enumerate(texts)))
 
 
+def test_a_long_chain_is_confirmed_band_by_band(spark, monkeypatch):
+    words, broken_up = [f"w{n}" for n in range(2000)], Mock(wraps=tiles.spanning_links)
+    monkeypatch.setattr(tiles, "spanning_links", broken_up)
+    texts = [" ".join(words[n * 6 + n // 8 :][:50]) for n in range(240)]
+    classes = tuples(near_duplicate_classes(documents(spark, texts), block_docs=5))
+    assert classes == brute_force.near_duplicate_classes(dict(enumerate(texts)))
+    assert broken_up.called and sum(kept for *_, kept in classes) == 30
+
+
 def test_bands_and_sketches_pass_pairs_at_the_threshold_and_stop_distant_ones():
     similarity = Similarity()
 
