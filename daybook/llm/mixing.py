@@ -178,7 +178,8 @@ def _draw_blocks(
         .withColumn("block", F.explode("blocks"))
     )
     own_blocks = F.expr("sequence(first_block, first_block + n_blocks - 1)")
-    drawn = quotas.select("shard", "source", F.explode(own_blocks).alias("block"))
+    # The planner takes the blocks to be as few as the quotas, and would broadcast them.
+    drawn = quotas.select("shard", "source", F.explode(own_blocks).alias("block")).hint("merge")
     start = F.greatest("first", F.col("block") * block_words)
     end = F.least("end", (F.col("block") + 1) * block_words)
     return lookup(cut, drawn, ["source", "block"], "inner").select(
