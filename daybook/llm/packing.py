@@ -51,11 +51,13 @@ def pack_documents(
     first_try = map_batches(
         encodable(docs), lambda rows: pack(_cut(rows, encoder, capacity)), _SEQUENCES
     )
-    first_try = saved(_numbered(first_try, parity=0), "sequences")
-
     min_tokens = math.ceil(min_fill * capacity)
-    is_loose = F.col("n_tokens") < min_tokens
-    loose = first_try.where(is_loose)
+    is_loose, ids = F.col("n_tokens") < min_tokens, F.col("ids")
+    # With a column of their own, the loose ids can be read back without all the others.
+    apart = {"ids": F.when(~is_loose, ids), "loose_ids": F.when(is_loose, ids)}
+    first_try = saved(_numbered(first_try, parity=0).withColumns(apart), "sequences")
+
+    loose = first_try.where(is_loose).withColumn("ids", F.col("loose_ids"))
     n_pools = (loose.agg(F.sum("n_tokens")).first()[0] or 0) // pool_tokens + 1
     pooled = loose.repartition(n_pools, F.pmod(F.xxhash64("sequence_id"), n_pools))
     pieces = sequence_pieces(pooled.sortWithinPartitions("sequence_id")).drop(
@@ -63,7 +65,7 @@ def pack_documents(
     )
     second_try = map_batches(pieces, partial(pack, min_tokens=min_tokens), _SEQUENCES)
     second_try = saved(_numbered(second_try, parity=1), "sequences")
-    return first_try.where(~is_loose).unionByName(second_try)
+    return first_try.where(~is_loose).drop("loose_ids").unionByName(second_try)
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:
