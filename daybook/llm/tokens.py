@@ -51,6 +51,8 @@ class Encoder:
                 bounds = bounds + np.arange(len(bounds))
             # The copy lets go of the texts, which share a buffer with the doc ids.
             yield pa.concat_arrays([batch["doc_id"]]), ids, bounds
+        # The worker lives on, and would carry this task's peak of memory into the next.
+        pa.default_memory_pool().release_unused()
 
 
 def encodable(docs: DataFrame) -> DataFrame:
