@@ -24,7 +24,7 @@ from daybook.llm.frames import Keyed, broadcast_if_few, saved, unused_name
 from daybook.llm.kernels import ragged
 from daybook.llm.kernels.minhash import Similarity
 from daybook.llm.kernels.texts import Hashes
-from daybook.llm.tiles import spanning_links
+from daybook.llm.tiles import BlockLoad, spanning_links
 from daybook.operators.keyed import lookup
 
 _FINGERPRINTS = "key long, n_shingles long, digest binary, bands array<long>, sketch binary"
@@ -87,7 +87,8 @@ def _neighbourhoods(prints: DataFrame, similarity: Similarity, block_docs: int)
     sketches = prints.selectExpr("key", "sketch", "1 AS load")
     candidates = lookup(banded, shared, ["group"], "left_semi").join(sketches, "key")
     by_sketch = partial(_forests, similarity=similarity)
-    stars = smallest_reachable(spanning_links(candidates, by_sketch, block_docs))
+    links = spanning_links(candidates, by_sketch, BlockLoad(block_docs, block_docs))
+    stars = smallest_reachable(links)
     centres = stars.select("root").distinct().selectExpr("root AS key", "root")
     return saved(stars.union(centres).toDF("key", "group"), "neighbourhoods")
 
@@ -96,7 +97,9 @@ def _confirm(texts: DataFrame, similarity: Similarity, block_docs: int) -> DataF
     sets = map_batches(texts, partial(_full_sets, similarity=similarity), _SETS)
     sets = sets.withColumn("load", F.ceil(F.length("shingles") / _USUAL_SET_BYTES))
     by_sets = partial(_forests, similarity=similarity)
-    return smallest_reachable(spanning_links(sets, by_sets, block_docs))
+    # Comparing full sets costs enough to be worth small blocks where that keeps all tasks busy.
+    loads = BlockLoad(block_docs // 64, block_docs)
+    return smallest_reachable(spanning_links(sets, by_sets, loads))
 
 
 def _fingerprints(batches: Batches, similarity: Similarity) -> Batches:

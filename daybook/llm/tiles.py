@@ -8,6 +8,7 @@ their group, so every two members either meet in a tile or are connected already
 
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,34 +24,46 @@ from daybook.operators.keyed import lookup
 Forests = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
 
 _HUBS = 16
-_SMALLEST_BLOCK_SHARE = 64
 
 
-def spanning_links(members: DataFrame, forests: Forests, max_load: int) -> DataFrame:
+class BlockLoad(NamedTuple):
+    """A block holds a task's share of all members, within the loads ``least`` and ``most``."""
+
+    least: int
+    most: int
+
+    def of(self, members: DataFrame) -> int:
+        if self.least == self.most:
+            return self.most
+        n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        task_share = (members.agg(F.sum("load")).first()[0] or 0) // n_tasks
+        return max(min(task_share, self.most), self.least, 1)
+
+
+def spanning_links(members: DataFrame, forests: Forests, loads: BlockLoad) -> DataFrame:
     """Links (``key``, ``root``) that connect what is similar within each ``group`` of members.
 
-    A member's ``load`` is its cost as an integer. A tile holds up to two blocks. A block holds
-    about ``max_load`` at most, and less where that would exceed a task's share of all members.
+    A member's ``load`` is its cost as an integer. A tile holds up to two blocks.
 
     Members may list ``subgroups``, of which any two similar ones share one. A sprawling group, such
     as a long chain, is then broken up into those if that copies its members less than tiles would.
     """
     members = saved(members, "group-members")
-    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    task_share = (members.agg(F.sum("load")).first()[0] or 0) // n_tasks
-    block_load = max(min(task_share, max_load), max_load // _SMALLEST_BLOCK_SHARE, 1)
+    block_load = loads.of(members)
     n_blocks = _n_blocks(F.lit(True), block_load).alias("n_blocks")
-    sizes = members.groupBy("group").agg(F.count("*").alias("n"), n_blocks)
+    sizes = members.groupBy("group").agg(
+        F.expr("count(*) AS n"), F.expr("min(key) AS first"), n_blocks
+    )
     large = saved(sizes.where("n_blocks > 1"), "large-groups")
     if large.isEmpty():
         return _link(members, F.array(F.lit(0)), forests).drop("group")
 
-    is_hub = F.coalesce(F.pmod(F.xxhash64("key"), F.col("n")) < _HUBS, F.lit(False))
+    is_hub = F.expr(f"key = first OR pmod(xxhash64(key), n) < {_HUBS}").eqNullSafe(True)
     n_blocks = F.coalesce("n_blocks", F.lit(1))
     blocks = F.when(is_hub, F.sequence(F.lit(0), n_blocks - 1)).otherwise(F.array(_block(n_blocks)))
     links = saved(_link(lookup(members, large, ["group"]), blocks, forests, is_hub), "block-links")
     crowds = _with_core_marked(lookup(members, large, ["group"], "left_semi"), links)
-    return links.drop("group").union(_link_outsiders(crowds, forests, block_load, max_load))
+    return links.drop("group").union(_link_outsiders(crowds, forests, block_load, loads))
 
 
 def _with_core_marked(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -63,7 +76,7 @@ def _with_core_marked(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _link_outsiders(
-    members: DataFrame, forests: Forests, block_load: int, max_load: int
+    members: DataFrame, forests: Forests, block_load: int, loads: BlockLoad
 ) -> DataFrame:
     """Let each block of outsiders meet every block of its group; core blocks don't meet."""
     in_core, n_outer, n_core = F.col("in_core"), F.col("n_outer"), F.col("n_core")
@@ -81,7 +94,7 @@ def _link_outsiders(
         return links
     broken_up = counted.where(sprawls).withColumn("group", F.explode("subgroups"))
     broken_up = broken_up.drop("subgroups", "in_core", "n_outer", "n_core")
-    return links.union(spanning_links(broken_up, forests, max_load))
+    return links.union(spanning_links(broken_up, forests, loads))
 
 
 def _n_blocks(counts: Column, block_load: int) -> Column:
