@@ -61,14 +61,13 @@ class Mix:
         A document comes once for each epoch in which its middle word is taken.
         """
         middle = self.pieces.where("size DIV 2 - first_word BETWEEN 0 AND n_words - 1")
-        draws = middle.groupBy("key").agg(F.collect_list(F.struct("shard", "epoch")))
-        rows, key, draw = self.docs.rows, self.docs.key, unused_name(self.docs.rows, "draw")
-        drawn_key = unused_name(rows, "drawn_key")
-        draws = broadcast_if_few(saved(draws.toDF(drawn_key, draw), "mix-draws"))
-        drawn = rows.join(draws, F.col(key) == F.col(drawn_key)).withColumn(draw, F.explode(draw))
-        shard, place = F.col(draw)["shard"], F.xxhash64(key, draw, F.lit(self.seed))
+        rows = self.docs.rows
+        key, shard, epoch = (unused_name(rows, name) for name in ("drawn", "shard", "epoch"))
+        draws = saved(middle["key", "shard", "epoch"].toDF(key, shard, epoch), "mix-draws")
+        drawn = rows.join(broadcast_if_few(draws), F.col(self.docs.key) == F.col(key))
+        place = F.xxhash64(key, epoch, F.lit(self.seed))
         in_order = drawn.repartition(shard).sortWithinPartitions(shard, place)
-        return self.docs.without_key(in_order.drop(drawn_key, draw))
+        return self.docs.without_key(in_order.drop(key, shard, epoch))
 
 
 def plan_mix(

@@ -11,7 +11,7 @@ _VOCABULARY = [a + b + c for a in _SYLLABLES for b in _SYLLABLES for c in ("", "
 
 # Names that the operators use for their own columns, in and out of their case.
 CLASHING = [
-    "key", "KEY_", "root", "group", "copy", "draw", "size", "kept", "start", "row", "_range", "a.b"
+    "key", "KEY_", "root", "group", "copy", "shard", "size", "kept", "start", "row", "_range", "a.b"
 ]
 
 
