@@ -6,6 +6,16 @@ from tokenizers import Tokenizer
 from daybook.llm.tokens import DEFAULT_VOCABULARY
 
 
+@pytest.fixture
+def only_hinted_broadcasts(spark):
+    """Joins are planned as for large tables."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.set(setting, before)
+
+
 @pytest.fixture(scope="session")
 def encode():
     """A text's ids, straight from the tokenizers library."""
