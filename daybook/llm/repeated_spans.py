@@ -11,7 +11,8 @@ so no byte is shuffled once per suffix.
    that agree in ``min_bytes`` bytes, the earliest is a first occurrence.
 4. Every window that neither step 1 nor step 3 settled as a first occurrence is removed.
 
-Hashes only choose buckets. Equality is always decided on the bytes.
+Hashes only choose buckets. Equality is always decided on the bytes. A text whose windows are all
+settled takes no part in the later steps, and goes from the scan to the result as it is.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import (
@@ -31,12 +32,14 @@ from daybook.llm.batches import (
     whole_groups,
 )
 from daybook.llm.frames import Keyed, saved
+from daybook.llm.id_sets import IdSet
 from daybook.llm.kernels import ragged
 from daybook.llm.kernels.stretches import find_stretches, open_runs, pack_runs, shortened
 from daybook.llm.kernels.suffix_sort import sort_suffixes
 from daybook.operators.keyed import lookup
 
-_CLEANED = "key long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+_SPANS = "array<struct<start: long, end: long>>"
+_CLEANED = f"key long, n_bytes long, spans {_SPANS}, kept binary"
 _NOTHING_SETTLED = "CAST(NULL AS array<long>) AS settled"
 _SLICE_BYTES = 1 << 16
 
@@ -57,19 +60,16 @@ def remove_repeats(
     keyed = Keyed.by(docs, "doc_id", "text")
     texts = keyed.select(F.lit(0).cast("long").alias("start"), text_or_empty().cast("binary"))
     texts = texts.toDF("key", "start", "text")
-    lone = saved(_per_text(_lone_stretches(texts, min_bytes)), "lone-stretches")
-    contested = _contested_stretches(texts.join(lone, "key", "left"), min_bytes, bucket_stretches)
+    windows = texts.selectExpr("key", f"length(text) - {min_bytes - 1} AS n_open", _NOTHING_SETTLED)
+    doubtful = _settle(windows, _lone_stretches(texts, min_bytes))
+    their_texts = IdSet.of(doubtful, "key").keep(texts, "key").join(doubtful, "key")
+    contested = _contested_stretches(their_texts, min_bytes, bucket_stretches)
     buckets = reduce(DataFrame.union, contested).repartition("bucket")
     in_order = buckets.sortWithinPartitions("bucket", "key", "start")
     firsts = map_batches(
         in_order, partial(_first_occurrences, length=min_bytes), "key long, run long"
     )
-    firsts = saved(_per_text(firsts).toDF("key", "firsts"), "first-occurrences")
-
-    settled = texts.join(lone, "key", "left").join(firsts, "key", "left").selectExpr(
-        "key", "text", "concat(coalesce(settled, array()), coalesce(firsts, array())) AS settled"
-    )
-    cleaned = map_batches(settled, partial(_remove_unsettled, length=min_bytes), _CLEANED)
+    cleaned = _clean(texts, _settle(doubtful, firsts), min_bytes)
     return keyed.as_ids(cleaned, doc_id="key").select("doc_id", "n_bytes", "spans", "kept")
 
 
@@ -77,8 +77,43 @@ def _anchor_lengths(length: int) -> tuple[int, ...]:
     return length // 3, length - length // 8, length
 
 
-def _per_text(runs: DataFrame) -> DataFrame:
-    return runs.repartition("key").groupBy("key").agg(F.collect_list("run").alias("settled"))
+def _settle(windows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add runs to each text's ``settled`` ones. Only texts with ``n_open`` windows left stay."""
+    per_text = runs.repartition("key").groupBy("key")
+    found = per_text.agg(
+        F.collect_list("run").alias("runs"), F.sum(_run_size(F.col("run"))).alias("n_found")
+    )
+    added = windows.join(found, "key", "left").selectExpr(
+        "key",
+        "n_open - coalesce(n_found, 0) AS n_open",
+        "concat(coalesce(settled, array()), coalesce(runs, array())) AS settled",
+    )
+    return saved(added.where("n_open > 0").withColumn("settled", _fused("settled")), "open-windows")
+
+
+def _run_size(run: Column) -> Column:
+    return run.bitwiseAND(0xFFFFFFFF)
+
+
+def _fused(runs: str) -> Column:
+    """Packed, disjoint runs, with those that touch made one."""
+    firsts = F.transform(runs, lambda run: F.shiftright(run, 32))
+    ends = F.transform(runs, lambda run: F.shiftright(run, 32) + _run_size(run))
+    return F.zip_with(
+        F.sort_array(F.array_except(firsts, ends)),
+        F.sort_array(F.array_except(ends, firsts)),
+        lambda first, end: F.shiftleft(first, 32) + end - first,
+    )
+
+
+def _clean(texts: DataFrame, repeating: DataFrame, length: int) -> DataFrame:
+    """Cut the open windows out of the texts that have any, and pass the others on whole."""
+    keys = IdSet.of(repeating, "key")
+    to_cut = keys.keep(texts, "key").join(repeating, "key").select("key", "text", "settled")
+    whole = keys.drop(texts, "key").selectExpr(
+        "key", "bigint(length(text))", f"CAST(array() AS {_SPANS})", "text"
+    )
+    return map_batches(to_cut, partial(_remove_unsettled, length=length), _CLEANED).union(whole)
 
 
 def _lone_stretches(texts: DataFrame, length: int) -> DataFrame:

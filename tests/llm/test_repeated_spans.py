@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from daybook.llm import frames
 from daybook.llm.kernels.suffix_sort import sort_suffixes
 from daybook.llm.repeated_spans import remove_repeats
 from tests.llm import brute_force
@@ -62,6 +63,13 @@ def test_crowded_buckets_are_split_without_losing_a_repeat(spark, min_bytes, buc
     assert results == brute_force.without_repeats(texts, min_bytes)
 
 
+def test_the_result_is_the_same_without_any_broadcast(spark, monkeypatch, only_hinted_broadcasts):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    texts = [prose(1), prose(2), prose(1), prose(3) + prose(2)[:300], prose(4) + prose(2)[:80]]
+    texts += ["y" * 99, "z" * 100, "z" * 100, "w" * 101, None]
+    assert cleaned(documents(spark, texts)) == brute_force.without_repeats(texts, 100)
+
+
 def test_repeated_rows_are_copies_and_a_null_id_comes_last(spark):
     rows = remove_repeats(documents(spark, ODD_IDS)).selectExpr("doc_id", "length(kept) = n_bytes")
     assert tuples(rows) == [(-5, False), (-5, True), (7, True), (7, True), (None, False)]
