@@ -4,7 +4,7 @@
    equal sets are folded into the first of them.
 2. Texts that share a band are candidates. The bits in which two odd sketches differ estimate their
    similarity; candidates that pass are connected into neighbourhoods. No text moves for this.
-3. Only texts in a neighbourhood are shingled again, and linked by comparing their full sets.
+3. Only texts in a neighbourhood are picked out, shingled again, and linked by their full sets.
 
 Steps 2 and 3 work in tiles of a bounded size (``tiles``) and never list the pairs of a group.
 """
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from daybook.llm.batches import Batches, map_batches, text_or_empty, text_slices
 from daybook.llm.components import smallest_reachable
-from daybook.llm.frames import Keyed, broadcast_if_few, saved, unused_name
+from daybook.llm.frames import Keyed, saved
+from daybook.llm.id_sets import IdSet
 from daybook.llm.kernels import ragged
 from daybook.llm.kernels.minhash import Similarity
 from daybook.llm.kernels.texts import Hashes
@@ -57,10 +58,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``near_duplicate_classes`` keeps, with all their columns."""
     keyed = Keyed.by(docs, "doc_id", "text")
-    copy = unused_name(keyed.rows, "copy")
-    copies = _classes(keyed, similarity, block_docs).where("key <> root").select("key").toDF(copy)
-    copies = broadcast_if_few(saved(copies, "near-copies"))
-    return keyed.without_key(keyed.rows.join(copies, F.col(keyed.key) == F.col(copy), "left_anti"))
+    copies = IdSet.of(_classes(keyed, similarity, block_docs).where("key <> root"), "key")
+    return keyed.without_key(copies.drop(keyed.rows, keyed.key))
 
 
 def _classes(docs: Keyed, similarity: Similarity, block_docs: int) -> DataFrame:
@@ -72,7 +71,8 @@ def _classes(docs: Keyed, similarity: Similarity, block_docs: int) -> DataFrame:
     different = prints.join(firsts.selectExpr("first AS key"), "key", "left_semi")
 
     neighbours = _neighbourhoods(different, similarity, block_docs)
-    roots = _confirm(texts.join(broadcast_if_few(neighbours), "key"), similarity, block_docs)
+    candidates = IdSet.of(neighbours, "key").keep(texts, "key").join(neighbours, "key")
+    roots = _confirm(candidates, similarity, block_docs)
     folded = lookup(prints.select("key", "n_shingles", "digest"), firsts, ["digest"])
     folded = folded.withColumn("first", F.coalesce("first", "key"))
     return lookup(folded, roots.toDF("first", "root"), ["first"]).select(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import Batches, map_batches, per_text, text_or_empty, text_slices
-from daybook.llm.frames import broadcast_if_few
+from daybook.llm.id_sets import IdSet
 from daybook.llm.kernels import ragged
 from daybook.llm.kernels.text_stats import base_counts
 from daybook.llm.kernels.texts import Hashes, Texts
@@ -88,8 +88,8 @@ class QualityRules:
 
 def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that ``labels`` gives a ``quality`` of 1, to serve as trusted text."""
-    good = labels.where(F.col("quality") == 1).select("doc_id")
-    return docs.select("doc_id", "text").join(broadcast_if_few(good), "doc_id", "left_semi")
+    good = IdSet.of(labels.where(F.col("quality") == 1), "doc_id")
+    return good.keep(docs.select("doc_id", "text"), "doc_id")
 
 
 def _bucket_counts(docs: DataFrame, n_buckets: int) -> np.ndarray:
