@@ -1,18 +1,18 @@
 """Planning the daily requests, and landing their raw replies."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.local_time import on_days
 from daybook.layouts import REQUEST_KEY
 from daybook.sources.landing import append_replies, read_landing, reserve_ids
-from daybook.sources.parquet import USERS
-from daybook.sources.service import ReportService, with_parameters
-from daybook.sources.workspace import materialize
+from daybook.sources.parquet import USERS, read_parquet
+from daybook.sources.service import SENDING_ORDER, ReportService, with_parameters
+from daybook.sources.workspace import materialize, new_folder
 from daybook.windows import DEFAULT_AS_OF, LOADS, Load
 
 # Dates whose windows cross a year's end, lie within a month, and cover a leap day.
@@ -57,8 +57,8 @@ def land_replies(
 
     ``fetched_at`` is the local time for which the fetch was scheduled. Fetching again with the
     same time is a restart, and asks only for what hasn't landed under it with an id of at least
-    ``since_id``; only the requested days are looked at for that. Requests go out in waves of about
-    ``share_size`` per connection, so a stop loses no more than one share of each.
+    ``since_id``; only the requested days are looked at for that. Each task sends and lands a share
+    of at most ``share_size`` requests, so a stop loses no more than one share per connection.
     """
     spark = requests.sparkSession
     stamp = F.lit(fetched_at.isoformat()).cast("timestamp_ntz")
@@ -67,20 +67,53 @@ def land_replies(
     is_own &= on_days("query_date", days)
     done = read_landing(spark, path).where(is_own)
     pending = requests.select(REQUEST_KEY).distinct().join(done, REQUEST_KEY, "left_anti")
-    pending = materialize(pending, "pending-requests")
-
-    n_tasks, n_pending = service.n_connections(spark), pending.count()
-    n_waves = math.ceil(n_pending / (n_tasks * share_size))
-    row_in_task = F.monotonically_increasing_id() % (1 << 33)
-    for number in range(n_waves):
-        wave = pending.where(F.pmod(F.xxhash64(*REQUEST_KEY), n_waves) == number)
-        first_id = reserve_ids(spark, path, n_tasks * (wave.count() if n_waves > 1 else n_pending))
-        ids = first_id + n_tasks * row_in_task + F.spark_partition_id()
-        answers = service.fetch(wave).withColumns({"payload_id": ids, "fetched_at": stamp})
-        append_replies(answers, path)
+
+    for wave, n_shares in _waves(pending, service, share_size):
+        first_id = reserve_ids(spark, path, n_shares * share_size)
+        ids = first_id + n_shares * _row_in_task() + F.spark_partition_id()
+        answers = service.fetch(wave, n_shares)
+        append_replies(answers.withColumns({"payload_id": ids, "fetched_at": stamp}), path)
     return read_landing(spark, path).where(is_own)
 
 
+def _waves(
+    requests: DataFrame, service: ReportService, share_size: int
+) -> Iterator[tuple[DataFrame, int]]:
+    """The requests that may go out together, with their number of shares.
+
+    Without ``max_connections`` that is all of them: a core takes the next share when it is free.
+    """
+    spark = requests.sparkSession
+    dealt = _with_shares(requests, service.n_connections(spark), share_size)
+    dealt = materialize(dealt, "pending-requests")
+    n_shares = dealt.agg(F.zeroifnull(F.max("share") + 1)).first()[0]
+    width = service.max_connections or n_shares
+    if n_shares > width:
+        # With a folder for each wave, none has to read the requests of the others.
+        folder = new_folder(spark, "request-waves")
+        places = {"wave": F.expr(f"share DIV {width}"), "share": F.col("share") % width}
+        by_wave = dealt.withColumns(places).hint("rebalance", "wave")
+        by_wave.write.partitionBy("wave").parquet(folder)
+        for number in range(math.ceil(n_shares / width)):
+            yield read_parquet(spark, dealt.schema, f"{folder}/wave={number}"), width
+    elif n_shares:
+        yield dealt, n_shares
+
+
+def _with_shares(requests: DataFrame, n_connections: int, share_size: int) -> DataFrame:
+    """Cut each connection's range of users into shares, day by day, and number them in turn.
+
+    A share thus holds neighbouring users of few days, and lands as few files.
+    """
+    ranges = requests.repartitionByRange(n_connections, *REQUEST_KEY)
+    share = F.floor(_row_in_task() / share_size) * n_connections + F.spark_partition_id()
+    return ranges.sortWithinPartitions(SENDING_ORDER).withColumn("share", share)
+
+
+def _row_in_task() -> Column:
+    return F.monotonically_increasing_id() % (1 << 33)
+
+
 def request_manifest(
     spark: SparkSession, data_dir: str, as_of_dates: Sequence[date] = _PLANNED_DATES
 ) -> DataFrame:

@@ -25,6 +25,9 @@ _PARAMETERS = {
 }
 _ACTION = "report_json"
 
+# Requests that follow each other in this order land in the same folder, clustered by user.
+SENDING_ORDER = ["report_id", "query_date", "user_id"]
+
 _ANSWERS = (
     "user_id bigint, report_id int, query_date date, http_status int, body string, error string"
 )
@@ -81,16 +84,21 @@ class ReportService:
     def n_connections(self, spark: SparkSession) -> int:
         return self.max_connections or spark.sparkContext.defaultParallelism
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
+    def fetch(self, requests: DataFrame, n_shares: int | None = None) -> DataFrame:
         """Ask for each (``user_id``, ``report_id``, ``query_date``); errors come back as rows.
 
+        Each connection takes a range of users. With ``n_shares``, the requests' own ``share``, a
+        number below that, says which task sends them; ``max_connections`` still bounds the tasks.
         Every action on the result sends the requests again, so write it before using it.
         """
-        ship_package(requests.sparkSession)
-        n_tasks = self.n_connections(requests.sparkSession)
-        # Ranges of users keep the landed files clustered by user.
-        shares = requests.repartitionByRange(n_tasks, *REQUEST_KEY)
-        in_order = with_parameters(shares.select(REQUEST_KEY).sortWithinPartitions(REQUEST_KEY))
+        spark = requests.sparkSession
+        ship_package(spark)
+        if n_shares is None:
+            shares = requests.repartitionByRange(self.n_connections(spark), *REQUEST_KEY)
+        else:
+            n_tasks = min(n_shares, self.max_connections or n_shares)
+            shares = requests.repartitionById(n_tasks, F.col("share").cast("int"))
+        in_order = with_parameters(shares.select(REQUEST_KEY).sortWithinPartitions(SENDING_ORDER))
         return in_order.mapInArrow(self._answer_all, _ANSWERS)
 
     def _answer_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ import time
 
 import pytest
 import requests
+from pyspark import TaskContext
 
 from daybook.layouts import USER_SCHEMA
 from daybook.plans.fetch import land_replies, plan_requests
@@ -29,6 +30,11 @@ def troubled(url, parameters, headers, timeout) -> Answer:
     return answers.get(parameters["startDate"][:2], Answer(200, ""))
 
 
+def naming_its_task(url, parameters, headers, timeout) -> Answer:
+    task = TaskContext.get()
+    return Answer(200, f"{task.stageId()} {task.partitionId()}")
+
+
 def planned(spark, user_ids, loads=(ROLLING_LOAD,)):
     users = frame(spark, USER_SCHEMA, [{"user_id": user_id} for user_id in user_ids])
     return plan_requests(users, [TODAY], loads)
@@ -109,6 +115,30 @@ def test_a_stop_keeps_the_finished_waves(spark, tmp_path):
     assert len(bag(landed, "payload_id")) == len(bag(landed, "user_id", "query_date")) == 14
 
 
+def test_without_a_connection_limit_no_share_waits_for_a_wave(spark, tmp_path):
+    n_users = spark.sparkContext.defaultParallelism
+    service = ReportService(URL, TOKEN, transport=naming_its_task)
+    requested = planned(spark, range(n_users))
+    landed = land_replies(requested, service, str(tmp_path), at(30, 6), share_size=3)
+    shares = bag(landed, "body")
+    assert len({task.split()[0] for task in shares}) == 1
+    assert max(shares.values()) == 3
+    assert len(bag(landed, "payload_id")) == landed.count() == 7 * n_users
+    assert bag(landed, "user_id", "query_date") == bag(requested, "user_id", "query_date")
+
+
+def test_waves_keep_the_connection_limit_and_land_few_files(spark, tmp_path):
+    service = ReportService(URL, TOKEN, max_connections=2, transport=naming_its_task)
+    requested = planned(spark, range(20))
+    landed = land_replies(requested, service, str(tmp_path), at(30, 6), share_size=20)
+    assert len(list(tmp_path.glob("report=1/*/part-*"))) == 14
+    shares = bag(landed, "body")
+    assert {task.split()[1] for task in shares} == {"0", "1"}
+    assert max(shares.values()) == 20
+    assert len(bag(landed, "payload_id")) == 140
+    assert bag(landed, "user_id", "query_date") == bag(requested, "user_id", "query_date")
+
+
 def test_a_fetch_reads_no_other_days(spark, tmp_path):
     service = ReportService(URL, TOKEN, transport=echo)
     land_replies(planned(spark, [7], LOADS), service, str(tmp_path), at(30, 6))
